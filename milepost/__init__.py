@@ -1,3 +1,10 @@
 """Milepost: road telemetry on Spark, from the message bus to the lake to analysis."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python workers travel with their tasks, so executors don't need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

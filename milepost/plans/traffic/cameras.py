@@ -9,7 +9,8 @@ from milepost.functions.clock import DAY, utc_date
 from milepost.functions.columns import present
 from milepost.functions.road import SPEED, is_heavy
 from milepost.functions.sketches import distinct_sketch
-from milepost.operators.folds import count_of, max_of, min_of, sum_of
+from milepost.operators.folds import min_of
+from milepost.operators.moments import count_mean_deviation, moment_folds
 from milepost.operators.sequences import Sequences
 from milepost.operators.trailing import place_in_periods, trailing_totals
 from milepost.plans.inputs import flow_readings
@@ -84,25 +85,14 @@ def unusually_slow(traffic: DataFrame) -> DataFrame:
     """Readings more than three standard deviations below their camera's speeds of the 24 hours before."""
     speed, ts = F.col("current_speed"), F.col("event_ts")
     readings = traffic.where(present("camera_id", ts) & SPEED.holds(speed)).select("record_id", "camera_id", ts, speed)
-    baselines = trailing_totals(
-        place_in_periods(readings.distinct(), DAY, reading_ts=ts, probe_ts=ts, include_end=False),
-        ["camera_id"],
-        "record_id",
-        {
-            "baseline_readings": count_of(),
-            "sum": sum_of(speed),
-            "squares": sum_of(speed * speed),
-            "least": min_of(speed),
-            "greatest": max_of(speed),
-        },
-    )
-    count, mean = F.col("baseline_readings"), F.col("sum") / F.col("baseline_readings")
-    deviation = F.sqrt(F.try_divide(F.col("squares") - F.col("sum") * mean, count - 1))
+    placed = place_in_periods(readings.distinct(), DAY, reading_ts=ts, probe_ts=ts, include_end=False)
+    count, mean, deviation = count_mean_deviation()
     return (
-        baselines.where((count >= MIN_READINGS) & (F.col("least") < F.col("greatest")))
+        trailing_totals(placed, ["camera_id"], "record_id", moment_folds(speed))
+        .where((count >= MIN_READINGS) & (speed < mean))
         .select(
             *readings.columns,
-            count,
+            count.alias("baseline_readings"),
             mean.alias("baseline_mean"),
             deviation.alias("baseline_sd"),
             F.try_divide(speed - mean, deviation).alias("z_score"),
