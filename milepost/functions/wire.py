@@ -35,7 +35,7 @@ def with_json(rows: DataFrame, name: str, text: ColumnLike, data_type: str) -> D
     envelope = F.concat(F.lit('{"_content":'), as_column(text).cast("string"), F.lit(',"_whole":true}'))
     parsed = F.from_json(envelope, f"_content {data_type}, _whole boolean", _JSON_OPTIONS)
     # Filters are not pushed through a generator, so the text is parsed once however it is used.
-    opened = rows.select("*", F.inline(F.array(parsed)))
+    opened = rows.withColumn("_envelope", parsed).select("*", F.inline(F.array("_envelope")))
     return opened.select(*rows.columns, F.when(F.col("_whole"), F.col("_content")).alias(name))
 
 

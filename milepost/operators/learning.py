@@ -43,10 +43,11 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Co
 def fit_centres(points: DataFrame, axes: Sequence[Column], k: int, weight: Column | None = None) -> list[list[float]]:
     """At most ``k`` cluster centres, in ascending order: the best of a few converged k-means runs."""
     training = points.select(_vector(axes), (F.lit(1.0) if weight is None else weight).alias("weight"))
-    if training.isEmpty():
-        return [[0.0] * len(axes)]
-    models = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, weightCol="weight").fit(training) for seed in _CLUSTER_SEEDS]
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    different = training.select("features").distinct().take(k + 1)
+    if len(different) <= k:
+        return sorted(point.features.tolist() for point in different) or [[0.0] * len(axes)]
+    runs = (KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, weightCol="weight") for seed in _CLUSTER_SEEDS)
+    best = min((run.fit(training) for run in runs), key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 

@@ -7,29 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.session import shuffle_partitions
+from milepost.session import BROADCAST_BYTES, shuffle_partitions
 from milepost.sources.files import Location
 from milepost.sources.scratch import fresh_folder, materialize
 
-# The largest table to broadcast, in bytes of Parquet.
-BROADCAST_BYTES = 16 * 2**20
+# Parquet can pack regular rows into next to nothing, so a row counts as at least this many bytes.
+_LEAST_ROW_BYTES = 8
 
 
-def join_lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
+def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join that is safe when one key holds much of ``rows``.
 
     The table is written out and measured. A small one is broadcast; a large one is shuffled,
     with the busy keys of ``rows`` spread over several tasks.
     """
-    path = fresh_folder(rows.sparkSession, "lookup")
+    spark = rows.sparkSession
+    path, limit = fresh_folder(spark, "lookup"), BROADCAST_BYTES.of(spark)
     table = materialize(table, path)
-    if Location(rows.sparkSession, path).size() <= broadcast_bytes:
+    if Location(spark, path).size() <= limit and table.count() * _LEAST_ROW_BYTES <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 

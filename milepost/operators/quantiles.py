@@ -19,9 +19,11 @@ from milepost.operators.sequences import Sequences
 
 
 def ranked(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, distinct: bool = False) -> DataFrame:
-    """The rows, prepared for :func:`quantile`. ``row_id`` tells a group's rows apart."""
+    """The rows, prepared for :func:`quantile`. With ``distinct``, rows with the same ``row_id`` count once."""
     values = count_of(present(value))
-    by_value = Sequences.of(rows, keys, [value, row_id], distinct)
+    by_value = Sequences.of(rows, keys, [value, row_id])
+    if distinct:
+        by_value = by_value.distinct()
     return by_value.with_totals(so_far={"_rank": values}, overall={"_values": values}).rows
 
 

@@ -26,15 +26,15 @@ def collapse_runs(
     run has three such structs, ``first``, ``last`` and ``following`` (the key's next row, if any),
     its number of ``rows``, its ``totals``, and ``leg_sums`` over its pairs of adjacent rows.
 
-    Runs are first found within each slice. Only the first and the last run of a slice can go on
-    in another one, so only those of one key have to meet in a task to be joined.
+    A busy key's runs are first found within each slice. Only the first and the last run of a slice
+    can go on in another one, so only those of one key have to meet in a task to be joined.
     """
-    keys, leg_sums = sequences.keys, leg_sums or {}
+    leg_sums = leg_sums or {}
     totals = {"rows": count_of(), **(totals or {})}
     folds = {**totals, **{name: sum_of(name) for name in leg_sums}}
 
-    def merge(pieces: DataFrame, group: str, order: Sequence[str], first: Column, last: Column) -> DataFrame:
-        window = Window.partitionBy(*keys, group).orderBy(*order)
+    def merge(pieces: DataFrame, group: list[str], order: Sequence[str], first: Column, last: Column) -> DataFrame:
+        window = Window.partitionBy(group).orderBy(*order)
         before, joins = F.col("_before"), F.col("_joins")
         linked = pieces.withColumns(
             {"_before": F.lag(last).over(window), "following": F.coalesce("following", F.lead(first).over(window))}
@@ -46,13 +46,13 @@ def collapse_runs(
         run_no = F.count_if(~joins).over(window.rowsBetween(Window.unboundedPreceding, 0))
         return (
             linked.withColumns({**legs, "_run": run_no})
-            .groupBy(*keys, group, "_run")
+            .groupBy(*group, "_run")
             .agg(
-                F.min(first).alias("first"),
-                F.max(last).alias("last"),
-                F.max_by("following", F.struct(*order)).alias("following"),
+                F.min(F.when(~joins, first)).alias("first"),
+                F.max(F.struct(last.alias("last"), "following")).alias("_end"),
                 *(fold.aggregate(name).alias(name) for name, fold in folds.items()),
             )
+            .select(*group, "_run", "first", "_end.*", *folds)
         )
 
     row = F.struct(*sequences.order, *columns)
@@ -63,10 +63,13 @@ def collapse_runs(
             "_may_join": F.lit(True),
         }
     )
-    in_slices = merge(lone_rows, SLICE, sequences.order, row, row).withColumnRenamed("_run", "_piece")
+    in_slices = merge(lone_rows, sequences.part, sequences.order, row, row).withColumnRenamed("_run", "_piece")
+    if not sequences.is_sliced:
+        return in_slices.drop("_piece")
 
     opens_slice, closes_slice = F.col("_piece") == 1, F.col("following").isNull()
     pieces = in_slices.withColumns(
         {"_may_join": opens_slice, "_inside": F.when(~opens_slice & ~closes_slice, F.col(SLICE))}
     )
-    return merge(pieces, "_inside", (SLICE, "_piece"), F.col("first"), F.col("last")).drop("_inside", "_run")
+    whole = merge(pieces, [*sequences.keys, "_inside"], (SLICE, "_piece"), F.col("first"), F.col("last"))
+    return whole.drop("_inside", "_run")

@@ -1,10 +1,13 @@
 """Window functions per key that stay parallel when one key holds much of the data.
 
-A plain window sends all rows of a key to one task. Here a bounded sample of the rows serves as
-cut points, so a key is cut into slices in proportion to its size, wherever in its order the rows
-crowd. Windows run per slice. What a slice needs to know about the others, such as the row before
-its first or the total so far, is worked out from one summary row per slice and broadcast back.
-The sample only balances the work: results are those of the plain window.
+A plain window sends all rows of a key to one task. Here a bounded sample of the rows shows which
+keys are busy, and serves as their cut points. So a busy key is cut into slices in proportion to
+its size, wherever in its order the rows crowd. Windows run per slice. What a slice needs to know
+about the others, such as the row before its first or the total so far, is worked out from one
+summary row per slice and broadcast back.
+
+The sample only balances the work: results are those of the plain window. All rows are shuffled
+once, and without busy keys the plan is just that of the plain window.
 """
 
 from __future__ import annotations
@@ -12,43 +15,55 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from milepost.functions.columns import ColumnLike
 from milepost.operators.folds import Fold
-from milepost.session import shuffle_partitions
+from milepost.session import SMALL_INPUT_ROWS, shuffle_partitions
 
-# A key's slices are numbered in order. Keys that hold no cut point, as most do, have a null slice.
+# A busy key's slices are numbered in order. The other keys have a null slice.
 SLICE = "_slice"
 
-CUTS_PER_PARTITION = 16
-# Bounds both broadcasts: at most this many cut points, and twice as many slices of cut keys.
-MAX_CUTS = 2**15 - 1
+SAMPLED_PER_PARTITION = 32
+# A key is busy if it has this many of the sampled rows, which is a quarter of a partition's share.
+BUSY_FROM = 8
+# Bounds what is collected and both broadcasts: the cut points and the slices' summaries.
+MAX_SAMPLED = 2**16
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """The rows of each key in a given order. The order columns must tell a key's rows apart."""
+    """The rows of each non-null key in a given order. Rows that tie in the order must be copies."""
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    has_mass_copies: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> Sequences:
-        """Slice the rows of each key; with ``distinct``, repeated rows count once."""
-        lots = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1, MAX_CUTS)
-        cuts = _cut_points(rows, keys, order, lots)
-        sliced = (rows.distinct() if distinct else rows).join(F.broadcast(cuts), list(keys), "left")
-        # A binary search for the number of cuts at or before the row, unrolled to stay in generated code.
-        place, passed = F.struct(*order), F.col(SLICE)
-        for bit in reversed(range(lots.bit_length())):
-            further = passed + 2**bit
-            sliced = sliced.withColumn(
-                SLICE, F.when(F.try_element_at("_cuts", further) <= place, further).otherwise(passed)
-            )
-        # The generator keeps the optimizer from spelling the whole search out inside later filters.
-        return cls(sliced.select(*rows.columns, F.explode(F.array(SLICE)).alias(SLICE)), tuple(keys), tuple(order))
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """Slice the busy keys. This reads the key and order columns twice, so do costly work afterwards."""
+        whole = cls(rows, tuple(keys), tuple(order))
+        total = rows.count()
+        if total <= SMALL_INPUT_ROWS.of(rows.sparkSession):
+            return whole
+        # The sample is collected, so every task cuts at the same points, also after a lost executor.
+        busy = _busy_keys(rows, keys, order, total).toArrow()
+        if not busy.num_rows:
+            return whole
+        cuts = rows.sparkSession.createDataFrame(busy.select([*keys, "_cuts"]))
+        sliced = _with_slice(rows, cuts, keys, order, max(busy["_places"].to_pylist()))
+        return replace(whole, sliced=sliced, has_mass_copies=busy["_places"] != busy["_sampled"])
+
+    @property
+    def is_sliced(self) -> bool:
+        return SLICE in self.sliced.columns
+
+    @property
+    def part(self) -> list[str]:
+        """The columns that the rows of one slice, or of one uncut key, have in common."""
+        return [*self.keys, SLICE] if self.is_sliced else list(self.keys)
 
     @property
     def rows(self) -> DataFrame:
@@ -56,13 +71,26 @@ class Sequences:
 
     def transform(self, change: Callable[[DataFrame], DataFrame], split_by: Sequence[str] = ()) -> Sequences:
         """Filter or extend the rows without slicing them anew; ``split_by`` adds key columns."""
-        return Sequences(change(self.sliced), (*self.keys, *split_by), self.order)
+        return replace(self, sliced=change(self.sliced), keys=(*self.keys, *split_by))
+
+    def select(self, *columns: ColumnLike) -> Sequences:
+        """Keep only the given columns beside the keys and the order."""
+        return replace(self, sliced=self.sliced.select(*self.part, *self.order, *columns))
+
+    def distinct(self) -> Sequences:
+        """Count copies once. Sorted, they are neighbours, so this needs no shuffle of its own.
+
+        Only if the sample met a row twice are there so many that they are merged before they are shuffled.
+        """
+        if self.has_mass_copies:
+            return replace(self, sliced=self.sliced.distinct())
+        place = F.struct(*self.order)
+        marked = self.sliced.withColumn("_is_copy", F.lag(place).over(self._inside(F.asc)).eqNullSafe(place))
+        return replace(self, sliced=marked.where(~F.col("_is_copy")).drop("_is_copy"))
 
     def with_neighbours(self, *columns: str) -> Sequences:
         """Add the structs ``previous`` and ``following``: order and given columns of the adjacent rows."""
-        row = F.struct(*self.order, *columns)
-        inside = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-        across = Window.partitionBy(*self.keys).orderBy(SLICE)
+        row, inside, across = F.struct(*self.order, *columns), self._inside(F.asc), self._across(F.asc)
         return self._stitch(
             {
                 "previous": (F.lag(row).over(inside), F.lag(F.max(row)).over(across), F.coalesce),
@@ -77,30 +105,37 @@ class Sequences:
         overall: Mapping[str, Fold] | None = None,
     ) -> Sequences:
         """Add folds over the key's rows up to this one, from this one on, or over all of them."""
-        inside, across = Window.partitionBy(*self.keys, SLICE), Window.partitionBy(*self.keys)
+        start, end = Window.unboundedPreceding, Window.unboundedFollowing
         columns = {}
         for folds, direction in ((so_far, F.asc), (from_here, F.desc)):
-            rows_passed = inside.orderBy(*map(direction, self.order)).rowsBetween(Window.unboundedPreceding, 0)
-            slices_passed = across.orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+            rows, slices = self._inside(direction).rowsBetween(start, 0), self._across(direction).rowsBetween(start, -1)
             for name, fold in (folds or {}).items():
                 part = fold.aggregate(fold.value)
-                columns[name] = (part.over(rows_passed), fold.aggregate(part).over(slices_passed), fold.merge)
+                columns[name] = (part.over(rows), fold.aggregate(part).over(slices), fold.merge)
+        rows, slices = self._inside(F.asc).rowsBetween(start, end), self._across(F.asc).rowsBetween(start, end)
         for name, fold in (overall or {}).items():
             part = fold.aggregate(fold.value)
-            columns[name] = (part.over(inside), fold.aggregate(part).over(across), _all_slices_or_own)
+            columns[name] = (part.over(rows), fold.aggregate(part).over(slices), _all_slices_or_own)
         return self._stitch(columns)
 
+    def _inside(self, direction: Callable[[str], Column]) -> WindowSpec:
+        return Window.partitionBy(self.part).orderBy(*map(direction, self.order))
+
+    def _across(self, direction: Callable[[str], Column]) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(direction(SLICE))
+
     def _stitch(self, columns: Mapping[str, tuple[Column, Column, Callable[..., Column]]]) -> Sequences:
         """Add columns, each given as its value inside the slice, that across slices, and their merge."""
-        place = [*self.keys, SLICE]
+        local = self.sliced.withColumns({name: inside for name, (inside, _, _) in columns.items()})
+        if not self.is_sliced:
+            return replace(self, sliced=local)
         carried = (
             self.sliced.where(F.col(SLICE).isNotNull())
-            .groupBy(place)
+            .groupBy(self.part)
             .agg(*(across.alias(f"_carried_{name}") for name, (_, across, _) in columns.items()))
         )
-        local = self.sliced.withColumns({name: inside for name, (inside, _, _) in columns.items()})
         merged = {name: merge(F.col(name), F.col(f"_carried_{name}")) for name, (_, _, merge) in columns.items()}
-        stitched = local.join(F.broadcast(carried), place, "left").withColumns(merged)
+        stitched = local.join(F.broadcast(carried), self.part, "left").withColumns(merged)
         return replace(self, sliced=stitched.select(local.columns))
 
 
@@ -108,18 +143,27 @@ def _all_slices_or_own(own: Column, all_slices: Column) -> Column:
     return F.coalesce(all_slices, own)
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lots: int) -> DataFrame:
-    """At most ``lots`` evenly drawn rows, as one sorted list per key.
-
-    Rows are hashed into lots and the least hash of each lot is drawn. That takes one pass and no
-    count, and gives the same cuts whenever it is run again, also after a lost executor.
-    """
-    ticket = F.xxhash64(*keys, *order)
-    drawn = rows.groupBy(F.pmod(ticket, F.lit(lots))).agg(
-        F.min_by(F.struct(*keys, F.struct(*order).alias("_place")), ticket).alias("cut")
-    )
+def _busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int) -> DataFrame:
+    """Per busy key: the number of its ``_sampled`` rows, and their distinct ``_places`` as sorted ``_cuts``."""
+    wanted = min(SAMPLED_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SAMPLED // 2, total)
+    sample = rows.select(*keys, *order).sample(fraction=wanted / total, seed=0).limit(MAX_SAMPLED)
+    cuts = F.sort_array(F.collect_set(F.struct(*order)))
     return (
-        drawn.select("cut.*")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"), F.lit(0).alias(SLICE))
+        sample.groupBy(*keys)
+        .agg(F.count("*").alias("_sampled"), F.size(cuts).cast("long").alias("_places"), cuts.alias("_cuts"))
+        .where(F.col("_sampled") >= BUSY_FROM)
     )
+
+
+def _with_slice(
+    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int
+) -> DataFrame:
+    """Add the number of cuts at or before each row, by a binary search that is unrolled into generated code."""
+    sliced = rows.join(F.broadcast(cuts.withColumn(SLICE, F.lit(0))), list(keys), "left")
+    place, passed = F.struct(*order), F.col(SLICE)
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = passed + 2**bit
+        reached = F.try_element_at("_cuts", further) <= place
+        sliced = sliced.withColumn(SLICE, F.when(reached, further).otherwise(passed))
+    # The generator keeps the optimizer from spelling the whole search out inside later filters.
+    return sliced.select(*rows.columns, F.explode(F.array(SLICE)).alias(SLICE))

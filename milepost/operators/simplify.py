@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from milepost.session import shuffle_partitions
 from milepost.sources.scratch import materialize
@@ -32,6 +33,8 @@ def simplify_lines(
     points = materialize(points)
     bundles = max(shuffle_partitions(points.sparkSession), 4 * points.count() // max_task_points)
     pieces = _in_pieces(points, line, tolerance, max_task_points)
+    # Times come in marked with the session's time zone, but must go back marked as UTC.
+    returned = to_arrow_schema(points.schema)
 
     def finish(bundle: pa.Table) -> pa.Table:
         bundle = bundle.sort_by([(name, "ascending") for name in (*line, "_piece", "point_no")])
@@ -39,7 +42,7 @@ def simplify_lines(
         opens_piece = point_no == piece
         kept = _kept_points(x, y, np.flatnonzero(opens_piece), tolerance)
         # A point between two pieces is reported by the piece that it closes.
-        return bundle.select(columns).filter(kept & (~opens_piece | (point_no == 1)))
+        return bundle.select(columns).filter(kept & (~opens_piece | (point_no == 1))).cast(returned)
 
     bundled = pieces.withColumn("_bundle", F.pmod(F.xxhash64(*line, "_piece"), F.lit(bundles)))
     return bundled.groupBy("_bundle").applyInArrow(finish, points.schema)

@@ -47,9 +47,13 @@ def place_in_periods(
 
 
 def trailing_totals(placed: DataFrame, keys: Sequence[str], row_id: str, totals: Mapping[str, Fold]) -> DataFrame:
-    """The probes, each with the totals of its key's readings that it covers; null if there are none."""
+    """The probes, each with the totals of its key's readings that it covers; null if there are none.
+
+    Rows with the same ``row_id`` count once.
+    """
     role = F.col("_role")
-    swept = Sequences.of(placed, [*keys, PERIOD], ["_phase", "_role", row_id]).with_totals(
+    periods = Sequences.of(placed, [*keys, PERIOD], ["_phase", "_role", row_id]).distinct()
+    swept = periods.with_totals(
         so_far={name: fold.where(role == _THIS_PERIOD) for name, fold in totals.items()},
         from_here={f"_earlier_{name}": fold.where(role == _LAST_PERIOD) for name, fold in totals.items()},
     )

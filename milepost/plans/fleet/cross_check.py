@@ -19,7 +19,7 @@ def tick_join_stream(spark: SparkSession, data_dir: str, run: StreamRun | None =
     inner, and each vehicle record is also landed alone at once. Readers see that lone row only
     for as long as no partner has come.
     """
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "vehicle_records", "gps_records")
 
     def speeds(kind: str) -> DataFrame:
         records = run.stream_table(spark, data_dir, f"{kind}_records").where(present(*TICK))

@@ -43,7 +43,7 @@ def vehicle_windows(readings: DataFrame) -> DataFrame:
 
 def fleet_monitor_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Monitor each vehicle's speed, fuel and position in fifteen-minute windows."""
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "vehicle_records")
     readings = first_copies(run.stream_table(spark, data_dir, "vehicle_records").where(present(*TICK)), run)
     return maintain(vehicle_windows(readings), run, "vehicle_windows", ["device_id", "window_start"])
 
@@ -60,7 +60,7 @@ def sliding_speeds(readings: DataFrame) -> DataFrame:
 
 def speed_sliding_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Track the moving average speed per road zone and vehicle type."""
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "gps_records")
     gps = run.stream_table(spark, data_dir, "gps_records").where(present("event_ts") & SPEED.holds("speed"))
     speeds = sliding_speeds(first_copies(located(gps, "coordinates"), run))
     return maintain(speeds, run, "sliding_speeds", ["window_start", "zone", "vehicle_type"])
@@ -81,7 +81,7 @@ def active_devices(located_fixes: DataFrame) -> DataFrame:
 
 def approx_active_devices_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Estimate how many different vehicles are in each area each hour, with one small sketch of state."""
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "gps_records")
     devices = active_devices(watermarked(fixes(run.stream_table(spark, data_dir, "gps_records")), run))
     return maintain(devices, run, "active_devices", ["cell_y", "cell_x", "window_start"])
 
@@ -109,7 +109,7 @@ def late_data_windows_stream(spark: SparkSession, data_dir: str, run: StreamRun
     Late records are written to ``<root>/data/late_records``. The number of records without an
     event time is logged, and kept in the stored table's row with a null window.
     """
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "vehicle_records")
     vehicles = run.stream_table(spark, data_dir, "vehicle_records")
     windows = closing_windows(first_copies(vehicles, run, "sent_ts"))
     late_records = first_copies(vehicles.where(missed_its_window()), run, "sent_ts")

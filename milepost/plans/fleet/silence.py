@@ -50,7 +50,7 @@ def device_silence_stream(spark: SparkSession, data_dir: str, run: StreamRun | N
     Every batch updates ``<root>/data/silence_watch``, looking only at the slots from its oldest
     record on and at the silences that reach into them. A late record can withdraw an alert.
     """
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "vehicle_records")
     changed_slots = sending_slots(run.stream_table(spark, data_dir, "vehicle_records"))
     slots, watch = (KeyedTable(spark, run.data(name), _SLOT) for name in ("sending_slots", "silence_watch"))
     slots.declare(changed_slots.schema)

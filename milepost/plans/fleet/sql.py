@@ -92,6 +92,14 @@ FROM {runs(_LEGS, _SAME_TRIP)}
 GROUP BY device_id, run
 """
 
+# Every fix with its place in its trip, of which simplifying a track keeps some.
+TRIP_POINTS = f"""
+SELECT record_id, device_id, min(event_ts) OVER trip AS trip_start_ts, row_number() OVER trip AS point_no,
+       latitude, longitude
+FROM {runs(FIXES, _SAME_TRIP)}
+WINDOW trip AS (PARTITION BY device_id, run {_IN_ORDER})
+"""
+
 TRIPS_BETWEEN_AREAS = f"""
 WITH trips AS (
     SELECT device_id, first(cell_y {_IN_ORDER}) AS from_y, first(cell_x {_IN_ORDER}) AS from_x,

@@ -14,6 +14,7 @@ from milepost.operators.runs import collapse_runs
 from milepost.operators.sequences import Sequences
 from milepost.operators.simplify import MAX_TASK_POINTS, simplify_lines
 from milepost.plans.inputs import fixes, tracks
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import TICK, read_table
 
 MAX_BRIDGED_GAP_S = 300
@@ -41,7 +42,7 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_positions(gps: DataFrame) -> DataFrame:
     """Each device's position at the whole minutes on a fix or inside a short gap between two."""
     one_per_tick = fixes(gps).groupBy(*TICK).agg(F.min_by(F.struct(*HERE), "record_id").alias("fix"))
-    legs = Sequences.of(one_per_tick, ["device_id"], ["event_ts"]).with_neighbours("fix").rows
+    legs = Sequences.of(materialize(one_per_tick), ["device_id"], ["event_ts"]).with_neighbours("fix").rows
 
     start, end, minute = F.col("event_ts"), F.col("following.event_ts"), F.col("minute_ts")
     gap = seconds_between(start, end)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import MICROS_PER_SECOND, micros_between, seconds_between
 from milepost.functions.columns import present
-from milepost.functions.geo import HERE, Point, cell_no, distance_km, located
+from milepost.functions.geo import HERE, Point, cell_no, distance_km
 from milepost.functions.road import SPEED, TRIP_PAUSE_S, gap_s, is_jump, same_trip, zone_top_speed
 from milepost.operators.folds import max_of, sum_of
 from milepost.operators.runs import collapse_runs
-from milepost.plans.inputs import device_timelines, fixes, tracks
+from milepost.plans.inputs import device_timelines, located_timelines, tracks
 from milepost.sources.tables import TICK, read_table
 from milepost.streaming.run import StreamRun
 from milepost.streaming.sinks import maintain
@@ -65,7 +65,7 @@ def trip_sessions_stream(spark: SparkSession, data_dir: str, run: StreamRun | No
     The stream keeps pieces rather than whole trips. A device has at most 144 of them a day, however
     busy it is, and a late record can join two trips without any retraction.
     """
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "gps_records")
     readings = first_copies(run.stream_table(spark, data_dir, "gps_records").where(present(*TICK)), run)
     return trips_from_pieces(maintain(trip_pieces(readings), run, "trip_pieces", ["device_id", "window_start"]))
 
@@ -80,7 +80,7 @@ def trip_log(vehicles: DataFrame) -> DataFrame:
         return is_jump(km(a, b), gap_s(a, b))
 
     trips = collapse_runs(
-        device_timelines(located(vehicles, "location"), "location", *HERE),
+        located_timelines(vehicles, "location", "location", *HERE),
         same_trip,
         ["location", *HERE],
         leg_sums={
@@ -162,7 +162,7 @@ def idle_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def speeding(gps: DataFrame) -> DataFrame:
     """Runs of three or more closely spaced fixes above their zone's top speed."""
     excess = F.col("speed") - zone_top_speed()
-    readings = device_timelines(fixes(gps.where(SPEED.holds("speed"))), "speed", excess.alias("excess"))
+    readings = located_timelines(gps.where(SPEED.holds("speed")), "coordinates", "speed", excess.alias("excess"))
     runs = collapse_runs(
         readings,
         lambda a, b: ((a["excess"] > 0) == (b["excess"] > 0)) & (gap_s(a, b) <= SPEEDING_GAP_S),

@@ -62,7 +62,7 @@ def hourly_reports(tallies: DataFrame) -> DataFrame:
 
 def incident_monitor_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Monitor incident reports per hour by type and status."""
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "emergency_records")
     records = first_copies(run.stream_table(spark, data_dir, "emergency_records").where(present("event_ts")), run)
     keys = ["window_start", "incident_type", "incident_status", "incident_id"]
     return hourly_reports(maintain(report_tallies(records), run, "report_tallies", keys))
@@ -100,7 +100,7 @@ def incident_followup_stream(spark: SparkSession, data_dir: str, run: StreamRun
     An interval join would pair each report of a busy device id with all its records of those ten
     minutes. Instead each batch redoes the running totals of the device periods that it touches.
     """
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "emergency_records", "vehicle_records")
     emergency, vehicles = (
         run.stream_table(spark, data_dir, table).where(present(*TICK))
         for table in ("emergency_records", "vehicle_records")
@@ -148,7 +148,7 @@ def incident_warning_stream(spark: SparkSession, data_dir: str, run: StreamRun |
 
     Every close fix is appended to ``<root>/data/warnings`` in the batch that finds it.
     """
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "emergency_records", "gps_records")
     emergency = incident_reports(run.stream_table(spark, data_dir, "emergency_records"))
     active = located(emergency.where(present("device_id") & (F.col("incident_status") == "Active")), "location")
     gps = fixes(run.stream_table(spark, data_dir, "gps_records"))

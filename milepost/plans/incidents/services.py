@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost.functions.columns import or_unknown
 from milepost.functions.geo import HERE, is_on_earth, located
@@ -25,6 +26,9 @@ STATION_FOR = {"Fire": "fire_station", "Police": "police"}
 DEFAULT_STATION = "hospital"
 STATIONS_NAMED = 3
 
+_DISPATCH_SCHEMA = """
+    record_id string, rank_no int, incident_id string, needed string, node_id bigint, distance_km double"""
+
 
 def _sites(service_points: DataFrame) -> DataFrame:
     return service_points.where(is_on_earth()).withColumnsRenamed(dict(zip(HERE, SITE)))
@@ -66,9 +70,10 @@ def dispatch(calls: DataFrame, service_points: DataFrame) -> DataFrame:
 
 def incident_dispatch_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Name the three nearest stations of the right kind for each active incident report, however far."""
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "emergency_records")
     calls = first_copies(calls_for_help(run.stream_table(spark, data_dir, "emergency_records")), run, "sent_ts")
     dispatches = VersionedTable(spark, run.data("dispatches"))
+    dispatches.declare(StructType.fromDDL(_DISPATCH_SCHEMA))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         # The map is read for every batch, so a new station is used without a restart.

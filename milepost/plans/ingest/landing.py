@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from milepost.functions.wire import with_record
 from milepost.plans.inputs import union_all
-from milepost.settings import Deployment
-from milepost.sources.bus import BUS_POSITION, ArchiveBus, Bus
+from milepost.settings import OFFLINE, Deployment
+from milepost.sources.bus import BUS_POSITION, Bus
 from milepost.streaming.progress import logging_progress
 from milepost.streaming.run import StreamRun, run_together
 from milepost.streaming.sinks import folder_sink, read_landed
-from milepost.topics import EMERGENCY, EVENT_TS, GPS, IDENTITY, TOPICS, TRAFFIC, VEHICLE, WEATHER, Topic
+from milepost.topics import EVENT_TS, IDENTITY, TOPICS, Topic
 
 # How far the watermark trails the newest event time. Landing keeps no state, so it drops nothing.
 WATERMARK_DELAY_S = 120
@@ -56,62 +56,84 @@ def landed_messages(landed: Mapping[Topic, DataFrame]) -> DataFrame:
 
 def summarise_landed(landed: Mapping[Topic, DataFrame]) -> DataFrame:
     """One row per topic on what its folder holds."""
-    return union_all(
-        records.agg(
-            F.lit(topic.name).alias("topic"),
-            F.count("*").alias("landed_rows"),
-            F.count_if(F.isnull("id")).alias("rows_without_id"),
+
+    def labelled(topic: Topic, records: DataFrame) -> DataFrame:
+        rows = records.select(*(field.wire for field in IDENTITY), F.lit(True).alias("is_landed"))
+        # One more row describes the folder itself, so that an empty one is reported too.
+        folder = records.sparkSession.range(1, numPartitions=1).select(F.lit(len(records.columns)).alias("fields"))
+        return union_all([rows, folder]).withColumn("topic", F.lit(topic.name))
+
+    return (
+        union_all(labelled(topic, records) for topic, records in landed.items())
+        .groupBy("topic")
+        .agg(
+            F.count("is_landed").alias("landed_rows"),
+            (F.count("is_landed") - F.count("id")).alias("rows_without_id"),
             F.count_distinct("id").alias("distinct_ids"),
             F.count_distinct("deviceId").alias("distinct_devices"),
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
-            F.lit(len(records.columns)).alias("field_count"),
+            F.max("fields").alias("field_count"),
         )
-        for topic, records in landed.items()
     )
 
 
-def ingest_all_topics(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def ingest_all_topics(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment = OFFLINE
+) -> DataFrame:
     """Land the five telemetry topics at once, and sum up what each folder holds."""
-    return summarise_landed(land_topics(spark, ArchiveBus.of(data_dir), run or StreamRun.fresh(spark)))
+    run = run or StreamRun.fresh(spark)
+    return summarise_landed(land_topics(spark, deployment.bus(data_dir), run, deployment.topics))
 
 
-def ingest_live_broker(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
+def ingest_live_broker(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment | None = None
+) -> DataFrame:
     """Run the five-topic ingest as deployed, with broker, lake and limits from the configuration.
 
     Where no broker is configured it replays the archive in ``data_dir``; ``source`` says which.
     """
     deployment = deployment or Deployment.of(spark)
-    run = StreamRun(deployment.lake or StreamRun.fresh(spark).root, deployment.trigger, deployment.batch_limit)
+    run = run or deployment.run(spark)
     with logging_progress(spark, run):
-        landed = land_topics(spark, deployment.broker or ArchiveBus.of(data_dir), run, deployment.topics)
-    return summarise_landed(landed).withColumn("source", F.lit("kafka" if deployment.broker else "archive"))
+        summary = ingest_all_topics(spark, data_dir, run, deployment)
+    return summary.withColumn("source", F.lit("kafka" if deployment.broker else "archive"))
 
 
-def ingest_vehicle_topic(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def ingest_vehicle_topic(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment = OFFLINE
+) -> DataFrame:
     """Land vehicle telemetry with its declared fields."""
-    return _land_one(spark, data_dir, run, VEHICLE)
+    return _land_one(spark, deployment.bus(data_dir), run, deployment.topic("vehicle"))
 
 
-def ingest_gps_topic(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def ingest_gps_topic(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment = OFFLINE
+) -> DataFrame:
     """Land GPS readings with their declared fields."""
-    return _land_one(spark, data_dir, run, GPS)
+    return _land_one(spark, deployment.bus(data_dir), run, deployment.topic("gps"))
 
 
-def ingest_traffic_topic(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def ingest_traffic_topic(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment = OFFLINE
+) -> DataFrame:
     """Land traffic camera records with their declared fields."""
-    return _land_one(spark, data_dir, run, TRAFFIC)
+    return _land_one(spark, deployment.bus(data_dir), run, deployment.topic("traffic"))
 
 
-def ingest_weather_topic(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def ingest_weather_topic(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment = OFFLINE
+) -> DataFrame:
     """Land weather readings with their declared fields."""
-    return _land_one(spark, data_dir, run, WEATHER)
+    return _land_one(spark, deployment.bus(data_dir), run, deployment.topic("weather"))
 
 
-def ingest_emergency_topic(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def ingest_emergency_topic(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment = OFFLINE
+) -> DataFrame:
     """Land emergency reports with their declared fields."""
-    return _land_one(spark, data_dir, run, EMERGENCY)
+    return _land_one(spark, deployment.bus(data_dir), run, deployment.topic("emergency"))
 
 
-def _land_one(spark: SparkSession, data_dir: str, run: StreamRun | None, topic: Topic) -> DataFrame:
-    return land_topics(spark, ArchiveBus.of(data_dir), run or StreamRun.fresh(spark), [topic])[topic]
+def _land_one(spark: SparkSession, bus: Bus, run: StreamRun | None, topic: Topic) -> DataFrame:
+    return land_topics(spark, bus, run or StreamRun.fresh(spark), [topic])[topic]

@@ -9,7 +9,7 @@ from milepost.functions.clock import shifted
 from milepost.functions.columns import present
 from milepost.functions.wire import record_columns, with_record
 from milepost.plans.ingest.landing import WATERMARK_DELAY_S
-from milepost.plans.ingest.variants import subscribe_to_all
+from milepost.settings import OFFLINE, Deployment
 from milepost.sources.bus import BUS_POSITION
 from milepost.sources.versioned import VersionedTable
 from milepost.streaming.frequent import frequent_items
@@ -26,7 +26,9 @@ FLOOD_COUNTERS = 400
 FLOOD_SHARE = 0.015
 
 
-def stream_progress_report(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def stream_progress_report(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment = OFFLINE
+) -> DataFrame:
     """Read the bus in batches of ``run.batch_limit``, log each, and sum the log up per partition.
 
     What a batch read of each partition goes to ``<root>/data/partition_progress``; its input rows,
@@ -34,7 +36,7 @@ def stream_progress_report(spark: SparkSession, data_dir: str, run: StreamRun |
     """
     run = run or StreamRun(StreamRun.fresh(spark).root, batch_limit=FILES_PER_BATCH)
     messages = (
-        with_record(subscribe_to_all(spark, data_dir, run), [EVENT_TS])
+        with_record(deployment.subscribe(spark, data_dir, run.batch_limit), [EVENT_TS])
         .select(*BUS_POSITION, F.octet_length("msg_value").alias("value_bytes"), *record_columns([EVENT_TS]))
         .withWatermark("event_ts", f"{WATERMARK_DELAY_S} seconds")
     )
@@ -72,10 +74,12 @@ def _tally(messages: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitter_devices_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def heavy_hitter_devices_stream(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment = OFFLINE
+) -> DataFrame:
     """Spot device ids that flood a topic, with a fixed number of counters per topic."""
-    run = run or StreamRun.fresh(spark)
-    messages = with_record(subscribe_to_all(spark, data_dir, run), [DEVICE_ID])
+    run = run or deployment.one_off_run(spark, data_dir)
+    messages = with_record(deployment.subscribe(spark, data_dir, run.batch_limit), [DEVICE_ID])
     senders = messages.select("topic", *record_columns([DEVICE_ID])).where(present("device_id"))
     return (
         maintain(frequent_items(senders, "topic", "device_id", FLOOD_COUNTERS), run, "busy_devices", ["topic"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from milepost.plans.sql_parts import MESSAGES, NAMED_MESSAGES, wire_field
+from milepost.plans.sql_parts import MESSAGES, NAMED_MESSAGES, bucket, wire_field, with_position
 from milepost.topics import EMERGENCY, GPS, TOPICS, TRAFFIC, VEHICLE, WEATHER, Topic
 
 
@@ -59,6 +59,30 @@ WHERE record_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY topic, record_id ORDER BY broker_ts, partition_no, msg_offset) = 1
 """
 
+RECORDS_PER_TABLE = f"""
+SELECT kind || '_records' AS table_name, count(DISTINCT record_id) AS records
+FROM (VALUES ('vehicle'), ('gps'), ('traffic'), ('weather'), ('emergency')) AS kinds (kind)
+LEFT JOIN {NAMED_MESSAGES} ON topic = kind || '_data'
+GROUP BY kind
+"""
+
+_VEHICLE_READINGS = f"""(
+    SELECT record_id, event_ts, {wire_field("location", "string")} AS location, {wire_field("speed", "double")} AS speed
+    FROM {NAMED_MESSAGES}
+    WHERE topic = 'vehicle_data' AND record_id IS NOT NULL AND event_ts <= broker_ts + INTERVAL 2 MINUTES)"""
+
+# Holds when all messages are read in one batch, so that none of them is late.
+CLOSED_ZONE_WINDOWS = f"""
+WITH readings AS (
+    SELECT DISTINCT record_id, event_ts, if(latitude < 51.8, 'urban', 'rural') AS zone, speed
+    FROM {with_position(_VEHICLE_READINGS, "location")} WHERE latitude IS NOT NULL AND speed BETWEEN 0 AND 300)
+SELECT {bucket("5 minutes")} AS window_start, zone, count(*) AS readings, avg(speed) AS mean_speed,
+       max(speed) AS max_speed
+FROM readings
+GROUP BY window_start, zone
+HAVING window_start + INTERVAL 5 MINUTES <= (SELECT max(event_ts) - INTERVAL 2 MINUTES FROM readings)
+"""
+
 # All but the number of batches, which depends on how the messages are cut up.
 PARTITION_PROGRESS = f"""
 SELECT topic, partition_no, count(*) AS messages, coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from milepost.functions.columns import any_of, present
 from milepost.functions.wire import record_columns, sent_texts, with_record
-from milepost.sources.bus import ARRIVAL_ORDER, BUS_POSITION, ArchiveBus
+from milepost.settings import OFFLINE, Deployment
+from milepost.sources.bus import ARRIVAL_ORDER, BUS_POSITION
 from milepost.streaming.run import StreamRun
 from milepost.streaming.sinks import land, maintain
 from milepost.topics import IDENTITY, TOPICS, Field, Topic, all_fields
@@ -17,21 +18,19 @@ from milepost.topics import IDENTITY, TOPICS, Field, Topic, all_fields
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
 
-def subscribe_to_all(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
-    """The five topics of the bus archive as one stream."""
-    return ArchiveBus.of(data_dir).subscribe(spark, [topic.name for topic in TOPICS], run.batch_limit)
-
-
 def full_records(messages: DataFrame, topics: Sequence[Topic] = TOPICS) -> DataFrame:
     """Each message with all fields of its own topic, declared or not; other topics' fields are null."""
     fields = all_fields(topics)
     return with_record(messages, fields).select(*BUS_POSITION, *_own_fields(fields, topics))
 
 
-def ingest_full_schema(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def ingest_full_schema(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment = OFFLINE
+) -> DataFrame:
     """Land every field of all five topics, and show those that the declared schemas lose."""
     run = run or StreamRun.fresh(spark)
-    landed = land(full_records(subscribe_to_all(spark, data_dir, run)), run, "full_records", ["topic"])
+    records = full_records(deployment.subscribe(spark, data_dir, run.batch_limit), deployment.topics)
+    landed = land(records, run, "full_records", ["topic"])
     return landed.select(*BUS_POSITION, "id", *(field.wire for field in all_fields(TOPICS) if not field.declared))
 
 
@@ -66,14 +65,16 @@ def judged_messages(messages: DataFrame, topics: Sequence[Topic] = TOPICS) -> Da
     )
 
 
-def ingest_quarantine(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def ingest_quarantine(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment = OFFLINE
+) -> DataFrame:
     """Land valid messages, and set the others aside with the reason.
 
     The two outputs are the folders ``output=accepted`` and ``output=quarantine``. One commit
     covers both, so a message is never in both or in neither.
     """
     run = run or StreamRun.fresh(spark)
-    judged = judged_messages(subscribe_to_all(spark, data_dir, run))
+    judged = judged_messages(deployment.subscribe(spark, data_dir, run.batch_limit), deployment.topics)
     landed = land(judged, run, "judged_messages", ["output", "topic"])
     return landed.select(*BUS_POSITION, "verdict", "record_id", "value_bytes")
 
@@ -99,10 +100,12 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
     )
 
 
-def ingest_dedup_resends(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def ingest_dedup_resends(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment = OFFLINE
+) -> DataFrame:
     """Land each record once, however much later the publisher sends it again."""
-    run = run or StreamRun.fresh(spark)
-    survivors = first_arrivals(subscribe_to_all(spark, data_dir, run))
+    run = run or deployment.one_off_run(spark, data_dir)
+    survivors = first_arrivals(deployment.subscribe(spark, data_dir, run.batch_limit))
     return maintain(survivors, run, "first_arrivals", ["topic", "record_id"])
 
 

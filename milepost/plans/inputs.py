@@ -22,8 +22,16 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def device_timelines(records: DataFrame, *columns: ColumnLike) -> Sequences:
     """Each device's distinct, timed records in event order, with the given further columns."""
-    rows = records.where(present(*TICK)).select("device_id", *EVENT_ORDER, *columns)
-    return Sequences.of(rows, ["device_id"], EVENT_ORDER, distinct=True)
+    return _by_device(records).select(*columns).distinct()
+
+
+def located_timelines(records: DataFrame, text: str, *columns: ColumnLike) -> Sequences:
+    """Likewise for the records whose position text is valid. The columns may use its latitude and longitude."""
+    return _by_device(records).transform(lambda rows: located(rows, text)).select(*columns).distinct()
+
+
+def _by_device(records: DataFrame) -> Sequences:
+    return Sequences.of(records.where(present(*TICK)), ["device_id"], EVENT_ORDER)
 
 
 def fixes(gps: DataFrame) -> DataFrame:
@@ -33,14 +41,12 @@ def fixes(gps: DataFrame) -> DataFrame:
 
 def tracks(gps: DataFrame) -> Sequences:
     """Each device's distinct fixes in event order."""
-    return device_timelines(fixes(gps), *HERE)
+    return located_timelines(gps, "coordinates", *HERE)
 
 
 def flow_readings(traffic: DataFrame) -> DataFrame:
     """Timed traffic records of a camera whose speed can be set against its free-flow speed."""
-    return traffic.where(present("camera_id", "event_ts") & has_flow()).select(
-        "record_id", "camera_id", "event_ts", "current_speed", "free_flow_speed"
-    )
+    return traffic.where(present("camera_id", "event_ts") & has_flow())
 
 
 def air_readings(weather: DataFrame) -> DataFrame:

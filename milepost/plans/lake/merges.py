@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.columns import present
 from milepost.functions.wire import record_columns, with_record
 from milepost.plans.publish.providers import PLACES_PROVIDER, with_answer
-from milepost.sources.bus import ARRIVAL_ORDER, ArchiveBus
+from milepost.settings import OFFLINE, Deployment
+from milepost.sources.bus import ARRIVAL_ORDER
 from milepost.sources.scratch import fresh_folder
 from milepost.sources.tables import read_table
 from milepost.sources.versioned import KeyedTable, VersionedTable
-from milepost.topics import VEHICLE, Topic
+from milepost.topics import Topic
 
 _MAP_VALUES = ("latitude", "longitude", "amenity", "emergency")
+# The map needs more of the provider's answers than the emergency records do.
+_MAP_PROVIDER = replace(
+    PLACES_PROVIDER,
+    body_fields="""elements array<struct<
+        id bigint, lat double, lon double, tags struct<amenity string, emergency string>>>""",
+)
 
 
 def merge_messages(table: VersionedTable, messages: DataFrame, topic: Topic) -> None:
@@ -33,15 +42,17 @@ def merge_messages(table: VersionedTable, messages: DataFrame, topic: Topic) ->
     table.write(table.next_version(), inserts)
 
 
-def lake_merge_backlog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def lake_merge_backlog(
+    spark: SparkSession, data_dir: str, target: str | None = None, deployment: Deployment = OFFLINE
+) -> DataFrame:
     """Merge the vehicle messages waiting on the bus into the vehicle table at ``target``.
 
     A new target starts as a copy of the stored vehicle records, one row per record.
     """
-    table = VersionedTable(spark, target or fresh_folder(spark, "vehicles"))
+    table, topic = VersionedTable(spark, target or fresh_folder(spark, "vehicles")), deployment.topic("vehicle")
     if table.last_version() is None:
-        table.write(0, read_table(spark, data_dir, VEHICLE.table).distinct().withColumn("origin", F.lit("lake")))
-    merge_messages(table, ArchiveBus.of(data_dir).read(spark, [VEHICLE.name]), VEHICLE)
+        table.write(0, read_table(spark, data_dir, topic.table).distinct().withColumn("origin", F.lit("lake")))
+    merge_messages(table, deployment.bus(data_dir).read(spark, [topic.name]), topic)
     return table.read()
 
 
@@ -51,7 +62,7 @@ def latest_sightings(responses: DataFrame) -> DataFrame:
     values = (node["lat"], node["lon"], node["tags"]["amenity"], node["tags"]["emergency"])
     sighting = F.struct(*(value.alias(name) for value, name in zip(values, _MAP_VALUES)))
     return (
-        with_answer(responses, [PLACES_PROVIDER])
+        with_answer(responses, [_MAP_PROVIDER])
         .select("requested_ts", "tick_id", F.posexplode("answer.elements").alias("place", "node"))
         .where(present(node["id"], node["lat"], node["lon"]))
         .groupBy(node["id"].alias("node_id"))

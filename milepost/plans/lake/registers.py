@@ -31,7 +31,7 @@ def device_states(vehicles: DataFrame) -> DataFrame:
 
 def device_state_upsert(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Keep a table of each device's last known position and state."""
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "vehicle_records")
     states = device_states(run.stream_table(spark, data_dir, "vehicle_records"))
     return maintain(states, run, "device_states", ["device_id"])
 
@@ -53,6 +53,6 @@ def incident_states(reports: DataFrame) -> DataFrame:
 
 def incident_state_upsert(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Keep a register of incidents with their current status."""
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "emergency_records")
     reports = first_copies(incident_reports(run.stream_table(spark, data_dir, "emergency_records")), run)
     return maintain(incident_states(reports), run, "incident_states", ["incident_id"])

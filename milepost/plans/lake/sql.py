@@ -98,3 +98,11 @@ SELECT device_id, run AS version_no, make, model, model_year, fuel_type, min(eve
 FROM {runs(_PROFILES, _SAME_PROFILE)}
 GROUP BY device_id, run, make, model, model_year, fuel_type
 """
+
+# All but the number of files, which depends on the size of the data.
+COMPACTED_DATES = f"""
+SELECT event_ts::DATE AS event_date, count(DISTINCT record_id) AS records, count(DISTINCT device_id) AS devices,
+       min(event_ts) AS first_ts, max(event_ts) AS last_ts, count(*) - records AS copies_removed
+FROM {records("gps_records", distinct=False)}
+GROUP BY event_date
+"""

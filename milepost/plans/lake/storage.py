@@ -79,6 +79,14 @@ def compact_records(table: VersionedTable) -> DataFrame:
     )
 
 
+def land_and_compact(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, table: str = "gps_records"
+) -> DataFrame:
+    """Land what is new in a record table, then rewrite its small files into a few per event date."""
+    run = run or StreamRun.fresh(spark)
+    return compact_records(land_compactable(run.stream_table(spark, data_dir, table), run, table))
+
+
 def require_all_records(before: DataFrame, after: DataFrame) -> None:
     """Raise unless every record of ``before`` is in ``after`` with the same content."""
 

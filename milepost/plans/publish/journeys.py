@@ -57,25 +57,38 @@ def journey_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys(read_table(spark, data_dir, "device_ticks"))
 
 
+def pass_on(ticks: DataFrame, passed: VersionedTable, version: int, destination: Destination) -> None:
+    """Cut one batch of ticks at the arrivals known so far, and commit the rest with their ``stage``.
+
+    The arriving ticks are stored in the same commit, and are all that later batches read back.
+    What is cut never comes back, as an arrival can only move earlier.
+    """
+    stage = F.col("stage")
+    arrivals = passed.read().where(stage == ARRIVING).drop("stage").withColumn("is_new", F.lit(False))
+    staged = with_journey_stage(arrivals.unionByName(ticks.withColumn("is_new", F.lit(True))), destination)
+    passed.write(version, staged.where(F.col("is_new") & (stage != AFTERWARDS)).select(*ticks.columns, stage))
+
+
+def passed_ticks(ticks: DataFrame, path: str) -> VersionedTable:
+    """The table for :func:`pass_on` to keep such ticks in."""
+    passed = VersionedTable(ticks.sparkSession, path, partition_by=["stage"])
+    passed.declare(ticks.withColumn("stage", F.lit(EN_ROUTE)).schema)
+    return passed
+
+
 def arrival_cut_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, destination: Destination = DESTINATION
 ) -> DataFrame:
     """Pass on each device's ticks from a disordered stream until it arrives, then stop for good.
 
-    Each batch is cut at the arrivals known so far, which are stored in the same commit as the
-    ticks passed on. What is cut never comes back, as an arrival can only move earlier. When a late
-    tick does move it, the ticks that it overtook are withdrawn on reading.
+    When a late tick moves an arrival earlier, the ticks that it overtook are withdrawn on reading.
     """
     run = run or StreamRun.fresh(spark)
     ticks = run.stream_table(spark, data_dir, "device_ticks").select("tick_id", "device_id", "event_ts", *HERE)
-    passed = VersionedTable(spark, run.data("journey_ticks"), partition_by=["stage"])
-    passed.declare(ticks.withColumn("stage", F.lit(EN_ROUTE)).schema)
-    stage = F.col("stage")
+    passed = passed_ticks(ticks, run.data("journey_ticks"))
 
     def cut(batch: DataFrame, batch_id: int) -> None:
-        arrivals = passed.read().where(stage == ARRIVING).drop("stage").withColumn("is_new", F.lit(False))
-        staged = with_journey_stage(arrivals.unionByName(batch.withColumn("is_new", F.lit(True))), destination)
-        passed.write(batch_id, staged.where(F.col("is_new") & (stage != AFTERWARDS)).select(*ticks.columns, stage))
+        pass_on(batch, passed, batch_id, destination)
 
     run_together(batch_sink(ticks, run, "journey_ticks", cut))
     return before_arrival(passed.read().drop("stage"), destination)

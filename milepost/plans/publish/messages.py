@@ -20,12 +20,15 @@ from milepost.functions.road import DESTINATION, Destination
 from milepost.functions.wire import message_value, name_based_uuid
 from milepost.plans.inputs import union_all
 from milepost.plans.publish import records
-from milepost.plans.publish.journeys import before_arrival
-from milepost.plans.publish.providers import PROVIDERS, with_live_fields
-from milepost.settings import Deployment
-from milepost.sources.bus import ArchiveBus, Bus, encoded
+from milepost.plans.publish.journeys import EN_ROUTE, before_arrival, pass_on, passed_ticks
+from milepost.plans.publish.providers import PROVIDERS, read_ticks_and_responses
+from milepost.settings import OFFLINE, Deployment
+from milepost.sources.bus import ArchiveBus, Bus, decoded, encoded
 from milepost.sources.scratch import fresh_folder, materialize
 from milepost.sources.tables import read_records, read_table
+from milepost.sources.versioned import VersionedTable
+from milepost.streaming.run import StreamRun, run_together
+from milepost.streaming.sinks import batch_sink
 from milepost.topics import EVENT_TS, RECORD_ID, TOPICS, Topic
 
 # A little under what Kafka producers and brokers accept by default.
@@ -43,11 +46,9 @@ _RECORD_BUILDERS = {
 logger = logging.getLogger(__name__)
 
 
-def journey_messages(
-    ticks: DataFrame, responses: DataFrame, topics: Sequence[Topic] = TOPICS, destination: Destination = DESTINATION
-) -> DataFrame:
-    """One message per topic for each tick before its device's arrival."""
-    enriched = records.with_wire_texts(with_live_fields(before_arrival(ticks, destination), responses, PROVIDERS))
+def tick_messages(ticks: DataFrame, responses: DataFrame, topics: Sequence[Topic] = TOPICS) -> DataFrame:
+    """One message per topic for each tick. Its key depends only on the tick and the kind of record."""
+    enriched = records.enriched(ticks, responses, PROVIDERS)
     keys = {
         f"_{topic.kind}_id": name_based_uuid(F.concat_ws("/", F.lit(topic.kind), "tick_id", "wire_timestamp"))
         for topic in topics
@@ -97,8 +98,7 @@ def write_outbox(messages: DataFrame, outbox: str | None = None) -> DataFrame:
     spark, as_bytes = messages.sparkSession, encoded(messages)
     outbox = outbox or fresh_folder(spark, "outbox")
     as_bytes.write.partitionBy("topic").parquet(outbox)
-    written = spark.read.schema(as_bytes.schema).parquet(outbox).select(messages.columns)
-    return written.withColumns({name: F.col(name).cast("string") for name in ("msg_key", "msg_value")})
+    return decoded(spark.read.schema(as_bytes.schema).parquet(outbox).select(messages.columns))
 
 
 def deliver(messages: DataFrame, bus: Bus, topics: Sequence[Topic] = TOPICS, attempts: int = 3) -> DataFrame:
@@ -111,7 +111,7 @@ def deliver(messages: DataFrame, bus: Bus, topics: Sequence[Topic] = TOPICS, att
     fits = F.octet_length("msg_key") + F.octet_length("msg_value") <= MAX_MESSAGE_BYTES
 
     def on_bus() -> DataFrame:
-        return bus.read(spark, names).withColumn("msg_key", F.col("msg_key").cast("string"))
+        return decoded(bus.read(spark, names))
 
     problem = "sent, but not found on the bus"
     for attempt in range(1, attempts + 1):
@@ -143,8 +143,44 @@ def publish_journey_messages(
     destination: Destination = DESTINATION,
 ) -> DataFrame:
     """Write five keyed JSON messages for each tick before its device's arrival to the outbox ``target``."""
-    ticks, responses = (read_table(spark, data_dir, name) for name in ("device_ticks", "provider_responses"))
-    return write_outbox(journey_messages(ticks, responses, topics, destination), target)
+    ticks, responses = read_ticks_and_responses(spark, data_dir)
+    return write_outbox(tick_messages(before_arrival(ticks, destination), responses, topics), target)
+
+
+def publish_journey_stream(
+    spark: SparkSession,
+    data_dir: str,
+    run: StreamRun | None = None,
+    deployment: Deployment = OFFLINE,
+    destination: Destination = DESTINATION,
+) -> DataFrame:
+    """Publish ticks as they come in, until their device arrives, and return the messages made so far.
+
+    Each batch is committed to ``<root>/data/outbox``, and then sent if there is a broker. After a
+    crash in between it is sent again, byte for byte, so consumers can drop the copies by key. A tick
+    uses the provider answers that are logged by then, and what was sent can't be taken back when
+    a late tick shows that the device had arrived earlier.
+    """
+    run = run or StreamRun.fresh(spark)
+    ticks = run.stream_table(spark, data_dir, "device_ticks")
+    passed = passed_ticks(ticks, run.data("published_ticks"))
+    outbox = VersionedTable(spark, run.data("outbox"), partition_by=["topic"])
+
+    def messages_for(staged: DataFrame) -> DataFrame:
+        due = staged.where(F.col("stage") == EN_ROUTE)
+        # Tick ids rise with time, so their range lets the scan skip most of the providers' log.
+        in_batch = F.col("tick_id").between(*due.agg(F.min("tick_id"), F.max("tick_id")).first())
+        responses = read_table(spark, data_dir, "provider_responses").where(in_batch)
+        return encoded(tick_messages(due, responses, deployment.topics))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        pass_on(batch, passed, batch_id, destination)
+        outbox.write(batch_id, messages_for(passed.changes(batch_id)))
+        if deployment.broker:
+            deployment.broker.send(outbox.changes(batch_id))
+
+    run_together(batch_sink(ticks, run, "published_ticks", publish))
+    return decoded(messages_for(passed.read()) if outbox.last_version() is None else outbox.read())
 
 
 def publish_delivery_report(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:

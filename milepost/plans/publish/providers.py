@@ -86,14 +86,14 @@ TRAFFIC_PROVIDER = Provider(
     "flowSegmentData struct<currentSpeed double, freeFlowSpeed double, confidence double, roadClosure boolean>",
     _traffic,
 )
-PLACES_PROVIDER = Provider(
-    "places",
-    "elements array<struct<id bigint, lat double, lon double, tags struct<amenity string, emergency string>>>",
-    _places,
-)
+PLACES_PROVIDER = Provider("places", "elements array<struct<tags struct<amenity string>>>", _places)
 PROVIDERS = (WEATHER_PROVIDER, TRAFFIC_PROVIDER, PLACES_PROVIDER)
 
 
+def read_ticks_and_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "device_ticks"), read_table(spark, data_dir, "provider_responses")
+
+
 def with_answer(responses: DataFrame, providers: Sequence[Provider]) -> DataFrame:
     """The providers' responses, with the parsed body of each successful one as ``answer``."""
     asked = responses.where(F.col("provider").isin([provider.name for provider in providers]))
@@ -107,7 +107,8 @@ def with_live_fields(ticks: DataFrame, responses: DataFrame, providers: Sequence
     Bodies are boiled down before any shuffle, and all providers come in through a single join.
     """
     names = [provider.name for provider in providers]
-    supplied = with_answer(responses, providers).select("tick_id", *map(_supplied_by, providers))
+    answered = with_answer(responses.where(F.col("http_status") == HTTP_OK), providers)
+    supplied = answered.select("tick_id", *map(_supplied_by, providers))
     per_tick = supplied.groupBy("tick_id").agg(*(F.first(name, ignorenulls=True).alias(name) for name in names))
     return ticks.join(per_tick, "tick_id", "left")
 
@@ -145,5 +146,4 @@ def fallback_rates(ticks: DataFrame, responses: DataFrame) -> DataFrame:
 
 def provider_fallback_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per provider and hour how often ticks fell back to the device's own values, and why."""
-    ticks, responses = (read_table(spark, data_dir, name) for name in ("device_ticks", "provider_responses"))
-    return fallback_rates(ticks, responses)
+    return fallback_rates(*read_ticks_and_responses(spark, data_dir))

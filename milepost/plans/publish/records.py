@@ -20,6 +20,7 @@ from milepost.plans.publish.providers import (
     TRAFFIC_PROVIDER,
     WEATHER_PROVIDER,
     Provider,
+    read_ticks_and_responses,
     with_live_fields,
 )
 from milepost.sources.tables import read_table
@@ -45,6 +46,11 @@ def with_wire_texts(ticks: DataFrame) -> DataFrame:
     )
 
 
+def enriched(ticks: DataFrame, responses: DataFrame, providers: Sequence[Provider]) -> DataFrame:
+    """The ticks with all that their records are made from: the shared texts and the providers' answers."""
+    return with_wire_texts(with_live_fields(ticks, responses, providers))
+
+
 def vehicle_record() -> Computed:
     return {"speed": round_half_even("speed", 2), "fuel_level": round_half_even("fuel_level", 1)}
 
@@ -114,7 +120,7 @@ def build_vehicle_gps_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_traffic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every tick's traffic record from the provider's flow figures, or else from the device's."""
     record = traffic_record()
-    ticks = _enriched_ticks(spark, data_dir, TRAFFIC_PROVIDER)
+    ticks = enriched(*read_ticks_and_responses(spark, data_dir), [TRAFFIC_PROVIDER])
     return ticks.withColumns(record).select("tick_id", "device_id", "camera_id", "location", *record)
 
 
@@ -122,17 +128,15 @@ def build_weather_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every tick's weather record from the provider's report, or else from the device's."""
     record = weather_record()
     measures = (field.column for field in WEATHER.fields if field.column in record)
-    ticks = _enriched_ticks(spark, data_dir, WEATHER_PROVIDER)
+    ticks = enriched(*read_ticks_and_responses(spark, data_dir), [WEATHER_PROVIDER])
     return ticks.withColumns(record).select("tick_id", "device_id", "location", "origin", *measures)
 
 
 def build_emergency_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every tick's emergency record: an incident with services nearby or with its own details, or none."""
     record = emergency_record()
-    ticks = _enriched_ticks(spark, data_dir, PLACES_PROVIDER)
+    ticks, responses = read_ticks_and_responses(spark, data_dir)
+    # The answers are long, and matter only for the few ticks with an incident.
+    needed = responses.join(ticks.where(present("incident")), "tick_id", "semi")
+    ticks = enriched(ticks, needed, [PLACES_PROVIDER])
     return ticks.withColumns(record).select("tick_id", "device_id", "location", *record).drop("origin")
-
-
-def _enriched_ticks(spark: SparkSession, data_dir: str, provider: Provider) -> DataFrame:
-    ticks, responses = (read_table(spark, data_dir, name) for name in ("device_ticks", "provider_responses"))
-    return with_wire_texts(with_live_fields(ticks, responses, [provider]))

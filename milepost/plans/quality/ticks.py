@@ -11,7 +11,10 @@ from milepost.functions.clock import utc_date
 from milepost.functions.columns import any_of, present
 from milepost.plans.inputs import first_issues, tick_part, union_all
 from milepost.sources.tables import TICK, read_records
-from milepost.topics import Topic
+from milepost.streaming.run import StreamRun
+from milepost.streaming.sinks import maintain
+from milepost.streaming.state import watermarked
+from milepost.topics import TOPICS, Topic
 
 # The columns of the wide row that each kind of record supplies, and their names there.
 _WIDE_COLUMNS = {
@@ -39,6 +42,17 @@ def tick_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_ticks(read_records(spark, data_dir))
 
 
+def tick_fan_in_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    """Keep a live table of wide ticks, in which a row fills up as the tick's five records come in.
+
+    All streams meet in one aggregate, so a tick is one entry of state where four joins would keep
+    eight, and a record that never comes holds nothing back.
+    """
+    run = run or StreamRun.sized_for(spark, data_dir, *(topic.table for topic in TOPICS))
+    streams = {topic: watermarked(run.stream_table(spark, data_dir, topic.table), run) for topic in TOPICS}
+    return maintain(wide_ticks(streams), run, "wide_ticks", TICK)
+
+
 def completeness(tables: Mapping[Topic, DataFrame]) -> DataFrame:
     """Per device and day: its ticks, those that each table lacks, and those issued under several ids."""
     kinds = [topic.kind for topic in tables]

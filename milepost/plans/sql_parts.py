@@ -35,7 +35,10 @@ def records(table: str, distinct: bool = True) -> str:
 
 def positioned(table: str) -> str:
     """A record table with ``well_formed``, and ``latitude`` and ``longitude`` where the position is valid."""
-    text = "coordinates" if table == "gps_records" else "location"
+    return with_position(records(table), "coordinates" if table == "gps_records" else "location")
+
+
+def with_position(rows: str, text: str) -> str:
     pair = r" *-?[0-9]+(\.[0-9]+)? *, *-?[0-9]+(\.[0-9]+)? *"
     return rf"""(
         SELECT * EXCLUDE (numbers, valid),
@@ -44,7 +47,7 @@ def positioned(table: str) -> str:
             SELECT *, regexp_full_match({text}, '{pair}|\({pair}\)') AS well_formed,
                    TRY_CAST(regexp_extract_all({text}, '-?[0-9.]+') AS DOUBLE[]) AS numbers,
                    well_formed AND abs(numbers[1]) <= 90 AND abs(numbers[2]) <= 180 AS valid
-            FROM {records(table)}))"""
+            FROM {rows}))"""
 
 
 def located(table: str) -> str:

@@ -26,6 +26,7 @@ def most_congested(traffic: DataFrame, places: int = 10) -> DataFrame:
     heavy = F.count_if(is_heavy())
     days = (
         flow_readings(traffic)
+        .select("record_id", "camera_id", "event_ts", "current_speed", "free_flow_speed")
         .distinct()
         .groupBy(utc_date("event_ts").alias("event_date"), "camera_id")
         .agg(
@@ -52,9 +53,8 @@ def closures(traffic: DataFrame) -> DataFrame:
     flags = traffic.where(present("camera_id", "event_ts", closed)).select(
         "camera_id", *EVENT_ORDER, closed, F.when(closed, F.col("device_id")).alias("reporter")
     )
-    followed = Sequences.of(flags, ["camera_id"], EVENT_ORDER, distinct=True).with_totals(
-        from_here={"reopening": min_of(F.struct(*EVENT_ORDER)).where(~closed)}
-    )
+    cameras = Sequences.of(flags, ["camera_id"], EVENT_ORDER).distinct()
+    followed = cameras.with_totals(from_here={"reopening": min_of(F.struct(*EVENT_ORDER)).where(~closed)})
     return (
         followed.rows.where(closed)
         .groupBy("camera_id", "reopening")
@@ -85,7 +85,7 @@ def unusually_slow(traffic: DataFrame) -> DataFrame:
     """Readings more than three standard deviations below their camera's speeds of the 24 hours before."""
     speed, ts = F.col("current_speed"), F.col("event_ts")
     readings = traffic.where(present("camera_id", ts) & SPEED.holds(speed)).select("record_id", "camera_id", ts, speed)
-    placed = place_in_periods(readings.distinct(), DAY, reading_ts=ts, probe_ts=ts, include_end=False)
+    placed = place_in_periods(readings, DAY, reading_ts=ts, probe_ts=ts, include_end=False)
     count, mean, deviation = count_mean_deviation()
     return (
         trailing_totals(placed, ["camera_id"], "record_id", moment_folds(speed))

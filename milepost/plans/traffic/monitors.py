@@ -37,7 +37,7 @@ def camera_windows(readings: DataFrame) -> DataFrame:
 
 def traffic_monitor_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Monitor congestion and speeds at each camera in five-minute windows."""
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "traffic_records")
     traffic = run.stream_table(spark, data_dir, "traffic_records").where(present("camera_id", "event_ts"))
     return maintain(camera_windows(first_copies(traffic, run)), run, "camera_windows", _CAMERA_WINDOW)
 
@@ -82,6 +82,6 @@ def congestion_episodes_stream(spark: SparkSession, data_dir: str, run: StreamRu
 
     The stream keeps each window's verdict, so a late record can start, split or join episodes.
     """
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "traffic_records")
     readings = first_copies(flow_readings(run.stream_table(spark, data_dir, "traffic_records")), run)
     return jam_episodes(maintain(jam_windows(readings), run, "jam_windows", _CAMERA_WINDOW))

@@ -11,7 +11,7 @@ from milepost.functions.geo import cell_centre, cell_of, distance_km, located
 from milepost.functions.road import DESTINATION, SPEED, Destination, Range, has_flow, is_heavy
 from milepost.operators.components import touching_groups
 from milepost.operators.grid_graph import least_cost_to, page_rank
-from milepost.plans.inputs import device_timelines, fixes
+from milepost.plans.inputs import located_timelines
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_table
 
@@ -26,7 +26,7 @@ _CELL = ["cell_y", "cell_x"]
 
 def road_links(gps: DataFrame) -> DataFrame:
     """One row per ordered pair of adjacent cells that devices moved between: ``moves`` and ``mean_speed``."""
-    steps = device_timelines(fixes(gps), *cell_of(CELLS_PER_DEGREE), "speed").with_neighbours(*_CELL).rows
+    steps = located_timelines(gps, "coordinates", *cell_of(CELLS_PER_DEGREE), "speed").with_neighbours(*_CELL).rows
     cells_apart = F.greatest(*(F.abs(F.col(axis) - F.col(f"previous.{axis}")) for axis in _CELL))
     return (
         steps.where((cells_apart == 1) & (seconds_between("previous.event_ts", "event_ts") <= MAX_MOVE_S))

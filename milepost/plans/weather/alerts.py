@@ -64,12 +64,12 @@ def air_quality_alert_stream(spark: SparkSession, data_dir: str, run: StreamRun
     A late reading can split or extend any alert, so each batch redoes the stretches of the cell
     hours that it touches, and alerts are read off the stretches.
     """
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "weather_records")
     readings = air_readings(run.stream_table(spark, data_dir, "weather_records")).select(
-        *cell_of(16), period_no("event_ts", HOUR).alias("hour"), *EVENT_ORDER, "air_quality_index"
+        *cell_of(16), period_no("event_ts", HOUR).alias("hour"), *EVENT_ORDER, "sent_ts", "air_quality_index"
     )
     stored = recompute_touched(
-        first_copies(readings, run),
+        first_copies(readings, run).drop("sent_ts"),
         run,
         "air_readings",
         groups=_CELL_HOUR,

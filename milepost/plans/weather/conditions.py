@@ -46,7 +46,7 @@ def weather_windows(readings: DataFrame) -> DataFrame:
 
 def weather_monitor_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Monitor temperature, humidity, wind and air quality per area and hour."""
-    run = run or StreamRun.fresh(spark)
+    run = run or StreamRun.sized_for(spark, data_dir, "weather_records")
     weather = located(run.stream_table(spark, data_dir, "weather_records").where(present("event_ts")), "location")
     windows = weather_windows(first_copies(weather, run))
     return maintain(windows, run, "weather_windows", ["cell_y", "cell_x", "window_start"])
@@ -57,14 +57,14 @@ def speeds_by_weather(vehicles: DataFrame, weather: DataFrame) -> DataFrame:
 
     The as-of match is one pass over both kinds of record in time order, reports first on ties.
     """
-    readings = located(vehicles.where(SPEED.holds("speed")), "location").select(
-        "record_id", *TICK, F.lit(True).alias("is_reading"), zone().alias("zone"), "speed"
+    readings = vehicles.where(SPEED.holds("speed")).select(
+        "record_id", *TICK, F.lit(True).alias("is_reading"), "location", "speed"
     )
     reports = weather.select(
         "record_id", *TICK, F.lit(False).alias("is_reading"), label("weather_condition").alias("condition")
     ).where(present("condition"))
     both = union_all([readings, reports]).where(present(*TICK))
-    timelines = Sequences.of(both, ["device_id"], ["event_ts", "is_reading", "record_id"], distinct=True)
+    timelines = Sequences.of(both, ["device_id"], ["event_ts", "is_reading", "record_id"]).distinct()
     latest = max_of(F.struct(*EVENT_ORDER, "condition")).where(~F.col("is_reading"))
     matched = timelines.with_totals(so_far={"report": latest}).rows.where("is_reading")
 
@@ -72,7 +72,8 @@ def speeds_by_weather(vehicles: DataFrame, weather: DataFrame) -> DataFrame:
     fresh, whole_zone = age <= MAX_REPORT_AGE_S, Window.partitionBy("zone")
     zone_mean = F.sum(F.sum("speed")).over(whole_zone) / F.sum(F.count("*")).over(whole_zone)
     return (
-        matched.withColumn("weather_condition", or_unknown(F.when(fresh, F.col("report.condition"))))
+        located(matched, "location")
+        .withColumns({"zone": zone(), "weather_condition": or_unknown(F.when(fresh, F.col("report.condition")))})
         .groupBy("zone", "weather_condition")
         .agg(
             F.count("*").alias("readings"),

@@ -2,23 +2,50 @@
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+
+class Limit(NamedTuple):
+    """A measured size up to which a job may take a cheaper way. Results are the same on both sides of it."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# Up to this many rows, even one task could sort them all, so nobody looks for busy keys.
+SMALL_INPUT_ROWS = Limit("spark.milepost.smallInputRows", 500_000)
+# The largest lookup table to broadcast, in bytes of Parquet.
+BROADCAST_BYTES = Limit("spark.milepost.broadcastBytes", 16 * 2**20)
+
 # Unlike Spark's default INT96, this type has statistics, so time filters skip row groups.
 LAKE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-# State lives on disk rather than on the heap, and a batch uploads only what it changed.
-STATE_DEFAULTS = {
+# State lives on disk rather than on the heap. A batch uploads only what it changed, and saves the
+# read before every write that counting the entries would take.
+DISK_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a local disk, Spark's default way to rename a checkpoint file starts several shell commands.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
 }
 
 # Addressing, timeout (ms) and retries for s3a:// paths. Endpoint and credentials are the deployment's.
@@ -66,6 +93,20 @@ def borrowed_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Itera
                 spark.conf.unset(name)
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """True in local mode, where one process does all the work."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def heap_bytes(spark: SparkSession) -> int:
+    """The heap of one executor."""
+    jvm = spark._jvm
+    if runs_on_one_machine(spark):
+        return jvm.java.lang.Runtime.getRuntime().maxMemory()
+    size = spark.conf.get("spark.executor.memory", "1g")
+    return jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle starts out with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

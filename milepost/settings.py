@@ -10,9 +10,10 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from milepost.sources.bus import KafkaBus
+from milepost.sources.bus import ArchiveBus, Bus, KafkaBus
+from milepost.streaming.run import StreamRun
 from milepost.topics import TOPICS, Topic, renamed_topics
 
 PREFIX = "spark.milepost."
@@ -31,11 +32,12 @@ _FROM_ENVIRONMENT = {
 class Deployment:
     """The outside world of the live jobs. Without a broker they work on Parquet archives."""
 
-    broker: KafkaBus | None = None
+    broker: Bus | None = None
     topics: tuple[Topic, ...] = TOPICS
     lake: str | None = None
     trigger: str | None = None
     batch_limit: int | None = None
+    max_lateness: str | None = None
 
     @classmethod
     def of(cls, spark: SparkSession) -> Deployment:
@@ -53,8 +55,36 @@ class Deployment:
             lake=values.get("lake"),
             trigger=values.get("trigger"),
             batch_limit=int(values["batchLimit"]) if "batchLimit" in values else None,
+            max_lateness=values.get("maxLateness"),
         )
 
+    def bus(self, data_dir: str) -> Bus:
+        """The broker, or else the archive of messages among the tables in ``data_dir``."""
+        return self.broker or ArchiveBus.of(data_dir)
+
+    def subscribe(self, spark: SparkSession, data_dir: str, batch_limit: int | None) -> DataFrame:
+        """All five topics as one stream."""
+        return self.bus(data_dir).subscribe(spark, [topic.name for topic in self.topics], batch_limit)
+
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The messages that the five topics hold now."""
+        return self.bus(data_dir).read(spark, [topic.name for topic in self.topics])
+
+    def run(self, spark: SparkSession) -> StreamRun:
+        """A run in the configured lake, or else in a new folder."""
+        return StreamRun(self.lake or StreamRun.fresh(spark).root, self.trigger, self.batch_limit, self.max_lateness)
+
+    def one_off_run(self, spark: SparkSession, data_dir: str) -> StreamRun:
+        """A run in a new folder. An archive can be measured beforehand; what a broker will bring can't."""
+        return StreamRun.fresh(spark) if self.broker else StreamRun.sized_for(spark, data_dir, "bus_messages")
+
+    def topic(self, kind: str) -> Topic:
+        return next(topic for topic in self.topics if topic.kind == kind)
+
+
+# No broker, and the usual topic names.
+OFFLINE = Deployment()
+
 
 def _under(prefix: str, values: Mapping[str, str]) -> dict[str, str]:
     return {name.removeprefix(prefix): value for name, value in values.items() if name.startswith(prefix)}

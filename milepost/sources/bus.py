@@ -17,7 +17,7 @@ from milepost.operators.folds import count_of
 from milepost.operators.lookup import join_lookup
 from milepost.operators.sequences import Sequences
 from milepost.sources.files import Location
-from milepost.sources.tables import SCHEMAS, stream_parquet, table_path
+from milepost.sources.tables import SCHEMAS, read_parquet, stream_parquet, table_path
 
 # Where a message lies on the bus, and the order in which the messages of a topic arrived.
 BUS_POSITION = ("topic", "partition_no", "msg_offset")
@@ -110,6 +110,11 @@ def encoded(messages: DataFrame) -> DataFrame:
     return messages.withColumns({name: F.col(name).cast("binary") for name in ("msg_key", "msg_value")})
 
 
+def decoded(messages: DataFrame) -> DataFrame:
+    """The messages with key and value as text."""
+    return messages.withColumns({name: F.col(name).cast("string") for name in ("msg_key", "msg_value")})
+
+
 @dataclass(frozen=True)
 class ArchiveBus:
     """Messages kept as Parquet, for replays and work without a broker. The batch limit counts files."""
@@ -122,7 +127,7 @@ class ArchiveBus:
         return cls(table_path(data_dir, "bus_messages"))
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str], batch_limit: int | None) -> DataFrame:
-        messages = stream_parquet(spark, self.path, SCHEMAS["bus_messages"], batch_limit)
+        messages = stream_parquet(spark, self.path, "bus_messages", batch_limit)
         return messages.where(F.col("topic").isin(*topics))
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
@@ -147,4 +152,4 @@ class ArchiveBus:
     def _messages(self, spark: SparkSession) -> DataFrame:
         if not Location(spark, self.path).exists():
             return spark.createDataFrame([], SCHEMAS["bus_messages"]).limit(0)
-        return spark.read.schema(SCHEMAS["bus_messages"]).parquet(self.path)
+        return read_parquet(spark, self.path, "bus_messages")

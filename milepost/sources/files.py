@@ -14,9 +14,11 @@ class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs = self._path.getFileSystem(self._conf)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -24,6 +26,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -35,6 +40,15 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith("."))
 
+    def row_groups(self) -> tuple[int, int]:
+        """How many row groups a Parquet file has, and how many rows in all."""
+        file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, self._conf)
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        try:
+            return reader.getRowGroups().size(), reader.getRecordCount()
+        finally:
+            reader.close()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
+from milepost.session import runs_on_one_machine
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master) is not None
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:

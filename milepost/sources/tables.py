@@ -47,13 +47,25 @@ EVENT_ORDER = ("event_ts", "record_id")
 # The columns that the five records of one tick have in common.
 TICK = ("device_id", "event_ts")
 
+# For the tables that grow: a column that spreads their rows evenly, and how many rows are worth a task.
+_SPREAD = {
+    **{topic.table: ("record_id", 40_000) for topic in TOPICS},
+    "bus_messages": ("msg_offset", 5_000),
+    "device_ticks": ("tick_id", 10_000),
+    "provider_responses": ("tick_id", 5_000),
+}
+
+
+def folder_name(table: str) -> str:
+    return f"{table}.parquet"
+
 
 def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{folder_name(name)}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), name)
 
 
 def read_records(spark: SparkSession, data_dir: str) -> dict[Topic, DataFrame]:
@@ -61,14 +73,33 @@ def read_records(spark: SparkSession, data_dir: str) -> dict[Topic, DataFrame]:
     return {topic: read_table(spark, data_dir, topic.table) for topic in TOPICS}
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A Parquet file or folder with the columns of the named table."""
+    rows, location = spark.read.schema(SCHEMAS[table]).parquet(path), Location(spark, path)
+    return _spread(rows, location, table) if table in _SPREAD and location.is_file() else rows
+
+
+def stream_parquet(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """A Parquet file, or a folder that files keep arriving in, as a stream from its start."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(SCHEMAS[table])
     # By default the source passes over files dated a week before the newest that it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if Location(spark, path).is_file():
-        # The source takes folders and patterns only, so a lone file is named by a pattern.
-        path = re.sub(r"(.)$", r"[\1]", path)
-    return reader.parquet(path)
+    location = Location(spark, path)
+    if not location.is_file():
+        return reader.parquet(path)
+    # The source takes folders and patterns only, so a lone file is named by a pattern.
+    return _spread(reader.parquet(re.sub(r"(.)$", r"[\1]", path)), location, table)
+
+
+def _spread(rows: DataFrame, file: Location, table: str) -> DataFrame:
+    """Deal out the rows of a lone file whose few row groups would leave most cores idle.
+
+    One task reads a whole row group, and parsing a row costs far more than shuffling it. Tables
+    of any real size have more row groups than there are cores, and are never shuffled for this.
+    """
+    column, rows_per_task = _SPREAD[table]
+    row_groups, total = file.row_groups()
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, total // rows_per_task)
+    return rows.repartition(tasks, column) if tasks > 2 * row_groups else rows

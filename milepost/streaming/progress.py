@@ -53,9 +53,10 @@ class _ProgressWriter(StreamingQueryListener):
             "watermark": progress.eventTime.get("watermark"),
             "rows_dropped": sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators),
         }
-        path = f"{self._run.root}/progress/{stream}-{progress.batchId}.json"
-        Location(self._session, path).write_once(json.dumps(entry))
-        logger.info("%(stream)s: batch %(batch)d read %(input_rows)d rows in %(duration_ms)d ms", entry)
+        file = Location(self._session, f"{self._run.root}/progress/{stream}-{progress.batchId}.json")
+        if not file.exists():
+            file.write_once(json.dumps(entry))
+            logger.info("%(stream)s: batch %(batch)d read %(input_rows)d rows in %(duration_ms)d ms", entry)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         if event.runId in self._ended:

@@ -8,12 +8,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from milepost.session import LAKE_DEFAULTS, SHUFFLE_PARTITIONS, STATE_DEFAULTS, borrowed_defaults
+from milepost.session import (
+    DISK_STATE_DEFAULTS,
+    LAKE_DEFAULTS,
+    LOCAL_DISK_DEFAULTS,
+    SHUFFLE_PARTITIONS,
+    borrowed_defaults,
+    heap_bytes,
+    runs_on_one_machine,
+)
 from milepost.sources.files import Location
-from milepost.sources.scratch import fresh_folder, runs_on_one_machine
-from milepost.sources.tables import SCHEMAS, stream_parquet, table_path
+from milepost.sources.scratch import fresh_folder
+from milepost.sources.tables import stream_parquet, table_path
 
 _POLL_S = 0.2
+# State takes up to twenty times the Parquet bytes that it is made from, and should leave most of the heap free.
+_HEAP_PER_INPUT_BYTE = 100
 
 # A stream that is set up and starts when called.
 Starter = Callable[[], StreamingQuery]
@@ -33,18 +43,27 @@ class StreamRun:
     :param batch_limit: the most that one batch reads: messages from Kafka, files from a folder.
     :param max_lateness: an interval such as ``"6 hours"``. Jobs then drop rows that far behind the
         newest event time, and forget older state. By default every row counts, however late.
+    :param state_on_heap: keep state in the executors' memory, not in RocksDB. That is about three
+        times as fast, but only safe for an input of known, small size.
     """
 
     root: str
     trigger: str | None = None
     batch_limit: int | None = None
     max_lateness: str | None = None
+    state_on_heap: bool = False
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> StreamRun:
         """A one-off run in a new folder below the cluster's shared checkpoint folder."""
         return cls(fresh_folder(spark, "run"))
 
+    @classmethod
+    def sized_for(cls, spark: SparkSession, data_dir: str, *tables: str) -> StreamRun:
+        """A one-off run over these tables, with its state on the heap if one executor could hold it all."""
+        size = sum(Location(spark, table_path(data_dir, table)).size() for table in tables)
+        return cls(fresh_folder(spark, "run"), state_on_heap=size * _HEAP_PER_INPUT_BYTE <= heap_bytes(spark))
+
     def data(self, name: str) -> str:
         return f"{self.root}/data/{name}"
 
@@ -52,24 +71,31 @@ class StreamRun:
         return f"{self.root}/checkpoints/{name}"
 
     def stream_table(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-        return stream_parquet(spark, table_path(data_dir, table), SCHEMAS[table], self.batch_limit)
+        return stream_parquet(spark, table_path(data_dir, table), table, self.batch_limit)
 
     def prepare(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> Starter:
         """Give a stream its checkpoint and trigger, after checking that it can safely go on."""
         self._check_pairing(spark, name)
         trigger = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         writer = writer.queryName(self.data(name)).option("checkpointLocation", self.checkpoint(name))
-        defaults = {**LAKE_DEFAULTS, **STATE_DEFAULTS}
-        if runs_on_one_machine(spark):
-            # Each partition is a state store of its own, and Spark's 200 are meant for a cluster.
-            defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
 
         def start() -> StreamingQuery:
-            with borrowed_defaults(spark, defaults):
+            with borrowed_defaults(spark, self._defaults(spark)):
                 return writer.trigger(**trigger).start()
 
         return start
 
+    def _defaults(self, spark: SparkSession) -> dict[str, str]:
+        defaults = dict(LAKE_DEFAULTS)
+        if not self.state_on_heap:
+            defaults |= DISK_STATE_DEFAULTS
+        if Location(spark, self.root).is_local():
+            defaults |= LOCAL_DISK_DEFAULTS
+        if runs_on_one_machine(spark):
+            # Each partition is a state store of its own, and Spark's 200 are meant for a cluster.
+            defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+        return defaults
+
     def _check_pairing(self, spark: SparkSession, name: str) -> None:
         """Sinks skip batch numbers that they have seen, and sources skip what the checkpoint has."""
         output, checkpoint = self.data(name), self.checkpoint(name)

@@ -13,9 +13,19 @@ from milepost.streaming.run import StreamRun, run_together
 from milepost.streaming.sinks import batch_sink
 
 
-def watermarked(stream: DataFrame, run: StreamRun, ts: str = "event_ts") -> DataFrame:
-    """The stream with a watermark if the run limits lateness."""
-    return stream.withWatermark(ts, run.max_lateness) if run.max_lateness else stream
+def with_watermark(records: DataFrame, lateness: str, ts: str = "event_ts") -> DataFrame:
+    """A stream of records with a watermark that trails their newest time by an interval.
+
+    One device whose clock is far ahead would make everyone else late. So records that are dated
+    more than the interval after their own sending are dropped.
+    """
+    believable = F.col(ts) <= F.col("sent_ts") + F.lit(lateness).cast("interval")
+    return records.where(believable).withWatermark(ts, lateness)
+
+
+def watermarked(records: DataFrame, run: StreamRun, ts: str = "event_ts") -> DataFrame:
+    """A stream of records, with a watermark if the run limits lateness."""
+    return with_watermark(records, run.max_lateness, ts) if run.max_lateness else records
 
 
 def first_copies(records: DataFrame, run: StreamRun, ts: str = "event_ts") -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -17,6 +19,12 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return [_plain(row) for row in frame.toArrow().to_pylist()]
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """The rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:

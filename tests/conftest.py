@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from milepost.session import build_session
+from milepost.session import BROADCAST_BYTES, SMALL_INPUT_ROWS, borrowed_defaults, build_session
 from tests.awkward import awkward_tables
-from tests.tables import write_table
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
@@ -32,6 +33,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Nothing counts as small, so jobs slice their busy keys and salt their lookups as they would on a cluster."""
+    with borrowed_defaults(spark, {SMALL_INPUT_ROWS.setting: "0", BROADCAST_BYTES.setting: "0"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -49,15 +57,9 @@ def awkward() -> dict[str, list[dict]]:
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, awkward: dict, tmp_path_factory: pytest.TempPathFactory) -> str:
-    folder = tmp_path_factory.mktemp("awkward")
-    for name, rows in awkward.items():
-        write_table(folder, name, rows)
-    return str(folder)
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward)
 
 
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, awkward: dict, tmp_path_factory: pytest.TempPathFactory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name in awkward:
-        write_table(folder, name, [])
-    return str(folder)
+    return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in awkward})

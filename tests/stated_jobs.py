@@ -32,6 +32,7 @@ from milepost.plans.ingest.landing import (
     ingest_vehicle_topic,
     ingest_weather_topic,
 )
+from milepost.plans.ingest.record_tables import ingest_record_tables
 from milepost.plans.ingest.variants import ingest_dedup_resends, ingest_full_schema, ingest_quarantine
 from milepost.plans.lake import sql as lake_sql
 from milepost.plans.lake.merges import lake_merge_backlog, service_directory_merge
@@ -55,7 +56,7 @@ from milepost.plans.quality.records import (
     record_quality_profile,
     traffic_level_audit,
 )
-from milepost.plans.quality.ticks import tick_completeness, tick_fan_in
+from milepost.plans.quality.ticks import tick_completeness, tick_fan_in, tick_fan_in_stream
 from milepost.plans.traffic import sql as traffic_sql
 from milepost.plans.traffic.cameras import road_closure_periods, top_congested_cameras, traffic_anomalies
 from milepost.plans.traffic.monitors import congestion_episodes_stream, traffic_monitor_stream
@@ -127,6 +128,8 @@ STREAMING_JOBS = {
     ingest_full_schema: ingest_sql.UNDECLARED_FIELDS,
     ingest_quarantine: ingest_sql.MESSAGE_VERDICTS,
     ingest_dedup_resends: ingest_sql.FIRST_ARRIVALS,
+    ingest_record_tables: ingest_sql.RECORDS_PER_TABLE,
+    tick_fan_in_stream: quality_sql.WIDE_TICKS,
     arrival_cut_stream: publish_sql.TICKS_BEFORE_ARRIVAL,
     lake_read_back: lake_sql.TRAFFIC_TIME_RANGE,
     device_state_upsert: lake_sql.DEVICE_STATES,

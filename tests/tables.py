@@ -32,6 +32,12 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(as_arrow(name, rows))
 
 
+def rows_frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """Tuples as a DataFrame of any schema. Times are taken as UTC."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
 def write_table(data_dir: Path, name: str, rows: list[dict]) -> None:
     """Add one file to a table's folder."""
     folder = Path(table_path(str(data_dir), name))
@@ -39,6 +45,12 @@ def write_table(data_dir: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(as_arrow(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def write_tables(data_dir: Path, tables: dict[str, list[dict]]) -> str:
+    for name, rows in tables.items():
+        write_table(data_dir, name, rows)
+    return str(data_dir)
+
+
 def record(record_id: str, seconds: float, device_id: str = "van", **columns) -> dict:
     """A record that was measured and sent so many seconds after noon."""
     return {"record_id": record_id, "device_id": device_id, "event_ts": at(seconds), "sent_ts": at(seconds), **columns}

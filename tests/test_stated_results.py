@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from milepost.streaming.run import StreamRun
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql
 from tests.stated_jobs import BATCH_JOBS, STREAMING_JOBS
 from tests.tables import forget_last_commit, write_table
 
@@ -26,12 +28,14 @@ def test_job_on_the_sample_tables(spark, sample_dir, job, sql):
 
 
 @each_of(BATCH_JOBS)
-def test_batch_job_on_awkward_rows(spark, awkward_dir, job, sql):
-    assert_same_rows(job(spark, awkward_dir), expected_rows(sql, awkward_dir))
+def test_batch_job_on_awkward_rows(spark, as_if_huge, awkward_dir, job, sql):
+    result = job(spark, awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(result))
+    assert_same_rows(result, expected_rows(sql, awkward_dir))
 
 
 @each_of(STREAMING_JOBS)
-def test_stream_on_awkward_rows_in_disorder_with_a_crash(spark, awkward, awkward_dir, tmp_path, job, sql):
+def test_stream_on_awkward_rows_in_disorder_with_a_crash(spark, as_if_huge, awkward, awkward_dir, tmp_path, job, sql):
     inbox, run = tmp_path / "inbox", StreamRun(str(tmp_path / "lake"), batch_limit=1)
 
     def deliver(*thirds: int) -> None:
