@@ -54,8 +54,9 @@ def is_well_formed(text: ColumnLike) -> Column:
 
 def numbers_in(text: ColumnLike) -> Point:
     """The two numbers of a well-formed position text."""
-    bare = F.btrim(text, F.lit("()"))
-    return Point(*(F.substring_index(bare, ",", side).try_cast("double") for side in (1, -1)))
+    first = F.substring_index(F.substring_index(text, ",", 1), "(", -1)
+    second = F.substring_index(F.substring_index(text, ",", -1), ")", 1)
+    return Point(first.try_cast("double"), second.try_cast("double"))
 
 
 def is_on_earth(point: Point = HERE) -> Column:

@@ -20,17 +20,19 @@ from pyspark.sql import functions as F
 
 from milepost.functions.columns import ColumnLike
 from milepost.operators.folds import Fold
-from milepost.session import SMALL_INPUT_ROWS, shuffle_partitions
+from milepost.session import TASK_ROWS, shuffle_partitions
 
 # A busy key's slices are numbered in order. The other keys have a null slice.
 SLICE = "_slice"
 
 SAMPLED_PER_PARTITION = 32
-# A key is busy if it has this many of the sampled rows, which is a quarter of a partition's share.
+# A busy key has at least this many of the sampled rows, which is a quarter of a partition's share.
 BUSY_FROM = 8
 # Bounds what is collected and both broadcasts: the cut points and the slices' summaries.
 MAX_SAMPLED = 2**16
 
+_KEY_BUCKETS = 256
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -43,13 +45,14 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Slice the busy keys. This reads the key and order columns twice, so do costly work afterwards."""
-        whole = cls(rows, tuple(keys), tuple(order))
-        total = rows.count()
-        if total <= SMALL_INPUT_ROWS.of(rows.sparkSession):
+        """Slice the busy keys. Finding them reads the rows up to twice, so do costly work afterwards."""
+        whole, task_rows = cls(rows, tuple(keys), tuple(order)), TASK_ROWS.of(rows.sparkSession)
+        # No key has more rows than its bucket.
+        sizes = [size for _, size in rows.groupBy(F.pmod(F.hash(*keys), F.lit(_KEY_BUCKETS))).count().collect()]
+        if max(sizes, default=0) <= task_rows:
             return whole
-        # The sample is collected, so every task cuts at the same points, also after a lost executor.
-        busy = _busy_keys(rows, keys, order, total).toArrow()
+        # The cuts are collected, so every task uses the same ones, also after a lost executor.
+        busy = _busy_keys(rows, keys, order, sum(sizes), task_rows).toArrow()
         if not busy.num_rows:
             return whole
         cuts = rows.sparkSession.createDataFrame(busy.select([*keys, "_cuts"]))
@@ -143,7 +146,7 @@ def _all_slices_or_own(own: Column, all_slices: Column) -> Column:
     return F.coalesce(all_slices, own)
 
 
-def _busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int) -> DataFrame:
+def _busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int, task_rows: int) -> DataFrame:
     """Per busy key: the number of its ``_sampled`` rows, and their distinct ``_places`` as sorted ``_cuts``."""
     wanted = min(SAMPLED_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SAMPLED // 2, total)
     sample = rows.select(*keys, *order).sample(fraction=wanted / total, seed=0).limit(MAX_SAMPLED)
@@ -151,7 +154,7 @@ def _busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total
     return (
         sample.groupBy(*keys)
         .agg(F.count("*").alias("_sampled"), F.size(cuts).cast("long").alias("_places"), cuts.alias("_cuts"))
-        .where(F.col("_sampled") >= BUSY_FROM)
+        .where(F.col("_sampled") >= max(BUSY_FROM, task_rows * wanted / total))
     )
 
 

@@ -31,7 +31,7 @@ def simplify_lines(
     """
     line, columns = list(line), points.columns
     points = materialize(points)
-    bundles = max(shuffle_partitions(points.sparkSession), 4 * points.count() // max_task_points)
+    bundles = 8 * max(shuffle_partitions(points.sparkSession), points.count() // max_task_points)
     pieces = _in_pieces(points, line, tolerance, max_task_points)
     # Times come in marked with the session's time zone, but must go back marked as UTC.
     returned = to_arrow_schema(points.schema)

@@ -23,8 +23,8 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# Up to this many rows, even one task could sort them all, so nobody looks for busy keys.
-SMALL_INPUT_ROWS = Limit("spark.milepost.smallInputRows", 500_000)
+# A task sorts this many rows in seconds, so no key with fewer is worth cutting into slices.
+TASK_ROWS = Limit("spark.milepost.taskRows", 1_000_000)
 # The largest lookup table to broadcast, in bytes of Parquet.
 BROADCAST_BYTES = Limit("spark.milepost.broadcastBytes", 16 * 2**20)
 
@@ -94,14 +94,13 @@ def borrowed_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Itera
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    """True in local mode, where one process does all the work."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+    return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def heap_bytes(spark: SparkSession) -> int:
     """The heap of one executor."""
     jvm = spark._jvm
-    if runs_on_one_machine(spark):
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         return jvm.java.lang.Runtime.getRuntime().maxMemory()
     size = spark.conf.get("spark.executor.memory", "1g")
     return jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)

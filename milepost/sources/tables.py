@@ -54,6 +54,8 @@ _SPREAD = {
     "device_ticks": ("tick_id", 10_000),
     "provider_responses": ("tick_id", 5_000),
 }
+# Spark reads a file in splits of no less than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
 
 
 def folder_name(table: str) -> str:
@@ -94,12 +96,13 @@ def stream_parquet(spark: SparkSession, path: str, table: str, max_files: int |
 
 
 def _spread(rows: DataFrame, file: Location, table: str) -> DataFrame:
-    """Deal out the rows of a lone file whose few row groups would leave most cores idle.
+    """Deal out the rows of a lone file that would be read by so few tasks that most cores stay idle.
 
     One task reads a whole row group, and parsing a row costs far more than shuffling it. Tables
     of any real size have more row groups than there are cores, and are never shuffled for this.
     """
     column, rows_per_task = _SPREAD[table]
     row_groups, total = file.row_groups()
+    readers = min(row_groups, max(file.size() // _LEAST_SPLIT_BYTES, 1))
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, total // rows_per_task)
-    return rows.repartition(tasks, column) if tasks > 2 * row_groups else rows
+    return rows.repartition(tasks, column) if tasks >= 2 * readers > 0 else rows

@@ -62,10 +62,12 @@ def recompute_touched(
         store.write(batch_id, batch.withColumn("shelf", shelf))
         if results.has(batch_id):
             return
-        arrived = store.changes(batch_id)
-        shelves = [row.shelf for row in arrived.select("shelf").distinct().collect()]
-        nearby = store.read().where(F.col("shelf").isin(shelves)).drop("shelf")
-        results.write(batch_id, compute(join_lookup(nearby, arrived.select(*groups).distinct(), groups)))
+        touched = arrived = store.changes(batch_id)
+        if batch_id > 0:
+            shelves = [row.shelf for row in arrived.select("shelf").distinct().collect()]
+            nearby = store.read().where(F.col("shelf").isin(shelves))
+            touched = join_lookup(nearby, arrived.select(*groups).distinct(), groups)
+        results.write(batch_id, compute(touched.drop("shelf")))
 
     run_together(batch_sink(stream, run, name, refresh))
     if results.last_version() is None:

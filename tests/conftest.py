@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from milepost.session import BROADCAST_BYTES, SMALL_INPUT_ROWS, borrowed_defaults, build_session
+from milepost.session import BROADCAST_BYTES, TASK_ROWS, borrowed_defaults, build_session
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
@@ -36,7 +36,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Nothing counts as small, so jobs slice their busy keys and salt their lookups as they would on a cluster."""
-    with borrowed_defaults(spark, {SMALL_INPUT_ROWS.setting: "0", BROADCAST_BYTES.setting: "0"}):
+    with borrowed_defaults(spark, {TASK_ROWS.setting: "0", BROADCAST_BYTES.setting: "0"}):
         yield
 
 

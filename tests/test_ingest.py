@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -142,10 +143,11 @@ def test_landed_record_tables_feed_batch_and_streaming_jobs(spark, tmp_path):
     assert (state["first_seen_ts"], state["fuel_level"]) == (at(1), 40.0)
 
 
-@pytest.mark.parametrize(("row_group_size", "is_spread"), [(40_000, True), (100, False)])
+@pytest.mark.parametrize(("row_group_size", "is_spread"), [(10_000, True), (100, False)])
 def test_a_lone_file_is_spread_only_if_it_has_too_few_row_groups(spark, tmp_path, row_group_size, is_spread):
-    messages = as_arrow("bus_messages", [message(offset, None) for offset in range(40_000)])
+    noise = random.Random(0).randbytes
+    messages = as_arrow("bus_messages", [message(offset, None, msg_value=noise(1000)) for offset in range(10_000)])
     pq.write_table(messages, tmp_path / "bus_messages.parquet", row_group_size=row_group_size)
     rows = read_table(spark, str(tmp_path), "bus_messages")
-    assert ("Exchange" in plan_of(rows)) == (is_spread and spark.sparkContext.defaultParallelism > 2)
-    assert rows.count() == 40_000
+    assert ("Exchange" in plan_of(rows)) == (is_spread and spark.sparkContext.defaultParallelism > 1)
+    assert rows.count() == 10_000
