@@ -16,7 +16,7 @@ from milepost.plans.inputs import fixes, incident_reports, union_all
 from milepost.sources.tables import TICK
 from milepost.sources.versioned import KeyedTable
 from milepost.streaming.run import StreamRun
-from milepost.streaming.sinks import land, maintain
+from milepost.streaming.sinks import append_computed, maintain
 from milepost.streaming.state import first_copies, recompute_touched, window_start
 
 FOLLOWUP_S = 10 * MINUTE
@@ -143,16 +143,22 @@ def passing_fixes(located_fixes: DataFrame, reports: DataFrame) -> DataFrame:
     return near.where(F.col("device_id") != F.col("reporter")).select("incident_id", *TICK, "record_id", "distance_km")
 
 
+def _closest_per_fix(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("incident_id", *TICK, "record_id").agg(F.min("distance_km").alias("distance_km"))
+
+
 def incident_warning_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Warn other vehicles that come close to a freshly reported active incident.
 
-    Every close fix is appended to ``<root>/data/warnings`` in the batch that finds it.
+    Every close fix is appended to ``<root>/data/warnings`` in the batch that finds it, once per
+    incident however many of its reports it is close to.
     """
     run = run or StreamRun.sized_for(spark, data_dir, "emergency_records", "gps_records")
     emergency = incident_reports(run.stream_table(spark, data_dir, "emergency_records"))
     active = located(emergency.where(present("device_id") & (F.col("incident_status") == "Active")), "location")
     gps = fixes(run.stream_table(spark, data_dir, "gps_records"))
-    warnings = land(passing_fixes(first_copies(gps, run), first_copies(active, run)), run, "warnings")
+    pairs = passing_fixes(first_copies(gps, run), first_copies(active, run))
+    warnings = append_computed(pairs, run, "warnings", _closest_per_fix)
     return warnings.groupBy("incident_id", "device_id").agg(
         F.min("event_ts").alias("warned_ts"),
         F.count_distinct("record_id").alias("fixes"),

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from milepost.functions.columns import or_unknown
 from milepost.functions.geo import HERE, is_on_earth, located
 from milepost.operators.nearest import SITE, nearest_sites, summarise_sites_within
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_table
-from milepost.sources.versioned import VersionedTable
-from milepost.streaming.run import StreamRun, run_together
-from milepost.streaming.sinks import batch_sink
+from milepost.streaming.run import StreamRun
+from milepost.streaming.sinks import append_computed
 from milepost.streaming.state import first_copies
 
 # A map node is an emergency service if either of its tags contains a match.
@@ -26,9 +24,6 @@ STATION_FOR = {"Fire": "fire_station", "Police": "police"}
 DEFAULT_STATION = "hospital"
 STATIONS_NAMED = 3
 
-_DISPATCH_SCHEMA = """
-    record_id string, rank_no int, incident_id string, needed string, node_id bigint, distance_km double"""
-
 
 def _sites(service_points: DataFrame) -> DataFrame:
     return service_points.where(is_on_earth()).withColumnsRenamed(dict(zip(HERE, SITE)))
@@ -72,12 +67,9 @@ def incident_dispatch_stream(spark: SparkSession, data_dir: str, run: StreamRun
     """Name the three nearest stations of the right kind for each active incident report, however far."""
     run = run or StreamRun.sized_for(spark, data_dir, "emergency_records")
     calls = first_copies(calls_for_help(run.stream_table(spark, data_dir, "emergency_records")), run, "sent_ts")
-    dispatches = VersionedTable(spark, run.data("dispatches"))
-    dispatches.declare(StructType.fromDDL(_DISPATCH_SCHEMA))
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
+    def answer(batch: DataFrame) -> DataFrame:
         # The map is read for every batch, so a new station is used without a restart.
-        dispatches.write(batch_id, dispatch(materialize(batch), read_table(spark, data_dir, "service_points")))
+        return dispatch(materialize(batch), read_table(spark, data_dir, "service_points"))
 
-    run_together(batch_sink(calls, run, "dispatches", answer))
-    return dispatches.read()
+    return append_computed(calls, run, "dispatches", answer)

@@ -11,11 +11,10 @@ from milepost.functions.wire import record_columns, with_record
 from milepost.plans.ingest.landing import WATERMARK_DELAY_S
 from milepost.settings import OFFLINE, Deployment
 from milepost.sources.bus import BUS_POSITION
-from milepost.sources.versioned import VersionedTable
 from milepost.streaming.frequent import frequent_items
 from milepost.streaming.progress import logging_progress
-from milepost.streaming.run import StreamRun, run_together
-from milepost.streaming.sinks import batch_sink, maintain
+from milepost.streaming.run import StreamRun
+from milepost.streaming.sinks import append_computed, maintain
 from milepost.topics import DEVICE_ID, EVENT_TS
 
 FILES_PER_BATCH = 1000
@@ -40,27 +39,17 @@ def stream_progress_report(
         .select(*BUS_POSITION, F.octet_length("msg_value").alias("value_bytes"), *record_columns([EVENT_TS]))
         .withWatermark("event_ts", f"{WATERMARK_DELAY_S} seconds")
     )
-    log = VersionedTable(spark, run.data("partition_progress"))
-    log.declare(_tally(messages).schema)
-
-    def log_batch(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch_id, _tally(batch))
-
     with logging_progress(spark, run):
-        run_together(batch_sink(messages, run, "partition_progress", log_batch))
+        log = append_computed(messages, run, "partition_progress", _tally)
 
     topic_clock = F.max(F.max("newest_ts")).over(Window.partitionBy("topic"))
-    return (
-        log.read()
-        .groupBy("topic", "partition_no")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.sum("value_bytes").alias("value_bytes"),
-            F.min("first_offset").alias("first_offset"),
-            F.max("last_offset").alias("last_offset"),
-            shifted(topic_clock, -WATERMARK_DELAY_S).alias("watermark_ts"),
-            F.count("*").alias("batches"),
-        )
+    return log.groupBy("topic", "partition_no").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("value_bytes").alias("value_bytes"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        shifted(topic_clock, -WATERMARK_DELAY_S).alias("watermark_ts"),
+        F.count("*").alias("batches"),
     )
 
 

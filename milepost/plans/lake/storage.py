@@ -60,13 +60,17 @@ def land_compactable(records: DataFrame, run: StreamRun, name: str) -> Versioned
 
 
 def compact_records(table: VersionedTable) -> DataFrame:
-    """Rewrite a dated table into few files without resent copies, and report on each date.
+    """Rewrite what is new in a dated table into few files without resent copies, and report on each date.
 
-    Rebalancing gives a small date one file and spreads a large one over many tasks. Readers move
-    to the new files only after a check that these hold every record.
+    Earlier compactions are left as they are, and are only searched for copies on the dates that got
+    new rows. Rebalancing gives a small date one file and spreads a large one over many tasks.
+    Readers move to the new files only after a check that no record is lost.
     """
-    before = table.read()
-    table.compact(lambda rows: rows.distinct().hint("rebalance", EVENT_DATE), check=require_all_records)
+    before, new = table.read(), table.uncompacted()
+    dates = [date for (date,) in new.select(EVENT_DATE).distinct().collect()]
+    kept = table.compacted().where(F.col(EVENT_DATE).isin(dates) | F.isnull(EVENT_DATE))
+    rewritten = new.distinct().join(kept, "record_id", "anti").hint("rebalance", EVENT_DATE)
+    table.compact(rewritten, check=lambda written: require_all_records(new, written.unionByName(kept)))
     after = table.read().select(EVENT_DATE, "device_id", "event_ts", F.input_file_name().alias("file"))
     rows = union_all([after, before.groupBy(EVENT_DATE).agg(F.count("*").alias("rows_before"))])
     return rows.groupBy(EVENT_DATE).agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import HOUR, period_start
 from milepost.functions.columns import any_of, or_unknown, present
 from milepost.functions.numbers import round_half_even
-from milepost.functions.road import congestion_level
+from milepost.functions.road import PERCENT, SPEED, TEMPERATURE, WIND_SPEED, congestion_level
 from milepost.functions.wire import json_type, with_json
 from milepost.sources.tables import read_table
 
@@ -89,6 +89,15 @@ TRAFFIC_PROVIDER = Provider(
 PLACES_PROVIDER = Provider("places", "elements array<struct<tags struct<amenity string>>>", _places)
 PROVIDERS = (WEATHER_PROVIDER, TRAFFIC_PROVIDER, PLACES_PROVIDER)
 
+# The measures that both a provider and the device supply, and the values that are believable.
+_SHARED_MEASURES = {
+    "current_speed": (TRAFFIC_PROVIDER, SPEED),
+    "free_flow_speed": (TRAFFIC_PROVIDER, SPEED),
+    "temperature": (WEATHER_PROVIDER, TEMPERATURE),
+    "wind_speed": (WEATHER_PROVIDER, WIND_SPEED),
+    "humidity": (WEATHER_PROVIDER, PERCENT),
+}
+
 
 def read_ticks_and_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "device_ticks"), read_table(spark, data_dir, "provider_responses")
@@ -147,3 +156,31 @@ def fallback_rates(ticks: DataFrame, responses: DataFrame) -> DataFrame:
 def provider_fallback_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per provider and hour how often ticks fell back to the device's own values, and why."""
     return fallback_rates(*read_ticks_and_responses(spark, data_dir))
+
+
+def fallback_errors(ticks: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per measure, the device's estimate minus the provider's value, over the ticks that have both."""
+    errors = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            (allowed.only(f"{provider.name}_fallback.{name}") - allowed.only(f"{provider.name}.{name}")).alias("error"),
+        )
+        for name, (provider, allowed) in _SHARED_MEASURES.items()
+    ]
+    return (
+        with_live_fields(ticks, responses, [TRAFFIC_PROVIDER, WEATHER_PROVIDER])
+        .select(F.inline(F.array(*errors)))
+        .where(present("error"))
+        .groupBy("measure")
+        .agg(
+            F.count("*").alias("ticks"),
+            F.avg("error").alias("bias"),
+            F.avg(F.abs("error")).alias("mean_error"),
+            F.max(F.abs("error")).alias("worst_error"),
+        )
+    )
+
+
+def provider_fallback_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the devices' own estimates lie from the providers' values, and so what an outage costs."""
+    return fallback_errors(*read_ticks_and_responses(spark, data_dir))

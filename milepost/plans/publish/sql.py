@@ -118,3 +118,21 @@ FROM (SELECT tick_id, event_ts, unnest(['weather', 'traffic', 'places']) AS prov
 LEFT JOIN {ANSWERS} USING (tick_id, provider)
 GROUP BY provider, hour_start
 """
+
+_COMPARED = " UNION ALL ".join(
+    f"""SELECT '{name}' AS measure, {provider}_fallback.{name} - {live} AS difference FROM {_with_live(provider)}
+        WHERE {provider}_fallback.{name} BETWEEN {allowed} AND {live} BETWEEN {allowed}"""
+    for provider, name, live, allowed in (
+        ("traffic", "current_speed", "live_speed", "0 AND 300"),
+        ("traffic", "free_flow_speed", "live_free_flow", "0 AND 300"),
+        ("weather", "temperature", _rounded("live_temperature", 1), "-60 AND 60"),
+        ("weather", "wind_speed", _rounded("live_wind", 1), "0 AND 120"),
+        ("weather", "humidity", "live_humidity", "0 AND 100"),
+    )
+)
+FALLBACK_ERRORS = f"""
+SELECT measure, count(*) AS ticks, avg(difference) AS bias, avg(abs(difference)) AS mean_error,
+       max(abs(difference)) AS worst_error
+FROM ({_COMPARED})
+GROUP BY measure
+"""

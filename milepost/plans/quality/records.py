@@ -1,4 +1,4 @@
-"""Audits of single records: delays, impossible values, congestion levels and position texts."""
+"""Audits of single records: delays, clocks, impossible values, congestion levels and position texts."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from milepost.functions.geo import HERE, is_well_formed, with_position
 from milepost.functions.road import PERCENT, SPEED, TEMPERATURE, congestion_level, reported_level
 from milepost.operators.quantiles import quantile, ranked
 from milepost.plans.inputs import union_all
-from milepost.sources.tables import read_records, read_table
+from milepost.sources.tables import TICK, read_records, read_table
 from milepost.topics import GPS, VEHICLE, Topic
 
 # The measures that are checked wherever a table has them.
@@ -61,6 +61,35 @@ def delivery_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_delays(read_records(spark, data_dir))
 
 
+def device_clocks(records: DataFrame) -> DataFrame:
+    """Each device's clock, judged by its distinct records.
+
+    No record is sent before it is measured, so a clock is at least ``max_lead_s`` fast. One that
+    is over a day behind the sending time is taken to have been reset.
+    """
+    lead = seconds_between("sent_ts", "event_ts")
+    ahead, reset = F.count_if(lead > 0), F.count_if(lead < -DAY)
+    return (
+        records.where(present(*TICK))
+        .select("record_id", *TICK, "sent_ts")
+        .distinct()
+        .groupBy("device_id")
+        .agg(
+            F.count("*").alias("records"),
+            ahead.alias("ahead"),
+            reset.alias("reset"),
+            F.greatest(F.max(lead), F.lit(0.0)).alias("max_lead_s"),
+            F.max(F.when((lead > 0) | (lead < -DAY), F.col("sent_ts"))).alias("last_wrong_ts"),
+            F.when(ahead > 0, "fast").when(reset > 0, "reset").otherwise("sound").alias("verdict"),
+        )
+    )
+
+
+def device_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the devices whose clocks run fast or were reset, and whose records a watermark would drop."""
+    return device_clocks(read_table(spark, data_dir, VEHICLE.table))
+
+
 def value_quality(records: DataFrame) -> DataFrame:
     """One row per checked column of a record table, with its null, invalid and good values."""
     position = _position_column(records)

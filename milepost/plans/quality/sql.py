@@ -136,3 +136,24 @@ FROM (SELECT device_id, event_ts, list(DISTINCT table_name) AS found_in, count(*
       FROM ({_ALL_RECORDS}) WHERE {HAS_TICK} GROUP BY device_id, event_ts)
 GROUP BY device_id, event_date
 """
+
+RESENDS = f"""
+SELECT topic, count(*) AS records, count(*) FILTER (sent > 1) AS resent, sum(sent - 1)::BIGINT AS copies,
+       count(*) FILTER (contents > 1) AS conflicting, max(wait_s) AS max_wait_s
+FROM (
+    SELECT topic, count(*) AS sent, count(DISTINCT msg_value) AS contents,
+           {seconds("min(broker_ts)", "max(broker_ts)")} AS wait_s
+    FROM {NAMED_MESSAGES} WHERE record_id IS NOT NULL GROUP BY topic, record_id)
+GROUP BY topic
+"""
+
+DEVICE_CLOCKS = f"""
+SELECT device_id, count(*) AS records, count(*) FILTER (event_ts > sent_ts) AS ahead,
+       count(*) FILTER (event_ts < sent_ts - INTERVAL 1 DAY) AS "reset",
+       greatest(max({seconds("sent_ts", "event_ts")}), 0) AS max_lead_s,
+       max(sent_ts) FILTER (event_ts NOT BETWEEN sent_ts - INTERVAL 1 DAY AND sent_ts) AS last_wrong_ts,
+       CASE WHEN ahead > 0 THEN 'fast' WHEN "reset" > 0 THEN 'reset' ELSE 'sound' END AS verdict
+FROM {records("vehicle_records")}
+WHERE {HAS_TICK}
+GROUP BY device_id
+"""

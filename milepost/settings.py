@@ -38,6 +38,7 @@ class Deployment:
     trigger: str | None = None
     batch_limit: int | None = None
     max_lateness: str | None = None
+    mass_copies: bool = False
 
     @classmethod
     def of(cls, spark: SparkSession) -> Deployment:
@@ -56,6 +57,7 @@ class Deployment:
             trigger=values.get("trigger"),
             batch_limit=int(values["batchLimit"]) if "batchLimit" in values else None,
             max_lateness=values.get("maxLateness"),
+            mass_copies=values.get("massCopies", "").lower() == "true",
         )
 
     def bus(self, data_dir: str) -> Bus:
@@ -72,7 +74,8 @@ class Deployment:
 
     def run(self, spark: SparkSession) -> StreamRun:
         """A run in the configured lake, or else in a new folder."""
-        return StreamRun(self.lake or StreamRun.fresh(spark).root, self.trigger, self.batch_limit, self.max_lateness)
+        root = self.lake or StreamRun.fresh(spark).root
+        return StreamRun(root, self.trigger, self.batch_limit, self.max_lateness, mass_copies=self.mass_copies)
 
     def one_off_run(self, spark: SparkSession, data_dir: str) -> StreamRun:
         """A run in a new folder. An archive can be measured beforehand; what a broker will bring can't."""

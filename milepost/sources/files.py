@@ -37,7 +37,10 @@ class Location:
         """The folder's entries without the hidden ones; none if there is no such folder."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Joined in the JVM, because fetching the entries one by one would take a round trip each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith("."))
 
     def row_groups(self) -> tuple[int, int]:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from milepost.session import TASK_ROWS
 from milepost.sources.files import Location
 from milepost.topics import IDENTITY, TOPICS, Topic
 
@@ -56,6 +58,8 @@ _SPREAD = {
 }
 # Spark reads a file in splits of no less than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20
+# Samples are so dense that they meet a task's worth of copies this often.
+_SAMPLED_COPIES = 10
 
 
 def folder_name(table: str) -> str:
@@ -75,6 +79,13 @@ def read_records(spark: SparkSession, data_dir: str) -> dict[Topic, DataFrame]:
     return {topic: read_table(spark, data_dir, topic.table) for topic in TOPICS}
 
 
+def has_mass_copies(rows: DataFrame) -> bool:
+    """Whether a sample of records or bus messages shows one id on more rows than suit a task."""
+    share = min(_SAMPLED_COPIES / max(TASK_ROWS.of(rows.sparkSession), 1), 1.0)
+    ids = rows.select("record_id" if "record_id" in rows.columns else "msg_key").dropna().sample(fraction=share, seed=0)
+    return not ids.groupBy(ids.columns).count().where(F.col("count") > _SAMPLED_COPIES).isEmpty()
+
+
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A Parquet file or folder with the columns of the named table."""
     rows, location = spark.read.schema(SCHEMAS[table]).parquet(path), Location(spark, path)

@@ -19,17 +19,28 @@ from pyspark.sql.types import StructField, StructType
 from milepost.sources.files import Location
 
 _VERSION = "table_version"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# A folder's level is how often its rows have been merged. Compacted folders count on from here.
+_COMPACTED = 100
 
 
 class _Commit(NamedTuple):
-    version: int
-    kind: str
+    """A folder that stands for the versions from ``first`` to ``last``."""
+
+    last: int
+    level: int
+    first: int
     attempt: str
 
 
 class VersionedTable:
-    """A table that grows by appended versions, which a snapshot can replace for readers."""
+    """A table that grows by appended versions.
+
+    Every ``merge_every`` folders of one level are merged into one of the next. So both the folders
+    that a reader opens and the times that a row is rewritten grow only with the logarithm of the
+    number of versions.
+    """
+
+    merge_every = 16
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
@@ -42,7 +53,7 @@ class VersionedTable:
         Location(self.spark, f"{self.path}/_schema.json").write_once(plain.json())
 
     def last_version(self) -> int | None:
-        return max((commit.version for commit in self._commits()), default=None)
+        return max((commit.last for commit in self._commits()), default=None)
 
     def next_version(self) -> int:
         last = self.last_version()
@@ -56,25 +67,8 @@ class VersionedTable:
     def write(self, version: int, rows: DataFrame) -> None:
         """Commit the rows as that version, or do nothing if the table has it already."""
         if not self.has(version):
-            self._commit(self._stage(version, _CHANGES, rows))
-
-    def compact(
-        self,
-        rewrite: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        check: Callable[[DataFrame, DataFrame], None] | None = None,
-    ) -> None:
-        """Replace all versions so far by one rewritten snapshot, unless nothing is new.
-
-        ``check(before, after)`` sees the written files before any reader does, and may raise.
-        """
-        live = self._live_commits()
-        if not live or live[-1].kind == _SNAPSHOT:
-            return
-        before = self._resolve(live)
-        snapshot = self._stage(live[-1].version, _SNAPSHOT, rewrite(before))
-        if check:
-            check(before, self._resolve([snapshot]))
-        self._commit(snapshot)
+            self._merge_full_levels()
+            self._commit(self._stage(rows, version, version, level=0))
 
     def read(self) -> DataFrame:
         """The table as committed at the time of the call."""
@@ -82,13 +76,36 @@ class VersionedTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version brought."""
-        commits = [commit for commit in self._commits() if (commit.version, commit.kind) == (version, _CHANGES)]
-        return self._scan(commits).drop(_VERSION)
+        return self._resolve([commit for commit in self._commits() if (commit.last, commit.level) == (version, 0)])
+
+    def compacted(self) -> DataFrame:
+        return self._resolve([commit for commit in self._live_commits() if commit.level >= _COMPACTED])
+
+    def uncompacted(self) -> DataFrame:
+        return self._resolve(self._uncompacted_commits())
+
+    def compact(self, rewritten: DataFrame, check: Callable[[DataFrame], None]) -> None:
+        """Replace the uncompacted rows, if there are any, by their rewritten form.
+
+        ``check`` sees the written files before any reader does, and may raise.
+        """
+        if replaced := self._uncompacted_commits():
+            commit = self._stage(rewritten, replaced[0].first, replaced[-1].last, _COMPACTED)
+            check(self._resolve([commit]))
+            self._commit(commit)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a snapshot has replaced, for a retention policy to expire."""
+        """Folders that others have replaced, for a retention policy to expire."""
         live = self._live_commits()
-        return [self._folder(commit) for commit in self._commits() if live and commit < live[0]]
+        return [self._folder(commit) for commit in self._commits() if commit not in live]
+
+    def _merge_full_levels(self) -> None:
+        while True:
+            newest = self._live_commits()[-self.merge_every :]
+            if len(newest) < self.merge_every or len({commit.level for commit in newest}) > 1:
+                return
+            rows = self._resolve(newest).hint("rebalance", *self.partition_by)
+            self._commit(self._stage(rows, newest[0].first, newest[-1].last, newest[0].level + 1))
 
     def _resolve(self, commits: list[_Commit]) -> DataFrame:
         return self._scan(commits).drop(_VERSION)
@@ -101,51 +118,41 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, commits)).select(schema.names)
 
-    def _stage(self, version: int, kind: str, rows: DataFrame) -> _Commit:
+    def _stage(self, rows: DataFrame, first: int, last: int, level: int) -> _Commit:
         self.declare(rows.schema)
-        commit = _Commit(version, kind, uuid.uuid4().hex)
+        commit = _Commit(last, level, first, f"a{uuid.uuid4().hex}")
         rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
         return commit
 
     def _commit(self, commit: _Commit) -> None:
-        Location(self.spark, f"{self.path}/_commits/{commit.version}.{commit.kind}.{commit.attempt}").write_once()
+        Location(self.spark, f"{self.path}/_commits/{'.'.join(map(str, commit))}").write_once()
 
     def _commits(self) -> list[_Commit]:
         markers = (name.split(".") for name in Location(self.spark, f"{self.path}/_commits").names())
-        return sorted(_Commit(int(version), kind, attempt) for version, kind, attempt in markers)
+        return sorted(_Commit(*map(int, numbers), attempt) for *numbers, attempt in markers)
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
-        return commits[start:]
+        live = []
+        for commit in self._commits():
+            live = [*(earlier for earlier in live if earlier.last < commit.first), commit]
+        return live
+
+    def _uncompacted_commits(self) -> list[_Commit]:
+        return [commit for commit in self._live_commits() if commit.level < _COMPACTED]
 
     def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/{_VERSION}={commit.version}/attempt={commit.kind}-{commit.attempt}"
+        return f"{self.path}/{_VERSION}={commit.last}/attempt={commit.attempt}"
 
 
 class KeyedTable(VersionedTable):
     """A table with one row per key, where a version upserts: its rows replace those of their keys.
 
-    An upsert writes only the rows that changed. Readers pick each key's newest row, and a
-    snapshot every ``compact_after`` versions bounds how many rows they pick from.
+    An upsert writes only the rows that changed, and readers pick each key's newest row.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-        compact_after: int = 64,
-    ) -> None:
-        super().__init__(spark, path, partition_by)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path)
         self.keys = list(keys)
-        self.compact_after = compact_after
-
-    def write(self, version: int, rows: DataFrame) -> None:
-        super().write(version, rows)
-        if len(self._live_commits()) > self.compact_after:
-            self.compact()
 
     def _resolve(self, commits: list[_Commit]) -> DataFrame:
         rows = self._scan(commits)

@@ -19,7 +19,7 @@ from milepost.session import (
 )
 from milepost.sources.files import Location
 from milepost.sources.scratch import fresh_folder
-from milepost.sources.tables import stream_parquet, table_path
+from milepost.sources.tables import has_mass_copies, read_table, stream_parquet, table_path
 
 _POLL_S = 0.2
 # State takes up to twenty times the Parquet bytes that it is made from, and should leave most of the heap free.
@@ -45,6 +45,8 @@ class StreamRun:
         newest event time, and forget older state. By default every row counts, however late.
     :param state_on_heap: keep state in the executors' memory, not in RocksDB. That is about three
         times as fast, but only safe for an input of known, small size.
+    :param mass_copies: expect single records to be resent so often that they would swamp one task.
+        Copies are then dropped in two steps, at twice the state. A checkpoint is bound to this choice.
     """
 
     root: str
@@ -52,6 +54,7 @@ class StreamRun:
     batch_limit: int | None = None
     max_lateness: str | None = None
     state_on_heap: bool = False
+    mass_copies: bool = False
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> StreamRun:
@@ -60,9 +63,16 @@ class StreamRun:
 
     @classmethod
     def sized_for(cls, spark: SparkSession, data_dir: str, *tables: str) -> StreamRun:
-        """A one-off run over these tables, with its state on the heap if one executor could hold it all."""
+        """A one-off run that suits these tables.
+
+        If one executor could hold all their state, that goes on the heap. Larger tables are
+        searched for mass copies.
+        """
         size = sum(Location(spark, table_path(data_dir, table)).size() for table in tables)
-        return cls(fresh_folder(spark, "run"), state_on_heap=size * _HEAP_PER_INPUT_BYTE <= heap_bytes(spark))
+        if size * _HEAP_PER_INPUT_BYTE <= heap_bytes(spark):
+            return cls(fresh_folder(spark, "run"), state_on_heap=True)
+        mass_copies = any(has_mass_copies(read_table(spark, data_dir, table)) for table in tables)
+        return cls(fresh_folder(spark, "run"), mass_copies=mass_copies)
 
     def data(self, name: str) -> str:
         return f"{self.root}/data/{name}"

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from milepost.sources.versioned import KeyedTable
+from milepost.sources.versioned import KeyedTable, VersionedTable
 from milepost.streaming.run import Starter, StreamRun, run_together
 
 
@@ -28,7 +28,7 @@ def batch_sink(
             batch.write.format("noop").mode("append").save()
         handle(batch, batch_id)
 
-    output = KeyedTable(stream.sparkSession, run.data(name), keys=())
+    output = VersionedTable(stream.sparkSession, run.data(name))
     return run.prepare(stream.sparkSession, name, stream.writeStream.outputMode(mode).foreachBatch(handle_whole))
 
 
@@ -44,6 +44,16 @@ def land(stream: DataFrame, run: StreamRun, name: str, partition_by: Sequence[st
     return read_landed(stream, run, name)
 
 
+def append_computed(
+    stream: DataFrame, run: StreamRun, name: str, compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run an ordinary job on each batch of a stream, append its rows to a table, and return the table's rows."""
+    spark = stream.sparkSession
+    table = VersionedTable(spark, run.data(name))
+    run_together(batch_sink(stream, run, name, lambda batch, batch_id: table.write(batch_id, compute(batch))))
+    return compute(spark.createDataFrame([], stream.schema)) if table.last_version() is None else table.read()
+
+
 def upsert_sink(stream: DataFrame, run: StreamRun, name: str, keys: Sequence[str]) -> tuple[Starter, KeyedTable]:
     """Upsert the groups that each batch changes in a streaming aggregate into a keyed table."""
     table = KeyedTable(stream.sparkSession, run.data(name), keys)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.lookup import join_lookup
+from milepost.session import shuffle_partitions
 from milepost.sources.versioned import KeyedTable, VersionedTable
 from milepost.streaming.run import StreamRun, run_together
 from milepost.streaming.sinks import batch_sink
@@ -30,9 +31,16 @@ def watermarked(records: DataFrame, run: StreamRun, ts: str = "event_ts") -> Dat
 
 def first_copies(records: DataFrame, run: StreamRun, ts: str = "event_ts") -> DataFrame:
     """A stream of records without resent copies. The ids seen are kept in the checkpoint."""
-    if run.max_lateness:
-        return watermarked(records, run, ts).dropDuplicatesWithinWatermark(["record_id"])
-    return records.dropDuplicates(["record_id"])
+
+    def once_per(stream: DataFrame, *keys: str) -> DataFrame:
+        return stream.dropDuplicatesWithinWatermark([*keys]) if run.max_lateness else stream.dropDuplicates([*keys])
+
+    records = watermarked(records, run, ts)
+    if run.mass_copies:
+        # Copies are alike in every column, so only the task that read them can spread them.
+        salt = F.spark_partition_id() % shuffle_partitions(records.sparkSession)
+        records = once_per(records.withColumn("_salt", salt), "record_id", "_salt").drop("_salt")
+    return once_per(records, "record_id")
 
 
 def window_start() -> Column:

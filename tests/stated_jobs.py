@@ -41,7 +41,7 @@ from milepost.plans.lake.storage import lake_read_back
 from milepost.plans.lake.summaries import traffic_summary_refresh, vehicle_profile_history
 from milepost.plans.publish import sql as publish_sql
 from milepost.plans.publish.journeys import arrival_cut_stream, journey_duration
-from milepost.plans.publish.providers import provider_fallback_rate
+from milepost.plans.publish.providers import provider_fallback_error, provider_fallback_rate
 from milepost.plans.publish.records import (
     build_emergency_records,
     build_traffic_records,
@@ -49,10 +49,11 @@ from milepost.plans.publish.records import (
     build_weather_records,
 )
 from milepost.plans.quality import sql as quality_sql
-from milepost.plans.quality.bus import late_message_audit, offset_gap_audit, schema_drift_report
+from milepost.plans.quality.bus import late_message_audit, offset_gap_audit, resend_audit, schema_drift_report
 from milepost.plans.quality.records import (
     coordinate_parse,
     delivery_delay_stats,
+    device_clock_audit,
     record_quality_profile,
     traffic_level_audit,
 )
@@ -74,6 +75,7 @@ BATCH_JOBS = {
     build_emergency_records: publish_sql.EMERGENCY_FIELDS,
     journey_duration: publish_sql.JOURNEYS,
     provider_fallback_rate: publish_sql.FALLBACK_RATES,
+    provider_fallback_error: publish_sql.FALLBACK_ERRORS,
     lake_merge_backlog: lake_sql.MERGED_VEHICLE_RECORDS,
     traffic_summary_refresh: lake_sql.DAILY_TRAFFIC_SUMMARY,
     service_directory_merge: lake_sql.MERGED_SERVICE_DIRECTORY,
@@ -83,6 +85,8 @@ BATCH_JOBS = {
     schema_drift_report: quality_sql.FIELD_USAGE,
     late_message_audit: quality_sql.PARTITION_DISORDER,
     delivery_delay_stats: quality_sql.DELIVERY_DELAYS,
+    resend_audit: quality_sql.RESENDS,
+    device_clock_audit: quality_sql.DEVICE_CLOCKS,
     record_quality_profile: quality_sql.VALUE_QUALITY,
     tick_completeness: quality_sql.TICK_COMPLETENESS,
     traffic_level_audit: quality_sql.LEVEL_AGREEMENT,

@@ -39,12 +39,17 @@ def test_a_version_counts_once_and_only_when_it_is_whole(spark, tmp_path):
     assert contents(table) == [("a", 1), ("b", 2)]
 
 
-def test_upserts_replace_their_keys_also_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), ["record_id"], compact_after=2)
-    for version, key in enumerate("abab"):
+def test_upserts_replace_their_keys_also_across_merged_folders(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["record_id"])
+    table.merge_every = 2
+    for version, key in enumerate("abacbcb"):
         table.write(version * 10, entries(spark, (key, version), (f"only-{version}", 0)))
-    assert contents(table) == [("a", 2), ("b", 3), *((f"only-{version}", 0) for version in range(4))]
-    assert len(table.superseded_folders()) == 3
+    assert contents(table) == [("a", 2), ("b", 6), ("c", 5), *((f"only-{version}", 0) for version in range(7))]
+
+    # Seven versions end up as folders of four, two and one.
+    read = {Path(file).parent.name for file in table.read().inputFiles()}
+    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    assert (len(read), len(superseded), read & superseded) == (3, 8, set())
 
 
 def test_a_version_replaces_whole_groups(spark, tmp_path):
@@ -58,7 +63,7 @@ def test_a_rewrite_that_loses_a_record_is_never_seen(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"))
     table.write(0, entries(spark, ("a", 1), ("b", 2)))
     with pytest.raises(RecordsLost):
-        table.compact(lambda rows: rows.where("value = 1"), require_all_records)
+        table.compact(table.read().where("value = 1"), lambda written: require_all_records(table.read(), written))
     assert contents(table) == [("a", 1), ("b", 2)]
 
 
@@ -75,6 +80,17 @@ def test_compaction_keeps_each_record_once_in_fewer_files(spark, awkward, awkwar
     assert_same_rows(stored, run_sql(f"FROM {records('gps_records')}", awkward_dir))
 
 
+def test_a_later_compaction_drops_copies_of_compacted_records_and_rewrites_none_of_them(spark, tmp_path):
+    old, untimed, run = record("old", 0), {**record("untimed", 0), "event_ts": None}, StreamRun(str(tmp_path / "lake"))
+    table = dated_table(spark, run.data("gps_records"))
+    land_and_compact(spark, write_tables(tmp_path, {"gps_records": [old, untimed]}), run)
+    files = set(table.read().inputFiles())
+    land_and_compact(spark, write_tables(tmp_path, {"gps_records": [old, untimed, record("new", 1)]}), run)
+
+    assert sorted(row["record_id"] for row in rows_of(table.read())) == ["new", "old", "untimed"]
+    assert files < set(table.read().inputFiles())
+
+
 def test_reading_back_sees_only_committed_files_of_the_wanted_dates(spark, tmp_path):
     traffic = [record(f"r{seconds}", seconds) for seconds in (-1, 0, 59, 60, 200_000)]
     inbox, run = write_tables(tmp_path, {"traffic_records": traffic}), StreamRun(str(tmp_path / "lake"))

@@ -1,7 +1,9 @@
-"""Streams with a watermark: what they drop, what they forget and what they still get right."""
+"""Late and resent records in streams: what is dropped, what is forgotten and what still comes out right."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from milepost.plans.fleet.cross_check import tick_join_stream
@@ -40,6 +42,19 @@ def test_a_limit_drops_late_rows_and_old_state_but_a_fast_clock_makes_nobody_lat
     assert spark.read.format("statestore").load(run.checkpoint("camera_windows")).count() == 1
 
 
+@pytest.mark.parametrize("max_lateness", [None, "1 hour"])
+def test_mass_copies_are_noticed_and_count_once(spark, as_if_huge, tmp_path, monkeypatch, max_lateness):
+    monkeypatch.setattr("milepost.streaming.run.heap_bytes", lambda _: 0)
+    ordinary = [record(f"r{n}", n, camera_id="cam") for n in range(200)]
+    inbox = write_tables(tmp_path, {"traffic_records": ordinary + ordinary[:5]})
+    assert not StreamRun.sized_for(spark, inbox, "traffic_records").mass_copies
+    for _ in range(2):
+        write_tables(tmp_path, {"traffic_records": ordinary[:1] * 50})
+    run = replace(StreamRun.sized_for(spark, inbox, "traffic_records"), batch_limit=2, max_lateness=max_lateness)
+    assert run.mass_copies
+    assert [row["readings"] for row in rows_of(traffic_monitor_stream(spark, inbox, run))] == [200]
+
+
 def test_closed_windows_are_appended_once_and_never_change(spark, tmp_path):
     run = StreamRun(str(tmp_path / "lake"))
 
