@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import signal
 from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import replace
@@ -40,8 +41,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(f"{options.job} takes no --{name.replace('_', '-')}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("milepost").setLevel(logging.INFO)
+    spark = build_session(f"milepost {options.job}", dict(options.conf))
+    # PySpark's own handler calls the JVM, which breaks the call that is waiting for the streams.
+    signal.signal(signal.SIGINT, signal.default_int_handler)
     try:
-        _run(build_session(f"milepost {options.job}", dict(options.conf)), job, options)
+        _run(spark, job, options)
     except KeyboardInterrupt:
         return _INTERRUPTED
     return 0
