@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -26,6 +27,17 @@ def any_of(*conditions: Column) -> Column:
     return reduce(or_, conditions)
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions.
+
+    The optimizer spells an expression out again in every filter that uses its column. It doesn't
+    look through a generator, so each column is passed through one that yields a single row.
+    """
+    added = rows.withColumns(dict(columns))
+    passed_through = F.inline(F.array(F.struct(*columns)))
+    return added.select(*added.drop(*columns).columns, passed_through).select(added.columns)
+
+
 def or_unknown(text: ColumnLike) -> Column:
     return F.coalesce(text, F.lit(UNKNOWN))
 

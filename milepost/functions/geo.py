@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import ColumnLike, as_column, present
+from milepost.functions.columns import ColumnLike, as_column, computed_once, present
 from milepost.functions.numbers import round_half_even
 
 EARTH_RADIUS_KM = 6371.0
@@ -69,10 +69,9 @@ def with_position(rows: DataFrame, text: str) -> DataFrame:
     parsed = F.when(
         is_well_formed(text), F.struct(numbers.latitude.alias("latitude"), numbers.longitude.alias("longitude"))
     )
-    # Filters are not pushed through a generator, so the text is parsed once however it is used.
-    rows = rows.select("*", F.inline(F.array(parsed)))
-    valid = is_on_earth()
-    return rows.withColumns({name: F.when(valid, F.col(name)) for name in HERE})
+    point = Point.of("_position")
+    valid = {name: F.when(is_on_earth(point), number) for name, number in zip(HERE, point)}
+    return computed_once(rows, {"_position": parsed}).withColumns(valid).drop("_position")
 
 
 def located(rows: DataFrame, text: str) -> DataFrame:

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from milepost.functions.columns import ColumnLike, as_column
 
-# Multiplying by this splits a double into two halves of 26 bits (Dekker, 1971).
-_SPLITTER = 2.0**27 + 1
 # From here on doubles have no fraction left to round.
 _WHOLE_FROM = 2.0**52
 
@@ -22,11 +20,8 @@ def round_half_even(number: ColumnLike, decimals: int) -> Column:
     """
     value, scale = as_column(number), 10.0**decimals
     scaled = value * scale
-    spread = value * _SPLITTER
-    high = spread - (spread - value)
-    error = (high * scale - scaled) + (value - high) * scale
-    return (
-        F.when(F.abs(scaled) >= _WHOLE_FROM, value)
-        .when(F.abs(scaled - F.rint(scaled)) == 0.5, F.rint(scaled + F.signum(error) / 2) / scale)
-        .otherwise(F.rint(scaled) / scale)
-    )
+    # The leading bits of the value and the rest are each short enough to be scaled exactly.
+    leading = value.cast("float").cast("double")
+    error = (leading * scale - scaled) + (value - leading) * scale
+    nudge = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, F.signum(error) * 0.5).otherwise(-0.0)
+    return F.when(F.abs(scaled) < _WHOLE_FROM, F.rint(scaled + nudge) / scale).otherwise(value)

@@ -14,8 +14,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import ColumnLike, as_column
-from milepost.topics import Field
+from milepost.functions.columns import ColumnLike, any_of, as_column, computed_once, present
+from milepost.topics import Field, Topic
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -23,6 +23,7 @@ _JSON_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]][XXX][X]]",
     "enableDateTimeParsingFallback": "false",
+    "columnNameOfCorruptRecord": "_flawed",
 }
 
 RECORD_NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, "urn:milepost:record")
@@ -30,19 +31,46 @@ RECORD_NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, "urn:milepost:record")
 
 def with_json(rows: DataFrame, name: str, text: ColumnLike, data_type: str) -> DataFrame:
     """Add a JSON text as a struct or map column; null unless the text is exactly one object."""
-    # from_json stops reading after the first value. Inside an envelope whose last field must be
-    # reached, anything that trails the object is noticed, at no second pass over the text.
-    envelope = F.concat(F.lit('{"_content":'), as_column(text).cast("string"), F.lit(',"_whole":true}'))
-    parsed = F.from_json(envelope, f"_content {data_type}, _whole boolean", _JSON_OPTIONS)
-    # Filters are not pushed through a generator, so the text is parsed once however it is used.
-    opened = rows.withColumn("_envelope", parsed).select("*", F.inline(F.array("_envelope")))
-    return opened.select(*rows.columns, F.when(F.col("_whole"), F.col("_content")).alias(name))
+    return computed_once(rows.withColumn(name, _in_envelope(text, data_type)), {name: _content_of(name)})
 
 
 def with_record(messages: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Add ``record``: the given fields of each message's value, under their wire names."""
+    return with_json(messages, "record", "msg_value", _struct_of(fields))
+
+
+def with_own_record(messages: DataFrame, fields: Mapping[Topic, Iterable[Field]]) -> DataFrame:
+    """Read messages of several topics, each with the fields given for its own.
+
+    Adds one struct per topic, named after its kind and null in other topics' rows, and
+    ``has_wrong_type``: whether an object has a value that its field can't take.
+    """
+    envelopes = {
+        topic.kind: F.when(F.col("topic") == topic.name, _in_envelope("msg_value", _struct_of(own)))
+        for topic, own in fields.items()
+    }
+    flawed = any_of(*(present(_content_of(kind), f"{kind}._flawed") for kind in envelopes))
+    records = {kind: _content_of(kind) for kind in envelopes}
+    return computed_once(messages, envelopes).withColumns({**records, "has_wrong_type": flawed})
+
+
+def _struct_of(fields: Iterable[Field]) -> str:
     members = ", ".join(f"`{field.wire}` {field.type}" for field in fields)
-    return with_json(messages, "record", "msg_value", f"struct<{members}>")
+    return f"struct<{members}>"
+
+
+def _in_envelope(text: ColumnLike, data_type: str) -> Column:
+    """Parse a text inside an object whose last field must be reached.
+
+    ``from_json`` stops after the first value. This way anything that trails it is noticed, at no
+    second pass over the text.
+    """
+    envelope = F.concat(F.lit('{"_content":'), as_column(text).cast("string"), F.lit(',"_whole":true}'))
+    return F.from_json(envelope, f"_content {data_type}, _whole boolean, _flawed string", _JSON_OPTIONS)
+
+
+def _content_of(envelope: str) -> Column:
+    return F.when(F.col(f"{envelope}._whole"), F.col(f"{envelope}._content"))
 
 
 def record_columns(fields: Iterable[Field]) -> list[Column]:
@@ -50,12 +78,6 @@ def record_columns(fields: Iterable[Field]) -> list[Column]:
     return [F.col(f"record.{field.wire}").alias(field.column) for field in fields]
 
 
-def sent_texts(value: ColumnLike, fields: Iterable[Field]) -> Column:
-    """The fields as the texts that were sent, whatever their type; null only if absent or null."""
-    members = ", ".join(f"`{field.wire}` string" for field in fields)
-    return F.from_json(as_column(value).cast("string"), members, _JSON_OPTIONS)
-
-
 def json_type(value: Column) -> Column:
     """string, number, boolean, array, object or null: how a variant was written in JSON."""
     opening = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))

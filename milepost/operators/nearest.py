@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.functions.columns import computed_once
 from milepost.functions.geo import HERE, Point, cell_centre, cell_of, cell_radius_km, distance_km
 from milepost.operators.lookup import join_lookup
 from milepost.operators.proximity import join_within
@@ -71,9 +72,7 @@ def summarise_sites_within(rows: DataFrame, sites: DataFrame, kind: str, radius_
     )
     in_reach = F.filter(measured, lambda site: site["km"] <= radius_km)
     return (
-        join_lookup(rows, cells, _CELL)
-        # The generator keeps the filter below from measuring everything a second time.
-        .select("*", F.explode(F.array(in_reach)).alias("_near"))
+        computed_once(join_lookup(rows, cells, _CELL), {"_near": in_reach})
         .where(F.size("_near") > 0)
         .select(
             *rows.drop(*_CELL).columns,

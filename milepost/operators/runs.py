@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.operators.folds import Fold, count_of, sum_of
+from milepost.operators.folds import Fold, count_of
 from milepost.operators.sequences import SLICE, Sequences
 
 PairRule = Callable[[Column, Column], Column]
@@ -18,20 +18,21 @@ def collapse_runs(
     continues: PairRule,
     columns: Sequence[str] = (),
     totals: Mapping[str, Fold] | None = None,
-    leg_sums: Mapping[str, PairRule] | None = None,
+    leg: PairRule | None = None,
+    leg_totals: Mapping[str, Fold] | None = None,
 ) -> DataFrame:
     """One row per longest run of a key's rows in which ``continues(earlier, later)`` holds throughout.
 
     Rules see two adjacent rows as structs of the order columns and ``columns``. Beside the keys a
     run has three such structs, ``first``, ``last`` and ``following`` (the key's next row, if any),
-    its number of ``rows``, its ``totals``, and ``leg_sums`` over its pairs of adjacent rows.
+    its number of ``rows`` and its ``totals`` over them. ``leg`` measures each pair of adjacent rows
+    in a run, and ``leg_totals`` fold these measures, which they see as the column ``leg``.
 
     A busy key's runs are first found within each slice. Only the first and the last run of a slice
     can go on in another one, so only those of one key have to meet in a task to be joined.
     """
-    leg_sums = leg_sums or {}
-    totals = {"rows": count_of(), **(totals or {})}
-    folds = {**totals, **{name: sum_of(name) for name in leg_sums}}
+    totals, leg_totals = {"rows": count_of(), **(totals or {})}, leg_totals or {}
+    folds = {**totals, **leg_totals}
 
     def merge(pieces: DataFrame, group: list[str], order: Sequence[str], first: Column, last: Column) -> DataFrame:
         window = Window.partitionBy(group).orderBy(*order)
@@ -39,13 +40,13 @@ def collapse_runs(
         linked = pieces.withColumns(
             {"_before": F.lag(last).over(window), "following": F.coalesce("following", F.lead(first).over(window))}
         ).withColumn("_joins", F.coalesce(F.col("_may_join") & continues(before, first), F.lit(False)))
-        legs = {
-            name: folds[name].merge(F.col(name), F.when(joins, rule(before, first)))
-            for name, rule in leg_sums.items()
-        }
+        if leg:
+            linked = linked.withColumn("leg", leg(before, first)).withColumns(
+                {name: fold.merge(F.col(name), fold.where(joins).value) for name, fold in leg_totals.items()}
+            )
         run_no = F.count_if(~joins).over(window.rowsBetween(Window.unboundedPreceding, 0))
         return (
-            linked.withColumns({**legs, "_run": run_no})
+            linked.withColumn("_run", run_no)
             .groupBy(*group, "_run")
             .agg(
                 F.min(F.when(~joins, first)).alias("first"),
@@ -59,7 +60,7 @@ def collapse_runs(
     lone_rows = sequences.sliced.withColumns(
         {
             **{name: fold.value for name, fold in totals.items()},
-            **{name: F.lit(None) for name in ("following", *leg_sums)},
+            **{name: F.lit(None) for name in ("following", *leg_totals)},
             "_may_join": F.lit(True),
         }
     )

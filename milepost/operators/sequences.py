@@ -18,16 +18,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import ColumnLike
+from milepost.functions.columns import ColumnLike, computed_once
 from milepost.operators.folds import Fold
 from milepost.session import TASK_ROWS, shuffle_partitions
 
 # A busy key's slices are numbered in order. The other keys have a null slice.
 SLICE = "_slice"
 
+# A partition's share of a busy key is cut into about this many slices.
 SAMPLED_PER_PARTITION = 32
-# A busy key has at least this many of the sampled rows, which is a quarter of a partition's share.
-BUSY_FROM = 8
 # Bounds what is collected and both broadcasts: the cut points and the slices' summaries.
 MAX_SAMPLED = 2**16
 
@@ -45,17 +44,18 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Slice the busy keys. Finding them reads the rows up to twice, so do costly work afterwards."""
-        whole, task_rows = cls(rows, tuple(keys), tuple(order)), TASK_ROWS.of(rows.sparkSession)
+        """Slice the keys with more rows than suit a task. Finding them reads the rows, so do costly work afterwards."""
+        spark, whole = rows.sparkSession, cls(rows, tuple(keys), tuple(order))
         # No key has more rows than its bucket.
         sizes = [size for _, size in rows.groupBy(F.pmod(F.hash(*keys), F.lit(_KEY_BUCKETS))).count().collect()]
+        task_rows = max(TASK_ROWS.of(spark), sum(sizes) // shuffle_partitions(spark))
         if max(sizes, default=0) <= task_rows:
             return whole
         # The cuts are collected, so every task uses the same ones, also after a lost executor.
         busy = _busy_keys(rows, keys, order, sum(sizes), task_rows).toArrow()
         if not busy.num_rows:
             return whole
-        cuts = rows.sparkSession.createDataFrame(busy.select([*keys, "_cuts"]))
+        cuts = spark.createDataFrame(busy.select([*keys, "_cuts"]))
         sliced = _with_slice(rows, cuts, keys, order, max(busy["_places"].to_pylist()))
         return replace(whole, sliced=sliced, has_mass_copies=busy["_places"] != busy["_sampled"])
 
@@ -154,7 +154,7 @@ def _busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total
     return (
         sample.groupBy(*keys)
         .agg(F.count("*").alias("_sampled"), F.size(cuts).cast("long").alias("_places"), cuts.alias("_cuts"))
-        .where(F.col("_sampled") >= max(BUSY_FROM, task_rows * wanted / total))
+        .where(F.col("_sampled") > max(task_rows * wanted / total, 1))
     )
 
 
@@ -168,5 +168,4 @@ def _with_slice(
         further = passed + 2**bit
         reached = F.try_element_at("_cuts", further) <= place
         sliced = sliced.withColumn(SLICE, F.when(reached, further).otherwise(passed))
-    # The generator keeps the optimizer from spelling the whole search out inside later filters.
-    return sliced.select(*rows.columns, F.explode(F.array(SLICE)).alias(SLICE))
+    return computed_once(sliced.select(*rows.columns, SLICE), {SLICE: passed})

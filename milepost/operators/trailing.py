@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import MICROS_PER_SECOND, period_no
+from milepost.functions.columns import computed_once
 from milepost.operators.folds import Fold
 from milepost.operators.sequences import Sequences
 
@@ -57,7 +58,6 @@ def trailing_totals(placed: DataFrame, keys: Sequence[str], row_id: str, totals:
         so_far={name: fold.where(role == _THIS_PERIOD) for name, fold in totals.items()},
         from_here={f"_earlier_{name}": fold.where(role == _LAST_PERIOD) for name, fold in totals.items()},
     )
-    return swept.rows.where(role.isin(_OPEN_PROBE, _CLOSED_PROBE)).select(
-        *placed.drop(PERIOD, "_phase", "_role").columns,
-        *(fold.merge(F.col(name), F.col(f"_earlier_{name}")).alias(name) for name, fold in totals.items()),
-    )
+    probes = swept.rows.where(role.isin(_OPEN_PROBE, _CLOSED_PROBE))
+    merged = {name: fold.merge(F.col(name), F.col(f"_earlier_{name}")) for name, fold in totals.items()}
+    return computed_once(probes, merged).select(*placed.drop(PERIOD, "_phase", "_role").columns, *totals)

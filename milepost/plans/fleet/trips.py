@@ -9,7 +9,7 @@ from milepost.functions.clock import MICROS_PER_SECOND, micros_between, seconds_
 from milepost.functions.columns import present
 from milepost.functions.geo import HERE, Point, cell_no, distance_km
 from milepost.functions.road import SPEED, TRIP_PAUSE_S, gap_s, is_jump, same_trip, zone_top_speed
-from milepost.operators.folds import max_of, sum_of
+from milepost.operators.folds import count_of, max_of, sum_of
 from milepost.operators.runs import collapse_runs
 from milepost.plans.inputs import device_timelines, located_timelines, tracks
 from milepost.sources.tables import TICK, read_table
@@ -73,20 +73,16 @@ def trip_sessions_stream(spark: SparkSession, data_dir: str, run: StreamRun | No
 def trip_log(vehicles: DataFrame) -> DataFrame:
     """One row per trip. Legs that no vehicle could have driven count as jumps, not as distance."""
 
-    def km(a: Column, b: Column) -> Column:
-        return distance_km(Point.of(a), Point.of(b))
-
-    def jumped(a: Column, b: Column) -> Column:
-        return is_jump(km(a, b), gap_s(a, b))
+    def measure(a: Column, b: Column) -> Column:
+        return F.struct(distance_km(Point.of(a), Point.of(b)).alias("km"), gap_s(a, b).alias("seconds"))
 
+    jumped = is_jump(F.col("leg.km"), F.col("leg.seconds"))
     trips = collapse_runs(
         located_timelines(vehicles, "location", "location", *HERE),
         same_trip,
         ["location", *HERE],
-        leg_sums={
-            "jumps": lambda a, b: jumped(a, b).cast("long"),
-            "km": lambda a, b: F.when(~jumped(a, b), km(a, b)),
-        },
+        leg=measure,
+        leg_totals={"jumps": count_of(jumped), "km": sum_of("leg.km").where(~jumped)},
     )
     return trips.select(
         "device_id",
@@ -141,7 +137,8 @@ def stops(vehicles: DataFrame) -> DataFrame:
         readings,
         lambda a, b: (a["standing"] == b["standing"]) & same_trip(a, b),
         ["standing", "idling", "location"],
-        leg_sums={"idle_micros": lambda a, b: F.when(a["idling"], micros_between(a["event_ts"], b["event_ts"]))},
+        leg=lambda a, b: F.when(a["idling"], micros_between(a["event_ts"], b["event_ts"])),
+        leg_totals={"idle_micros": sum_of("leg")},
     )
     return runs.where(F.col("first.standing") & (gap_s(F.col("first"), F.col("last")) >= MIN_STOP_S)).select(
         F.col("first.record_id").alias("first_record_id"),

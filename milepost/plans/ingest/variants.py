@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.columns import any_of, present
-from milepost.functions.wire import record_columns, sent_texts, with_record
+from milepost.functions.wire import record_columns, with_own_record, with_record
 from milepost.settings import OFFLINE, Deployment
 from milepost.sources.bus import ARRIVAL_ORDER, BUS_POSITION
 from milepost.streaming.run import StreamRun
 from milepost.streaming.sinks import land, maintain
-from milepost.topics import IDENTITY, TOPICS, Field, Topic, all_fields
+from milepost.topics import IDENTITY, TOPICS, Topic, all_fields
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
 
 def full_records(messages: DataFrame, topics: Sequence[Topic] = TOPICS) -> DataFrame:
     """Each message with all fields of its own topic, declared or not; other topics' fields are null."""
-    fields = all_fields(topics)
-    return with_record(messages, fields).select(*BUS_POSITION, *_own_fields(fields, topics))
+    fields = [
+        F.coalesce(*(f"{topic.kind}.{field.wire}" for topic in topics if field in topic.fields)).alias(field.wire)
+        for field in all_fields(topics)
+    ]
+    return with_own_record(messages, {topic: topic.fields for topic in topics}).select(*BUS_POSITION, *fields)
 
 
 def ingest_full_schema(
@@ -37,20 +40,18 @@ def ingest_full_schema(
 def judged_messages(messages: DataFrame, topics: Sequence[Topic] = TOPICS) -> DataFrame:
     """Each message with a ``verdict`` on its topic's declared fields, and the ``output`` it belongs in.
 
-    Accepted messages have their ``record`` filled in. The others keep their ``original`` bytes instead.
+    An accepted message has its record in the struct named after its kind. The others keep their
+    ``original`` bytes instead.
     """
-    fields = [field for field in all_fields(topics) if field.declared]
-    unread = {field: _carries(field, topics) & F.isnull(f"record.{field.wire}") for field in fields}
-    # Only a message with an unread field is parsed again, to tell wrong types from absent fields.
-    parsed = with_record(messages, fields).withColumn(
-        "sent", F.when(any_of(*unread.values()), sent_texts("msg_value", fields))
-    )
+    kinds = [topic.kind for topic in topics]
+    parsed = with_own_record(messages, {topic: topic.declared for topic in topics})
     has_content = F.col("msg_value").cast("string").rlike(r"[^ \t\r\n]")
     verdict = (
-        F.when(F.isnull("record"), F.when(has_content, "malformed").otherwise("empty"))
-        .when(any_of(*(lost & present(f"sent.{field.wire}") for field, lost in unread.items())), "wrong_type")
-        .when(~present(*(f"record.{field.wire}" for field in IDENTITY)), "missing_field")
-        .otherwise(ACCEPTED)
+        F.when(F.col("has_wrong_type"), "wrong_type")
+        .when(any_of(*(present(*(f"{kind}.{field.wire}" for field in IDENTITY)) for kind in kinds)), ACCEPTED)
+        .when(any_of(*map(present, kinds)), "missing_field")
+        .when(has_content, "malformed")
+        .otherwise("empty")
     )
     accepted = F.col("verdict") == ACCEPTED
     return parsed.withColumn("verdict", verdict).select(
@@ -58,9 +59,9 @@ def judged_messages(messages: DataFrame, topics: Sequence[Topic] = TOPICS) -> Da
         *BUS_POSITION,
         "broker_ts",
         "verdict",
-        F.col("record.id").alias("record_id"),
+        F.coalesce(*(f"{kind}.id" for kind in kinds)).alias("record_id"),
         F.zeroifnull(F.octet_length("msg_value")).alias("value_bytes"),
-        F.when(accepted, F.struct(*_own_fields(fields, topics))).alias("record"),
+        *(F.when(accepted, F.col(kind)).alias(kind) for kind in kinds),
         F.when(~accepted, F.struct("msg_key", "msg_value")).alias("original"),
     )
 
@@ -107,11 +108,3 @@ def ingest_dedup_resends(
     run = run or deployment.one_off_run(spark, data_dir)
     survivors = first_arrivals(deployment.subscribe(spark, data_dir, run.batch_limit))
     return maintain(survivors, run, "first_arrivals", ["topic", "record_id"])
-
-
-def _carries(field: Field, topics: Sequence[Topic]) -> Column:
-    return F.col("topic").isin([topic.name for topic in topics if field in topic.fields])
-
-
-def _own_fields(fields: Sequence[Field], topics: Sequence[Topic]) -> list[Column]:
-    return [F.when(_carries(field, topics), F.col(f"record.{field.wire}")).alias(field.wire) for field in fields]

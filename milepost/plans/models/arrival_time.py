@@ -49,7 +49,8 @@ def arrival_forecasts(ticks: DataFrame, destination: Destination = DESTINATION)
 def _fit_curve(training: DataFrame) -> Column:
     """The seconds left as a broken line over ``knot``. Where examples are few it stays near the guess."""
     seconds = (np.arange(_KNOTS + 2) / _KNOTS) ** 2 * HORIZON_S.high
-    medians = training.groupBy(F.round("knot").cast("int")).agg(F.percentile_approx("actual_s", 0.5, 1000), F.count("*"))
+    nearest_knot = F.round("knot").cast("int")
+    medians = training.groupBy(nearest_knot).agg(F.percentile_approx("actual_s", 0.5, 1000), F.count("*"))
     for knot, median, examples in medians.collect():
         seconds[knot] += (median - seconds[knot]) * examples / (examples + _PRIOR_EXAMPLES)
     curve, below = F.lit(seconds.tolist()), F.floor("knot").cast("int")

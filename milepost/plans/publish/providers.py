@@ -161,15 +161,13 @@ def provider_fallback_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def fallback_errors(ticks: DataFrame, responses: DataFrame) -> DataFrame:
     """Per measure, the device's estimate minus the provider's value, over the ticks that have both."""
     errors = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            (allowed.only(f"{provider.name}_fallback.{name}") - allowed.only(f"{provider.name}.{name}")).alias("error"),
-        )
+        (allowed.only(f"{provider.name}_fallback.{name}") - allowed.only(f"{provider.name}.{name}")).alias(name)
         for name, (provider, allowed) in _SHARED_MEASURES.items()
     ]
     return (
         with_live_fields(ticks, responses, [TRAFFIC_PROVIDER, WEATHER_PROVIDER])
-        .select(F.inline(F.array(*errors)))
+        .select(errors)
+        .unpivot([], list(_SHARED_MEASURES), "measure", "error")
         .where(present("error"))
         .groupBy("measure")
         .agg(

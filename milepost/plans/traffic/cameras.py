@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import DAY, utc_date
-from milepost.functions.columns import present
+from milepost.functions.columns import computed_once, present
 from milepost.functions.road import SPEED, is_heavy
 from milepost.functions.sketches import distinct_sketch
 from milepost.operators.folds import min_of
@@ -87,17 +87,13 @@ def unusually_slow(traffic: DataFrame) -> DataFrame:
     readings = traffic.where(present("camera_id", ts) & SPEED.holds(speed)).select("record_id", "camera_id", ts, speed)
     placed = place_in_periods(readings, DAY, reading_ts=ts, probe_ts=ts, include_end=False)
     count, mean, deviation = count_mean_deviation()
+    baseline = {"baseline_readings": count, "baseline_mean": mean, "baseline_sd": deviation}
+    totals = trailing_totals(placed, ["camera_id"], "record_id", moment_folds(speed))
+    z_score = F.try_divide(speed - F.col("baseline_mean"), "baseline_sd")
     return (
-        trailing_totals(placed, ["camera_id"], "record_id", moment_folds(speed))
-        .where((count >= MIN_READINGS) & (speed < mean))
-        .select(
-            *readings.columns,
-            count.alias("baseline_readings"),
-            mean.alias("baseline_mean"),
-            deviation.alias("baseline_sd"),
-            F.try_divide(speed - mean, deviation).alias("z_score"),
-        )
-        .where(F.col("z_score") < ANOMALY_BELOW_Z)
+        computed_once(totals.where((count >= MIN_READINGS) & (speed < mean)), baseline)
+        .where(z_score < ANOMALY_BELOW_Z)
+        .select(*readings.columns, *baseline, z_score.alias("z_score"))
     )
 
 

@@ -23,13 +23,17 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# A task sorts this many rows in seconds, so no key with fewer is worth cutting into slices.
-TASK_ROWS = Limit("spark.milepost.taskRows", 1_000_000)
+# A task works through this many rows in about a second, so no key with fewer is worth cutting into slices.
+TASK_ROWS = Limit("spark.milepost.taskRows", 100_000)
 # The largest lookup table to broadcast, in bytes of Parquet.
 BROADCAST_BYTES = Limit("spark.milepost.broadcastBytes", 16 * 2**20)
 
-# Unlike Spark's default INT96, this type has statistics, so time filters skip row groups.
-LAKE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+JOB_DEFAULTS = {
+    # Unlike Spark's default INT96, this type has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, so such a stage is faster with its operators apart.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 # State lives on disk rather than on the heap. A batch uploads only what it changed, and saves the
 # read before every write that counting the entries would take.
@@ -65,7 +69,7 @@ def build_session(app_name: str = "milepost", settings: Mapping[str, str] | None
     # Recording the Python call site of every column makes building a plan several times slower.
     builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    apply_defaults(spark, {"spark.sql.session.timeZone": "UTC", **LAKE_DEFAULTS, **OBJECT_STORE_DEFAULTS})
+    apply_defaults(spark, {"spark.sql.session.timeZone": "UTC", **JOB_DEFAULTS, **OBJECT_STORE_DEFAULTS})
     return spark
 
 

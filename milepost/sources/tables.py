@@ -49,9 +49,8 @@ EVENT_ORDER = ("event_ts", "record_id")
 # The columns that the five records of one tick have in common.
 TICK = ("device_id", "event_ts")
 
-# For the tables that grow: a column that spreads their rows evenly, and how many rows are worth a task.
+# The tables whose rows are costly to parse or print: a column that spreads them, and the rows that are worth a task.
 _SPREAD = {
-    **{topic.table: ("record_id", 40_000) for topic in TOPICS},
     "bus_messages": ("msg_offset", 5_000),
     "device_ticks": ("tick_id", 10_000),
     "provider_responses": ("tick_id", 5_000),
@@ -89,7 +88,7 @@ def has_mass_copies(rows: DataFrame) -> bool:
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A Parquet file or folder with the columns of the named table."""
     rows, location = spark.read.schema(SCHEMAS[table]).parquet(path), Location(spark, path)
-    return _spread(rows, location, table) if table in _SPREAD and location.is_file() else rows
+    return _spread(rows, location, table) if location.is_file() else rows
 
 
 def stream_parquet(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -112,6 +111,8 @@ def _spread(rows: DataFrame, file: Location, table: str) -> DataFrame:
     One task reads a whole row group, and parsing a row costs far more than shuffling it. Tables
     of any real size have more row groups than there are cores, and are never shuffled for this.
     """
+    if table not in _SPREAD:
+        return rows
     column, rows_per_task = _SPREAD[table]
     row_groups, total = file.row_groups()
     readers = min(row_groups, max(file.size() // _LEAST_SPLIT_BYTES, 1))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost.session import (
     DISK_STATE_DEFAULTS,
-    LAKE_DEFAULTS,
+    JOB_DEFAULTS,
     LOCAL_DISK_DEFAULTS,
     SHUFFLE_PARTITIONS,
     borrowed_defaults,
@@ -96,7 +96,7 @@ class StreamRun:
         return start
 
     def _defaults(self, spark: SparkSession) -> dict[str, str]:
-        defaults = dict(LAKE_DEFAULTS)
+        defaults = dict(JOB_DEFAULTS)
         if not self.state_on_heap:
             defaults |= DISK_STATE_DEFAULTS
         if Location(spark, self.root).is_local():

@@ -190,7 +190,8 @@ def _responses(dice: _Dice, ticks: int) -> list[dict]:
 def _bodies(dice: _Dice) -> dict[str, dict]:
     def node() -> dict:
         tags = dice.of({"amenity": "police"}, {"amenity": "Zoo", "emergency": "yes"}, {"amenity": None}, {}, None)
-        return {"id": dice.mostly(dice.randrange(200), "7", 1.5), "lat": dice.of(51, 51.5, None), "lon": 0, "tags": tags}
+        node_id = dice.mostly(dice.randrange(200), "7", 1.5)
+        return {"id": node_id, "lat": dice.of(51, 51.5, None), "lon": 0, "tags": tags}
 
     main = {"temp": dice.of(-0.25, 0.15, 7, "n/a"), "humidity": dice.mostly(80, 80.5, None), "pressure": 1000}
     flow = {"currentSpeed": dice.of(29.99, 30, 48, None), "freeFlowSpeed": dice.mostly(60, 0, "60"), "confidence": 1}

@@ -106,7 +106,7 @@ def test_quarantine_keeps_the_original_bytes_and_the_accepted_output_the_fields(
     ingest_quarantine(spark, write_tables(tmp_path, {"bus_messages": [gps(1, speed=12), quoted, garbled]}), run)
 
     stored = spark.read.parquet(run.data("judged_messages")).orderBy("msg_offset")
-    assert list(map(tuple, stored.select("output", "verdict", "record.speed", "original.msg_value").collect())) == [
+    assert list(map(tuple, stored.select("output", "verdict", "gps.speed", "original.msg_value").collect())) == [
         ("accepted", "accepted", 12.0, None),
         ("quarantine", "wrong_type", None, quoted["msg_value"]),
         ("quarantine", "malformed", None, garbled["msg_value"]),

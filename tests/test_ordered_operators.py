@@ -77,7 +77,8 @@ def test_runs_go_on_across_slices(sequences, longest_gap):
         sequences,
         lambda a, b: b["time"] - a["time"] <= longest_gap,
         totals={"top": max_of("id")},
-        leg_sums={"span": lambda a, b: b["time"] - a["time"]},
+        leg=lambda a, b: b["time"] - a["time"],
+        leg_totals={"span": sum_of("leg")},
     )
     expected = []
     for rows in BY_KEY:
@@ -95,7 +96,7 @@ def test_runs_go_on_across_slices(sequences, longest_gap):
     assert_same_rows(runs.selectExpr("array(first.id, last.id, following.id) AS ends", "rows", "top", "span"), expected)
 
 
-def test_no_slice_is_larger_than_a_task_s_share(spark, as_if_huge):
+def test_no_slice_is_larger_than_half_a_partition(spark, as_if_huge):
     sequences = Sequences.of(rows_frame(spark, SCHEMA, skewed_rows(40_000)), ["key"], ["time", "id"])
     (largest,) = sequences.sliced.groupBy(sequences.part).count().agg(F.max("count")).first()
     assert largest < 40_000 / 16

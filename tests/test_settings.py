@@ -58,7 +58,8 @@ def test_consumers_start_at_the_earliest_offset_and_go_on_past_lost_ones():
 
 
 def test_kafka_rows_become_bus_messages_and_back(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    schema = """
+        key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"""
     messages = from_kafka(rows_frame(spark, schema, [(b"k", b"{}", "gps_data", 0, 7, at(7), 1)]))
     assert_same_rows(messages, [message(7, "{}", msg_key=b"k")])
     assert_same_rows(to_kafka(messages), [{"topic": "gps_data", "key": b"k", "value": b"{}"}])

@@ -127,7 +127,7 @@ def road_net() -> list[tuple]:
     return [(y, x, y + dy, x + dx, dice.uniform(1, 9)) for y, x in cells for dy, dx in steps if dice.random() < 0.33]
 
 
-def test_page_rank_solves_the_walk_s_equations(spark):
+def test_page_rank_solves_the_equations_of_the_walk(spark):
     links = road_net()
     cells = sorted({end for link in links for end in (link[:2], link[2:4])})
     moves = np.zeros((len(cells), len(cells)))
