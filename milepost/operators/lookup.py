@@ -26,20 +26,24 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     table = materialize(table, path)
     if Location(spark, path).size() <= limit and table.count() * _LEAST_ROW_BYTES <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    counts = materialize(rows.groupBy(*keys).count())
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    return salted_join(rows, table, counts.select(*keys, (share * shuffle_partitions(spark)).alias("tasks")), how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left shuffle join in which a key of ``rows`` gets as many tasks as its share calls for."""
-    keys = list(keys)
-    counts = materialize(rows.groupBy(keys).count())
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    # Fewer keys than there are partitions can each hold more than one partition's share.
-    busy = F.broadcast(
-        counts.select(*keys, F.ceil(share * shuffle_partitions(rows.sparkSession)).alias("_salts")).where(
-            F.col("_salts") > 1
-        )
-    )
+def salted_join(rows: DataFrame, table: DataFrame, work: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner or left shuffle join on the key columns of ``work``, which says how many ``tasks`` a key deserves.
+
+    A key's ``rows`` are dealt out over its tasks, and its rows of ``table`` go to each of them.
+    Only the heaviest keys are spread, as many as there are partitions; the others join as usual.
+    """
+    keys, partitions = work.drop("tasks").columns, shuffle_partitions(rows.sparkSession)
+    heaviest = work.where(F.col("tasks") > 1).orderBy(F.desc("tasks"), *keys).limit(partitions)
+    # Collected, so that both sides use the same salts however often they are computed.
+    found = heaviest.select(*keys, F.ceil(F.least("tasks", F.lit(partitions))).alias("_salts")).toArrow()
+    if not found.num_rows:
+        return rows.join(table, keys, how)
+    busy = F.broadcast(rows.sparkSession.createDataFrame(found))
     salts = F.coalesce("_salts", F.lit(1))
     spread = rows.join(busy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
     copied = table.join(busy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

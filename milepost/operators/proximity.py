@@ -17,10 +17,19 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import period_no, shifted
 from milepost.functions.columns import ColumnLike, as_column
 from milepost.functions.geo import HERE, KM_PER_DEGREE, Point, distance_km
+from milepost.operators.lookup import salted_join
+from milepost.session import TASK_ROWS
 
 # Circles are drawn this much too wide, so that rounding cannot cost them a cell.
 _MARGIN = 1.000001
 
+# Crowds are looked for in one centre of so many.
+_SAMPLE_ONE_IN = 32
+# Testing so many pairs is about as much work as sorting one row.
+_PAIRS_PER_ROW = 50
+# The tasks that share each cell of a stream, whose crowds can't be known in advance.
+_STREAM_SALTS = 4
+
 
 @dataclass(frozen=True)
 class TimeBand:
@@ -38,19 +47,18 @@ def join_within(
     centre: Point,
     radius_km: float,
     during: TimeBand | None = None,
-    salts: int = 1,
+    only_if: Column | None = None,
 ) -> DataFrame:
     """Each row with each centre at most ``radius_km`` from it, and their ``distance_km``.
 
     ``rows`` have ``latitude`` and ``longitude``, and share no column name with ``centres``.
-    Centres are copied to about four cells and two periods, so they should be the smaller side.
-    Adaptive execution splits crowded cells; streams lack it, and spread every cell over ``salts``
-    tasks instead.
+    Centres are read twice and copied to about four cells and two periods, so they should be the
+    smaller side, and cheap to read. Distances are measured only for pairs that meet ``only_if``.
     """
     reach = radius_km * _MARGIN / KM_PER_DEGREE
     rows, centres = _in_own_cell(rows, 2 * reach), _in_touched_cells(centres, centre, reach, 2 * reach)
-    keys = ["_band", "_cell"]
-    close = F.col("distance_km") <= radius_km
+    keys, is_streaming = ["_band", "_cell"], rows.isStreaming or centres.isStreaming
+    wanted = F.lit(True) if only_if is None else only_if
     if during:
         period_s = max(during.to_s - during.from_s, 1)
         start, end = shifted(during.centre_ts, during.from_s), shifted(during.centre_ts, during.to_s)
@@ -58,18 +66,33 @@ def join_within(
         rows = rows.withColumn("_period", period_no(during.row_ts, period_s))
         centres = centres.withColumn("_period", F.explode(periods))
         keys.append("_period")
-        close = _in_band(during) & close
-    if salts > 1:
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-        centres = centres.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        keys.append("_salt")
-    return rows.join(centres, keys).withColumn("distance_km", distance_km(centre, HERE)).where(close).drop(*keys)
-
-
-def _in_band(during: TimeBand) -> Column:
-    # Written with intervals, from which Spark works out when watermarked state can be dropped.
-    start, end = (F.expr(f"{during.centre_ts} + INTERVAL {s} SECONDS") for s in (during.from_s, during.to_s))
-    return F.col(during.row_ts).between(start, end)
+        wanted &= F.col(during.row_ts).between(*(_bounds_for_streams(during) if is_streaming else (start, end)))
+    pairs = (_join_streams if is_streaming else _join_tables)(rows, centres, keys).drop(*keys)
+    measured = pairs.withColumn("distance_km", distance_km(centre, HERE))
+    return measured.where(wanted & (F.col("distance_km") <= radius_km))
+
+
+def _join_tables(rows: DataFrame, centres: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread crowded cells over many tasks.
+
+    Their work grows with the square of the crowd, so they are too heavy for one task long before
+    they have enough bytes for adaptive execution to split them.
+    """
+    drawn = centres.where(F.pmod(F.xxhash64(*centres.drop(*keys).columns), F.lit(_SAMPLE_ONE_IN)) == 0)
+    task_pairs = max(TASK_ROWS.of(rows.sparkSession), 1) * _PAIRS_PER_ROW
+    work = drawn.groupBy(keys).agg(((F.count("*") * _SAMPLE_ONE_IN) ** 2 / task_pairs).alias("tasks"))
+    return salted_join(rows, centres, work)
+
+
+def _join_streams(rows: DataFrame, centres: DataFrame, keys: list[str]) -> DataFrame:
+    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_STREAM_SALTS)))
+    copied = centres.withColumn("_salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
+    return spread.join(copied, [*keys, "_salt"]).drop("_salt")
+
+
+def _bounds_for_streams(during: TimeBand) -> list[Column]:
+    """Intervals are slower to add, but Spark works out from them when watermarked state can be dropped."""
+    return [F.expr(f"{during.centre_ts} + INTERVAL {seconds} SECONDS") for seconds in (during.from_s, during.to_s)]
 
 
 def _cells_in_band(side: float) -> Column:

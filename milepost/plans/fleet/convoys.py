@@ -9,6 +9,7 @@ from milepost.functions.clock import MINUTE, period_no, utc_date
 from milepost.functions.geo import HERE, Point
 from milepost.operators.proximity import TimeBand, join_within
 from milepost.plans.inputs import fixes
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import TICK, read_table
 
 CONTACT_KM = 0.2
@@ -22,14 +23,14 @@ def contacts(gps: DataFrame) -> DataFrame:
     The busiest id, which many unconfigured devices may share, stays on one side of the join only.
     So its fixes are never even compared with each other.
     """
-    points = fixes(gps).select("record_id", *TICK, *HERE).distinct().drop("record_id")
-    by_size = gps.dropna(subset="device_id").groupBy("device_id").count().orderBy(F.desc("count"), "device_id")
+    points = materialize(fixes(gps).select("record_id", *TICK, *HERE).distinct().drop("record_id"))
+    by_size = points.groupBy("device_id").count().orderBy(F.desc("count"), "device_id")
     busiest = F.lit(next((row.device_id for row in by_size.take(1)), None))
 
     one, other, there = F.col("device_id"), F.col("other_id"), Point("other_latitude", "other_longitude")
     others = points.where(one != busiest).toDF("other_id", "other_ts", *there)
-    close = join_within(points, others, there, CONTACT_KM, TimeBand("event_ts", "other_ts", -CONTACT_S, CONTACT_S))
-    return close.where((one < other) | (one == busiest)).select(
+    during = TimeBand("event_ts", "other_ts", -CONTACT_S, CONTACT_S)
+    return join_within(points, others, there, CONTACT_KM, during, only_if=(one < other) | (one == busiest)).select(
         F.least(one, other).alias("device_a"),
         F.greatest(one, other).alias("device_b"),
         F.when(one < other, F.col("event_ts")).otherwise(F.col("other_ts")).alias("contact_ts"),

@@ -16,6 +16,7 @@ from milepost.functions.road import SPEED
 from milepost.sources.versioned import KeyedTable
 from milepost.streaming.run import StreamRun, run_together
 from milepost.streaming.sinks import batch_sink
+from milepost.streaming.state import watermarked
 
 SILENCE_S = 5 * MINUTE
 
@@ -24,9 +25,14 @@ _SLOT = ["device_id", "slot"]
 
 def sending_slots(vehicles: DataFrame) -> DataFrame:
     """When each device first sent in each slot, and its last record there. Copies do no harm."""
-    return vehicles.groupBy("device_id", period_no("sent_ts", SILENCE_S).alias("slot")).agg(
-        F.min("sent_ts").alias("first_sent_ts"),
-        F.max(F.struct("sent_ts", "record_id", "speed", "location")).alias("last"),
+    return (
+        vehicles.groupBy("device_id", F.window("sent_ts", f"{SILENCE_S} seconds"))
+        .agg(
+            period_no("window.start", SILENCE_S).alias("slot"),
+            F.min("sent_ts").alias("first_sent_ts"),
+            F.max(F.struct("sent_ts", "record_id", "speed", "location")).alias("last"),
+        )
+        .drop("window")
     )
 
 
@@ -51,7 +57,7 @@ def device_silence_stream(spark: SparkSession, data_dir: str, run: StreamRun | N
     record on and at the silences that reach into them. A late record can withdraw an alert.
     """
     run = run or StreamRun.sized_for(spark, data_dir, "vehicle_records")
-    changed_slots = sending_slots(run.stream_table(spark, data_dir, "vehicle_records"))
+    changed_slots = sending_slots(watermarked(run.stream_table(spark, data_dir, "vehicle_records"), run, "sent_ts"))
     slots, watch = (KeyedTable(spark, run.data(name), _SLOT) for name in ("sending_slots", "silence_watch"))
     slots.declare(changed_slots.schema)
     watch.declare(watched_slots(slots.read()).schema)

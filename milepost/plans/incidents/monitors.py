@@ -22,7 +22,6 @@ from milepost.streaming.state import first_copies, recompute_touched, window_sta
 FOLLOWUP_S = 10 * MINUTE
 WARNING_KM = 1
 WARNING_S = 5 * MINUTE
-_WARNING_SALTS = 4
 
 
 def report_tallies(records: DataFrame) -> DataFrame:
@@ -138,9 +137,9 @@ def passing_fixes(located_fixes: DataFrame, reports: DataFrame) -> DataFrame:
         scene,
         WARNING_KM,
         TimeBand("event_ts", "report_ts", 0, WARNING_S),
-        salts=_WARNING_SALTS,
+        only_if=F.col("device_id") != F.col("reporter"),
     )
-    return near.where(F.col("device_id") != F.col("reporter")).select("incident_id", *TICK, "record_id", "distance_km")
+    return near.select("incident_id", *TICK, "record_id", "distance_km")
 
 
 def _closest_per_fix(pairs: DataFrame) -> DataFrame:

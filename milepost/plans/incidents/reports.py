@@ -57,7 +57,8 @@ def incident_response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_impact(emergency: DataFrame, traffic: DataFrame) -> DataFrame:
     """Traffic speed within a kilometre of each incident, in the quarter hours before and from its onset."""
     scene = Point("scene_latitude", "scene_longitude")
-    onsets = incident_onsets(located(incident_reports(emergency), "location")).toDF("incident_id", "onset_ts", *scene)
+    onsets = materialize(incident_onsets(located(incident_reports(emergency), "location")))
+    onsets = onsets.toDF("incident_id", "onset_ts", *scene)
     readings = located(traffic.where(present("event_ts") & SPEED.holds("current_speed")), "location")
     near = join_within(
         readings.select("record_id", "event_ts", *HERE, "current_speed").distinct(),

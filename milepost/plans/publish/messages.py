@@ -25,7 +25,7 @@ from milepost.plans.publish.providers import PROVIDERS, read_ticks_and_responses
 from milepost.settings import OFFLINE, Deployment
 from milepost.sources.bus import ArchiveBus, Bus, decoded, encoded
 from milepost.sources.scratch import fresh_folder, materialize
-from milepost.sources.tables import read_records, read_table
+from milepost.sources.tables import read_table
 from milepost.sources.versioned import VersionedTable
 from milepost.streaming.run import StreamRun, run_together
 from milepost.streaming.sinks import batch_sink
@@ -195,6 +195,12 @@ def publish_delivery_report(spark: SparkSession, data_dir: str, deployment: Depl
     return report.withColumn("bus", F.lit("kafka" if deployment.broker else "archive"))
 
 
-def lake_replay_to_topics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the stored records to the outbox ``target``, as keyed JSON messages for their five topics."""
-    return write_outbox(replay_messages(read_records(spark, data_dir)), target)
+def lake_replay_to_topics(
+    spark: SparkSession, data_dir: str, target: str | None = None, deployment: Deployment = OFFLINE
+) -> DataFrame:
+    """Write the stored records as keyed JSON to the outbox ``target``, and send them if there is a broker."""
+    tables = {topic: read_table(spark, data_dir, topic.table) for topic in deployment.topics}
+    messages = write_outbox(replay_messages(tables), target)
+    if deployment.broker:
+        deployment.broker.send(messages)
+    return messages

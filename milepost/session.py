@@ -45,6 +45,9 @@ DISK_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Left loaded, the state of several jobs in a row would add up on the heap until Spark's next clean-up.
+HEAP_STATE_DEFAULTS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 # On a local disk, Spark's default way to rename a checkpoint file starts several shell commands.
 LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (

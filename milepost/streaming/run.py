@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost.session import (
     DISK_STATE_DEFAULTS,
+    HEAP_STATE_DEFAULTS,
     JOB_DEFAULTS,
     LOCAL_DISK_DEFAULTS,
     SHUFFLE_PARTITIONS,
@@ -96,9 +97,7 @@ class StreamRun:
         return start
 
     def _defaults(self, spark: SparkSession) -> dict[str, str]:
-        defaults = dict(JOB_DEFAULTS)
-        if not self.state_on_heap:
-            defaults |= DISK_STATE_DEFAULTS
+        defaults = JOB_DEFAULTS | (HEAP_STATE_DEFAULTS if self.state_on_heap else DISK_STATE_DEFAULTS)
         if Location(spark, self.root).is_local():
             defaults |= LOCAL_DISK_DEFAULTS
         if runs_on_one_machine(spark):

@@ -8,6 +8,7 @@ import pytest
 
 from milepost.plans.fleet.cross_check import tick_join_stream
 from milepost.plans.fleet.monitors import late_data_windows_stream
+from milepost.plans.fleet.silence import device_silence_stream
 from milepost.plans.fleet.trips import trip_sessions_stream
 from milepost.plans.incidents.monitors import incident_followup_stream, incident_warning_stream
 from milepost.plans.ingest.sql import CLOSED_ZONE_WINDOWS
@@ -55,6 +56,21 @@ def test_mass_copies_are_noticed_and_count_once(spark, as_if_huge, tmp_path, mon
     assert [row["readings"] for row in rows_of(traffic_monitor_stream(spark, inbox, run))] == [200]
 
 
+@pytest.mark.parametrize(("job", "stream"), [(tick_join_stream, "speed_pairs"), (incident_warning_stream, "warnings")])
+def test_with_a_limit_joins_forget_old_rows(spark, tmp_path, job, stream):
+    run, place = StreamRun(str(tmp_path / "lake"), max_lateness="2 minutes"), "51.5,-0.1"
+    report = {"has_incident": True, "incident_id": "crash", "incident_status": "Active"}
+    rows = [record(f"r{seconds}", seconds, location=place, coordinates=place, **report) for seconds in (0, 7200)]
+    job(spark, write_tables(tmp_path, {f"{kind}_records": rows for kind in ("vehicle", "gps", "emergency")}), run)
+
+    operators = spark.read.format("state-metadata").load(run.checkpoint(stream))
+    join = operators.where("operatorName = 'symmetricHashJoin'").first().operatorId
+    for side in ("left", "right"):
+        kept = spark.read.format("statestore").load(run.checkpoint(stream), operatorId=join, joinSide=side)
+        values = [value for row in rows_of(kept.select("value.*")) for value in row.values()]
+        assert at(7200) in values and at(0) not in values
+
+
 def test_closed_windows_are_appended_once_and_never_change(spark, tmp_path):
     run = StreamRun(str(tmp_path / "lake"))
 
@@ -96,6 +112,7 @@ def test_records_that_missed_their_window_go_to_a_side_folder(spark, tmp_path, c
     [
         air_quality_alert_stream,
         congestion_episodes_stream,
+        device_silence_stream,
         incident_followup_stream,
         incident_warning_stream,
         tick_fan_in_stream,

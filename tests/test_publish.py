@@ -91,11 +91,12 @@ def test_the_stream_remembers_arrivals_and_resends_the_same_bytes_after_a_crash(
     assert_same_rows(sent.distinct(), rows_of(outbox.select(sent.columns)))
 
 
-def test_replayed_records_come_back_exactly(spark, awkward_dir):
-    messages = lake_replay_to_topics(spark, awkward_dir)
+def test_replayed_records_come_back_from_the_bus_exactly(spark, awkward_dir, tmp_path):
+    bus = ArchiveBus(str(tmp_path / "bus"))
+    messages = lake_replay_to_topics(spark, awkward_dir, deployment=Deployment(bus))
     for topic in TOPICS:
         stored = run_sql(f"SELECT * EXCLUDE (sent_ts) FROM {records(topic.table)} ORDER BY record_id", awkward_dir)
-        own = messages.where(F.col("topic") == topic.name)
+        own = bus.read(spark, [topic.name])
         assert rows_of(with_record(own, topic.fields).orderBy("msg_key").select(record_columns(topic.fields))) == stored
     for row in rows_of(messages):
         sent = json.loads(row["msg_value"])

@@ -45,12 +45,12 @@ def scattered(seed: int, count: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("radius_km", [1, 8, 3000])
-def test_close_pairs_meet_exactly_once_anywhere_on_earth(spark, radius_km):
+def test_close_pairs_meet_exactly_once_anywhere_on_earth(spark, as_if_huge, radius_km):
     points, sites = scattered(1, 400), scattered(2, 150)
     centre = Point("site_latitude", "site_longitude")
-    pairs = join_within(rows_frame(spark, POINTS, points), rows_frame(spark, SITES, sites), centre, radius_km, salts=3)
+    pairs = join_within(rows_frame(spark, POINTS, points), rows_frame(spark, SITES, sites), centre, radius_km)
     expected = [{"id": p[0], "site": s[0]} for p in points for s in sites if km(p, s) <= radius_km]
-    assert expected
+    assert expected and "_salt" in plan_of(pairs)
     assert_same_rows(pairs.select("id", "site"), expected)
 
 
