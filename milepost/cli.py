@@ -36,8 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
 
     job = jobs.get(options.job) or parser.error(f"there is no job {options.job}; see 'milepost list'")
-    accepted = [*job.parameters, *(_STREAM_OPTIONS if "run" in job.parameters else ())]
-    for name in _given(options, _JOB_OPTIONS + _STREAM_OPTIONS).keys() - accepted:
+    for name in _misplaced(options, job):
         parser.error(f"{options.job} takes no --{name.replace('_', '-')}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("milepost").setLevel(logging.INFO)
@@ -53,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:
     deployment = replace(Deployment.of(spark), **_given(options, _STREAM_OPTIONS))
-    run = deployment.run(spark) if "run" in job.parameters else None
+    run = replace(deployment.run(spark), look_only=bool(options.look_only)) if "run" in job.parameters else None
     offered = {"run": run, "deployment": deployment, "topics": deployment.topics, **_given(options, _JOB_OPTIONS)}
     with logging_progress(spark, run) if run else nullcontext():
         rows = job.function(spark, options.data, **{name: offered[name] for name in offered.keys() & job.parameters})
@@ -63,6 +62,12 @@ def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:
         rows.show(options.show, truncate=40)
 
 
+def _misplaced(options: argparse.Namespace, job: Job) -> list[str]:
+    """The options that were given although the job has no use for them."""
+    for_streams = () if "run" in job.parameters else (*_STREAM_OPTIONS, "look_only")
+    return [name for name in _given(options, _JOB_OPTIONS + for_streams) if name not in job.parameters]
+
+
 def _given(options: argparse.Namespace, names: Sequence[str]) -> dict:
     return {name: getattr(options, name) for name in names if getattr(options, name) is not None}
 
@@ -91,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     streams.add_argument("--trigger", metavar="INTERVAL", help="keep running, with a batch every '30 seconds', say")
     streams.add_argument("--batch-limit", type=int, metavar="N", help="the most messages, or files, in one batch")
     streams.add_argument("--max-lateness", metavar="INTERVAL", help="drop later rows, and forget older state")
+    streams.add_argument("--look-only", action="store_true", default=None, help="only read the result so far")
 
     some = run.add_argument_group("some jobs")
     some.add_argument("--target", metavar="FOLDER", help="the stored table or outbox that the job writes")

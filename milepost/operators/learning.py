@@ -7,7 +7,9 @@ and there is still an answer when there was nothing to learn from.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -46,8 +48,11 @@ def fit_centres(points: DataFrame, axes: Sequence[Column], k: int, weight: Colum
     different = training.select("features").distinct().take(k + 1)
     if len(different) <= k:
         return sorted(point.features.tolist() for point in different) or [[0.0] * len(axes)]
-    runs = (KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, weightCol="weight") for seed in _CLUSTER_SEEDS)
-    best = min((run.fit(training) for run in runs), key=lambda model: model.summary.trainingCost)
+    runs = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, weightCol="weight") for seed in _CLUSTER_SEEDS]
+    # A run is a chain of short jobs, so several of them fill the cluster better side by side.
+    with ThreadPoolExecutor(len(runs)) as pool:
+        fits = [pool.submit(inheritable_thread_target(points.sparkSession)(run.fit), training) for run in runs]
+    best = min((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 

@@ -37,6 +37,7 @@ def merge_daily_loads(summary: KeyedTable, traffic: DataFrame, through: date | N
     # One pass sums up all waiting loads. Copies of a record share its sending time, and so its load.
     loads = materialize(_sum_up_loads(traffic))
     summary.declare(loads.schema)
+    # Only the calendar is collected: which days each load touches.
     for load_date, event_dates in sorted(loads.groupBy("last_load_date").agg(F.collect_set("event_date")).collect()):
         load = loads.where(F.col("last_load_date") == load_date)
         touched = summary.read().where(F.col("event_date").isin(event_dates)).join(load, _CAMERA_DAY, "semi")

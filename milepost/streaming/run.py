@@ -26,8 +26,8 @@ _POLL_S = 0.2
 # State takes up to twenty times the Parquet bytes that it is made from, and should leave most of the heap free.
 _HEAP_PER_INPUT_BYTE = 100
 
-# A stream that is set up and starts when called.
-Starter = Callable[[], StreamingQuery]
+# A stream that is set up and starts when called, unless its run only looks.
+Starter = Callable[[], StreamingQuery | None]
 
 
 class CheckpointMismatch(RuntimeError):
@@ -48,6 +48,8 @@ class StreamRun:
         times as fast, but only safe for an input of known, small size.
     :param mass_copies: expect single records to be resent so often that they would swamp one task.
         Copies are then dropped in two steps, at twice the state. A checkpoint is bound to this choice.
+    :param look_only: start no stream, and give the job's result from what is committed under
+        ``root``. This is how to read a job that another application keeps running.
     """
 
     root: str
@@ -56,6 +58,7 @@ class StreamRun:
     max_lateness: str | None = None
     state_on_heap: bool = False
     mass_copies: bool = False
+    look_only: bool = False
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> StreamRun:
@@ -86,6 +89,10 @@ class StreamRun:
 
     def prepare(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> Starter:
         """Give a stream its checkpoint and trigger, after checking that it can safely go on."""
+        if self.look_only:
+            if not Location(spark, self.checkpoint(name)).exists():
+                raise FileNotFoundError(f"no stream {name} has run in {self.root}")
+            return lambda: None
         self._check_pairing(spark, name)
         trigger = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         writer = writer.queryName(self.data(name)).option("checkpointLocation", self.checkpoint(name))
@@ -120,7 +127,8 @@ def run_together(*streams: Starter) -> None:
     queries: list[StreamingQuery] = []
     try:
         for start in streams:
-            queries.append(start())
+            if query := start():
+                queries.append(query)
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_S)]

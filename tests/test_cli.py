@@ -31,6 +31,17 @@ def test_mistakes_are_refused_before_anything_runs(capsys, arguments, complaint)
     assert complaint in capsys.readouterr().err
 
 
+def test_looking_gives_the_committed_result_and_reads_nothing_new(spark, tmp_path):
+    command = ["run", "trip_sessions_stream", f"--data={tmp_path}", f"--lake={tmp_path / 'lake'}"]
+    write_table(tmp_path, "gps_records", [record("a", 0), record("b", 600)])
+    with pytest.raises(FileNotFoundError):
+        main([*command, "--look-only"])
+    main(command)
+    write_table(tmp_path, "gps_records", [record("c", 700)])
+    main([*command, "--look-only", f"--output={tmp_path / 'result'}"])
+    assert [row["readings"] for row in rows_of(spark.read.parquet(str(tmp_path / "result")))] == [2]
+
+
 def test_a_stream_runs_in_its_lake_and_its_result_is_written(spark, tmp_path):
     for seconds in (0, 100):
         write_table(tmp_path, "traffic_records", [record(f"r{seconds}", seconds)])

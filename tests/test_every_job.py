@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from milepost.catalog import all_jobs
 from tests.compare import plan_of, rows_of
 
 JOBS = all_jobs()
+MANUAL = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text().splitlines()
 
 # These report on each topic, table or column, also when it is empty.
 FIXED_ROWS = {"ingest_all_topics": 5, "ingest_live_broker": 5, "ingest_record_tables": 5, "record_quality_profile": 21}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result_and_leave_the_session_as_it_was(spark, empty_dir, name):
+def test_empty_tables_give_the_documented_columns_and_leave_the_session_as_it_was(spark, empty_dir, name):
     settings = spark.conf.getAll
-    assert len(rows_of(JOBS[name].function(spark, empty_dir))) == FIXED_ROWS.get(name, 0)
+    result = JOBS[name].function(spark, empty_dir)
+    (entry,) = (line for line in MANUAL if line.startswith(f"| `{name}` |"))
+    assert entry.endswith(f"| {', '.join(result.columns)} |")
+    assert len(rows_of(result)) == FIXED_ROWS.get(name, 0)
     assert spark.conf.getAll == settings and not spark.streams.active
 
 
