@@ -71,8 +71,12 @@ def compact_records(table: VersionedTable) -> DataFrame:
     kept = table.compacted().where(F.col(EVENT_DATE).isin(dates) | F.isnull(EVENT_DATE))
     rewritten = new.distinct().join(kept, "record_id", "anti").hint("rebalance", EVENT_DATE)
     table.compact(rewritten, check=lambda written: require_all_records(new, written.unionByName(kept)))
-    after = table.read().select(EVENT_DATE, "device_id", "event_ts", F.input_file_name().alias("file"))
-    rows = union_all([after, before.groupBy(EVENT_DATE).agg(F.count("*").alias("rows_before"))])
+    return _date_report(before, table.read())
+
+
+def _date_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    stored = after.select(EVENT_DATE, "device_id", "event_ts", F.input_file_name().alias("file"))
+    rows = union_all([stored, before.groupBy(EVENT_DATE).agg(F.count("*").alias("rows_before"))])
     return rows.groupBy(EVENT_DATE).agg(
         F.count("file").alias("records"),
         F.count_distinct("device_id").alias("devices"),
@@ -88,7 +92,8 @@ def land_and_compact(
 ) -> DataFrame:
     """Land what is new in a record table, then rewrite its small files into a few per event date."""
     run = run or StreamRun.fresh(spark)
-    return compact_records(land_compactable(run.stream_table(spark, data_dir, table), run, table))
+    landed = land_compactable(run.stream_table(spark, data_dir, table), run, table)
+    return _date_report(landed.read(), landed.read()) if run.look_only else compact_records(landed)
 
 
 def require_all_records(before: DataFrame, after: DataFrame) -> None:

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.session import TASK_ROWS
+from milepost.session import TASK_ROWS, shuffle_partitions
 from milepost.sources.files import Location
 from milepost.topics import IDENTITY, TOPICS, Topic
 
@@ -57,6 +57,8 @@ _SPREAD = {
 }
 # Spark reads a file in splits of no less than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20
+# Without a batch limit, a backlog is still worked off in batches, of this much per shuffle partition.
+_BATCH_BYTES_PER_PARTITION = 256 * 2**20
 # Samples are so dense that they meet a task's worth of copies this often.
 _SAMPLED_COPIES = 10
 
@@ -96,7 +98,9 @@ def stream_parquet(spark: SparkSession, path: str, table: str, max_files: int |
     reader = spark.readStream.schema(SCHEMAS[table])
     # By default the source passes over files dated a week before the newest that it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    if max_files is not None:
+    if max_files is None:
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark))
+    else:
         reader = reader.option("maxFilesPerTrigger", max_files)
     location = Location(spark, path)
     if not location.is_file():

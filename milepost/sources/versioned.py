@@ -32,6 +32,15 @@ class _Commit(NamedTuple):
     attempt: str
 
 
+def _covering(commits: list[_Commit]) -> list[_Commit]:
+    """Of sorted commits, the most merged ones that between them hold every version once."""
+    chosen = []
+    for commit in reversed(commits):
+        if not chosen or commit.last < chosen[0].first:
+            chosen.insert(0, commit)
+    return chosen
+
+
 class VersionedTable:
     """A table that grows by appended versions.
 
@@ -94,10 +103,11 @@ class VersionedTable:
             check(self._resolve([commit]))
             self._commit(commit)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that others have replaced, for a retention policy to expire."""
-        live = self._live_commits()
-        return [self._folder(commit) for commit in self._commits() if commit not in live]
+    def superseded_paths(self) -> list[str]:
+        """The markers and folders that others have replaced, for a retention policy to expire."""
+        commits = self._commits()
+        replaced = sorted(set(commits) - set(_covering(commits)))
+        return [path for commit in replaced for path in (self._marker(commit), self._folder(commit))]
 
     def _merge_full_levels(self) -> None:
         while True:
@@ -125,21 +135,21 @@ class VersionedTable:
         return commit
 
     def _commit(self, commit: _Commit) -> None:
-        Location(self.spark, f"{self.path}/_commits/{'.'.join(map(str, commit))}").write_once()
+        Location(self.spark, self._marker(commit)).write_once()
 
     def _commits(self) -> list[_Commit]:
         markers = (name.split(".") for name in Location(self.spark, f"{self.path}/_commits").names())
         return sorted(_Commit(*map(int, numbers), attempt) for *numbers, attempt in markers)
 
     def _live_commits(self) -> list[_Commit]:
-        live = []
-        for commit in self._commits():
-            live = [*(earlier for earlier in live if earlier.last < commit.first), commit]
-        return live
+        return _covering(self._commits())
 
     def _uncompacted_commits(self) -> list[_Commit]:
         return [commit for commit in self._live_commits() if commit.level < _COMPACTED]
 
+    def _marker(self, commit: _Commit) -> str:
+        return f"{self.path}/_commits/{'.'.join(map(str, commit))}"
+
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/{_VERSION}={commit.last}/attempt={commit.attempt}"
 

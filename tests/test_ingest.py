@@ -99,6 +99,15 @@ def test_the_deployed_ingest_uses_the_configured_lake_topics_and_limit(spark, tm
     assert [row["input_rows"] for row in rows_of(batches)] == [2, 1]
 
 
+def test_a_large_backlog_is_read_in_batches_even_if_each_file_exceeds_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("milepost.sources.tables._BATCH_BYTES_PER_PARTITION", 1)
+    for offset in (1, 2, 3):
+        write_table(tmp_path, "bus_messages", [gps(offset)])
+    run = StreamRun(str(tmp_path / "lake"))
+    assert ingest_gps_topic(spark, str(tmp_path), run).count() == 3
+    assert {"0", "1", "2"} <= names_in(Path(run.checkpoint(GPS.name)) / "commits")
+
+
 def test_quarantine_keeps_the_original_bytes_and_the_accepted_output_the_fields(spark, tmp_path):
     # Damaged on purpose: a quoted speed, and bytes that are no UTF-8.
     quoted, garbled = gps(2, speed="12"), {**message(3, None), "msg_value": b"\xff\xfe{"}

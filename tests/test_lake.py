@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from milepost.plans.lake import sql
 from milepost.plans.lake.merges import lake_merge_backlog, service_directory_merge
-from milepost.plans.lake.storage import RecordsLost, dated_table, lake_read_back, land_and_compact, require_all_records
+from milepost.plans.lake.storage import (
+    RecordsLost,
+    dated_table,
+    lake_read_back,
+    land_and_compact,
+    land_compactable,
+    require_all_records,
+)
 from milepost.plans.lake.summaries import traffic_summary_refresh
 from milepost.plans.sql_parts import records
 from milepost.sources.versioned import GroupedTable, KeyedTable, VersionedTable
@@ -44,12 +51,14 @@ def test_upserts_replace_their_keys_also_across_merged_folders(spark, tmp_path):
     table.merge_every = 2
     for version, key in enumerate("abacbcb"):
         table.write(version * 10, entries(spark, (key, version), (f"only-{version}", 0)))
-    assert contents(table) == [("a", 2), ("b", 6), ("c", 5), *((f"only-{version}", 0) for version in range(7))]
+    expected = [("a", 2), ("b", 6), ("c", 5), *((f"only-{version}", 0) for version in range(7))]
+    assert contents(table) == expected
 
+    superseded = [Path(path).name for path in table.superseded_paths()]
+    expired = shutil.copytree(table.path, tmp_path / "expired", ignore=shutil.ignore_patterns(*superseded))
+    assert contents(KeyedTable(spark, str(expired), ["record_id"])) == expected
     # Seven versions end up as folders of four, two and one.
-    read = {Path(file).parent.name for file in table.read().inputFiles()}
-    superseded = {Path(folder).name for folder in table.superseded_folders()}
-    assert (len(read), len(superseded), read & superseded) == (3, 8, set())
+    assert len(list(expired.glob("*/attempt=*"))) == 3
 
 
 def test_a_version_replaces_whole_groups(spark, tmp_path):
@@ -80,6 +89,13 @@ def test_compaction_keeps_each_record_once_in_fewer_files(spark, awkward, awkwar
     assert_same_rows(stored, run_sql(f"FROM {records('gps_records')}", awkward_dir))
 
 
+def test_looking_at_a_table_does_not_compact_it(spark, tmp_path):
+    inbox, run = write_tables(tmp_path, {"gps_records": [record("twice", 0)] * 2}), StreamRun(str(tmp_path / "lake"))
+    land_compactable(run.stream_table(spark, inbox, "gps_records"), run, "gps_records")
+    (report,) = rows_of(land_and_compact(spark, inbox, StreamRun(run.root, look_only=True)))
+    assert (report["records"], report["copies_removed"]) == (2, 0)
+
+
 def test_a_later_compaction_drops_copies_of_compacted_records_and_rewrites_none_of_them(spark, tmp_path):
     old, untimed, run = record("old", 0), {**record("untimed", 0), "event_ts": None}, StreamRun(str(tmp_path / "lake"))
     table = dated_table(spark, run.data("gps_records"))
