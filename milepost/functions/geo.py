@@ -88,6 +88,19 @@ def distance_km(a: Point, b: Point) -> Column:
     return F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
 
 
+def unit_vector(point: Point = HERE) -> Column:
+    """The position as a struct of ``x``, ``y`` and ``z`` on a sphere of radius 1."""
+    latitude, longitude = F.radians(point.latitude), F.radians(point.longitude)
+    x, y = F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude)
+    return F.struct(x.alias("x"), y.alias("y"), F.sin(latitude).alias("z"))
+
+
+def lie_within(a: Column, b: Column, km: float) -> Column:
+    """Whether two unit vectors are at most so far apart. The chord between them tells, without trigonometry."""
+    x, y, z = ((a[axis] - b[axis]) ** 2 for axis in "xyz")
+    return x + y + z <= (2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)) ** 2
+
+
 def on_plane() -> dict[str, Column]:
     """The row's ``x`` and ``y`` in km on the flat map of the service area."""
     return {"x": F.col("longitude") * PLANE_KM_PER_LONGITUDE, "y": F.col("latitude") * PLANE_KM_PER_LATITUDE}

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.session import BROADCAST_BYTES, shuffle_partitions
+from milepost.session import BROADCAST_BYTES, TASK_ROWS, shuffle_partitions
 from milepost.sources.files import Location
 from milepost.sources.scratch import fresh_folder, materialize
 
 # Parquet can pack regular rows into next to nothing, so a row counts as at least this many bytes.
 _LEAST_ROW_BYTES = 8
+# Samples are so dense that they meet a task's worth of rows this often.
+_SAMPLED_PER_TASK = 10
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,9 +28,14 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     table = materialize(table, path)
     if Location(spark, path).size() <= limit and table.count() * _LEAST_ROW_BYTES <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
-    counts = materialize(rows.groupBy(*keys).count())
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    return salted_join(rows, table, counts.select(*keys, (share * shuffle_partitions(spark)).alias("tasks")), how)
+    return salted_join(rows, table, work_per_key(rows, keys), how)
+
+
+def work_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many ``tasks`` the rows of each non-null key would fill, going by a sample that misses most small keys."""
+    share = _SAMPLED_PER_TASK / max(TASK_ROWS.of(rows.sparkSession), _SAMPLED_PER_TASK)
+    sample = rows.select(*keys).dropna().sample(fraction=share, seed=0)
+    return sample.groupBy(*keys).agg((F.count("*") / _SAMPLED_PER_TASK).alias("tasks"))
 
 
 def salted_join(rows: DataFrame, table: DataFrame, work: DataFrame, how: str = "inner") -> DataFrame:

@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.columns import computed_once
-from milepost.functions.geo import HERE, Point, cell_centre, cell_of, cell_radius_km, distance_km
+from milepost.functions.geo import (
+    HERE,
+    Point,
+    cell_centre,
+    cell_of,
+    cell_radius_km,
+    distance_km,
+    lie_within,
+    unit_vector,
+)
 from milepost.operators.lookup import join_lookup
 from milepost.operators.proximity import join_within
 from milepost.sources.scratch import materialize
@@ -67,38 +76,38 @@ def summarise_sites_within(rows: DataFrame, sites: DataFrame, kind: str, radius_
     """
     rows = rows.select("*", *cell_of(_SUMMARY_GRID))
     cells = _sites_by_cell(rows.select(_CELL).distinct(), sites, kind, radius_km)
-    measured = F.transform(
-        "_doubtful", lambda site: F.struct(distance_km(HERE, Point.of(site)).alias("km"), site[kind].alias("kind"))
-    )
-    in_reach = F.filter(measured, lambda site: site["km"] <= radius_km)
+    placed = computed_once(join_lookup(rows, cells, _CELL), {"_place": unit_vector()})
+    in_reach = F.filter("_rim", lambda site: lie_within(site, F.col("_place"), radius_km))
+    distances = F.transform("_closest", lambda site: distance_km(HERE, Point.of(site)))
     return (
-        computed_once(join_lookup(rows, cells, _CELL), {"_near": in_reach})
-        .where(F.size("_near") > 0)
+        computed_once(placed, {"_rim_kinds": in_reach["kind"]})
         .select(
             *rows.drop(*_CELL).columns,
-            (F.col("_sure") + F.size("_near")).cast("int").alias("sites"),
-            F.sort_array(F.array_union("_sure_kinds", "_near.kind")).alias("kinds"),
-            F.array_min("_near.km").alias("nearest_km"),
+            (F.col("_sure") + F.size("_rim_kinds")).cast("int").alias("sites"),
+            F.sort_array(F.array_union("_sure_kinds", "_rim_kinds")).alias("kinds"),
+            F.array_min(distances).alias("nearest_km"),
         )
+        .where(F.col("sites") > 0)
     )
 
 
 def _sites_by_cell(cells: DataFrame, sites: DataFrame, kind: str, radius_km: float) -> DataFrame:
-    """Per cell: the sites in reach from all of it, summed up, and those that need measuring.
+    """Per cell: the sites in reach from all of it, summed up, and two short lists of sites to measure.
 
-    A site needs measuring if the radius may or may not reach it, or if it may be the nearest.
+    The radius may or may not reach those on the ``_rim``, and any of the ``_closest`` may be the nearest.
     """
     slack = cell_radius_km(_SUMMARY_GRID)
     points = sites.select(kind, *SITE).toDF(kind, *HERE)
     pairs = join_within(points, cells, cell_centre(_SUMMARY_GRID), radius_km + slack)
-    km, doubtful = F.col("distance_km"), F.col("_in_doubt")
-    least_km = F.min(km).over(Window.partitionBy(_CELL))
+    km = F.col("distance_km")
+    sure = km <= radius_km - slack
     return (
-        pairs.withColumn("_in_doubt", (km > radius_km - slack) | (km <= least_km + 2 * slack))
+        pairs.withColumn("_least_km", F.min(km).over(Window.partitionBy(_CELL)))
         .groupBy(_CELL)
         .agg(
-            F.count_if(~doubtful).alias("_sure"),
-            F.collect_set(F.when(~doubtful, F.col(kind))).alias("_sure_kinds"),
-            F.collect_list(F.when(doubtful, F.struct(kind, *HERE))).alias("_doubtful"),
+            F.count_if(sure).alias("_sure"),
+            F.collect_set(F.when(sure, F.col(kind))).alias("_sure_kinds"),
+            F.collect_list(F.when(~sure, unit_vector().withField("kind", F.col(kind)))).alias("_rim"),
+            F.collect_set(F.when(km <= F.col("_least_km") + 2 * slack, F.struct(*HERE))).alias("_closest"),
         )
     )

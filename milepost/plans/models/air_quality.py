@@ -14,7 +14,7 @@ from milepost.functions.columns import present
 from milepost.functions.geo import cell_of, located
 from milepost.functions.road import AIR_QUALITY, PRECIPITATION, WIND_SPEED, slowdown
 from milepost.operators.learning import fit_linear, shrunk_mean
-from milepost.operators.lookup import join_lookup
+from milepost.operators.lookup import join_lookup, salted_join, work_per_key
 from milepost.plans.inputs import tick_peaks
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import TICK, read_table
@@ -61,7 +61,7 @@ def _described_readings(weather: DataFrame, traffic: DataFrame) -> DataFrame:
         PRECIPITATION.only("precipitation").alias("precipitation"),
     )
     congestion = tick_peaks(traffic.select(*TICK, slowdown().alias("slowdown")))
-    return readings.distinct().join(congestion, list(TICK), "left")
+    return salted_join(readings.distinct(), congestion, work_per_key(weather, TICK), "left")
 
 
 def air_quality_fill_in(spark: SparkSession, data_dir: str) -> DataFrame:

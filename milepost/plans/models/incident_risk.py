@@ -12,6 +12,7 @@ from milepost.functions.clock import instant, utc_hour
 from milepost.functions.columns import label, present
 from milepost.functions.road import PRECIPITATION, SPEED, slowdown
 from milepost.operators.learning import fit_probability
+from milepost.operators.lookup import salted_join, work_per_key
 from milepost.plans.inputs import tick_peaks
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import TICK, read_table
@@ -40,7 +41,7 @@ def incident_risks(
         vehicles.select(*TICK, SPEED.only("speed").alias("speed")),
     )
     labelled = emergency.where(present(*TICK, "has_incident")).select("record_id", *TICK, "has_incident").distinct()
-    examples = materialize(labelled.join(conditions, list(TICK), "left"))
+    examples = materialize(salted_join(labelled, conditions, work_per_key(emergency, TICK), "left"))
 
     delay, time_of_day = F.greatest("slowdown", F.lit(0.0)), utc_hour("event_ts") * (math.pi / 12)
     features = [

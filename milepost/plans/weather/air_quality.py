@@ -9,6 +9,7 @@ from milepost.functions.clock import HOUR, period_start, utc_date
 from milepost.functions.columns import present
 from milepost.functions.geo import cell_of
 from milepost.functions.road import AIR_QUALITY, has_flow, slowdown
+from milepost.operators.lookup import salted_join, work_per_key
 from milepost.plans.inputs import air_readings
 from milepost.sources.tables import TICK, read_table
 
@@ -119,9 +120,7 @@ def _moments_by_weight(traffic: DataFrame, weather: DataFrame) -> DataFrame:
         )
     )
     return (
-        flows.select("record_id", *TICK, "camera_id", "x")
-        .distinct()
-        .join(air, list(TICK))
+        salted_join(flows.select("record_id", *TICK, "camera_id", "x").distinct(), air, work_per_key(traffic, TICK))
         .groupBy("camera_id", "weight")
         .agg(
             F.sum("weight").alias("n"),

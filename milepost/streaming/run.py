@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from milepost.operators.lookup import work_per_key
 from milepost.session import (
     DISK_STATE_DEFAULTS,
     HEAP_STATE_DEFAULTS,
@@ -20,7 +21,7 @@ from milepost.session import (
 )
 from milepost.sources.files import Location
 from milepost.sources.scratch import fresh_folder
-from milepost.sources.tables import has_mass_copies, read_table, stream_parquet, table_path
+from milepost.sources.tables import read_table, stream_parquet, table_path
 
 _POLL_S = 0.2
 # State takes up to twenty times the Parquet bytes that it is made from, and should leave most of the heap free.
@@ -75,7 +76,7 @@ class StreamRun:
         size = sum(Location(spark, table_path(data_dir, table)).size() for table in tables)
         if size * _HEAP_PER_INPUT_BYTE <= heap_bytes(spark):
             return cls(fresh_folder(spark, "run"), state_on_heap=True)
-        mass_copies = any(has_mass_copies(read_table(spark, data_dir, table)) for table in tables)
+        mass_copies = any(_has_mass_copies(read_table(spark, data_dir, table)) for table in tables)
         return cls(fresh_folder(spark, "run"), mass_copies=mass_copies)
 
     def data(self, name: str) -> str:
@@ -122,6 +123,12 @@ class StreamRun:
             raise CheckpointMismatch(f"{checkpoint} has finished batches, but {output} holds none")
 
 
+def _has_mass_copies(rows: DataFrame) -> bool:
+    """Whether one id is on more of the records or bus messages than suit a task."""
+    record_id = "record_id" if "record_id" in rows.columns else "msg_key"
+    return not work_per_key(rows, [record_id]).where("tasks > 1").isEmpty()
+
+
 def run_together(*streams: Starter) -> None:
     """Run streams side by side until all have ended. If one fails, stop the others and raise."""
     queries: list[StreamingQuery] = []

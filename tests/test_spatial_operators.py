@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from milepost.functions.geo import Point
 from milepost.operators.components import touching_groups
 from milepost.operators.grid_graph import least_cost_to, page_rank
-from milepost.operators.lookup import join_lookup
+from milepost.operators.lookup import join_lookup, salted_join, work_per_key
 from milepost.operators.nearest import nearest_sites, summarise_sites_within
 from milepost.operators.proximity import join_within
 from milepost.plans.fleet.sql import TRIP_POINTS
 from milepost.plans.fleet.tracks import thinned_tracks, track_simplify
+from milepost.session import borrowed_defaults
 from milepost.sources.tables import read_table
 from tests.compare import assert_same_rows, plan_of, run_sql
-from tests.tables import rows_frame
+from tests.tables import at, rows_frame
 
 POINTS = "id int, latitude double, longitude double"
 SITES = "site int, site_latitude double, site_longitude double"
@@ -99,6 +100,19 @@ def test_a_large_lookup_is_salted_and_a_small_one_broadcast(spark, request, how)
     assert_same_rows(salted, expected)
 
 
+def test_the_rows_of_a_stuck_clock_are_joined_by_many_tasks(spark, as_if_huge):
+    rows = rows_frame(spark, "id int, ts timestamp", [(n, at(n if n % 3 else 0)) for n in range(3000)])
+    no_shortcuts = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with borrowed_defaults(spark, no_shortcuts):
+        joined = salted_join(rows, rows.groupBy("ts").count(), work_per_key(rows, ["ts"]))
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("count") == 1000)).collect()
+    stuck = [count for _, count in per_task]
+    assert sum(stuck) == 1000 and max(stuck) < 500
+
+
 def flood_fill(cells: set[tuple]) -> dict[tuple, tuple]:
     groups = {}
     for least in sorted(cells):
