@@ -15,6 +15,8 @@ from milepost.sources.scratch import fresh_folder, materialize
 _LEAST_ROW_BYTES = 8
 # Samples are so dense that they meet a task's worth of rows this often.
 _SAMPLED_PER_TASK = 10
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+_MAX_SALTS_PER_PARTITION = 4
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,8 +48,9 @@ def salted_join(rows: DataFrame, table: DataFrame, work: DataFrame, how: str = "
     """
     keys, partitions = work.drop("tasks").columns, shuffle_partitions(rows.sparkSession)
     heaviest = work.where(F.col("tasks") > 1).orderBy(F.desc("tasks"), *keys).limit(partitions)
+    deserved = F.ceil(F.least("tasks", F.lit(partitions * _MAX_SALTS_PER_PARTITION)))
     # Collected, so that both sides use the same salts however often they are computed.
-    found = heaviest.select(*keys, F.ceil(F.least("tasks", F.lit(partitions))).alias("_salts")).toArrow()
+    found = heaviest.select(*keys, deserved.alias("_salts")).toArrow()
     if not found.num_rows:
         return rows.join(table, keys, how)
     busy = F.broadcast(rows.sparkSession.createDataFrame(found))
