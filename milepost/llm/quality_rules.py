@@ -8,6 +8,7 @@ functions are used, and texts are read once and never shuffled.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,8 @@ from milepost.sources.scratch import materialize
 REPEAT_WINDOW = 8
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
+_PLACE_BITS = 31
+
 # Each transformed statistic over the least spread that counts. Most documents have no symbols or repeats at
 # all, and without such a floor a single one would make an outlier.
 _AXES = {
@@ -109,29 +112,39 @@ def _surplus(values: Column) -> Column:
 
 
 def _repeat_words(words: Column, hashes: Column) -> Column:
-    """The words in windows that occur twice. Hashes of the windows rule most texts out; the rest compare words."""
+    """The words in windows that occur twice. Only windows whose hashes agree are spelt out and compared."""
 
     def doubled(windows: Column, width: int) -> Column:
         count = F.greatest(F.size(windows) - width, F.lit(0))
         first, second = F.slice(windows, 1, count), F.slice(windows, width + 1, count)
         return F.zip_with(first, second, lambda one, other: F.xxhash64(one, other))
 
+    def spelt_out(placed: Column) -> Column:
+        start = placed.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        window = F.concat_ws(" ", *(F.get(words, start + shift) for shift in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("words"), start.alias("start"))
+
+    def covered(windows: Column) -> Column:
+        # With its place in the low bits, a hash sorts as a plain number.
+        placed = F.transform(windows, lambda window, at: F.shiftleft(window, _PLACE_BITS).bitwiseOR(at.cast("long")))
+        suspects = _with_an_equal(placed, lambda window: F.shiftright(window, _PLACE_BITS))
+        repeated = _with_an_equal(F.transform(suspects, spelt_out), lambda window: window["words"])
+        return F.when(_surplus(windows) == 0, 0).otherwise(let(F.sort_array(repeated["start"]), _covered))
+
     for doubling in range(REPEAT_WINDOW.bit_length() - 1):
         hashes = let(hashes, functools.partial(doubled, width=2**doubling))
-    count = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
-    windows = F.arrays_zip(*(F.slice(words, shift + 1, count) for shift in range(REPEAT_WINDOW)))
-    in_order = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("start"))))
-    return F.when(let(hashes, _surplus) == 0, 0).otherwise(let(let(in_order, _repeated_starts), _covered))
+    return let(hashes, covered)
 
 
-def _repeated_starts(windows: Column) -> Column:
-    """The starts of the sorted windows that equal a neighbour, ascending."""
+def _with_an_equal(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. They must sort by that key first."""
 
-    def repeated(window: Column, at: Column) -> Column:
-        before, after = F.get(windows, at - 1), F.get(windows, at + 1)
-        return (window["words"] == before["words"]) | (window["words"] == after["words"])
+    def tied(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda value, at: key(value).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+        )
 
-    return F.sort_array(F.filter(windows, repeated)["start"])
+    return let(F.sort_array(values), tied)
 
 
 def _covered(starts: Column) -> Column:
