@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 from milepost.functions.columns import ColumnLike, any_of, as_column, computed_once, present
 from milepost.topics import Field, Topic
 
+_FRACTION = "[.SSSSSSSSS][,SSSSSSSSS]"
+_TIME = f"HH:mm[:ss{_FRACTION}][XXX][X]"
+# The extended form, with a T or a space before the time, and the basic form.
+_ISO_8601 = f"[yyyy-MM-dd['T'{_TIME}][ {_TIME}]][yyyyMMdd'T'HHmm[ss{_FRACTION}][X]]"
+
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]][XXX][X]]",
+    "timestampFormat": _ISO_8601,
     "enableDateTimeParsingFallback": "false",
     "columnNameOfCorruptRecord": "_flawed",
 }
@@ -62,10 +67,13 @@ def _struct_of(fields: Iterable[Field]) -> str:
 def _in_envelope(text: ColumnLike, data_type: str) -> Column:
     """Parse a text inside an object whose last field must be reached.
 
-    ``from_json`` stops after the first value. This way anything that trails it is noticed, at no
-    second pass over the text.
+    ``from_json`` stops after the first value, and would overlook what trails it. Inside the object, a
+    trailer can only get by if it starts with a comma. Inside a list of one, only if it starts with a
+    bracket. So a text that passes both has none.
     """
-    envelope = F.concat(F.lit('{"_content":'), as_column(text).cast("string"), F.lit(',"_whole":true}'))
+    text = as_column(text).cast("string")
+    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    envelope = F.when(is_single, F.concat(F.lit('{"_content":'), text, F.lit(',"_whole":true}')))
     return F.from_json(envelope, f"_content {data_type}, _whole boolean, _flawed string", _JSON_OPTIONS)
 
 

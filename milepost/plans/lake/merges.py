@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.columns import present
-from milepost.functions.wire import record_columns, with_record
+from milepost.functions.wire import json_type, record_columns, with_record
 from milepost.plans.publish.providers import PLACES_PROVIDER, with_answer
 from milepost.settings import OFFLINE, Deployment
 from milepost.sources.bus import ARRIVAL_ORDER
@@ -18,12 +16,7 @@ from milepost.sources.versioned import KeyedTable, VersionedTable
 from milepost.topics import Topic
 
 _MAP_VALUES = ("latitude", "longitude", "amenity", "emergency")
-# The map needs more of the provider's answers than the emergency records do.
-_MAP_PROVIDER = replace(
-    PLACES_PROVIDER,
-    body_fields="""elements array<struct<
-        id bigint, lat double, lon double, tags struct<amenity string, emergency string>>>""",
-)
+_NODE = "id bigint, lat double, lon double, tags struct<amenity string, emergency string>"
 
 
 def merge_messages(table: VersionedTable, messages: DataFrame, topic: Topic) -> None:
@@ -62,8 +55,9 @@ def latest_sightings(responses: DataFrame) -> DataFrame:
     values = (node["lat"], node["lon"], node["tags"]["amenity"], node["tags"]["emergency"])
     sighting = F.struct(*(value.alias(name) for value, name in zip(values, _MAP_VALUES)))
     return (
-        with_answer(responses, [_MAP_PROVIDER])
+        with_answer(responses, [PLACES_PROVIDER])
         .select("requested_ts", "tick_id", F.posexplode("answer.elements").alias("place", "node"))
+        .withColumn("node", F.when(json_type(node) == "object", F.from_json(F.to_json(node), _NODE)))
         .where(present(node["id"], node["lat"], node["lon"]))
         .groupBy(node["id"].alias("node_id"))
         .agg(F.max_by(sighting, F.struct("requested_ts", "tick_id", "place")).alias("sighting"))

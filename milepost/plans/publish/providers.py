@@ -65,7 +65,7 @@ def _traffic(body: Column) -> Column:
 
 def _places(body: Column) -> Column:
     nodes = body["elements"]
-    amenities = F.transform(F.array_distinct(nodes["tags"]["amenity"]), or_unknown)
+    amenities = F.transform(nodes, lambda node: or_unknown(F.try_variant_get(node, "$.tags.amenity", "string")))
     return F.when(
         F.array_size(nodes) > 0,
         F.struct(
@@ -86,7 +86,7 @@ TRAFFIC_PROVIDER = Provider(
     "flowSegmentData struct<currentSpeed double, freeFlowSpeed double, confidence double, roadClosure boolean>",
     _traffic,
 )
-PLACES_PROVIDER = Provider("places", "elements array<struct<tags struct<amenity string>>>", _places)
+PLACES_PROVIDER = Provider("places", "elements array<variant>", _places)
 PROVIDERS = (WEATHER_PROVIDER, TRAFFIC_PROVIDER, PLACES_PROVIDER)
 
 # The measures that both a provider and the device supply, and the values that are believable.
