@@ -19,38 +19,31 @@ from milepost.sources.tables import read_table
 from milepost.sources.versioned import KeyedTable
 
 _CAMERA_DAY = ["camera_id", "event_date"]
-_ADDED_UP = ("readings", "closure_reports", "speeds", "speed_sum", "loads")
+_CAMERA_DAY_LOAD = [*_CAMERA_DAY, "load_date"]
 _EPOCH = date(1970, 1, 1)
+# Versions are numbered by the newest load's day, and count on within it.
+_VERSIONS_PER_DAY = 1_000_000
 
 
-def merge_daily_loads(summary: KeyedTable, traffic: DataFrame, through: date | None = None) -> None:
-    """Merge the loads that the summary lacks, oldest first. A load is the records sent on one UTC day.
+def merge_daily_loads(summary: KeyedTable, traffic: DataFrame, through: date | None = None, open_days: int = 2) -> None:
+    """Merge the loads up to ``through``, oldest first. A load is the records sent on one UTC day.
 
-    Each load commits as the version numbered after its day, and writes only the camera days that
-    it touches. A load is merged once, so ``through`` should be the last day that is complete.
+    The summary keeps totals per camera, date and load. The last ``open_days`` loads that it has may have
+    grown since, so they are counted again. Only totals that differ are written.
     """
-    sent = F.col("sent_ts")
+    sent, stored_since = F.col("sent_ts"), F.lit(False)
     if (done := summary.last_version()) is not None:
-        traffic = traffic.where(sent >= F.timestamp_seconds(F.lit((done + 1) * DAY)))
+        first_open = F.timestamp_seconds(F.lit((done // _VERSIONS_PER_DAY + 1 - open_days) * DAY))
+        traffic, stored_since = traffic.where(sent >= first_open), F.col("load_date") >= utc_date(first_open)
     if through is not None:
         traffic = traffic.where(sent < F.timestamp_seconds(F.lit(((through - _EPOCH).days + 1) * DAY)))
     # One pass sums up all waiting loads. Copies of a record share its sending time, and so its load.
-    loads = materialize(_sum_up_loads(traffic))
+    loads = _sum_up_loads(traffic)
     summary.declare(loads.schema)
-    # Only the calendar is collected: which days each load touches.
-    for load_date, event_dates in sorted(loads.groupBy("last_load_date").agg(F.collect_set("event_date")).collect()):
-        load = loads.where(F.col("last_load_date") == load_date)
-        touched = summary.read().where(F.col("event_date").isin(event_dates)).join(load, _CAMERA_DAY, "semi")
-        merged = (
-            touched.unionByName(load)
-            .groupBy(_CAMERA_DAY)
-            .agg(
-                F.max("last_load_date").alias("last_load_date"),
-                F.min("min_speed").alias("min_speed"),
-                *(F.sum(name).alias(name) for name in _ADDED_UP),
-            )
-        )
-        summary.write((load_date - _EPOCH).days, merged)
+    changed = materialize(loads.join(summary.read().where(stored_since), [*_CAMERA_DAY_LOAD, "readings"], "anti"))
+    for (load_date,) in sorted(changed.select("load_date").distinct().collect()):
+        version = max((load_date - _EPOCH).days * _VERSIONS_PER_DAY, summary.next_version())
+        summary.write(version, changed.where(F.col("load_date") == load_date))
 
 
 def _sum_up_loads(traffic: DataFrame) -> DataFrame:
@@ -58,20 +51,19 @@ def _sum_up_loads(traffic: DataFrame) -> DataFrame:
         "record_id",
         "camera_id",
         utc_date("event_ts").alias("event_date"),
-        utc_date("sent_ts").alias("last_load_date"),
+        utc_date("sent_ts").alias("load_date"),
         SPEED.only("current_speed").alias("speed"),
         "road_closure",
     )
     return (
         readings.distinct()
-        .groupBy(*_CAMERA_DAY, "last_load_date")
+        .groupBy(_CAMERA_DAY_LOAD)
         .agg(
             F.min("speed").alias("min_speed"),
             F.count("*").alias("readings"),
             F.count_if("road_closure").alias("closure_reports"),
             F.count("speed").alias("speeds"),
             F.sum("speed").alias("speed_sum"),
-            F.lit(1).cast("long").alias("loads"),
         )
     )
 
@@ -80,11 +72,16 @@ def traffic_summary_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, through: date | None = None
 ) -> DataFrame:
     """Bring the daily summary per camera at ``target`` up to date; late records correct earlier days."""
-    summary = KeyedTable(spark, target or fresh_folder(spark, "traffic-summary"), _CAMERA_DAY)
+    summary = KeyedTable(spark, target or fresh_folder(spark, "traffic-summary"), _CAMERA_DAY_LOAD)
     merge_daily_loads(summary, read_table(spark, data_dir, "traffic_records"), through)
-    mean_speed = F.try_divide("speed_sum", "speeds").alias("mean_speed")
-    return summary.read().select(
-        *_CAMERA_DAY, "readings", "closure_reports", mean_speed, "min_speed", "loads", "last_load_date"
+    camera_days = summary.read().groupBy(_CAMERA_DAY)
+    return camera_days.agg(
+        F.sum("readings").alias("readings"),
+        F.sum("closure_reports").alias("closure_reports"),
+        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("mean_speed"),
+        F.min("min_speed").alias("min_speed"),
+        F.count("*").alias("loads"),
+        F.max("load_date").alias("last_load_date"),
     )
 
 
