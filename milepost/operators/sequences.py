@@ -91,15 +91,17 @@ class Sequences:
         marked = self.sliced.withColumn("_is_copy", F.lag(place).over(self._inside(F.asc)).eqNullSafe(place))
         return replace(self, sliced=marked.where(~F.col("_is_copy")).drop("_is_copy"))
 
-    def with_neighbours(self, *columns: str) -> Sequences:
-        """Add the structs ``previous`` and ``following``: order and given columns of the adjacent rows."""
+    def with_neighbours(self, *columns: str, so_far: Mapping[str, Fold] | None = None) -> Sequences:
+        """Add the structs ``previous`` and ``following``: order and given columns of the adjacent rows.
+
+        Totals ``so_far`` come in the same pass.
+        """
         row, inside, across = F.struct(*self.order, *columns), self._inside(F.asc), self._across(F.asc)
-        return self._stitch(
-            {
-                "previous": (F.lag(row).over(inside), F.lag(F.max(row)).over(across), F.coalesce),
-                "following": (F.lead(row).over(inside), F.lead(F.min(row)).over(across), F.coalesce),
-            }
-        )
+        neighbours = {
+            "previous": (F.lag(row).over(inside), F.lag(F.max(row)).over(across), F.coalesce),
+            "following": (F.lead(row).over(inside), F.lead(F.min(row)).over(across), F.coalesce),
+        }
+        return self._stitch(neighbours | self._running(so_far or {}, F.asc))
 
     def with_totals(
         self,
@@ -109,18 +111,21 @@ class Sequences:
     ) -> Sequences:
         """Add folds over the key's rows up to this one, from this one on, or over all of them."""
         start, end = Window.unboundedPreceding, Window.unboundedFollowing
-        columns = {}
-        for folds, direction in ((so_far, F.asc), (from_here, F.desc)):
-            rows, slices = self._inside(direction).rowsBetween(start, 0), self._across(direction).rowsBetween(start, -1)
-            for name, fold in (folds or {}).items():
-                part = fold.aggregate(fold.value)
-                columns[name] = (part.over(rows), fold.aggregate(part).over(slices), fold.merge)
+        columns = self._running(so_far or {}, F.asc) | self._running(from_here or {}, F.desc)
         rows, slices = self._inside(F.asc).rowsBetween(start, end), self._across(F.asc).rowsBetween(start, end)
         for name, fold in (overall or {}).items():
             part = fold.aggregate(fold.value)
             columns[name] = (part.over(rows), fold.aggregate(part).over(slices), _all_slices_or_own)
         return self._stitch(columns)
 
+    def _running(self, folds: Mapping[str, Fold], direction: Callable[[str], Column]) -> dict[str, tuple]:
+        start, columns = Window.unboundedPreceding, {}
+        rows, slices = self._inside(direction).rowsBetween(start, 0), self._across(direction).rowsBetween(start, -1)
+        for name, fold in folds.items():
+            part = fold.aggregate(fold.value)
+            columns[name] = (part.over(rows), fold.aggregate(part).over(slices), fold.merge)
+        return columns
+
     def _inside(self, direction: Callable[[str], Column]) -> WindowSpec:
         return Window.partitionBy(self.part).orderBy(*map(direction, self.order))
 

@@ -15,6 +15,7 @@ from milepost.operators.sequences import Sequences
 from milepost.operators.simplify import MAX_TASK_POINTS, simplify_lines
 from milepost.plans.inputs import fixes, tracks
 from milepost.sources.scratch import materialize
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import TICK, read_table
 
 MAX_BRIDGED_GAP_S = 300
@@ -70,7 +71,10 @@ def trip_points(gps: DataFrame) -> DataFrame:
     """The distinct fixes, each with its ``trip_start_ts`` and its ``point_no`` in the trip."""
     goes_on = seconds_between("previous.event_ts", "event_ts") <= TRIP_PAUSE_S
     opening = max_of(F.struct("fix_no", "event_ts")).where(~F.coalesce(goes_on, F.lit(False)))
-    numbered = tracks(gps).with_totals(so_far={"fix_no": count_of()}).with_neighbours()
+    numbered = tracks(gps).with_neighbours(so_far={"fix_no": count_of()})
+    if numbered.is_sliced:
+        # A pass over slices reads its input twice, which would repeat the pass before it.
+        numbered = numbered.transform(materialize)
     return numbered.with_totals(so_far={"opening": opening}).rows.select(
         "record_id",
         "device_id",
