@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from pathlib import Path
@@ -49,10 +50,13 @@ def assert_counts_are_close(estimates: list[dict], exact: list[dict]) -> None:
 
 
 def in_batches_with_a_crash(job, spark, data_dir: str, root: Path):
-    run = StreamRun(str(root), batch_limit=1)
-    job(spark, data_dir, run)
+    """One file of each table comes before the crash, and the others after it."""
+    run, inbox = StreamRun(str(root), batch_limit=1), root / "inbox"
+    shutil.copytree(data_dir, inbox, ignore=lambda folder, names: [] if folder == data_dir else sorted(names)[1:])
+    job(spark, str(inbox), run)
     forget_last_commit(next((root / "checkpoints").iterdir()))
-    return rows_of(job(spark, data_dir, run))
+    shutil.copytree(data_dir, inbox, dirs_exist_ok=True)
+    return rows_of(job(spark, str(inbox), run))
 
 
 def test_active_devices(spark, crowded_dir, tmp_path):

@@ -162,3 +162,18 @@ def test_planted_faults_and_contradictions_score_highest(spark, tmp_path):
     assert len(rows) == 1000 and [row["event_ts"] for row in rows[:2]] == [at(1), at(2)]
     assert rows[0]["anomalous"] and rows[0]["oddest_signal"] == "temperature"
     assert not any(row["anomalous"] for row in rows[2:])
+
+
+def test_an_arrival_forecast_does_not_see_when_its_own_device_arrives(spark, tmp_path):
+    def forecast(arrival_s: int) -> dict:
+        journeys = [(f"van-{n}0", 1000 + 50 * n) for n in range(10)] + [("van-1", arrival_s)]
+        stops = [(device, *stop) for device, end in journeys for stop in ((0, 52.2), (end, 53.0))]
+        ticks = [
+            {"tick_id": n, "device_id": device, "event_ts": at(seconds), "latitude": latitude, "longitude": -2.0}
+            for n, (device, seconds, latitude) in enumerate(stops)
+        ]
+        (row,) = rows_of(arrival_time_forecast(spark, write_tables(tmp_path / str(arrival_s), {"device_ticks": ticks})))
+        return row
+
+    soon, late = forecast(100), forecast(7000)
+    assert (soon["actual_s"], late["actual_s"]) == (100, 7000) and soon["predicted_s"] == late["predicted_s"]
