@@ -7,10 +7,12 @@ and measure from each position only to the few sites that the cell leaves in dou
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import computed_once
+from milepost.functions.columns import computed_once, present
 from milepost.functions.geo import (
     HERE,
     Point,
@@ -23,43 +25,36 @@ from milepost.functions.geo import (
 )
 from milepost.operators.lookup import join_lookup
 from milepost.operators.proximity import join_within
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import fresh_folder, materialize
+from milepost.sources.versioned import VersionedTable
 
 SITE = Point("site_latitude", "site_longitude")
 
 _CELL = ["cell_y", "cell_x"]
-# Cells per degree, coarse to fine. Each grid's cells nest in those of the one before.
-_SEARCH_GRIDS = (1 / 8, 2, 32)
+# Cells per degree.
+_SEARCH_GRID = 32
 _SUMMARY_GRID = 128
+# The last ring reaches around the globe.
+_RINGS_KM = (50, 400, 3200, 25_600)
 
 
-def nearest_sites(rows: DataFrame, row_id: str, sites: DataFrame, site_id: str, kind: str, k: int) -> DataFrame:
+def nearest_sites(
+    rows: DataFrame, row_id: str, sites: DataFrame, site_id: str, kind: str, k: int, known: VersionedTable | None = None
+) -> DataFrame:
     """Each row with its ``k`` nearest sites of the same ``kind``, their ``distance_km`` and ``rank_no``.
 
-    There is no limit on the distance, and ties go to the lesser ``site_id``. If the k-th site is
-    d away from the centre of a cell of radius r, then no site beyond d + 2r is among the first k
-    anywhere in the cell. Each grid hands only the remaining sites down to its finer cells.
+    There is no limit on the distance, and ties go to the lesser ``site_id``. The candidates of each
+    cell are kept in the table ``known``, so with the same sites a later call searches only new cells.
     """
-    finest = _SEARCH_GRIDS[-1]
-    rows = rows.select("*", *cell_of(finest))
-    occupied = materialize(rows.select(kind, *_CELL).distinct())
-    by_distance = Window.partitionBy(kind, *_CELL).orderBy("_km")
-    whole_cell = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    candidates, parent = sites, []
-    for grid in _SEARCH_GRIDS:
-        own = [F.floor(F.col(axis) * (grid / finest)).cast("int") for axis in _CELL]
-        cells = occupied.select(kind, *parent, *(cell.alias(axis) for cell, axis in zip(own, _CELL))).distinct()
-        inherited = candidates.withColumnsRenamed({axis: f"_parent_{axis}" for axis in _CELL})
-        candidates = (
-            cells.join(inherited, cells.drop(*_CELL).columns)
-            .withColumn("_km", distance_km(cell_centre(grid), SITE))
-            .withColumn("_limit", F.nth_value("_km", k).over(whole_cell) + 2 * cell_radius_km(grid))
-            .where(F.col("_limit").isNull() | (F.col("_km") <= F.col("_limit")))
-            .select(*_CELL, *sites.columns)
-        )
-        parent = [cell.alias(f"_parent_{axis}") for cell, axis in zip(own, _CELL)]
-
+    spark, keys = rows.sparkSession, [kind, *_CELL]
+    rows = rows.select("*", *cell_of(_SEARCH_GRID)).where(present(kind))
+    known = known or VersionedTable(spark, fresh_folder(spark, "candidates"))
+    cells = rows.select(keys).distinct()
+    is_new = known.last_version() is None
+    cells = materialize(cells if is_new else cells.join(known.read(), keys, "anti"))
+    if is_new or not cells.isEmpty():
+        known.write(known.next_version(), cells.join(_candidates(cells, sites, kind, k), keys, "left"))
+    candidates = known.read().where(present(site_id))
     return (
         join_lookup(rows, candidates, [kind, *_CELL])
         .withColumn("distance_km", distance_km(HERE, SITE))
@@ -69,13 +64,36 @@ def nearest_sites(rows: DataFrame, row_id: str, sites: DataFrame, site_id: str,
     )
 
 
+def _candidates(cells: DataFrame, sites: DataFrame, kind: str, k: int) -> DataFrame:
+    """Each cell with the sites that can be among the first ``k`` somewhere in it, found in widening rings.
+
+    If the k-th site is d away from the centre of a cell of radius r, then none beyond d + 2r can be.
+    A cell is settled by the first ring that reaches that far.
+    """
+    keys, found = [kind, *_CELL], []
+    points = sites.select(F.struct("*").alias("_site"), *(F.col(own).alias(name) for own, name in zip(SITE, HERE)))
+    by_distance = Window.partitionBy(keys).orderBy("distance_km")
+    whole_cell = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    limit = F.nth_value("distance_km", k).over(whole_cell) + 2 * cell_radius_km(_SEARCH_GRID)
+    same_kind = F.col("_site")[kind] == F.col(kind)
+    for radius_km in _RINGS_KM:
+        pairs = join_within(points, cells, cell_centre(_SEARCH_GRID), radius_km, only_if=same_kind)
+        pairs = pairs.withColumn("_limit", F.coalesce(limit, F.lit(_RINGS_KM[-1])))
+        settled = pairs.where(F.col("_limit").between(F.col("distance_km"), radius_km))
+        found.append(materialize(settled.select(*_CELL, "_site.*")))
+        cells = materialize(cells.join(found[-1], keys, "anti"))
+        if cells.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
+
+
 def summarise_sites_within(rows: DataFrame, sites: DataFrame, kind: str, radius_km: float) -> DataFrame:
     """The rows that have sites within the radius, with ``sites``, sorted ``kinds`` and ``nearest_km``.
 
     Every row joins exactly one row, that of its cell, so no pairs of row and site are shuffled.
     """
     rows = rows.select("*", *cell_of(_SUMMARY_GRID))
-    cells = _sites_by_cell(rows.select(_CELL).distinct(), sites, kind, radius_km)
+    cells = _sites_by_cell(materialize(rows.select(_CELL).distinct()), sites, kind, radius_km)
     placed = computed_once(join_lookup(rows, cells, _CELL), {"_place": unit_vector()})
     in_reach = F.filter("_rim", lambda site: lie_within(site, F.col("_place"), radius_km))
     distances = F.transform("_closest", lambda site: distance_km(HERE, Point.of(site)))

@@ -23,12 +23,10 @@ from milepost.session import TASK_ROWS
 # Circles are drawn this much too wide, so that rounding cannot cost them a cell.
 _MARGIN = 1.000001
 
-# Crowds are looked for in one centre of so many.
+# Crowds are looked for in one row and one centre of so many.
 _SAMPLE_ONE_IN = 32
 # Testing so many pairs is about as much work as sorting one row.
 _PAIRS_PER_ROW = 50
-# The tasks that share each cell of a stream, whose crowds can't be known in advance.
-_STREAM_SALTS = 4
 
 
 @dataclass(frozen=True)
@@ -48,12 +46,14 @@ def join_within(
     radius_km: float,
     during: TimeBand | None = None,
     only_if: Column | None = None,
+    stream_salts: int = 1,
 ) -> DataFrame:
     """Each row with each centre at most ``radius_km`` from it, and their ``distance_km``.
 
     ``rows`` have ``latitude`` and ``longitude``, and share no column name with ``centres``.
-    Centres are read twice and copied to about four cells and two periods, so they should be the
-    smaller side, and cheap to read. Distances are measured only for pairs that meet ``only_if``.
+    Centres are copied to about four cells and two periods, so they should be the smaller side.
+    Distances are measured only for pairs that meet ``only_if``. Tables are read once more to find
+    their crowds. Those of streams can't be known in advance, so ``stream_salts`` tasks share each cell.
     """
     reach = radius_km * _MARGIN / KM_PER_DEGREE
     rows, centres = _in_own_cell(rows, 2 * reach), _in_touched_cells(centres, centre, reach, 2 * reach)
@@ -67,26 +67,30 @@ def join_within(
         centres = centres.withColumn("_period", F.explode(periods))
         keys.append("_period")
         wanted &= F.col(during.row_ts).between(*(_bounds_for_streams(during) if is_streaming else (start, end)))
-    pairs = (_join_streams if is_streaming else _join_tables)(rows, centres, keys).drop(*keys)
-    measured = pairs.withColumn("distance_km", distance_km(centre, HERE))
+    pairs = _join_streams(rows, centres, keys, stream_salts) if is_streaming else _join_tables(rows, centres, keys)
+    measured = pairs.drop(*keys).withColumn("distance_km", distance_km(centre, HERE))
     return measured.where(wanted & (F.col("distance_km") <= radius_km))
 
 
 def _join_tables(rows: DataFrame, centres: DataFrame, keys: list[str]) -> DataFrame:
     """Spread crowded cells over many tasks.
 
-    Their work grows with the square of the crowd, so they are too heavy for one task long before
+    Their work is their rows times their centres, so they are too heavy for one task long before
     they have enough bytes for adaptive execution to split them.
     """
-    drawn = centres.where(F.pmod(F.xxhash64(*centres.drop(*keys).columns), F.lit(_SAMPLE_ONE_IN)) == 0)
-    task_pairs = max(TASK_ROWS.of(rows.sparkSession), 1) * _PAIRS_PER_ROW
-    work = drawn.groupBy(keys).agg(((F.count("*") * _SAMPLE_ONE_IN) ** 2 / task_pairs).alias("tasks"))
+
+    def drawn(side: DataFrame, name: str) -> DataFrame:
+        return side.select(*keys, F.lit(_SAMPLE_ONE_IN).alias(name)).sample(fraction=1 / _SAMPLE_ONE_IN, seed=0)
+
+    both = drawn(rows, "rows").unionByName(drawn(centres, "centres"), allowMissingColumns=True)
+    effort = F.sum("rows") * (1 + F.zeroifnull(F.sum("centres")) / _PAIRS_PER_ROW)
+    work = both.groupBy(keys).agg((effort / max(TASK_ROWS.of(rows.sparkSession), 1)).alias("tasks"))
     return salted_join(rows, centres, work)
 
 
-def _join_streams(rows: DataFrame, centres: DataFrame, keys: list[str]) -> DataFrame:
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_STREAM_SALTS)))
-    copied = centres.withColumn("_salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
+def _join_streams(rows: DataFrame, centres: DataFrame, keys: list[str], salts: int) -> DataFrame:
+    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    copied = centres.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
     return spread.join(copied, [*keys, "_salt"]).drop("_salt")
 
 

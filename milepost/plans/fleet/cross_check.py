@@ -2,38 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.columns import present
 from milepost.sources.tables import TICK
 from milepost.streaming.run import StreamRun
-from milepost.streaming.sinks import land
-from milepost.streaming.state import first_copies
+from milepost.streaming.sinks import maintain
+from milepost.streaming.state import watermarked
 
 
 def tick_join_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Join the vehicle and GPS streams on the tick, keeping vehicle records that find no partner.
 
-    An outer join of streams has to give up on a partner at some point. So the streams are joined
-    inner, and each vehicle record is also landed alone at once. Readers see that lone row only
-    for as long as no partner has come.
+    An outer join of streams has to give up on a partner at some point. Instead both streams meet in
+    one aggregate that keeps each tick's distinct records, and readers spell out the pairs. With
+    ``mass_copies``, a tick's vehicle records are dealt over ``salts`` rows that each get its GPS records.
     """
-    run = run or StreamRun.sized_for(spark, data_dir, "vehicle_records", "gps_records")
+    run = run or StreamRun.fresh(spark)
+    salts = run.salts if run.mass_copies else 1
 
-    def speeds(kind: str) -> DataFrame:
+    def speeds(kind: str, salt: Column) -> DataFrame:
         records = run.stream_table(spark, data_dir, f"{kind}_records").where(present(*TICK))
-        return first_copies(records, run).select(
-            F.col("record_id").alias(f"{kind}_record_id"), *TICK, F.col("speed").alias(f"{kind}_speed")
-        )
-
-    vehicles = speeds("vehicle")
-    joined = vehicles.join(speeds("gps"), list(TICK)).unionByName(vehicles, allowMissingColumns=True)
-    landed = land(joined, run, "speed_pairs")
-
-    pairs = landed.where(present("gps_record_id"))
-    alone = landed.where(F.isnull("gps_record_id")).join(pairs, "vehicle_record_id", "anti")
-    speed_gap = (F.col("gps_speed") - F.col("vehicle_speed")).alias("speed_gap")
-    return pairs.unionByName(alone).select(
-        "vehicle_record_id", "gps_record_id", *TICK, "vehicle_speed", "gps_speed", speed_gap
+        return watermarked(records, run).select(*TICK, F.struct("record_id", "speed").alias(kind), salt.alias("salt"))
+
+    vehicles = speeds("vehicle", F.pmod(F.hash("record_id"), F.lit(salts)))
+    gps = speeds("gps", F.explode(F.lit(list(range(salts)))))
+    ticks = vehicles.unionByName(gps, allowMissingColumns=True).groupBy(*TICK, "salt")
+    ticks = ticks.agg(*(F.collect_set(kind).alias(kind) for kind in ("vehicle", "gps")))
+    stored = maintain(ticks, run, "tick_speeds", [*TICK, "salt"])
+    pairs = stored.withColumn("vehicle", F.explode("vehicle")).withColumn("gps", F.explode_outer("gps"))
+    return pairs.select(
+        F.col("vehicle.record_id").alias("vehicle_record_id"),
+        F.col("gps.record_id").alias("gps_record_id"),
+        *TICK,
+        F.col("vehicle.speed").alias("vehicle_speed"),
+        F.col("gps.speed").alias("gps_speed"),
+        (F.col("gps.speed") - F.col("vehicle.speed")).alias("speed_gap"),
     )

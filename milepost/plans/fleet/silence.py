@@ -7,12 +7,15 @@ and silences are the gaps between its slots. The clock is the newest sending tim
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import MINUTE, period_no, shifted
 from milepost.functions.columns import present
 from milepost.functions.road import SPEED
+from milepost.sources.files import Location
 from milepost.sources.versioned import KeyedTable
 from milepost.streaming.run import StreamRun, run_together
 from milepost.streaming.sinks import batch_sink
@@ -37,45 +40,55 @@ def sending_slots(vehicles: DataFrame) -> DataFrame:
 
 
 def watched_slots(slots: DataFrame) -> DataFrame:
-    """The slots that end with a moving device, unless it sent again in time; ``raised`` once that is overdue."""
+    """Add ``raised``: a slot ends with a moving device that is overdue, and ``comeback``: a silence may end with it.
+
+    Both depend on the clock and the adjacent slots only.
+    """
     deadline, speed = shifted("last.sent_ts", SILENCE_S), F.col("last.speed")
     clock = slots.agg(F.max("last.sent_ts")).scalar()
-    # A device has at most one row per slot, so this window is bounded by the calendar.
-    resumed = F.lead("first_sent_ts").over(Window.partitionBy("device_id").orderBy("slot"))
-    return (
-        slots.where(present("device_id"))
-        .withColumn("resumed_ts", resumed)
-        .where((speed > 0) & SPEED.holds(speed) & (F.isnull("resumed_ts") | (F.col("resumed_ts") > deadline)))
-        .withColumn("raised", clock > deadline)
-    )
+    silent = F.coalesce(F.lead("first_sent_ts").over(_in_time()), "_clock") > deadline
+    flags = {
+        "raised": F.coalesce((speed > 0) & SPEED.holds(speed) & silent, F.lit(False)),
+        "comeback": F.coalesce(F.col("first_sent_ts") > F.lag(deadline).over(_in_time()), F.lit(True)),
+    }
+    return slots.where(present("device_id")).withColumn("_clock", clock).withColumns(flags).drop("_clock")
+
+
+def _in_time() -> WindowSpec:
+    """A device has at most one row per slot, so this window is bounded by the calendar."""
+    return Window.partitionBy("device_id").orderBy("slot")
 
 
 def device_silence_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Raise an alert when a device that was last seen moving sends nothing for five minutes.
 
-    Every batch updates ``<root>/data/silence_watch``, looking only at the slots from its oldest
-    record on and at the silences that reach into them. A late record can withdraw an alert.
+    Every batch adds alerts and comebacks to ``<root>/data/silence_watch``. It reads only the slots from just
+    before its oldest record or the last clock, so old silences cost nothing. A late record can withdraw an alert.
     """
-    run = run or StreamRun.sized_for(spark, data_dir, "vehicle_records")
+    run = run or StreamRun.fresh(spark)
     changed_slots = sending_slots(watermarked(run.stream_table(spark, data_dir, "vehicle_records"), run, "sent_ts"))
-    slots, watch = (KeyedTable(spark, run.data(name), _SLOT) for name in ("sending_slots", "silence_watch"))
+    slots, watch = (KeyedTable(spark, run.data(name), _SLOT, ["slot"]) for name in ("sending_slots", "silence_watch"))
     slots.declare(changed_slots.schema)
     watch.declare(watched_slots(slots.read()).schema)
 
+    def clock_after(batch_id: int) -> Location:
+        return Location(spark, f"{run.data('silence_clock')}/{batch_id}.json")
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
         slots.write(batch_id, batch)
-        (since,) = slots.changes(batch_id).agg(F.min("slot")).first()
-        if since is None:
-            return
-        reaches_in = F.isnull("resumed_ts") | (period_no("resumed_ts", SILENCE_S) >= since)
-        affected = watch.read().where(present("raised") & reaches_in)
-        older = affected.where(F.col("slot") < since).select(changed_slots.columns)
-        current = watched_slots(slots.read().where(F.col("slot") >= since).unionByName(older))
-        # A slot that no longer needs watching is overwritten with nulls.
-        watch.write(batch_id, current.join(affected.select(_SLOT), _SLOT, "full"))
+        last_clock = json.loads(clock_after(batch_id - 1).read_text()) if batch_id else None
+        arrived = slots.changes(batch_id).agg(F.min("slot"), F.max("slot")).first()
+        if moved := [slot for slot in (*arrived, last_clock) if slot is not None]:
+            affected = F.col("slot") >= min(moved) - 1
+            current = watched_slots(slots.read().where(F.col("slot") >= min(moved) - 2)).where(affected)
+            # A slot that is no longer of note is overwritten with nulls.
+            stored = watch.read().where(affected).select(_SLOT)
+            watch.write(batch_id, current.where("raised OR comeback").join(stored, _SLOT, "full"))
+        clock_after(batch_id).write_once(json.dumps(max(moved, default=None)))
 
     run_together(batch_sink(changed_slots, run, "sending_slots", refresh, "update"))
-    alerts = watch.read().where("raised")
+    noted = watch.read().where(present("raised"))
+    alerts = noted.withColumn("resumed_ts", F.lead("first_sent_ts").over(_in_time())).where("raised")
     return alerts.select(
         "last.record_id",
         "device_id",

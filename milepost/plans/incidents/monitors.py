@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import DAY, MINUTE, shifted
+from milepost.functions.clock import MINUTE, shifted
 from milepost.functions.columns import or_unknown, present
 from milepost.functions.geo import HERE, Point, located
 from milepost.functions.road import SPEED
@@ -15,7 +15,7 @@ from milepost.operators.trailing import PERIOD, place_in_periods, trailing_total
 from milepost.plans.inputs import fixes, incident_reports, union_all
 from milepost.sources.tables import TICK
 from milepost.sources.versioned import KeyedTable
-from milepost.streaming.run import StreamRun
+from milepost.streaming.run import DEFAULT_SALTS, StreamRun
 from milepost.streaming.sinks import append_computed, maintain
 from milepost.streaming.state import first_copies, recompute_touched, window_start
 
@@ -61,7 +61,7 @@ def hourly_reports(tallies: DataFrame) -> DataFrame:
 
 def incident_monitor_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Monitor incident reports per hour by type and status."""
-    run = run or StreamRun.sized_for(spark, data_dir, "emergency_records")
+    run = run or StreamRun.fresh(spark)
     records = first_copies(run.stream_table(spark, data_dir, "emergency_records").where(present("event_ts")), run)
     keys = ["window_start", "incident_type", "incident_status", "incident_id"]
     return hourly_reports(maintain(report_tallies(records), run, "report_tallies", keys))
@@ -99,7 +99,7 @@ def incident_followup_stream(spark: SparkSession, data_dir: str, run: StreamRun
     An interval join would pair each report of a busy device id with all its records of those ten
     minutes. Instead each batch redoes the running totals of the device periods that it touches.
     """
-    run = run or StreamRun.sized_for(spark, data_dir, "emergency_records", "vehicle_records")
+    run = run or StreamRun.fresh(spark)
     emergency, vehicles = (
         run.stream_table(spark, data_dir, table).where(present(*TICK))
         for table in ("emergency_records", "vehicle_records")
@@ -122,13 +122,15 @@ def incident_followup_stream(spark: SparkSession, data_dir: str, run: StreamRun
         run,
         "followup_rows",
         groups=["device_id", PERIOD],
-        shelf=F.floor(F.col(PERIOD) * FOLLOWUP_S / DAY),
+        period=PERIOD,
+        period_s=FOLLOWUP_S,
         compute=followups,
         results=KeyedTable(spark, run.data("followups"), ["record_id"]),
+        only_with=F.col("is_report"),
     )
 
 
-def passing_fixes(located_fixes: DataFrame, reports: DataFrame) -> DataFrame:
+def passing_fixes(located_fixes: DataFrame, reports: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Each fix within a kilometre of a located report of another device, up to five minutes after it."""
     scene = Point("scene_latitude", "scene_longitude")
     near = join_within(
@@ -138,6 +140,7 @@ def passing_fixes(located_fixes: DataFrame, reports: DataFrame) -> DataFrame:
         WARNING_KM,
         TimeBand("event_ts", "report_ts", 0, WARNING_S),
         only_if=F.col("device_id") != F.col("reporter"),
+        stream_salts=salts,
     )
     return near.select("incident_id", *TICK, "record_id", "distance_km")
 
@@ -152,11 +155,11 @@ def incident_warning_stream(spark: SparkSession, data_dir: str, run: StreamRun |
     Every close fix is appended to ``<root>/data/warnings`` in the batch that finds it, once per
     incident however many of its reports it is close to.
     """
-    run = run or StreamRun.sized_for(spark, data_dir, "emergency_records", "gps_records")
+    run = run or StreamRun.fresh(spark)
     emergency = incident_reports(run.stream_table(spark, data_dir, "emergency_records"))
     active = located(emergency.where(present("device_id") & (F.col("incident_status") == "Active")), "location")
     gps = fixes(run.stream_table(spark, data_dir, "gps_records"))
-    pairs = passing_fixes(first_copies(gps, run), first_copies(active, run))
+    pairs = passing_fixes(first_copies(gps, run), first_copies(active, run), run.salts)
     warnings = append_computed(pairs, run, "warnings", _closest_per_fix)
     return warnings.groupBy("incident_id", "device_id").agg(
         F.min("event_ts").alias("warned_ts"),

@@ -10,6 +10,7 @@ from milepost.functions.geo import HERE, is_on_earth, located
 from milepost.operators.nearest import SITE, nearest_sites, summarise_sites_within
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_table
+from milepost.sources.versioned import VersionedTable
 from milepost.streaming.run import StreamRun
 from milepost.streaming.sinks import append_computed
 from milepost.streaming.state import first_copies
@@ -55,21 +56,27 @@ def calls_for_help(emergency: DataFrame) -> DataFrame:
     return located(active, "location").select("record_id", "incident_id", "sent_ts", needed.alias("needed"), *HERE)
 
 
-def dispatch(calls: DataFrame, service_points: DataFrame) -> DataFrame:
-    """The three nearest stations of the needed kind for each of the distinct calls."""
+def dispatch(calls: DataFrame, service_points: DataFrame, folder: str) -> DataFrame:
+    """The three nearest stations of the needed kind for each of the distinct calls.
+
+    The stations that each map cell can need are kept below ``folder``, once per version of the map.
+    """
     stations = _sites(service_points).select("node_id", F.col("amenity").alias("needed"), *SITE)
-    return nearest_sites(calls, "record_id", stations, "node_id", "needed", STATIONS_NAMED).select(
+    stations = stations.where(F.col("needed").isin(DEFAULT_STATION, *STATION_FOR.values()))
+    (version,) = stations.agg(F.hex(F.bit_xor(F.xxhash64(*stations.columns)))).first()
+    known = VersionedTable(calls.sparkSession, f"{folder}/{version}")
+    return nearest_sites(calls, "record_id", stations, "node_id", "needed", STATIONS_NAMED, known).select(
         "record_id", "rank_no", "incident_id", "needed", "node_id", "distance_km"
     )
 
 
 def incident_dispatch_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Name the three nearest stations of the right kind for each active incident report, however far."""
-    run = run or StreamRun.sized_for(spark, data_dir, "emergency_records")
+    run = run or StreamRun.fresh(spark)
     calls = first_copies(calls_for_help(run.stream_table(spark, data_dir, "emergency_records")), run, "sent_ts")
 
     def answer(batch: DataFrame) -> DataFrame:
         # The map is read for every batch, so a new station is used without a restart.
-        return dispatch(materialize(batch), read_table(spark, data_dir, "service_points"))
+        return dispatch(materialize(batch), read_table(spark, data_dir, "service_points"), run.data("stations"))
 
     return append_computed(calls, run, "dispatches", answer)

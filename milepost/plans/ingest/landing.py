@@ -83,7 +83,8 @@ def ingest_all_topics(
 ) -> DataFrame:
     """Land the five telemetry topics at once, and sum up what each folder holds."""
     run = run or StreamRun.fresh(spark)
-    return summarise_landed(land_topics(spark, deployment.bus(data_dir), run, deployment.topics))
+    with logging_progress(spark, run):
+        return summarise_landed(land_topics(spark, deployment.bus(data_dir), run, deployment.topics))
 
 
 def ingest_live_broker(
@@ -94,9 +95,7 @@ def ingest_live_broker(
     Where no broker is configured it replays the archive in ``data_dir``; ``source`` says which.
     """
     deployment = deployment or Deployment.of(spark)
-    run = run or deployment.run(spark)
-    with logging_progress(spark, run):
-        summary = ingest_all_topics(spark, data_dir, run, deployment)
+    summary = ingest_all_topics(spark, data_dir, run or deployment.run(spark), deployment)
     return summary.withColumn("source", F.lit("kafka" if deployment.broker else "archive"))
 
 

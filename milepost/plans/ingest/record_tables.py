@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from milepost.functions.columns import present
 from milepost.functions.wire import record_columns, with_record
+from milepost.plans.ingest.variants import first_arrivals
 from milepost.plans.inputs import union_all
 from milepost.settings import OFFLINE, Deployment
-from milepost.sources.tables import folder_name
-from milepost.streaming.run import StreamRun, run_together
-from milepost.streaming.sinks import folder_sink, read_landed
-from milepost.streaming.state import first_copies
+from milepost.sources.tables import TICK, folder_name
+from milepost.sources.versioned import KeyedTable
+from milepost.streaming.run import Starter, StreamRun, run_together
+from milepost.streaming.sinks import upsert_sink
 from milepost.topics import IDENTITY, Topic
 
 
@@ -31,18 +32,18 @@ def ingest_record_tables(
     """Land the five topics as record tables, so that ``<root>/data`` can be the other jobs' input.
 
     Those jobs take rows with the same id for exact copies, which resent messages need not be. So
-    only the message of each id that is read first is landed.
+    each id's first-stored message is landed, and replaces a later one that was read before it. A
+    stream over these tables that has counted the replaced row takes the correction for a copy.
     """
-    run, bus = run or deployment.one_off_run(spark, data_dir), deployment.bus(data_dir)
+    run, bus = run or StreamRun.fresh(spark), deployment.bus(data_dir)
 
-    def new_records(topic: Topic) -> DataFrame:
-        return first_copies(as_records(bus.subscribe(spark, [topic.name], run.batch_limit), topic), run, "sent_ts")
+    def sink(topic: Topic) -> tuple[Starter, KeyedTable]:
+        records = as_records(first_arrivals(bus.subscribe(spark, [topic.name], run.batch_limit)), topic)
+        return upsert_sink(records, run, folder_name(topic.table), ["record_id"])
 
-    streams = {topic.table: new_records(topic) for topic in deployment.topics}
-    run_together(*(folder_sink(stream, run, folder_name(table)) for table, stream in streams.items()))
+    streams, tables = zip(*map(sink, deployment.topics))
+    run_together(*streams)
     return union_all(
-        read_landed(stream, run, folder_name(table)).agg(
-            F.lit(table).alias("table_name"), F.count("*").alias("records")
-        )
-        for table, stream in streams.items()
+        table.read().select(F.lit(topic.table).alias("table_name"), "record_id", *TICK, "sent_ts")
+        for topic, table in zip(deployment.topics, tables)
     )

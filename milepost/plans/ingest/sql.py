@@ -59,23 +59,26 @@ WHERE record_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY topic, record_id ORDER BY broker_ts, partition_no, msg_offset) = 1
 """
 
-RECORDS_PER_TABLE = f"""
-SELECT kind || '_records' AS table_name, count(DISTINCT record_id) AS records
-FROM (VALUES ('vehicle'), ('gps'), ('traffic'), ('weather'), ('emergency')) AS kinds (kind)
-LEFT JOIN {NAMED_MESSAGES} ON topic = kind || '_data'
-GROUP BY kind
+LANDED_RECORDS = f"""
+SELECT replace(topic, '_data', '_records') AS table_name, record_id, device_id, event_ts, broker_ts AS sent_ts
+FROM {NAMED_MESSAGES}
+WHERE record_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY topic, record_id ORDER BY broker_ts, partition_no, msg_offset) = 1
 """
 
 _VEHICLE_READINGS = f"""(
-    SELECT record_id, event_ts, {wire_field("location", "string")} AS location, {wire_field("speed", "double")} AS speed
+    SELECT record_id, event_ts, {wire_field("location", "string")} AS location, {wire_field("speed", "double")} AS speed,
+           broker_ts, partition_no, msg_offset
     FROM {NAMED_MESSAGES}
     WHERE topic = 'vehicle_data' AND record_id IS NOT NULL AND event_ts <= broker_ts + INTERVAL 2 MINUTES)"""
 
 # Holds when all messages are read in one batch, so that none of them is late.
 CLOSED_ZONE_WINDOWS = f"""
 WITH readings AS (
-    SELECT DISTINCT record_id, event_ts, if(latitude < 51.8, 'urban', 'rural') AS zone, speed
-    FROM {with_position(_VEHICLE_READINGS, "location")} WHERE latitude IS NOT NULL AND speed BETWEEN 0 AND 300)
+    SELECT event_ts, if(latitude < 51.8, 'urban', 'rural') AS zone, speed
+    FROM {with_position(_VEHICLE_READINGS, "location")} WHERE latitude IS NOT NULL AND speed BETWEEN 0 AND 300
+    QUALIFY row_number() OVER (
+        PARTITION BY record_id, {bucket("5 minutes")} ORDER BY broker_ts, partition_no, msg_offset) = 1)
 SELECT {bucket("5 minutes")} AS window_start, zone, count(*) AS readings, avg(speed) AS mean_speed,
        max(speed) AS max_speed
 FROM readings

@@ -13,7 +13,7 @@ from milepost.settings import OFFLINE, Deployment
 from milepost.sources.bus import ARRIVAL_ORDER, BUS_POSITION
 from milepost.streaming.run import StreamRun
 from milepost.streaming.sinks import land, maintain
-from milepost.topics import IDENTITY, TOPICS, Topic, all_fields
+from milepost.topics import IDENTITY, RECORD_ID, TOPICS, Topic, all_fields
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
@@ -37,7 +37,7 @@ def ingest_full_schema(
     return landed.select(*BUS_POSITION, "id", *(field.wire for field in all_fields(TOPICS) if not field.declared))
 
 
-def judged_messages(messages: DataFrame, topics: Sequence[Topic] = TOPICS) -> DataFrame:
+def judged_messages(messages: DataFrame, topics: Sequence[Topic] = TOPICS, carried: Sequence[str] = ()) -> DataFrame:
     """Each message with a ``verdict`` on its topic's declared fields, and the ``output`` it belongs in.
 
     An accepted message has its record in the struct named after its kind. The others keep their
@@ -63,9 +63,16 @@ def judged_messages(messages: DataFrame, topics: Sequence[Topic] = TOPICS) -> Da
         F.zeroifnull(F.octet_length("msg_value")).alias("value_bytes"),
         *(F.when(accepted, F.col(kind)).alias(kind) for kind in kinds),
         F.when(~accepted, F.struct("msg_key", "msg_value")).alias("original"),
+        *carried,
     )
 
 
+def land_judged(spark: SparkSession, folder: str, run: StreamRun, deployment: Deployment) -> DataFrame:
+    """Judge the messages that have come, from the broker or the tables in ``folder``, and return all judged so far."""
+    judged = judged_messages(deployment.subscribe(spark, folder, run.batch_limit), deployment.topics)
+    return land(judged, run, "judged_messages", ["output", "topic"])
+
+
 def ingest_quarantine(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment = OFFLINE
 ) -> DataFrame:
@@ -74,9 +81,7 @@ def ingest_quarantine(
     The two outputs are the folders ``output=accepted`` and ``output=quarantine``. One commit
     covers both, so a message is never in both or in neither.
     """
-    run = run or StreamRun.fresh(spark)
-    judged = judged_messages(deployment.subscribe(spark, data_dir, run.batch_limit), deployment.topics)
-    landed = land(judged, run, "judged_messages", ["output", "topic"])
+    landed = land_judged(spark, data_dir, run or StreamRun.fresh(spark), deployment)
     return landed.select(*BUS_POSITION, "verdict", "record_id", "value_bytes")
 
 
@@ -87,24 +92,29 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
     whichever copy is read first, which need not be the first one stored when partitions are read
     at different speeds.
     """
-    named = with_record(messages, IDENTITY).select("topic", *ARRIVAL_ORDER, *record_columns(IDENTITY))
+    named = with_record(messages, [RECORD_ID]).select("topic", *ARRIVAL_ORDER, "msg_value", "record.id")
     # In a stream this is the time of the batch, and it stays the same if the batch is replayed.
-    stamped = named.where(present("record_id")).withColumn("batch_ts", F.current_timestamp())
+    stamped = named.where(present("id")).withColumn("batch_ts", F.current_timestamp())
     return (
-        stamped.groupBy("topic", "record_id")
+        stamped.groupBy("topic", "id")
         .agg(
-            F.min(F.struct(*ARRIVAL_ORDER, "batch_ts", "device_id", "event_ts")).alias("first"),
+            F.min(F.struct(*ARRIVAL_ORDER, "batch_ts", "msg_value")).alias("first"),
             F.max("batch_ts").alias("last_seen"),
         )
         .where(F.col("first.batch_ts") == F.col("last_seen"))
-        .select("topic", "record_id", "first.device_id", "first.event_ts", "first.partition_no", "first.msg_offset")
+        .select("topic", *(f"first.{name}" for name in (*ARRIVAL_ORDER, "msg_value")))
     )
 
 
 def ingest_dedup_resends(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment = OFFLINE
 ) -> DataFrame:
-    """Land each record once, however much later the publisher sends it again."""
-    run = run or deployment.one_off_run(spark, data_dir)
-    survivors = first_arrivals(deployment.subscribe(spark, data_dir, run.batch_limit))
-    return maintain(survivors, run, "first_arrivals", ["topic", "record_id"])
+    """Land each record once, however much later the publisher sends it again.
+
+    ``<root>/data/first_arrivals`` holds every field of each record's first message.
+    """
+    run = run or StreamRun.fresh(spark)
+    survivors = full_records(first_arrivals(deployment.subscribe(spark, data_dir, run.batch_limit)), deployment.topics)
+    landed = maintain(survivors, run, "first_arrivals", ["topic", "id"])
+    identity = [F.col(field.wire).alias(field.column) for field in IDENTITY]
+    return landed.select("topic", *identity, "partition_no", "msg_offset")

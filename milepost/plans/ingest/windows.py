@@ -2,7 +2,9 @@
 
 The monitors keep every window open and correct it when late records come. This is the other side
 of that trade: a row is appended once and never changes, state covers only the last minutes, and
-what comes after its window has closed is dropped and counted in the progress log.
+what comes after its window has closed is dropped. The progress log counts those records, and the
+readings without a time or from a fast clock. The watermark moves between batches, so what is late
+depends on the run's batch limit.
 """
 
 from __future__ import annotations
@@ -10,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.columns import present
 from milepost.functions.geo import located
 from milepost.functions.road import SPEED, zone
+from milepost.functions.wire import record_columns, with_record
 from milepost.plans.ingest.landing import WATERMARK_DELAY_S
-from milepost.plans.ingest.record_tables import as_records
 from milepost.settings import OFFLINE, Deployment
+from milepost.sources.bus import ARRIVAL_ORDER
 from milepost.streaming.progress import logging_progress
 from milepost.streaming.run import StreamRun
 from milepost.streaming.sinks import land
@@ -22,9 +26,13 @@ from milepost.streaming.state import window_start, with_watermark
 
 
 def zone_windows(readings: DataFrame) -> DataFrame:
-    """Speeds per road zone and five minutes, from distinct readings with a ``zone`` and a ``speed``."""
+    """Speeds per road zone and five minutes. Of a record's readings in a window, the first stored counts."""
+    first = F.min(F.struct(*ARRIVAL_ORDER, zone().alias("zone"), "speed")).alias("first")
     return (
-        readings.groupBy(F.window("event_ts", "5 minutes"), "zone")
+        readings.groupBy(F.window("event_ts", "5 minutes"), "record_id")
+        .agg(first)
+        .select("window", "first.zone", "first.speed")
+        .groupBy("window", "zone")
         .agg(F.count("*").alias("readings"), F.avg("speed").alias("mean_speed"), F.max("speed").alias("max_speed"))
         .select(window_start(), "zone", "readings", "mean_speed", "max_speed")
     )
@@ -34,10 +42,12 @@ def closed_zone_windows_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, deployment: Deployment = OFFLINE
 ) -> DataFrame:
     """Append each road zone's five-minute speeds once the watermark has closed their window."""
-    run, topic = run or deployment.one_off_run(spark, data_dir), deployment.topic("vehicle")
+    run, topic = run or StreamRun.fresh(spark), deployment.topic("vehicle")
     messages = deployment.bus(data_dir).subscribe(spark, [topic.name], run.batch_limit)
-    readings = located(as_records(messages, topic).where(SPEED.holds("speed")), "location")
-    timely = with_watermark(readings, run.max_lateness or f"{WATERMARK_DELAY_S} seconds")
-    windows = zone_windows(timely.select("record_id", "event_ts", zone().alias("zone"), "speed").distinct())
+    fields = [field for field in topic.fields if field.column in ("record_id", "event_ts", "location", "speed")]
+    records = with_record(messages, fields).select(*ARRIVAL_ORDER, *record_columns(fields))
+    readings = located(records.where(present("record_id") & SPEED.holds("speed")), "location")
+    lateness = run.max_lateness or f"{WATERMARK_DELAY_S} seconds"
+    windows = zone_windows(with_watermark(readings.withColumn("sent_ts", F.col("broker_ts")), lateness))
     with logging_progress(spark, run):
         return land(windows, run, "closed_zone_windows")

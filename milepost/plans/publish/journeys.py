@@ -9,7 +9,9 @@ from milepost.functions.clock import seconds_between
 from milepost.functions.geo import HERE
 from milepost.functions.road import DESTINATION, Destination
 from milepost.operators.folds import count_of
+from milepost.operators.lookup import join_lookup
 from milepost.operators.sequences import Sequences
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_table
 from milepost.sources.versioned import VersionedTable
 from milepost.streaming.run import StreamRun, run_together
@@ -60,18 +62,35 @@ def journey_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 def pass_on(ticks: DataFrame, passed: VersionedTable, version: int, destination: Destination) -> None:
     """Cut one batch of ticks at the arrivals known so far, and commit the rest with their ``stage``.
 
-    The arriving ticks are stored in the same commit, and are all that later batches read back.
-    What is cut never comes back, as an arrival can only move earlier.
+    The arriving ticks are stored in the same commit, and later batches read back only those of their
+    own devices. What is cut never comes back, as an arrival can only move earlier.
     """
-    stage = F.col("stage")
-    arrivals = passed.read().where(stage == ARRIVING).drop("stage").withColumn("is_new", F.lit(False))
-    staged = with_journey_stage(arrivals.unionByName(ticks.withColumn("is_new", F.lit(True))), destination)
+    stage, known = F.col("stage"), ticks.withColumn("is_new", F.lit(True))
+    if passed.last_version() is not None:
+        known = materialize(known)
+        known = known.unionByName(arrivals_of(known, passed.read()).drop("stage").withColumn("is_new", F.lit(False)))
+    staged = with_journey_stage(known, destination)
     passed.write(version, staged.where(F.col("is_new") & (stage != AFTERWARDS)).select(*ticks.columns, stage))
 
 
+def arrivals_of(ticks: DataFrame, passed: DataFrame) -> DataFrame:
+    """The arriving ticks among those ``passed`` whose devices have any of the ``ticks``."""
+    in_range = F.col("device_id").between(*ticks.agg(F.min("device_id"), F.max("device_id")).first())
+    arrivals = passed.where((F.col("stage") == ARRIVING) & in_range)
+    return join_lookup(arrivals, ticks.select("device_id").distinct(), ["device_id"])
+
+
+def with_overtaken(ticks: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Add ``overtaken``: whether one of the arriving ticks of the same device comes before a tick."""
+    place = F.struct("event_ts", "tick_id")
+    first = arrivals.groupBy("device_id").agg(F.min(place).alias("_arrival"))
+    overtaken = F.coalesce(place > F.col("_arrival"), F.lit(False))
+    return join_lookup(ticks, first, ["device_id"], "left").select(*ticks.columns, overtaken.alias("overtaken"))
+
+
 def passed_ticks(ticks: DataFrame, path: str) -> VersionedTable:
     """The table for :func:`pass_on` to keep such ticks in."""
-    passed = VersionedTable(ticks.sparkSession, path, partition_by=["stage"])
+    passed = VersionedTable(ticks.sparkSession, path, partition_by=["stage"], sort_by=["device_id"])
     passed.declare(ticks.withColumn("stage", F.lit(EN_ROUTE)).schema)
     return passed
 

@@ -20,20 +20,14 @@ from milepost.functions.road import DESTINATION, Destination
 from milepost.functions.wire import message_value, name_based_uuid
 from milepost.plans.inputs import union_all
 from milepost.plans.publish import records
-from milepost.plans.publish.journeys import EN_ROUTE, before_arrival, pass_on, passed_ticks
+from milepost.plans.publish.journeys import before_arrival
 from milepost.plans.publish.providers import PROVIDERS, read_ticks_and_responses
 from milepost.settings import OFFLINE, Deployment
-from milepost.sources.bus import ArchiveBus, Bus, decoded, encoded
+from milepost.sources.bus import Broker, decoded, encoded
 from milepost.sources.scratch import fresh_folder, materialize
 from milepost.sources.tables import read_table
-from milepost.sources.versioned import VersionedTable
-from milepost.streaming.run import StreamRun, run_together
-from milepost.streaming.sinks import batch_sink
 from milepost.topics import EVENT_TS, RECORD_ID, TOPICS, Topic
 
-# A little under what Kafka producers and brokers accept by default.
-MAX_MESSAGE_BYTES = 1_000_000
-
 _MESSAGE = ["topic", "msg_key"]
 _RECORD_BUILDERS = {
     "vehicle": records.vehicle_record,
@@ -101,23 +95,30 @@ def write_outbox(messages: DataFrame, outbox: str | None = None) -> DataFrame:
     return decoded(spark.read.schema(as_bytes.schema).parquet(outbox).select(messages.columns))
 
 
-def deliver(messages: DataFrame, bus: Bus, topics: Sequence[Topic] = TOPICS, attempts: int = 3) -> DataFrame:
-    """Send the messages that the bus lacks, and report for each where it lies or why it failed.
+def deliver(
+    messages: DataFrame, broker: Broker, topics: Sequence[Topic] = TOPICS, attempts: int = 3, mark: int | None = None
+) -> DataFrame:
+    """Send the messages, and report for each where it lies or why it failed.
 
-    The report comes from reading the bus back, so it holds what consumers will see. A task that
-    is lost while sending can still leave a second copy; ``copies`` shows that.
+    The ends of the topics are marked before the first attempt, and only what lies beyond is read back:
+    by a retry, which sends what is missing, and for the report. To go on with a delivery that was cut
+    short, pass the ``mark`` that it logged. A task that is lost while sending can still leave a second
+    copy; ``copies`` shows that.
     """
-    spark, names = messages.sparkSession, [topic.name for topic in topics]
-    fits = F.octet_length("msg_key") + F.octet_length("msg_value") <= MAX_MESSAGE_BYTES
+    spark, names, is_resumed = messages.sparkSession, [topic.name for topic in topics], mark is not None
+    fits = F.octet_length("msg_key") + F.octet_length("msg_value") <= broker.max_message_bytes
+    mark = mark if is_resumed else broker.mark()
+    logger.info("delivering from mark %d", mark)
 
     def on_bus() -> DataFrame:
-        return decoded(bus.read(spark, names))
+        return decoded(broker.read_since(spark, names, mark))
 
-    problem = "sent, but not found on the bus"
+    problem, pending = "sent, but not found on the bus", messages.where(fits).select(*_MESSAGE, "msg_value")
     for attempt in range(1, attempts + 1):
-        pending = materialize(messages.where(fits).select(*_MESSAGE, "msg_value").join(on_bus(), _MESSAGE, "anti"))
+        if is_resumed or attempt > 1:
+            pending = materialize(pending.join(on_bus(), _MESSAGE, "anti"))
         try:
-            bus.send(pending)
+            broker.send(pending)
             break
         except (PySparkException, Py4JJavaError) as error:
             problem = str(getattr(error, "java_exception", error)).partition("\n")[0]
@@ -139,60 +140,40 @@ def publish_journey_messages(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    topics: Sequence[Topic] = TOPICS,
+    topics: Sequence[Topic] | None = None,
     destination: Destination = DESTINATION,
-) -> DataFrame:
-    """Write five keyed JSON messages for each tick before its device's arrival to the outbox ``target``."""
-    ticks, responses = read_ticks_and_responses(spark, data_dir)
-    return write_outbox(tick_messages(before_arrival(ticks, destination), responses, topics), target)
-
-
-def publish_journey_stream(
-    spark: SparkSession,
-    data_dir: str,
-    run: StreamRun | None = None,
     deployment: Deployment = OFFLINE,
-    destination: Destination = DESTINATION,
 ) -> DataFrame:
-    """Publish ticks as they come in, until their device arrives, and return the messages made so far.
+    """Write five keyed JSON messages for each tick before its device's arrival to the outbox ``target``.
 
-    Each batch is committed to ``<root>/data/outbox``, and then sent if there is a broker. After a
-    crash in between it is sent again, byte for byte, so consumers can drop the copies by key. A tick
-    uses the provider answers that are logged by then, and what was sent can't be taken back when
-    a late tick shows that the device had arrived earlier.
+    They are then sent if there is a broker.
     """
-    run = run or StreamRun.fresh(spark)
-    ticks = run.stream_table(spark, data_dir, "device_ticks")
-    passed = passed_ticks(ticks, run.data("published_ticks"))
-    outbox = VersionedTable(spark, run.data("outbox"), partition_by=["topic"])
-
-    def messages_for(staged: DataFrame) -> DataFrame:
-        due = staged.where(F.col("stage") == EN_ROUTE)
-        # Tick ids rise with time, so their range lets the scan skip most of the providers' log.
-        in_batch = F.col("tick_id").between(*due.agg(F.min("tick_id"), F.max("tick_id")).first())
-        responses = read_table(spark, data_dir, "provider_responses").where(in_batch)
-        return encoded(tick_messages(due, responses, deployment.topics))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        pass_on(batch, passed, batch_id, destination)
-        outbox.write(batch_id, messages_for(passed.changes(batch_id)))
-        if deployment.broker:
-            deployment.broker.send(outbox.changes(batch_id))
-
-    run_together(batch_sink(ticks, run, "published_ticks", publish))
-    return decoded(messages_for(passed.read()) if outbox.last_version() is None else outbox.read())
+    ticks, responses = read_ticks_and_responses(spark, data_dir)
+    messages = tick_messages(before_arrival(ticks, destination), responses, topics or deployment.topics)
+    messages = write_outbox(messages, target)
+    if deployment.broker:
+        deployment.broker.send(messages)
+    return messages
 
 
 def publish_delivery_report(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Send the journey messages to the configured broker, and report each one's place or failure.
 
-    Where no broker is configured they go to a new archive; ``bus`` says which.
+    Where no broker is configured, every message is reported as not sent.
     """
     deployment = deployment or Deployment.of(spark)
     messages = publish_journey_messages(spark, data_dir, topics=deployment.topics)
-    bus = deployment.broker or ArchiveBus(fresh_folder(spark, "bus"))
-    report = deliver(messages.select("tick_id", *_MESSAGE, "msg_value"), bus, deployment.topics)
-    return report.withColumn("bus", F.lit("kafka" if deployment.broker else "archive"))
+    if deployment.broker:
+        return deliver(messages.select("tick_id", *_MESSAGE, "msg_value"), deployment.broker, deployment.topics)
+    return messages.select(
+        "tick_id",
+        *_MESSAGE,
+        F.lit(False).alias("delivered"),
+        F.lit(None).cast("int").alias("partition_no"),
+        F.lit(None).cast("long").alias("msg_offset"),
+        F.lit(0).cast("long").alias("copies"),
+        F.lit("not sent: no broker is configured").alias("failure"),
+    )
 
 
 def lake_replay_to_topics(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import DAY, HOUR, period_no
+from milepost.functions.clock import HOUR, period_no
 from milepost.functions.columns import present
 from milepost.functions.geo import cell_of
 from milepost.operators.folds import count_of, max_of, sum_of
@@ -64,7 +64,7 @@ def air_quality_alert_stream(spark: SparkSession, data_dir: str, run: StreamRun
     A late reading can split or extend any alert, so each batch redoes the stretches of the cell
     hours that it touches, and alerts are read off the stretches.
     """
-    run = run or StreamRun.sized_for(spark, data_dir, "weather_records")
+    run = run or StreamRun.fresh(spark)
     readings = air_readings(run.stream_table(spark, data_dir, "weather_records")).select(
         *cell_of(16), period_no("event_ts", HOUR).alias("hour"), *EVENT_ORDER, "sent_ts", "air_quality_index"
     )
@@ -73,7 +73,8 @@ def air_quality_alert_stream(spark: SparkSession, data_dir: str, run: StreamRun
         run,
         "air_readings",
         groups=_CELL_HOUR,
-        shelf=period_no("event_ts", DAY),
+        period="hour",
+        period_s=HOUR,
         compute=stretches,
         results=GroupedTable(spark, run.data("air_stretches"), _CELL_HOUR),
     )

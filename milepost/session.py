@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -37,7 +37,7 @@ JOB_DEFAULTS = {
 
 # State lives on disk rather than on the heap. A batch uploads only what it changed, and saves the
 # read before every write that counting the entries would take.
-DISK_STATE_DEFAULTS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -45,9 +45,6 @@ DISK_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Left loaded, the state of several jobs in a row would add up on the heap until Spark's next clean-up.
-HEAP_STATE_DEFAULTS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
-
 # On a local disk, Spark's default way to rename a checkpoint file starts several shell commands.
 LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -76,13 +73,18 @@ def build_session(app_name: str = "milepost", settings: Mapping[str, str] | None
     return spark
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Set those of the settings that the session leaves open, and return their names."""
-    unset = [
+def left_open(spark: SparkSession, names: Iterable[str]) -> list[str]:
+    """Those of the settings that the session has not set."""
+    return [
         name
-        for name in defaults
+        for name in names
         if spark.conf.get(name, None) is None and spark.conf.get(f"spark.hadoop.{name}", None) is None
     ]
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those of the settings that the session leaves open, and return their names."""
+    unset = left_open(spark, defaults)
     for name in unset:
         spark.conf.set(name, defaults[name])
     return unset
@@ -104,15 +106,6 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def heap_bytes(spark: SparkSession) -> int:
-    """The heap of one executor."""
-    jvm = spark._jvm
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        return jvm.java.lang.Runtime.getRuntime().maxMemory()
-    size = spark.conf.get("spark.executor.memory", "1g")
-    return jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle starts out with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

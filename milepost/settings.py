@@ -12,12 +12,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.sources.bus import ArchiveBus, Bus, KafkaBus
-from milepost.streaming.run import StreamRun
+from milepost.session import BROADCAST_BYTES, TASK_ROWS
+from milepost.sources.bus import ArchiveBus, Broker, Bus, KafkaBus
+from milepost.streaming.run import DEFAULT_SALTS, StreamRun
 from milepost.topics import TOPICS, Topic, renamed_topics
 
 PREFIX = "spark.milepost."
 
+_PLAIN_SETTINGS = ("lake", "trigger", "batchLimit", "maxLateness", "massCopies", "salts")
 _FROM_ENVIRONMENT = {
     "KAFKA_BOOTSTRAP_SERVERS": "kafka.bootstrap.servers",
     "VEHICLE_TOPIC": "topic.vehicle",
@@ -32,13 +34,14 @@ _FROM_ENVIRONMENT = {
 class Deployment:
     """The outside world of the live jobs. Without a broker they work on Parquet archives."""
 
-    broker: Bus | None = None
+    broker: Broker | None = None
     topics: tuple[Topic, ...] = TOPICS
     lake: str | None = None
     trigger: str | None = None
     batch_limit: int | None = None
     max_lateness: str | None = None
     mass_copies: bool = False
+    salts: int = DEFAULT_SALTS
 
     @classmethod
     def of(cls, spark: SparkSession) -> Deployment:
@@ -46,10 +49,16 @@ class Deployment:
 
     @classmethod
     def parse(cls, conf: Mapping[str, str], environment: Mapping[str, str]) -> Deployment:
+        """A mistyped name is an error, as a job would otherwise quietly read the archive instead of the broker."""
         values = {name: environment[key] for key, name in _FROM_ENVIRONMENT.items() if environment.get(key)}
         values.update(_under(PREFIX, conf))
         client = _under("kafka.", values)
         servers = client.pop("bootstrap.servers", None)
+        if client and not servers:
+            raise ValueError(f"{PREFIX}kafka.bootstrap.servers is missing beside {', '.join(sorted(client))}")
+        known = {TASK_ROWS.setting, BROADCAST_BYTES.setting, *(PREFIX + name for name in _PLAIN_SETTINGS)}
+        if unknown := {PREFIX + name for name in values if not name.startswith(("kafka.", "topic."))} - known:
+            raise ValueError(f"there is no setting {', '.join(sorted(unknown))}")
         return cls(
             broker=KafkaBus(servers, client=client) if servers else None,
             topics=renamed_topics(_under("topic.", values)),
@@ -58,6 +67,7 @@ class Deployment:
             batch_limit=int(values["batchLimit"]) if "batchLimit" in values else None,
             max_lateness=values.get("maxLateness"),
             mass_copies=values.get("massCopies", "").lower() == "true",
+            salts=int(values.get("salts", DEFAULT_SALTS)),
         )
 
     def bus(self, data_dir: str) -> Bus:
@@ -75,11 +85,7 @@ class Deployment:
     def run(self, spark: SparkSession) -> StreamRun:
         """A run in the configured lake, or else in a new folder."""
         root = self.lake or StreamRun.fresh(spark).root
-        return StreamRun(root, self.trigger, self.batch_limit, self.max_lateness, mass_copies=self.mass_copies)
-
-    def one_off_run(self, spark: SparkSession, data_dir: str) -> StreamRun:
-        """A run in a new folder. An archive can be measured beforehand; what a broker will bring can't."""
-        return StreamRun.fresh(spark) if self.broker else StreamRun.sized_for(spark, data_dir, "bus_messages")
+        return StreamRun(root, self.trigger, self.batch_limit, self.max_lateness, self.mass_copies, self.salts)
 
     def topic(self, kind: str) -> Topic:
         return next(topic for topic in self.topics if topic.kind == kind)

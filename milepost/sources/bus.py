@@ -1,11 +1,12 @@
 """The message bus: a Kafka cluster, or a Parquet archive of its messages.
 
-Both give messages with the columns of the ``bus_messages`` table, and both take messages with
-``topic``, ``msg_key`` and ``msg_value``, so every job runs on either.
+Both give messages with the columns of the ``bus_messages`` table, so every ingest runs on either.
+Only a broker takes messages, as rows of ``topic``, ``msg_key`` and ``msg_value``.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -13,17 +14,20 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.folds import count_of
-from milepost.operators.lookup import join_lookup
-from milepost.operators.sequences import Sequences
-from milepost.sources.files import Location
-from milepost.sources.tables import SCHEMAS, read_parquet, stream_parquet, table_path
+from milepost.sources.tables import read_parquet, stream_parquet, table_path
 
 # Where a message lies on the bus, and the order in which the messages of a topic arrived.
 BUS_POSITION = ("topic", "partition_no", "msg_offset")
 ARRIVAL_ORDER = ("broker_ts", "partition_no", "msg_offset")
 
-_TIME_OF_STORING = 1
+# The most messages that one batch of a stream reads, unless the run sets another limit.
+MESSAGES_PER_BATCH = 1_000_000
+
+# Kafka's default ``max.request.size``, and the most of it that the framing of one message takes.
+_REQUEST_BYTES = 2**20
+_FRAMING_BYTES = 100
+# How far the clocks of executors and brokers may be behind this one.
+_CLOCK_SKEW_MS = 60_000
 
 
 class Bus(Protocol):
@@ -33,9 +37,21 @@ class Bus(Protocol):
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The messages that the topics hold now."""
 
+
+class Broker(Bus, Protocol):
+    @property
+    def max_message_bytes(self) -> int:
+        """The most that a message's key and value may have together."""
+
     def send(self, messages: DataFrame) -> None:
         """Put each message on its topic."""
 
+    def mark(self) -> int:
+        """Note where the topics end now."""
+
+    def read_since(self, spark: SparkSession, topics: Sequence[str], mark: int) -> DataFrame:
+        """The messages that came after a mark, and perhaps some just before it."""
+
 
 @dataclass(frozen=True)
 class KafkaBus:
@@ -76,7 +92,7 @@ class KafkaBus:
         }
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str], batch_limit: int | None) -> DataFrame:
-        options = self.consumer_options(topics, batch_limit)
+        options = self.consumer_options(topics, batch_limit or MESSAGES_PER_BATCH)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
@@ -85,6 +101,22 @@ class KafkaBus:
     def send(self, messages: DataFrame) -> None:
         to_kafka(messages).write.format("kafka").options(**self.producer_options()).save()
 
+    @property
+    def max_message_bytes(self) -> int:
+        return int(self.client.get("max.request.size", _REQUEST_BYTES)) - _FRAMING_BYTES
+
+    def mark(self) -> int:
+        """A time, which the brokers turn into each partition's offset."""
+        return time.time_ns() // 1_000_000 - _CLOCK_SKEW_MS
+
+    def options_since(self, topics: Sequence[str], mark: int) -> dict[str, str]:
+        options = self.consumer_options(topics)
+        del options["startingOffsets"]
+        return options | {"startingTimestamp": str(mark), "startingOffsetsByTimestampStrategy": "latest"}
+
+    def read_since(self, spark: SparkSession, topics: Sequence[str], mark: int) -> DataFrame:
+        return from_kafka(spark.read.format("kafka").options(**self.options_since(topics, mark)).load())
+
     def _connection_options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
@@ -120,7 +152,6 @@ class ArchiveBus:
     """Messages kept as Parquet, for replays and work without a broker. The batch limit counts files."""
 
     path: str
-    partitions: int = 4
 
     @classmethod
     def of(cls, data_dir: str) -> ArchiveBus:
@@ -131,25 +162,4 @@ class ArchiveBus:
         return messages.where(F.col("topic").isin(*topics))
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        return self._messages(spark).where(F.col("topic").isin(*topics))
-
-    def send(self, messages: DataFrame) -> None:
-        partition = ["topic", "partition_no"]
-        placed = encoded(messages).select(
-            "topic", F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("partition_no"), "msg_key", "msg_value"
-        )
-        numbered = Sequences.of(placed, partition, ["msg_key"]).with_totals(so_far={"place": count_of()}).rows
-        ends = self._messages(messages.sparkSession).groupBy(partition).agg(F.max("msg_offset").alias("end"))
-        join_lookup(numbered, ends, partition, "left").select(
-            *partition,
-            (F.coalesce("end", F.lit(-1)) + F.col("place")).alias("msg_offset"),
-            "msg_key",
-            "msg_value",
-            F.current_timestamp().alias("broker_ts"),
-            F.lit(_TIME_OF_STORING).alias("ts_type"),
-        ).write.mode("append").parquet(self.path)
-
-    def _messages(self, spark: SparkSession) -> DataFrame:
-        if not Location(spark, self.path).exists():
-            return spark.createDataFrame([], SCHEMAS["bus_messages"]).limit(0)
-        return read_parquet(spark, self.path, "bus_messages")
+        return read_parquet(spark, self.path, "bus_messages").where(F.col("topic").isin(*topics))

@@ -9,16 +9,22 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from milepost.session import OBJECT_STORE_DEFAULTS, left_open
+
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark._jvm
-        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        conf = spark._jsparkSession.sessionState().newHadoopConf()
+        if path.startswith("s3a:"):
+            # Hadoop keeps a file system with the settings that it was first opened with.
+            for name in left_open(spark, OBJECT_STORE_DEFAULTS):
+                conf.set(name, OBJECT_STORE_DEFAULTS[name])
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
-        self._fs = self._path.getFileSystem(self._conf)
+        self._fs = self._path.getFileSystem(conf)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -43,15 +49,6 @@ class Location:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith("."))
 
-    def row_groups(self) -> tuple[int, int]:
-        """How many row groups a Parquet file has, and how many rows in all."""
-        file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, self._conf)
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
-        try:
-            return reader.getRowGroups().size(), reader.getRecordCount()
-        finally:
-            reader.close()
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -6,8 +6,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.session import shuffle_partitions
 from milepost.sources.files import Location
+from milepost.sources.versioned import SCHEMA_FILE, KeyedTable
 from milepost.topics import IDENTITY, TOPICS, Topic
 
 
@@ -48,16 +48,8 @@ EVENT_ORDER = ("event_ts", "record_id")
 # The columns that the five records of one tick have in common.
 TICK = ("device_id", "event_ts")
 
-# The tables whose rows are costly to parse or print: a column that spreads them, and the rows that are worth a task.
-_SPREAD = {
-    "bus_messages": ("msg_offset", 5_000),
-    "device_ticks": ("tick_id", 10_000),
-    "provider_responses": ("tick_id", 5_000),
-}
-# Spark reads a file in splits of no less than this.
-_LEAST_SPLIT_BYTES = 4 * 2**20
-# Without a batch limit, a backlog is still worked off in batches, of this much per shuffle partition.
-_BATCH_BYTES_PER_PARTITION = 256 * 2**20
+# The most files that one batch of a stream reads, unless the run sets another limit.
+FILES_PER_BATCH = 1000
 
 
 def folder_name(table: str) -> str:
@@ -79,36 +71,20 @@ def read_records(spark: SparkSession, data_dir: str) -> dict[Topic, DataFrame]:
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A Parquet file or folder with the columns of the named table."""
-    rows, location = spark.read.schema(SCHEMAS[table]).parquet(path), Location(spark, path)
-    return _spread(rows, location, table) if location.is_file() else rows
+    if _is_landed(spark, path):
+        return KeyedTable(spark, path, ["record_id"]).read()
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def stream_parquet(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """A Parquet file, or a folder that files keep arriving in, as a stream from its start."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files or FILES_PER_BATCH)
     # By default the source passes over files dated a week before the newest that it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if max_files is None:
-        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark))
-    else:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    location = Location(spark, path)
-    if not location.is_file():
-        return reader.parquet(path)
+    reader = reader.option("maxFileAge", "36500d").option("recursiveFileLookup", _is_landed(spark, path))
     # The source takes folders and patterns only, so a lone file is named by a pattern.
-    return _spread(reader.parquet(re.sub(r"(.)$", r"[\1]", path)), location, table)
-
-
-def _spread(rows: DataFrame, file: Location, table: str) -> DataFrame:
-    """Deal out the rows of a lone file that would be read by so few tasks that most cores stay idle.
-
-    One task reads a whole row group, and parsing a row costs far more than shuffling it. Tables
-    of any real size have more row groups than there are cores, and are never shuffled for this.
-    """
-    if table not in _SPREAD:
-        return rows
-    column, rows_per_task = _SPREAD[table]
-    row_groups, total = file.row_groups()
-    readers = min(row_groups, max(file.size() // _LEAST_SPLIT_BYTES, 1))
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, total // rows_per_task)
-    return rows.repartition(tasks, column) if tasks >= 2 * readers > 0 else rows
+    return reader.parquet(re.sub(r"(.)$", r"[\1]", path) if Location(spark, path).is_file() else path)
+
+
+def _is_landed(spark: SparkSession, path: str) -> bool:
+    """Whether this is a record table that the ingest keeps, in which a correction replaces a row."""
+    return Location(spark, f"{path}/{SCHEMA_FILE}").exists()

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructField, StructType
 
 from milepost.sources.files import Location
 
+SCHEMA_FILE = "_schema.json"
+
 _VERSION = "table_version"
 # A folder's level is how often its rows have been merged. Compacted folders count on from here.
 _COMPACTED = 100
@@ -46,20 +48,23 @@ class VersionedTable:
 
     Every ``merge_every`` folders of one level are merged into one of the next. So both the folders
     that a reader opens and the times that a row is rewritten grow only with the logarithm of the
-    number of versions.
+    number of versions. Files are sorted by ``sort_by``, so that a filter on it skips most of them.
     """
 
     merge_every = 16
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
 
     def declare(self, schema: StructType) -> None:
         """Fix the columns unless they are fixed already, so that the table can be read while empty."""
         plain = StructType([StructField(field.name, field.dataType) for field in schema])
-        Location(self.spark, f"{self.path}/_schema.json").write_once(plain.json())
+        Location(self.spark, f"{self.path}/{SCHEMA_FILE}").write_once(plain.json())
 
     def last_version(self) -> int | None:
         return max((commit.last for commit in self._commits()), default=None)
@@ -121,7 +126,7 @@ class VersionedTable:
         return self._scan(commits).drop(_VERSION)
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
-        declared = json.loads(Location(self.spark, f"{self.path}/_schema.json").read_text())
+        declared = json.loads(Location(self.spark, f"{self.path}/{SCHEMA_FILE}").read_text())
         schema = StructType.fromJson(declared).add(_VERSION, "long")
         if not commits:
             return self.spark.createDataFrame([], schema).limit(0)
@@ -131,6 +136,8 @@ class VersionedTable:
     def _stage(self, rows: DataFrame, first: int, last: int, level: int) -> _Commit:
         self.declare(rows.schema)
         commit = _Commit(last, level, first, f"a{uuid.uuid4().hex}")
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
         return commit
 
@@ -160,8 +167,8 @@ class KeyedTable(VersionedTable):
     An upsert writes only the rows that changed, and readers pick each key's newest row.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+        super().__init__(spark, path, sort_by=sort_by)
         self.keys = list(keys)
 
     def _resolve(self, commits: list[_Commit]) -> DataFrame:

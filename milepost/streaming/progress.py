@@ -20,9 +20,10 @@ from pyspark.sql.streaming.listener import (
 from milepost.sources.files import Location
 from milepost.streaming.run import StreamRun
 
-PROGRESS_SCHEMA = (
-    "stream string, batch bigint, input_rows bigint, duration_ms bigint, watermark timestamp, rows_dropped bigint"
-)
+# Rows are dropped for coming after the watermark, for having no time, or for a clock that is ahead.
+PROGRESS_SCHEMA = """
+    stream string, batch bigint, input_rows bigint, duration_ms bigint, watermark timestamp,
+    rows_dropped bigint, rows_untimed bigint, rows_ahead bigint"""
 
 _LAST_EVENTS_WAIT_S = 30
 
@@ -39,6 +40,16 @@ class _ProgressWriter(StreamingQueryListener):
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         if (event.name or "").startswith(self._run.data("")):
             self._ended[event.runId] = threading.Event()
+            self._note_unlogged_batch(event.name.removeprefix(self._run.data("")))
+
+    def _note_unlogged_batch(self, stream: str) -> None:
+        """A crash just after a commit loses that batch's figures. It is then listed without them."""
+        commits = Location(self._session, f"{self._run.checkpoint(stream)}/commits").names()
+        if (last := max(map(int, filter(str.isdigit, commits)), default=None)) is not None:
+            self._file(stream, last).write_once(json.dumps({"stream": stream, "batch": last}))
+
+    def _file(self, stream: str, batch: int) -> Location:
+        return Location(self._session, f"{self._run.root}/progress/{stream}-{batch}.json")
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
@@ -53,7 +64,9 @@ class _ProgressWriter(StreamingQueryListener):
             "watermark": progress.eventTime.get("watermark"),
             "rows_dropped": sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators),
         }
-        file = Location(self._session, f"{self._run.root}/progress/{stream}-{progress.batchId}.json")
+        for reason in ("rows_untimed", "rows_ahead"):
+            entry[reason] = sum(row.asDict().get(reason, 0) for row in progress.observedMetrics.values())
+        file = self._file(stream, progress.batchId)
         if not file.exists():
             file.write_once(json.dumps(entry))
             logger.info("%(stream)s: batch %(batch)d read %(input_rows)d rows in %(duration_ms)d ms", entry)

@@ -8,24 +8,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from milepost.operators.lookup import work_per_key
 from milepost.session import (
-    DISK_STATE_DEFAULTS,
-    HEAP_STATE_DEFAULTS,
     JOB_DEFAULTS,
     LOCAL_DISK_DEFAULTS,
+    OBJECT_STORE_DEFAULTS,
     SHUFFLE_PARTITIONS,
+    STATE_DEFAULTS,
     borrowed_defaults,
-    heap_bytes,
     runs_on_one_machine,
 )
 from milepost.sources.files import Location
 from milepost.sources.scratch import fresh_folder
-from milepost.sources.tables import read_table, stream_parquet, table_path
+from milepost.sources.tables import stream_parquet, table_path
+
+DEFAULT_SALTS = 4
 
 _POLL_S = 0.2
-# State takes up to twenty times the Parquet bytes that it is made from, and should leave most of the heap free.
-_HEAP_PER_INPUT_BYTE = 100
 
 # A stream that is set up and starts when called, unless its run only looks.
 Starter = Callable[[], StreamingQuery | None]
@@ -42,13 +40,14 @@ class StreamRun:
     :param root: holds ``data/<stream>`` and ``checkpoints/<stream>``.
     :param trigger: an interval such as ``"30 seconds"`` to keep running; by default the job works
         off what has arrived and stops.
-    :param batch_limit: the most that one batch reads: messages from Kafka, files from a folder.
+    :param batch_limit: the most that one batch reads: messages from Kafka (by default a million),
+        files from a folder (by default a thousand).
     :param max_lateness: an interval such as ``"6 hours"``. Jobs then drop rows that far behind the
         newest event time, and forget older state. By default every row counts, however late.
-    :param state_on_heap: keep state in the executors' memory, not in RocksDB. That is about three
-        times as fast, but only safe for an input of known, small size.
     :param mass_copies: expect single records to be resent so often that they would swamp one task.
         Copies are then dropped in two steps, at twice the state. A checkpoint is bound to this choice.
+    :param salts: how many tasks share a map cell in a join by distance, or with ``mass_copies`` a tick
+        in the tick join. A checkpoint is bound to this choice too.
     :param look_only: start no stream, and give the job's result from what is committed under
         ``root``. This is how to read a job that another application keeps running.
     """
@@ -57,8 +56,8 @@ class StreamRun:
     trigger: str | None = None
     batch_limit: int | None = None
     max_lateness: str | None = None
-    state_on_heap: bool = False
     mass_copies: bool = False
+    salts: int = DEFAULT_SALTS
     look_only: bool = False
 
     @classmethod
@@ -66,19 +65,6 @@ class StreamRun:
         """A one-off run in a new folder below the cluster's shared checkpoint folder."""
         return cls(fresh_folder(spark, "run"))
 
-    @classmethod
-    def sized_for(cls, spark: SparkSession, data_dir: str, *tables: str) -> StreamRun:
-        """A one-off run that suits these tables.
-
-        If one executor could hold all their state, that goes on the heap. Larger tables are
-        searched for mass copies.
-        """
-        size = sum(Location(spark, table_path(data_dir, table)).size() for table in tables)
-        if size * _HEAP_PER_INPUT_BYTE <= heap_bytes(spark):
-            return cls(fresh_folder(spark, "run"), state_on_heap=True)
-        mass_copies = any(_has_mass_copies(read_table(spark, data_dir, table)) for table in tables)
-        return cls(fresh_folder(spark, "run"), mass_copies=mass_copies)
-
     def data(self, name: str) -> str:
         return f"{self.root}/data/{name}"
 
@@ -105,7 +91,7 @@ class StreamRun:
         return start
 
     def _defaults(self, spark: SparkSession) -> dict[str, str]:
-        defaults = JOB_DEFAULTS | (HEAP_STATE_DEFAULTS if self.state_on_heap else DISK_STATE_DEFAULTS)
+        defaults = JOB_DEFAULTS | STATE_DEFAULTS | OBJECT_STORE_DEFAULTS
         if Location(spark, self.root).is_local():
             defaults |= LOCAL_DISK_DEFAULTS
         if runs_on_one_machine(spark):
@@ -123,14 +109,11 @@ class StreamRun:
             raise CheckpointMismatch(f"{checkpoint} has finished batches, but {output} holds none")
 
 
-def _has_mass_copies(rows: DataFrame) -> bool:
-    """Whether one id is on more of the records or bus messages than suit a task."""
-    record_id = "record_id" if "record_id" in rows.columns else "msg_key"
-    return not work_per_key(rows, [record_id]).where("tasks > 1").isEmpty()
+def run_together(*streams: Starter, meanwhile: Callable[[], None] = lambda: None) -> None:
+    """Run streams side by side until all have ended. If one fails, stop the others and raise.
 
-
-def run_together(*streams: Starter) -> None:
-    """Run streams side by side until all have ended. If one fails, stop the others and raise."""
+    ``meanwhile`` is called several times a second for as long as they run.
+    """
     queries: list[StreamingQuery] = []
     try:
         for start in streams:
@@ -139,6 +122,7 @@ def run_together(*streams: Starter) -> None:
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_S)]
+            meanwhile()
     finally:
         for query in queries:
             query.stop()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.clock import DAY
 from milepost.operators.lookup import join_lookup
 from milepost.session import shuffle_partitions
 from milepost.sources.versioned import KeyedTable, VersionedTable
@@ -18,10 +20,12 @@ def with_watermark(records: DataFrame, lateness: str, ts: str = "event_ts") -> D
     """A stream of records with a watermark that trails their newest time by an interval.
 
     One device whose clock is far ahead would make everyone else late. So records that are dated
-    more than the interval after their own sending are dropped.
+    more than the interval after their own sending are dropped, as are those without a time. The
+    progress log counts both.
     """
     believable = F.col(ts) <= F.col("sent_ts") + F.lit(lateness).cast("interval")
-    return records.where(believable).withWatermark(ts, lateness)
+    counts = F.count_if(F.isnull(ts)).alias("rows_untimed"), F.count_if(~believable).alias("rows_ahead")
+    return records.observe(f"clock-{uuid.uuid4().hex}", *counts).where(believable).withWatermark(ts, lateness)
 
 
 def watermarked(records: DataFrame, run: StreamRun, ts: str = "event_ts") -> DataFrame:
@@ -52,32 +56,40 @@ def recompute_touched(
     run: StreamRun,
     name: str,
     groups: Sequence[str],
-    shelf: Column,
+    period: str,
+    period_s: int,
     compute: Callable[[DataFrame], DataFrame],
     results: KeyedTable,
+    only_with: Column | None = None,
 ) -> DataFrame:
     """Keep ``results`` up to date where a late row can change anything about its group.
 
     Such results need the group's rows, and a busy group has too many for one entry in a state
-    store. So the rows are kept in a table, in folders by ``shelf``, a coarse measure of time that
-    all rows of a group share. Each batch reads the shelves that it touched, and ``compute`` runs
-    as an ordinary parallel job over the touched groups only.
+    store. So the rows are kept in a table, in folders by day and sorted by ``period``, which is one of
+    the ``groups`` and numbers stretches of ``period_s`` seconds. Each batch reads just the periods that
+    it touched. ``compute`` runs as an ordinary parallel job over the touched groups, or over those of
+    them that have a row which meets ``only_with``.
     """
     spark = stream.sparkSession
-    store = VersionedTable(spark, run.data(name), partition_by=["shelf"])
+    store = VersionedTable(spark, run.data(name), partition_by=["day"], sort_by=[period])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch_id, batch.withColumn("shelf", shelf))
+        store.write(batch_id, batch.withColumn("day", F.floor(F.col(period) * period_s / DAY)))
         if results.has(batch_id):
             return
-        touched = arrived = store.changes(batch_id)
-        if batch_id > 0:
-            shelves = [row.shelf for row in arrived.select("shelf").distinct().collect()]
-            nearby = store.read().where(F.col("shelf").isin(shelves))
-            touched = join_lookup(nearby, arrived.select(*groups).distinct(), groups)
-        results.write(batch_id, compute(touched.drop("shelf")))
+        touched = store.changes(batch_id).select(*groups).distinct()
+        periods = [number for (number,) in touched.select(period).distinct().collect()]
+        days = {number * period_s // DAY for number in periods}
+        nearby = store.read().where(_is_among("day", days) & _is_among(period, periods))
+        if only_with is not None:
+            touched = touched.join(nearby.where(only_with).select(*groups).distinct(), list(groups))
+        results.write(batch_id, compute(join_lookup(nearby, touched, groups).drop("day")))
 
     run_together(batch_sink(stream, run, name, refresh))
     if results.last_version() is None:
         results.declare(compute(spark.createDataFrame([], stream.schema)).schema)
     return results.read()
+
+
+def _is_among(column: str, numbers: Collection[int]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)

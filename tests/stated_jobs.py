@@ -132,7 +132,7 @@ STREAMING_JOBS = {
     ingest_full_schema: ingest_sql.UNDECLARED_FIELDS,
     ingest_quarantine: ingest_sql.MESSAGE_VERDICTS,
     ingest_dedup_resends: ingest_sql.FIRST_ARRIVALS,
-    ingest_record_tables: ingest_sql.RECORDS_PER_TABLE,
+    ingest_record_tables: ingest_sql.LANDED_RECORDS,
     tick_fan_in_stream: quality_sql.WIDE_TICKS,
     arrival_cut_stream: publish_sql.TICKS_BEFORE_ARRIVAL,
     lake_read_back: lake_sql.TRAFFIC_TIME_RANGE,

@@ -13,7 +13,7 @@ JOBS = all_jobs()
 MANUAL = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text().splitlines()
 
 # These report on each topic, table or column, also when it is empty.
-FIXED_ROWS = {"ingest_all_topics": 5, "ingest_live_broker": 5, "ingest_record_tables": 5, "record_quality_profile": 21}
+FIXED_ROWS = {"ingest_all_topics": 5, "ingest_live_broker": 5, "record_quality_profile": 21}
 
 
 @pytest.mark.parametrize("name", JOBS)

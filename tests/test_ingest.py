@@ -22,15 +22,16 @@ from milepost.plans.ingest.landing import (
 )
 from milepost.plans.ingest.monitors import stream_progress_report
 from milepost.plans.ingest.record_tables import ingest_record_tables
-from milepost.plans.ingest.variants import ingest_quarantine
+from milepost.plans.ingest.variants import ingest_dedup_resends, ingest_quarantine
 from milepost.plans.lake.registers import device_state_upsert
 from milepost.settings import Deployment
 from milepost.sources.bus import ArchiveBus
 from milepost.sources.tables import read_table
+from milepost.sources.versioned import KeyedTable
 from milepost.streaming.progress import read_progress
 from milepost.streaming.run import CheckpointMismatch, StreamRun
 from milepost.topics import GPS, TOPICS, VEHICLE, renamed_topics
-from tests.compare import assert_same_rows, plan_of, rows_of, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.tables import as_arrow, at, forget_last_commit, message, write_table, write_tables
 
 
@@ -99,8 +100,8 @@ def test_the_deployed_ingest_uses_the_configured_lake_topics_and_limit(spark, tm
     assert [row["input_rows"] for row in rows_of(batches)] == [2, 1]
 
 
-def test_a_large_backlog_is_read_in_batches_even_if_each_file_exceeds_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("milepost.sources.tables._BATCH_BYTES_PER_PARTITION", 1)
+def test_a_large_backlog_is_read_in_batches_without_a_limit_being_set(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("milepost.sources.tables.FILES_PER_BATCH", 1)
     for offset in (1, 2, 3):
         write_table(tmp_path, "bus_messages", [gps(offset)])
     run = StreamRun(str(tmp_path / "lake"))
@@ -152,11 +153,50 @@ def test_landed_record_tables_feed_batch_and_streaming_jobs(spark, tmp_path):
     assert (state["first_seen_ts"], state["fuel_level"]) == (at(1), 40.0)
 
 
-@pytest.mark.parametrize(("row_group_size", "is_spread"), [(10_000, True), (100, False)])
-def test_a_lone_file_is_spread_only_if_it_has_too_few_row_groups(spark, tmp_path, row_group_size, is_spread):
-    noise = random.Random(0).randbytes
-    messages = as_arrow("bus_messages", [message(offset, None, msg_value=noise(1000)) for offset in range(10_000)])
-    pq.write_table(messages, tmp_path / "bus_messages.parquet", row_group_size=row_group_size)
-    rows = read_table(spark, str(tmp_path), "bus_messages")
-    assert ("Exchange" in plan_of(rows)) == (is_spread and spark.sparkContext.defaultParallelism > 1)
-    assert rows.count() == 10_000
+@pytest.mark.parametrize("layout", ["a lone file", "one batch", "two batches", "two batches, the later copy first"])
+def test_all_fields_of_the_first_arrival_are_stored_in_any_layout(spark, tmp_path, layout):
+    run = StreamRun(str(tmp_path / "lake"))
+    copies = [gps(2, id="r1", speed="damaged"), gps(1, speed=31, coordinates="51,0")]
+    batches = {"two batches": [copies[1:], copies[:1]], "two batches, the later copy first": [copies[:1], copies[1:]]}
+    for batch in batches.get(layout, [copies]):
+        if layout == "a lone file":
+            pq.write_table(as_arrow("bus_messages", batch), tmp_path / "bus_messages.parquet")
+        else:
+            write_table(tmp_path, "bus_messages", batch)
+        for job in (ingest_record_tables, ingest_dedup_resends):
+            job(spark, str(tmp_path), run, Deployment(topics=(GPS,)))
+    records = read_table(spark, run.data(""), GPS.table).select("sent_ts", "speed", "coordinates")
+    assert rows_of(records) == [{"sent_ts": at(1), "speed": 31, "coordinates": "51,0"}]
+    arrivals = KeyedTable(spark, run.data("first_arrivals"), ["topic", "id"]).read()
+    assert [(row["msg_offset"], row["speed"], row["coordinates"]) for row in rows_of(arrivals)] == [(1, 31, "51,0")]
+
+
+def test_values_with_a_trailer_are_malformed_and_times_follow_iso_8601(spark, tmp_path):
+    # These damaged values are made up for the test.
+    whole = '{"id": "r", "deviceId": "van", "timestamp": 0}'
+    trailers = [',"x":1', ',"_whole":true} junk', "] junk", "}", ",{}", " x"]
+    times = {
+        "2024-03-0610:00": None,
+        "20240306T100000Z": datetime(2024, 3, 6, 10),
+        "20240306T1130+0130": datetime(2024, 3, 6, 10),
+        "2024-03-06T10:00:00,25": datetime(2024, 3, 6, 10, 0, 0, 250_000),
+        "2024-03-06 11:00+01:00": datetime(2024, 3, 6, 10),
+    }
+    values = [whole + trailer for trailer in trailers] + [{"id": t, "deviceId": "van", "timestamp": t} for t in times]
+    inbox = write_tables(tmp_path, {"bus_messages": [message(*numbered) for numbered in enumerate(values)]})
+    verdicts = [row["verdict"] for row in rows_of(ingest_quarantine(spark, inbox).orderBy("msg_offset"))]
+    assert verdicts == ["malformed"] * 6 + ["wrong_type"] + ["accepted"] * 4
+    assert {row["id"]: row["timestamp"] for row in rows_of(ingest_gps_topic(spark, inbox))} == {None: None, **times}
+
+
+def test_landing_has_a_watermark_two_minutes_behind_and_logs_its_progress(spark, tmp_path):
+    run = StreamRun(str(tmp_path / "lake"))
+    for offset in (600, 1):
+        inbox = write_tables(tmp_path, {"bus_messages": [gps(offset)]})
+        (summary,) = rows_of(ingest_all_topics(spark, inbox, run, Deployment(topics=(GPS,))))
+    assert summary["landed_rows"] == 2
+    assert rows_of(read_progress(spark, run).orderBy("batch"))[-1]["watermark"] == at(480)
+
+    (tmp_path / "lake" / "progress" / "gps_data-1.json").unlink()
+    ingest_all_topics(spark, inbox, run, Deployment(topics=(GPS,)))
+    assert {row["batch"]: row["input_rows"] for row in rows_of(read_progress(spark, run))} == {0: 1, 1: None}

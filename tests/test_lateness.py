@@ -18,7 +18,7 @@ from milepost.plans.traffic.monitors import congestion_episodes_stream, traffic_
 from milepost.plans.weather.alerts import air_quality_alert_stream
 from milepost.streaming.progress import logging_progress, read_progress
 from milepost.streaming.run import StreamRun
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, plan_of, rows_of, run_sql
 from tests.stated_jobs import STREAMING_JOBS
 from tests.tables import at, message, record, write_tables
 
@@ -44,20 +44,26 @@ def test_a_limit_drops_late_rows_and_old_state_but_a_fast_clock_makes_nobody_lat
 
 
 @pytest.mark.parametrize("max_lateness", [None, "1 hour"])
-def test_mass_copies_are_noticed_and_count_once(spark, as_if_huge, tmp_path, monkeypatch, max_lateness):
-    monkeypatch.setattr("milepost.streaming.run.heap_bytes", lambda _: 0)
+def test_mass_copies_count_once(spark, tmp_path, max_lateness):
     ordinary = [record(f"r{n}", n, camera_id="cam") for n in range(200)]
     inbox = write_tables(tmp_path, {"traffic_records": ordinary + ordinary[:5]})
-    assert not StreamRun.sized_for(spark, inbox, "traffic_records").mass_copies
     for _ in range(2):
         write_tables(tmp_path, {"traffic_records": ordinary[:1] * 50})
-    run = replace(StreamRun.sized_for(spark, inbox, "traffic_records"), batch_limit=2, max_lateness=max_lateness)
-    assert run.mass_copies
+    run = replace(StreamRun.fresh(spark), batch_limit=2, max_lateness=max_lateness, mass_copies=True)
     assert [row["readings"] for row in rows_of(traffic_monitor_stream(spark, inbox, run))] == [200]
 
 
-@pytest.mark.parametrize(("job", "stream"), [(tick_join_stream, "speed_pairs"), (incident_warning_stream, "warnings")])
-def test_with_a_limit_joins_forget_old_rows(spark, tmp_path, job, stream):
+def test_with_a_limit_the_tick_join_forgets_old_ticks_and_it_is_read_without_a_join(spark, tmp_path):
+    run = StreamRun(str(tmp_path / "lake"), max_lateness="2 minutes", mass_copies=True)
+    rows = [record("old", 0), *(record(f"reissue {n}", 7200) for n in range(30))]
+    pairs = tick_join_stream(spark, write_tables(tmp_path, {"vehicle_records": rows, "gps_records": rows[1:3]}), run)
+    assert pairs.count() == 1 + 30 * 2 and "Join" not in plan_of(pairs)
+    kept = spark.read.format("statestore").load(run.checkpoint("tick_speeds"))
+    assert [row["event_ts"] for row in rows_of(kept.select("key.*"))] == [at(7200)] * run.salts
+
+
+def test_with_a_limit_the_warning_join_forgets_old_rows(spark, tmp_path):
+    job, stream = incident_warning_stream, "warnings"
     run, place = StreamRun(str(tmp_path / "lake"), max_lateness="2 minutes"), "51.5,-0.1"
     report = {"has_incident": True, "incident_id": "crash", "incident_status": "Active"}
     rows = [record(f"r{seconds}", seconds, location=place, coordinates=place, **report) for seconds in (0, 7200)]
@@ -88,6 +94,22 @@ def test_closed_windows_are_appended_once_and_never_change(spark, tmp_path):
     assert rows_dropped(spark, run) == 1
 
 
+def test_every_reading_is_in_a_closed_window_in_an_open_one_or_counted_as_dropped(spark, tmp_path):
+    def reading(stored: int, name: str, seconds: int | None, speed: int = 20) -> dict:
+        value = {"id": name, "timestamp": seconds and at(seconds).isoformat(), "location": "(51, 0)", "speed": speed}
+        return message(stored, value, "vehicle_data")
+
+    run = StreamRun(str(tmp_path / "lake"))
+    first = [reading(11, "a", 10, speed=99), reading(10, "a", 10), reading(12, "ahead", 211), reading(13, "no", None)]
+    for messages in ([*first, reading(1800, "open", 1800)], [reading(1801, "late", 20)]):
+        closed = closed_zone_windows_stream(spark, write_tables(tmp_path, {"bus_messages": messages}), run)
+    assert [(row["readings"], row["max_speed"]) for row in rows_of(closed)] == [(1, 20)]
+    reasons = read_progress(spark, run).groupBy().sum("rows_dropped", "rows_untimed", "rows_ahead")
+    assert tuple(reasons.first()) == (1, 1, 1)
+    still_open = spark.read.format("statestore").load(run.checkpoint("closed_zone_windows"), operatorId=1)
+    assert rows_of(still_open.select("key.record_id")) == [{"record_id": "open"}]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_one_batch_closes_all_windows_behind_its_watermark(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -121,5 +143,5 @@ def test_records_that_missed_their_window_go_to_a_side_folder(spark, tmp_path, c
     ],
 )
 def test_a_limit_that_no_record_breaks_changes_nothing(spark, awkward_dir, tmp_path, job):
-    run = StreamRun(str(tmp_path / "lake"), max_lateness="2 minutes", state_on_heap=True)
+    run = StreamRun(str(tmp_path / "lake"), max_lateness="2 minutes")
     assert_same_rows(job(spark, awkward_dir, run), run_sql(STREAMING_JOBS[job], awkward_dir))

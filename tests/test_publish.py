@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
+import time
 import uuid
-from dataclasses import dataclass, field
 from pathlib import Path
 
 import pytest
@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 from milepost.functions.road import Destination
 from milepost.functions.wire import record_columns, with_record
 from milepost.plans.publish import sql
+from milepost.plans.publish.live import overtaken_ticks, publish_journey_stream
 from milepost.plans.publish.messages import (
-    MAX_MESSAGE_BYTES,
     deliver,
     lake_replay_to_topics,
     publish_delivery_report,
     publish_journey_messages,
-    publish_journey_stream,
 )
 from milepost.plans.sql_parts import records
 from milepost.settings import Deployment
-from milepost.sources.bus import ArchiveBus, decoded
+from milepost.sources.bus import decoded
 from milepost.streaming.run import StreamRun
 from milepost.topics import GPS, TOPICS, renamed_topics
+from tests.broker import fake_broker
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.tables import at, forget_last_commit, rows_frame, write_tables
 
@@ -78,21 +78,50 @@ def test_the_stream_makes_the_same_messages_as_the_batch(spark, awkward_dir):
 
 
 def test_the_stream_remembers_arrivals_and_resends_the_same_bytes_after_a_crash(spark, tmp_path):
-    run, bus = StreamRun(str(tmp_path / "lake")), ArchiveBus(str(tmp_path / "bus"))
+    run, bus = StreamRun(str(tmp_path / "lake")), fake_broker(tmp_path, "timed out")
     inbox = write_tables(tmp_path, {"device_ticks": [tick(2, 51), tick(3, 53)], "provider_responses": []})
-    publish_journey_stream(spark, inbox, run, Deployment(bus))
-    forget_last_commit(Path(run.checkpoint("published_ticks")))
+    with pytest.raises(PySparkRuntimeError):
+        publish_journey_stream(spark, inbox, run, Deployment(bus))
+    forget_last_commit(Path(run.checkpoint("staged_ticks")))
     write_tables(tmp_path, {"device_ticks": [tick(1, 51), tick(4, 51)]})
 
-    outbox = publish_journey_stream(spark, inbox, run, Deployment(bus)).where(F.col("topic") == GPS.name)
-    assert sorted(row["tick_id"] for row in rows_of(outbox)) == [1, 2]
-    sent = decoded(bus.read(spark, [GPS.name])).select("msg_key", "msg_value")
-    assert sent.count() == 3
+    outbox = publish_journey_stream(spark, inbox, run, Deployment(bus))
+    assert sorted(row["tick_id"] for row in rows_of(outbox.where(F.col("topic") == GPS.name))) == [1, 2]
+    sent = decoded(bus.read(spark, [topic.name for topic in TOPICS])).select("msg_key", "msg_value")
+    assert sent.count() == 2 + 10
     assert_same_rows(sent.distinct(), rows_of(outbox.select(sent.columns)))
 
 
+def test_a_backlog_is_cut_as_a_whole_and_ticks_overtaken_after_sending_are_listed(spark, tmp_path):
+    run = StreamRun(str(tmp_path / "lake"), batch_limit=1)
+    for ticks in ([tick(1, 51), tick(3, 51), tick(5, 51)], [tick(4, 53)]):
+        inbox = write_tables(tmp_path, {"device_ticks": ticks, "provider_responses": []})
+        time.sleep(0.01)
+    assert {row["tick_id"] for row in rows_of(publish_journey_stream(spark, inbox, run))} == {1, 3}
+    assert overtaken_ticks(spark, run).read().isEmpty()
+    publish_journey_stream(spark, write_tables(tmp_path, {"device_ticks": [tick(2, 53)]}), run)
+    assert [row["tick_id"] for row in rows_of(overtaken_ticks(spark, run).read())] == [3]
+
+
+def test_a_running_stream_sends_held_ticks_without_waiting_for_more(spark, tmp_path):
+    run, bus = StreamRun(str(tmp_path / "lake"), trigger="1 second"), fake_broker(tmp_path, "reached the broker")
+    inbox = write_tables(tmp_path, {"device_ticks": [tick(1, 51)], "provider_responses": []})
+    with pytest.raises(PySparkRuntimeError, match="reached the broker"):
+        publish_journey_stream(spark, inbox, run, Deployment(bus), hold_back_s=0.5)
+
+
+def test_the_batch_publisher_sends_if_there_is_a_broker(spark, tmp_path):
+    bus = fake_broker(tmp_path)
+    inbox = write_tables(tmp_path, {"device_ticks": [tick(1, 51)], "provider_responses": []})
+    publish_journey_messages(spark, inbox, deployment=Deployment(bus))
+    assert sorted(row["topic"] for row in bus.stored) == sorted(topic.name for topic in TOPICS)
+    assert {(row["delivered"], row["msg_offset"]) for row in rows_of(publish_delivery_report(spark, inbox))} == {
+        (False, None)
+    }
+
+
 def test_replayed_records_come_back_from_the_bus_exactly(spark, awkward_dir, tmp_path):
-    bus = ArchiveBus(str(tmp_path / "bus"))
+    bus = fake_broker(tmp_path)
     messages = lake_replay_to_topics(spark, awkward_dir, deployment=Deployment(bus))
     for topic in TOPICS:
         stored = run_sql(f"SELECT * EXCLUDE (sent_ts) FROM {records(topic.table)} ORDER BY record_id", awkward_dir)
@@ -104,36 +133,24 @@ def test_replayed_records_come_back_from_the_bus_exactly(spark, awkward_dir, tmp
         assert row["field_count"] == len(sent) and None not in sent.values()
 
 
-@dataclass(frozen=True)
-class FlakyBus(ArchiveBus):
-    """While outages are left, a send stores two of the messages and then fails."""
-
-    outages: list[str] = field(default_factory=list)
-
-    def send(self, messages):
-        super().send(messages.orderBy("msg_key").limit(2) if self.outages else messages)
-        if self.outages:
-            raise PySparkRuntimeError(self.outages.pop())
-
-
 def outgoing(spark, *values: str):
     rows = [(GPS.name, f"k{number}", value) for number, value in enumerate(values)]
     return rows_frame(spark, "topic string, msg_key string, msg_value string", rows)
 
 
 def test_a_retry_sends_only_what_the_bus_lacks(spark, tmp_path):
-    report = rows_of(deliver(outgoing(spark, *"abcde"), FlakyBus(str(tmp_path / "bus"), outages=["timed out"])))
+    report = rows_of(deliver(outgoing(spark, *"abcde"), fake_broker(tmp_path, "timed out")))
     assert [(row["delivered"], row["copies"], row["failure"]) for row in report] == [(True, 1, None)] * 5
     assert len({(row["partition_no"], row["msg_offset"]) for row in report}) == 5
 
 
 def test_messages_that_were_not_delivered_say_why(spark, tmp_path):
-    bus = FlakyBus(str(tmp_path / "bus"), outages=["timed out"])
-    report = deliver(outgoing(spark, "a", "b", "c", "x" * MAX_MESSAGE_BYTES), bus, attempts=1).orderBy("msg_key")
+    bus = fake_broker(tmp_path, "timed out")
+    report = deliver(outgoing(spark, "a", "b", "c", "x" * bus.max_message_bytes), bus, attempts=1).orderBy("msg_key")
     assert [row["failure"] for row in rows_of(report)] == [None, None, "timed out", "too large to send"]
 
 
-def test_the_delivery_report_has_a_place_for_every_message(spark, awkward_dir):
-    report = rows_of(publish_delivery_report(spark, awkward_dir))
+def test_the_delivery_report_has_a_place_for_every_message(spark, awkward_dir, tmp_path):
+    report = rows_of(publish_delivery_report(spark, awkward_dir, Deployment(fake_broker(tmp_path))))
     places = {(row["topic"], row["partition_no"], row["msg_offset"]) for row in report if row["delivered"]}
     assert len(places) == len(report) == 5 * len(run_sql(sql.TICKS_BEFORE_ARRIVAL, awkward_dir))

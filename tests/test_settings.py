@@ -8,7 +8,8 @@ from milepost.session import borrowed_defaults
 from milepost.settings import OFFLINE, Deployment
 from milepost.sources import scratch
 from milepost.sources.bus import KafkaBus, from_kafka, to_kafka
-from milepost.streaming.run import StreamRun
+from milepost.streaming.run import StreamRun, run_together
+from milepost.streaming.sinks import batch_sink
 from milepost.topics import renamed_topics
 from tests.compare import assert_same_rows
 from tests.tables import at, message, rows_frame
@@ -83,9 +84,28 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     assert scratch.fresh_folder(spark, "rows").startswith("hdfs:///shared/milepost/")
 
 
-def test_state_goes_on_the_heap_only_for_a_measured_small_input(spark, sample_dir, monkeypatch):
-    assert not StreamRun.fresh(spark).state_on_heap
-    assert StreamRun.sized_for(spark, sample_dir, "gps_records").state_on_heap
-    assert not Deployment(KafkaBus("a.test:9092")).one_off_run(spark, sample_dir).state_on_heap
-    monkeypatch.setattr("milepost.streaming.run.heap_bytes", lambda _: 2**20)
-    assert not StreamRun.sized_for(spark, sample_dir, "gps_records").state_on_heap
+@pytest.mark.parametrize("name", ["kafka.bootstrap.server", "kafak.bootstrap.servers", "batchlimit"])
+def test_a_mistyped_setting_is_an_error(name):
+    with pytest.raises(ValueError, match="spark.milepost"):
+        Deployment.parse({f"spark.milepost.{name}": "1"}, {})
+
+
+def test_the_message_limit_follows_the_producer_and_reading_back_starts_at_the_mark():
+    bus = KafkaBus("a.test:9092", client={"max.request.size": "5000000"})
+    assert 4_999_000 < bus.max_message_bytes < 5_000_000
+    options = bus.options_since(["a"], 1234)
+    assert options["startingTimestamp"] == "1234" and "startingOffsets" not in options
+
+
+def test_a_running_stream_has_its_state_on_disk_and_the_object_store_settings(spark, sample_dir):
+    plain, seen = spark.newSession(), {}
+    plain.conf.set("fs.s3a.retry.limit", "3")
+    run = StreamRun.fresh(plain)
+
+    def look(batch, _):
+        seen.update(batch.sparkSession.conf.getAll)
+
+    run_together(batch_sink(run.stream_table(plain, sample_dir, "geofences"), run, "any", look))
+    assert (seen["fs.s3a.path.style.access"], seen["fs.s3a.retry.limit"]) == ("true", "3")
+    assert "RocksDB" in seen["spark.sql.streaming.stateStore.providerClass"]
+    assert plain.conf.get("fs.s3a.path.style.access", None) is None
