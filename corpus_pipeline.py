@@ -18,11 +18,17 @@ from milepost.llm.queries import SOURCE_WEIGHTS, TOXICITY_FOLD, TOXICITY_THRESHO
 from milepost.llm.sanitisation import sanitise
 from milepost.llm.simhash import drop_near_duplicates
 from milepost.llm.toxicity import score_toxicity, train_toxicity_model
+from milepost.session import apply_defaults
 from milepost.sources.scratch import materialize
 
+# Python workers live on from stage to stage and keep the memory that their largest batch took. A stage's plan
+# runs after it has returned, so this stays set on a session that left it open.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that score below the threshold. Without toxic examples in ``labels``, all of them."""
+    apply_defaults(spark, SMALL_BATCHES)
     labels = read_corpus_table(spark, sf_dir, "labels").where(~in_fold(*TOXICITY_FOLD))
     scored = score_toxicity(docs.select("text", whole_row()), train_toxicity_model(docs, labels))
     return unpack_row(scored.where(F.col("score") < TOXICITY_THRESHOLD))
@@ -30,11 +36,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near-duplicates. Null and empty texts are one group, as are repeated rows."""
+    apply_defaults(spark, SMALL_BATCHES)
     return drop_near_duplicates(docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row, sanitised. ``n_chars`` follows a text that changes; null texts stay null."""
+    apply_defaults(spark, SMALL_BATCHES)
     clean = sanitise(docs.select("text", F.struct(F.expr("* EXCEPT (text)")).alias("row")))
     n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     return unpack_row(clean, text=F.col("text"), n_chars=n_chars).select(*(f"`{name}`" for name in docs.columns))
@@ -47,6 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row, repeats included, with their token ids and places. A null text is one token."""
+    apply_defaults(spark, SMALL_BATCHES)
     pieces = pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 

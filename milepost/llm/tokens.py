@@ -129,3 +129,4 @@ def _cut_pieces(
             length = np.minimum(tokens[doc] - start, capacity)
             columns = {"doc_id": batch["doc_id"][some].take(doc), "start": start, "length": length}
             yield pa.record_batch(columns | {"doc_tokens": tokens[doc], "ids": binary_array(ids, offsets_of(length))})
+            pa.default_memory_pool().release_unused()
