@@ -24,7 +24,7 @@ TURN_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 UNKNOWN_ROLE = "user"
 
 # A line such as "On Monday, Kim wrote:" just above a quote, in English, German, French or Spanish.
-_ATTRIBUTION = r"(?md)^(?=.*:[ \t]*\n\s*+>).*\b(?:wrote|writes|schrieb|écrit|escribió)[ :].*\n"
+_ATTRIBUTION = r"(?md)^(?=.*:[ \t]*\n\s*+>).*(?<!\p{L})(?:wrote|writes|schrieb|écrit|escribió)[ :].*\n"
 _QUOTE_MARKS = r"^[ \t>]*"
 _QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
 _SENTENCE_END = r"[.!?。！？]"
