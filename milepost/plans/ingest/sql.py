@@ -67,8 +67,8 @@ QUALIFY row_number() OVER (PARTITION BY topic, record_id ORDER BY broker_ts, par
 """
 
 _VEHICLE_READINGS = f"""(
-    SELECT record_id, event_ts, {wire_field("location", "string")} AS location, {wire_field("speed", "double")} AS speed,
-           broker_ts, partition_no, msg_offset
+    SELECT record_id, event_ts, {wire_field("location", "string")} AS location,
+           {wire_field("speed", "double")} AS speed, broker_ts, partition_no, msg_offset
     FROM {NAMED_MESSAGES}
     WHERE topic = 'vehicle_data' AND record_id IS NOT NULL AND event_ts <= broker_ts + INTERVAL 2 MINUTES)"""
 

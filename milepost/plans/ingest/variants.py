@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.columns import any_of, present
-from milepost.functions.wire import record_columns, with_own_record, with_record
+from milepost.functions.wire import with_own_record, with_record
 from milepost.settings import OFFLINE, Deployment
 from milepost.sources.bus import ARRIVAL_ORDER, BUS_POSITION
 from milepost.streaming.run import StreamRun

@@ -87,4 +87,4 @@ def stream_parquet(spark: SparkSession, path: str, table: str, max_files: int |
 
 def _is_landed(spark: SparkSession, path: str) -> bool:
     """Whether this is a record table that the ingest keeps, in which a correction replaces a row."""
-    return Location(spark, f"{path}/{SCHEMA_FILE}").exists()
+    return not Location(spark, path).is_file() and Location(spark, f"{path}/{SCHEMA_FILE}").exists()

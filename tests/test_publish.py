@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.road import Destination
 from milepost.functions.wire import record_columns, with_record
+from milepost.plans.lake.merges import service_directory_merge
 from milepost.plans.publish import sql
 from milepost.plans.publish.live import overtaken_ticks, publish_journey_stream
 from milepost.plans.publish.messages import (
@@ -73,6 +74,21 @@ def test_topic_names_destination_and_outbox_are_parameters(spark, tmp_path):
     assert dict(spark.read.parquet(str(outbox / "topic=fleet.gps")).dtypes)["msg_value"] == "binary"
 
 
+def test_an_odd_element_counts_as_a_service_and_costs_no_good_sighting(spark, tmp_path):
+    police = {"id": 5, "lat": 51.0, "lon": 0, "tags": {"amenity": "police"}}
+    ticks = [{**tick(n, 51), "incident": {"incident_id": "crash", "severity": "High"}} for n in range(3)]
+    call = {"provider": "places", "requested_ts": at(0), "http_status": 200}
+    bodies = [{"elements": [odd, {**police, "id": n}]} for n, odd in enumerate([7, None, {"tags": "none"}])]
+    responses = [{**call, "tick_id": n, "body": json.dumps(body)} for n, body in enumerate(bodies)]
+    inbox = write_tables(tmp_path, {"device_ticks": ticks, "provider_responses": responses, "service_points": []})
+    messages = rows_of(publish_journey_messages(spark, inbox).where("topic = 'emergency_data'"))
+    sent = [json.loads(row["msg_value"]) for row in messages]
+    found = [(record["nearbyServices"], record["serviceTypes"], record.get("severity")) for record in sent]
+    assert found == [(2, ["police", "unknown"], None)] * 3
+    directory = rows_of(service_directory_merge(spark, inbox))
+    assert {row["node_id"]: row["amenity"] for row in directory} == dict.fromkeys(range(3), "police")
+
+
 def test_the_stream_makes_the_same_messages_as_the_batch(spark, awkward_dir):
     assert_same_rows(publish_journey_stream(spark, awkward_dir), rows_of(publish_journey_messages(spark, awkward_dir)))
 
