@@ -23,7 +23,18 @@ from milepost.topics import TOPICS
 _INTERRUPTED = 130
 
 # Options that go to the job's parameter of the same name.
-_JOB_OPTIONS = ("target", "table", "destination", "start", "end", "through", "train_before", "hold_back_s")
+_JOB_OPTIONS = (
+    "target",
+    "table",
+    "destination",
+    "start",
+    "end",
+    "through",
+    "cutoff",
+    "evidence_s",
+    "train_before",
+    "hold_back_s",
+)
 # Options that override the deployment's setting of the same name.
 _STREAM_OPTIONS = ("lake", "trigger", "batch_limit", "max_lateness")
 
@@ -105,6 +116,8 @@ def _parser() -> argparse.ArgumentParser:
     some.add_argument("--start", type=datetime.fromisoformat, metavar="TIME", help="first time of a range, in UTC")
     some.add_argument("--end", type=datetime.fromisoformat, metavar="TIME", help="first time after the range")
     some.add_argument("--through", type=date.fromisoformat, metavar="DATE", help="the last day of loads to merge")
+    some.add_argument("--cutoff", type=datetime.fromisoformat, metavar="TIME", help="records sent earlier expire")
+    some.add_argument("--evidence-s", type=float, metavar="SECONDS", help="what stays before and after an incident")
     some.add_argument("--hold-back-s", type=float, metavar="SECONDS", help="how long ticks wait before they are sent")
     some.add_argument("--train-before", type=datetime.fromisoformat, metavar="TIME", help="where training data ends")
     return parser

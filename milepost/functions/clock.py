@@ -15,9 +15,13 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
+def aware(moment: datetime) -> datetime:
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A moment without a time zone is taken as UTC."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+    return F.lit(aware(moment))
 
 
 def period_no(ts: ColumnLike, seconds: int) -> Column:

@@ -13,7 +13,7 @@ from milepost.plans.sql_parts import (
     runs,
     wire_field,
 )
-from milepost.topics import VEHICLE
+from milepost.topics import TOPICS, VEHICLE
 
 _VEHICLE_COLUMNS = ", ".join(f"{wire_field(field.wire, field.type)} AS {field.column}" for field in VEHICLE.fields)
 MERGED_VEHICLE_RECORDS = f"""
@@ -106,3 +106,16 @@ SELECT event_ts::DATE AS event_date, count(DISTINCT record_id) AS records, count
 FROM {records("gps_records", distinct=False)}
 GROUP BY event_date
 """
+
+_ALL_RECORDS = " UNION ".join(
+    f"SELECT '{topic.table}' AS table_name, record_id, device_id, event_ts, sent_ts FROM {topic.table}"
+    for topic in TOPICS
+)
+RETAINED_RECORDS = f"""
+SELECT *, if(epoch(sent_ts) >= epoch(TIMESTAMP '2024-03-03'), 'recent', 'evidence') AS kept_as
+FROM ({_ALL_RECORDS}) AS stored
+WHERE epoch(sent_ts) >= epoch(TIMESTAMP '2024-03-03') OR EXISTS (
+    FROM emergency_records AS report
+    WHERE report.has_incident AND report.device_id = stored.device_id
+      AND abs(epoch_us(report.event_ts) - epoch_us(stored.event_ts)) <= 300000000)
+"""

@@ -1,13 +1,14 @@
 """The few file operations that jobs need, on whatever Hadoop file system a path names.
 
-Nothing here deletes or replaces a file.
+Nothing here replaces a file, and only ``OwnFolders`` removes any: those that it wrote itself.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from milepost.session import OBJECT_STORE_DEFAULTS, left_open
 
@@ -68,3 +69,34 @@ class Location:
             stream.close()
         if not self._fs.rename(draft, self._path) and not self.exists():
             raise OSError(f"could not create {self._path}")
+
+
+class _WrittenFolder(Location):
+    def remove(self) -> None:
+        if not self._fs.delete(self._path, True) and self.exists():
+            raise OSError(f"could not remove {self._path}")
+
+
+class OwnFolders:
+    """Writes Parquet folders under new names and remembers them, so that it can remove these and no others."""
+
+    PREFIX = "write-"
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._written: dict[str, _WrittenFolder] = {}
+
+    def write(self, rows: DataFrame, parent: str, partition_by: str) -> list[str]:
+        """Write one folder per value of a column, and return their paths below ``parent``."""
+        new = f"{self.PREFIX}{uuid.uuid4().hex}"
+        rows.write.partitionBy(partition_by).parquet(f"{parent}/{new}")
+        names = Location(self._spark, f"{parent}/{new}").names()
+        folders = [f"{new}/{name}" for name in names if name.startswith(f"{partition_by}=")]
+        for path in (f"{parent}/{folder}" for folder in folders):
+            self._written[path] = _WrittenFolder(self._spark, path)
+        return folders
+
+    def remove(self, paths: Iterable[str]) -> None:
+        """Remove those of the folders that this object wrote, and leave the others alone."""
+        for path in self._written.keys() & set(paths):
+            self._written.pop(path).remove()

@@ -37,6 +37,7 @@ from milepost.plans.ingest.variants import ingest_dedup_resends, ingest_full_sch
 from milepost.plans.lake import sql as lake_sql
 from milepost.plans.lake.merges import lake_merge_backlog, service_directory_merge
 from milepost.plans.lake.registers import device_state_upsert, incident_state_upsert
+from milepost.plans.lake.retention import lake_retention
 from milepost.plans.lake.storage import lake_read_back
 from milepost.plans.lake.summaries import traffic_summary_refresh, vehicle_profile_history
 from milepost.plans.publish import sql as publish_sql
@@ -77,6 +78,7 @@ BATCH_JOBS = {
     provider_fallback_rate: publish_sql.FALLBACK_RATES,
     provider_fallback_error: publish_sql.FALLBACK_ERRORS,
     lake_merge_backlog: lake_sql.MERGED_VEHICLE_RECORDS,
+    lake_retention: lake_sql.RETAINED_RECORDS,
     traffic_summary_refresh: lake_sql.DAILY_TRAFFIC_SUMMARY,
     service_directory_merge: lake_sql.MERGED_SERVICE_DIRECTORY,
     vehicle_profile_history: lake_sql.PROFILE_VERSIONS,
