@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import DAY, utc_date
@@ -21,50 +21,52 @@ from milepost.sources.versioned import KeyedTable
 _CAMERA_DAY = ["camera_id", "event_date"]
 _CAMERA_DAY_LOAD = [*_CAMERA_DAY, "load_date"]
 _EPOCH = date(1970, 1, 1)
-# Versions are numbered by the newest load's day, and count on within it.
-_VERSIONS_PER_DAY = 1_000_000
 
 
-def merge_daily_loads(summary: KeyedTable, traffic: DataFrame, through: date | None = None, open_days: int = 2) -> None:
+def merge_daily_loads(summary: KeyedTable, traffic: DataFrame, through: date | None = None) -> None:
     """Merge the loads up to ``through``, oldest first. A load is the records sent on one UTC day.
 
-    The summary keeps totals per camera, date and load. The last ``open_days`` loads that it has may have
-    grown since, so they are counted again. Only totals that differ are written.
+    The summary keeps totals per camera, date and load, and how many rows it has read for them. A load
+    of any age that has more rows by now is summed up again; the others are only counted, which shuffles
+    no record. Only totals that differ are written.
     """
-    sent, stored_since = F.col("sent_ts"), F.lit(False)
-    if (done := summary.last_version()) is not None:
-        first_open = F.timestamp_seconds(F.lit((done // _VERSIONS_PER_DAY + 1 - open_days) * DAY))
-        traffic, stored_since = traffic.where(sent >= first_open), F.col("load_date") >= utc_date(first_open)
+    traffic = traffic.where(present("camera_id", "event_ts")).withColumn("load_date", utc_date("sent_ts"))
     if through is not None:
-        traffic = traffic.where(sent < F.timestamp_seconds(F.lit(((through - _EPOCH).days + 1) * DAY)))
+        traffic = traffic.where(F.col("sent_ts") < _start_of(through + timedelta(days=1)))
+    summary.declare(_sum_up_loads(traffic).schema)
+    stored = summary.read()
+    unread = traffic.selectExpr("load_date", "1L AS rows").union(stored.selectExpr("load_date", "-rows_read"))
+    grown = sorted(day for day, rows in unread.groupBy("load_date").sum("rows").collect() if rows > 0)
+    if not grown:
+        return
+    waiting = F.col("load_date").isin(grown)
     # One pass sums up all waiting loads. Copies of a record share its sending time, and so its load.
-    loads = _sum_up_loads(traffic)
-    summary.declare(loads.schema)
-    changed = materialize(loads.join(summary.read().where(stored_since), [*_CAMERA_DAY_LOAD, "readings"], "anti"))
-    for (load_date,) in sorted(changed.select("load_date").distinct().collect()):
-        version = max((load_date - _EPOCH).days * _VERSIONS_PER_DAY, summary.next_version())
-        summary.write(version, changed.where(F.col("load_date") == load_date))
+    loads = _sum_up_loads(traffic.where(waiting & (F.col("sent_ts") >= _start_of(grown[0]))))
+    changed = materialize(loads.join(stored.where(waiting), [*_CAMERA_DAY_LOAD, "rows_read"], "anti"))
+    for load_date in grown:
+        summary.write(summary.next_version(), changed.where(F.col("load_date") == load_date))
+
+
+def _start_of(day: date) -> Column:
+    return F.timestamp_seconds(F.lit((day - _EPOCH).days * DAY))
 
 
 def _sum_up_loads(traffic: DataFrame) -> DataFrame:
-    readings = traffic.where(present("camera_id", "event_ts")).select(
+    readings = traffic.groupBy(
         "record_id",
         "camera_id",
         utc_date("event_ts").alias("event_date"),
-        utc_date("sent_ts").alias("load_date"),
+        "load_date",
         SPEED.only("current_speed").alias("speed"),
         "road_closure",
-    )
-    return (
-        readings.distinct()
-        .groupBy(_CAMERA_DAY_LOAD)
-        .agg(
-            F.min("speed").alias("min_speed"),
-            F.count("*").alias("readings"),
-            F.count_if("road_closure").alias("closure_reports"),
-            F.count("speed").alias("speeds"),
-            F.sum("speed").alias("speed_sum"),
-        )
+    ).count()
+    return readings.groupBy(_CAMERA_DAY_LOAD).agg(
+        F.min("speed").alias("min_speed"),
+        F.count("*").alias("readings"),
+        F.count_if("road_closure").alias("closure_reports"),
+        F.count("speed").alias("speeds"),
+        F.sum("speed").alias("speed_sum"),
+        F.sum("count").alias("rows_read"),
     )
 
 

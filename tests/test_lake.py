@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.functions.clock import DAY
 from milepost.plans.lake import sql
 from milepost.plans.lake.merges import lake_merge_backlog, service_directory_merge
 from milepost.plans.lake.storage import (
@@ -135,3 +136,16 @@ def test_the_summary_goes_on_after_its_last_load_and_takes_none_twice(spark, awk
     assert max(row["last_load_date"] for row in early) == date(2024, 3, 3)
     for _ in range(2):
         assert_same_rows(traffic_summary_refresh(spark, awkward_dir, target), whole)
+
+
+def test_the_summary_counts_records_that_join_a_load_long_after_it_was_merged(spark, tmp_path):
+    def refreshed(*readings: tuple[str, int, float]) -> list[tuple]:
+        rows = [record(name, day * DAY, camera_id="gate", current_speed=speed) for name, day, speed in readings]
+        write_table(tmp_path, "traffic_records", rows)
+        summary = traffic_summary_refresh(spark, str(tmp_path), str(tmp_path / "summary"))
+        return sorted((row["event_date"].day, row["readings"], row["mean_speed"]) for row in rows_of(summary))
+
+    assert refreshed(("old", 0, 10.0), ("new", 9, 50.0)) == [(1, 1, 10.0), (10, 1, 50.0)]
+    assert refreshed(("old", 0, 10.0), ("recovered", 0, 30.0)) == refreshed() == [(1, 2, 20.0), (10, 1, 50.0)]
+    stored = VersionedTable(spark, str(tmp_path / "summary"))
+    assert stored.last_version() == 2 and [row.load_date.day for row in stored.changes(2).collect()] == [1]
