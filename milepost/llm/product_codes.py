@@ -1,9 +1,9 @@
 """Spherical-cap filters from random product codes (Becker, Ducas, Gama and Laarhoven, 2016).
 
 A filter is a direction, and a unit vector passes it if their inner product reaches a threshold.
-A code turns the space at random and cuts it into blocks, each with a few hundred random words.
-Its directions are all combinations of one word per block. There are billions of them, yet those
-that a vector passes are listed from its few hundred inner products with the words.
+The space is turned at random, and a code deals its axes into blocks, each with a few hundred random
+words. Its directions are all combinations of one word per block. There are billions of them, yet
+those that a vector passes are listed from its few hundred inner products with the words.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CODES = 8
+CODES = 32
 # Shorter vectors are padded with zeros to a multiple of this, where the caps are small enough to list.
 WIDTH_STEP = 64
 
-_DIRECTIONS_PER_VECTOR = 64
+_DIRECTIONS_PER_VECTOR = 512
 _MAX_BITS_PER_BLOCK = 9
 _CALIBRATION_PAIRS = 4096
 
+# For each block, its axes and its words as columns.
+Code = list[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class CodeShape:
@@ -34,16 +37,20 @@ class CodeShape:
     @classmethod
     def for_vectors(cls, count: int, width: int, seed: int) -> CodeShape:
         """So many directions that unrelated vectors seldom meet in one, however many vectors there are."""
-        bits = max((count * _DIRECTIONS_PER_VECTOR).bit_length(), 16)
+        bits = max((count * _DIRECTIONS_PER_VECTOR // CODES).bit_length(), 14)
         blocks = math.ceil(bits / _MAX_BITS_PER_BLOCK)
         return cls(width, blocks, 2 ** math.ceil(bits / blocks), seed)
 
 
 class ProductCodes:
-    """Several independent codes, because a vector may lie far from all directions of a single one."""
+    """Many independent codes, because a vector may lie far from all directions of a single one.
+
+    With few codes the threshold must be low for the sake of such vectors, and all others pass needlessly many filters.
+    """
 
     def __init__(self, shape: CodeShape) -> None:
         self._shape, self._random = shape, np.random.default_rng([shape.seed, shape.width])
+        self._rotation = np.linalg.qr(self._random.standard_normal((shape.width, shape.width)))[0].astype(np.float32)
         self._codes = [self._draw_code() for _ in range(CODES)]
 
     def threshold_for(self, cosine: float, recall: float) -> float:
@@ -54,7 +61,7 @@ class ProductCodes:
         one, aside = self._random.standard_normal((2, _CALIBRATION_PAIRS, self._shape.width))
         one = unit_rows(one)
         aside = unit_rows(aside - one * (aside * one).sum(axis=1, keepdims=True))
-        other = cosine * one + math.sqrt(1 - cosine**2) * aside
+        one, other = self._turned(one), self._turned(cosine * one + math.sqrt(1 - cosine**2) * aside)
         reached = np.full(len(one), -np.inf)
         for code in self._codes:
             scores = np.stack([self._scores(one, code), self._scores(other, code)])
@@ -68,11 +75,12 @@ class ProductCodes:
         Directions grow block by block, and only while the best words of the other blocks could still lift
         them over the threshold. So the work follows the length of the list.
         """
-        found = []
+        found, turned = [], self._turned(vectors)
         for number, code in enumerate(self._codes):
-            scores = self._scores(vectors, code)
+            scores = self._scores(turned, code)
             best = scores.max(axis=2)
-            row, filters, slack = np.arange(len(vectors)), np.full(len(vectors), number), best.sum(axis=1) - threshold
+            row = np.flatnonzero(best.sum(axis=1) >= threshold)
+            filters, slack = np.full(len(row), number), best[row].sum(axis=1) - threshold
             for block in range(self._shape.blocks):
                 left = scores[row, block] + (slack - best[row, block])[:, None]
                 partial, word = np.nonzero(left >= 0)
@@ -83,19 +91,22 @@ class ProductCodes:
         return row[order], filters[order]
 
     def direction(self, number: int) -> np.ndarray:
-        code, *words = np.unravel_index(number, [CODES] + [self._shape.words] * self._shape.blocks)
-        return sum(self._codes[code][:, block * self._shape.words + word] for block, word in enumerate(words))
-
-    def _draw_code(self) -> np.ndarray:
-        """The words of all blocks as columns, in the coordinates of the vectors."""
-        width, blocks, words = self._shape.width, self._shape.blocks, self._shape.words
-        turned = np.array_split(np.linalg.qr(self._random.standard_normal((width, width)))[0], blocks, axis=1)
-        drawn = [axes @ unit_rows(self._random.standard_normal((words, axes.shape[1]))).T for axes in turned]
-        return (np.concatenate(drawn, axis=1) / math.sqrt(blocks)).astype(np.float32)
-
-    def _scores(self, vectors: np.ndarray, code: np.ndarray) -> np.ndarray:
-        scores = vectors.astype(np.float32) @ code[: vectors.shape[1]]
-        return scores.reshape(len(vectors), self._shape.blocks, self._shape.words)
+        code, *chosen = np.unravel_index(number, [CODES] + [self._shape.words] * self._shape.blocks)
+        return sum(self._rotation[:, axes] @ words[:, word] for (axes, words), word in zip(self._codes[code], chosen))
+
+    def _draw_code(self) -> Code:
+        shape, code = self._shape, []
+        for axes in np.array_split(self._random.permutation(shape.width), shape.blocks):
+            words = unit_rows(self._random.standard_normal((shape.words, len(axes)))) / math.sqrt(shape.blocks)
+            code.append((axes, words.T.astype(np.float32)))
+        return code
+
+    def _turned(self, vectors: np.ndarray) -> np.ndarray:
+        return vectors.astype(np.float32) @ self._rotation[: vectors.shape[1]]
+
+    @staticmethod
+    def _scores(turned: np.ndarray, code: Code) -> np.ndarray:
+        return np.stack([turned[:, axes] @ words for axes, words in code], axis=1)
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
