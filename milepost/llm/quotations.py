@@ -47,12 +47,14 @@ def link_quotations(messages: DataFrame, min_evidence: int = MIN_EVIDENCE) -> Da
     text = F.regexp_replace(F.replace(text_or_empty(), F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
     content = F.xxhash64(F.isnull("role"), "role", text_or_empty()).alias("content")
     keyed = messages.select(F.struct("sent", "message_id", content).alias("key"), "role", text.alias("text"))
-    parsed = keyed.select("key", _passages(F.col("text")).alias("passages")).dropDuplicates(["key"])
-    parsed = numbered(parsed.orderBy("key"), "number")
-    parents = materialize(_parents(parsed, min_evidence))
-    placed = parsed.select("key", "number").join(_threads(parsed.select("number"), parents), "number")
-    own_words = F.btrim(F.regexp_replace(F.regexp_replace("text", _QUOTED_LINE, ""), r"\n{3,}", "\n\n"), F.lit(" \t\n"))
-    texts = keyed.withColumn("text", own_words).dropDuplicates(["key"])
+    keyed = keyed.withColumn("passages", _passages(F.col("text")))
+    # The messages are read and parsed once, and only their keys are sorted.
+    stored = materialize(keyed.withColumn("text", _own_words(F.col("text"))))
+    numbers = numbered(stored.select("key").distinct().orderBy("key"), "number")
+    parsed = stored.select("key", "passages").dropDuplicates(["key"]).join(numbers, "key")
+    parents = materialize(_parents(_originals(parsed, numbers.count()), min_evidence))
+    placed = numbers.join(_threads(numbers.select("number"), parents), "number")
+    texts = stored.drop("passages").dropDuplicates(["key"])
     return texts.join(placed, "key").select(
         "key.message_id", "role", "text", "turn", "number", "parent", "thread", "branch"
     )
@@ -79,6 +81,11 @@ def format_conversations(linked: DataFrame, max_turns: int = MAX_TURNS, template
     )
 
 
+def _own_words(text: Column) -> Column:
+    unquoted = F.regexp_replace(text, _QUOTED_LINE, "")
+    return F.btrim(F.regexp_replace(unquoted, r"\n{3,}", "\n\n"), F.lit(" \t\n"))
+
+
 def _passages(text: Column) -> Column:
     """The distinct lines and sentences of a text: their quote ``level``, ``hash`` and ``length``."""
 
@@ -87,8 +94,9 @@ def _passages(text: Column) -> Column:
         return F.struct(level.alias("level"), F.btrim(line, F.lit(" \t>")).alias("words"))
 
     def digest(passage: Column) -> Column:
+        # Spaces are most of what goes, and cost far less to remove without the pattern.
         return let(
-            F.regexp_replace(passage["words"], _NOT_ALPHANUMERIC, ""),
+            F.regexp_replace(F.replace(passage["words"], F.lit(" ")), _NOT_ALPHANUMERIC, ""),
             lambda plain: F.struct(
                 passage["level"].alias("level"), F.xxhash64(plain).alias("hash"), F.length(plain).alias("length")
             ),
@@ -115,21 +123,21 @@ def _sentences(lines: Column) -> Column:
     return F.flatten(F.transform(paragraphs, lambda paragraph: let(F.split(paragraph, _SENTENCE_END), levelled)))
 
 
-def _parents(parsed: DataFrame, min_evidence: int) -> DataFrame:
+def _parents(quotes: DataFrame, min_evidence: int) -> DataFrame:
     """The ``parent`` of each message ``number`` that has one."""
-    votes = _originals(parsed).groupBy("number", "level", "original").agg(F.sum("length").alias("matched"))
+    votes = quotes.groupBy("number", "level", "original").agg(F.sum("length").alias("matched"))
     votes = votes.withColumn("quoted", F.sum("matched").over(Window.partitionBy("number", "level")))
     credible = votes.where(f"original IS NOT NULL AND matched >= least({min_evidence:d}, quoted)")
     return credible.groupBy("number").agg(F.expr("max(struct(-level, matched, original)).original AS parent"))
 
 
-def _originals(parsed: DataFrame) -> DataFrame:
+def _originals(parsed: DataFrame, messages: int) -> DataFrame:
     """Each quoted passage with its ``original``, or null.
 
     A greeting may stand in most messages. So a passage's uses are ordered within periods, and then the
-    periods among themselves; neither are more than the square root of the number of messages.
+    periods among themselves; neither are more than the square root of the number of ``messages``.
     """
-    period = F.expr(f"number div {math.isqrt(parsed.count()) + 1}").alias("period")
+    period = F.expr(f"number div {math.isqrt(messages) + 1}").alias("period")
     uses = parsed.select("number", period, F.inline("passages"))
     before = (Window.unboundedPreceding, -1)
     in_period = Window.partitionBy("hash", "period").orderBy("number").rangeBetween(*before)
