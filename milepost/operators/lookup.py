@@ -25,9 +25,14 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     The table is written out and measured. A small one is broadcast; a large one is shuffled,
     with the busy keys of ``rows`` spread over several tasks.
     """
+    path = fresh_folder(rows.sparkSession, "lookup")
+    return join_stored(rows, materialize(table, path), path, keys, how)
+
+
+def join_stored(rows: DataFrame, table: DataFrame, path: str, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_lookup`` for a table that is stored at ``path`` already."""
     spark = rows.sparkSession
-    path, limit = fresh_folder(spark, "lookup"), BROADCAST_BYTES.of(spark)
-    table = materialize(table, path)
+    limit = BROADCAST_BYTES.of(spark)
     if Location(spark, path).size() <= limit and table.count() * _LEAST_ROW_BYTES <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, work_per_key(rows, keys), how)
@@ -44,7 +49,8 @@ def salted_join(rows: DataFrame, table: DataFrame, work: DataFrame, how: str = "
     """An inner or left shuffle join on the key columns of ``work``, which says how many ``tasks`` a key deserves.
 
     A key's ``rows`` are dealt out over its tasks, and its rows of ``table`` go to each of them.
-    Only the heaviest keys are spread, as many as there are partitions; the others join as usual.
+    The heaviest keys are spread, as many as there are partitions. Any other key is lighter than all
+    of them, so it holds less than one partition's share of the work, and joins as usual.
     """
     keys, partitions = work.drop("tasks").columns, shuffle_partitions(rows.sparkSession)
     heaviest = work.where(F.col("tasks") > 1).orderBy(F.desc("tasks"), *keys).limit(partitions)

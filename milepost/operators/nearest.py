@@ -23,12 +23,13 @@ from milepost.functions.geo import (
     lie_within,
     unit_vector,
 )
-from milepost.operators.lookup import join_lookup
+from milepost.operators.lookup import join_lookup, join_stored
 from milepost.operators.proximity import join_within
 from milepost.sources.scratch import fresh_folder, materialize
 from milepost.sources.versioned import VersionedTable
 
 SITE = Point("site_latitude", "site_longitude")
+PAGE_SITES = 1024
 
 _CELL = ["cell_y", "cell_x"]
 # Cells per degree.
@@ -87,30 +88,40 @@ def _candidates(cells: DataFrame, sites: DataFrame, kind: str, k: int) -> DataFr
     return reduce(DataFrame.union, found)
 
 
-def summarise_sites_within(rows: DataFrame, sites: DataFrame, kind: str, radius_km: float) -> DataFrame:
+def summarise_sites_within(
+    rows: DataFrame, sites: DataFrame, kind: str, radius_km: float, page_sites: int = PAGE_SITES
+) -> DataFrame:
     """The rows that have sites within the radius, with ``sites``, sorted ``kinds`` and ``nearest_km``.
 
-    Every row joins exactly one row, that of its cell, so no pairs of row and site are shuffled.
+    The rows must be distinct. Each joins the pages of its cell, which list up to ``page_sites`` sites
+    each, so no pairs of row and site are shuffled and no list grows with the density of the sites.
     """
+    columns, path = rows.columns, fresh_folder(rows.sparkSession, "pages")
     rows = rows.select("*", *cell_of(_SUMMARY_GRID))
-    cells = _sites_by_cell(materialize(rows.select(_CELL).distinct()), sites, kind, radius_km)
-    placed = computed_once(join_lookup(rows, cells, _CELL), {"_place": unit_vector()})
+    cells = materialize(rows.select(_CELL).distinct())
+    pages = materialize(_site_pages(cells, sites, kind, radius_km, page_sites), path)
+    placed = computed_once(join_stored(rows, pages, path, _CELL), {"_place": unit_vector()})
     in_reach = F.filter("_rim", lambda site: lie_within(site, F.col("_place"), radius_km))
     distances = F.transform("_closest", lambda site: distance_km(HERE, Point.of(site)))
-    return (
-        computed_once(placed, {"_rim_kinds": in_reach["kind"]})
-        .select(
-            *rows.drop(*_CELL).columns,
-            (F.col("_sure") + F.size("_rim_kinds")).cast("int").alias("sites"),
-            F.sort_array(F.array_union("_sure_kinds", "_rim_kinds")).alias("kinds"),
-            F.array_min(distances).alias("nearest_km"),
+    summaries = computed_once(placed, {"_rim_kinds": in_reach["kind"]}).select(
+        *columns,
+        (F.col("_sure") + F.size("_rim_kinds")).alias("sites"),
+        F.array_union("_sure_kinds", "_rim_kinds").alias("kinds"),
+        F.array_min(distances).alias("nearest_km"),
+    )
+    if not pages.where("_page > 0").isEmpty():
+        summaries = summaries.groupBy(columns).agg(
+            F.sum("sites").alias("sites"),
+            F.array_distinct(F.flatten(F.collect_set("kinds"))).alias("kinds"),
+            F.min("nearest_km").alias("nearest_km"),
         )
-        .where(F.col("sites") > 0)
+    return summaries.where("sites > 0").select(
+        *columns, F.col("sites").cast("int"), F.sort_array("kinds").alias("kinds"), "nearest_km"
     )
 
 
-def _sites_by_cell(cells: DataFrame, sites: DataFrame, kind: str, radius_km: float) -> DataFrame:
-    """Per cell: the sites in reach from all of it, summed up, and two short lists of sites to measure.
+def _site_pages(cells: DataFrame, sites: DataFrame, kind: str, radius_km: float, page_sites: int) -> DataFrame:
+    """Per cell and ``_page``: the sites in reach from all of the cell, summed up, and two lists of sites to measure.
 
     The radius may or may not reach those on the ``_rim``, and any of the ``_closest`` may be the nearest.
     """
@@ -119,13 +130,16 @@ def _sites_by_cell(cells: DataFrame, sites: DataFrame, kind: str, radius_km: flo
     pairs = join_within(points, cells, cell_centre(_SUMMARY_GRID), radius_km + slack)
     km = F.col("distance_km")
     sure = km <= radius_km - slack
+    so_far = Window.partitionBy(_CELL).orderBy(km).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    listed = F.count_if(~sure | F.col("_close")).over(so_far)
     return (
-        pairs.withColumn("_least_km", F.min(km).over(Window.partitionBy(_CELL)))
-        .groupBy(_CELL)
+        pairs.withColumn("_close", km <= F.min(km).over(so_far) + 2 * slack)
+        .withColumn("_page", F.floor((listed - 1) / page_sites))
+        .groupBy(*_CELL, "_page")
         .agg(
             F.count_if(sure).alias("_sure"),
             F.collect_set(F.when(sure, F.col(kind))).alias("_sure_kinds"),
             F.collect_list(F.when(~sure, unit_vector().withField("kind", F.col(kind)))).alias("_rim"),
-            F.collect_set(F.when(km <= F.col("_least_km") + 2 * slack, F.struct(*HERE))).alias("_closest"),
+            F.collect_set(F.when(F.col("_close"), F.struct(*HERE))).alias("_closest"),
         )
     )

@@ -11,11 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.functions.geo import Point
+from milepost.functions.geo import Point, cell_of
+from milepost.operators import nearest
 from milepost.operators.components import touching_groups
 from milepost.operators.grid_graph import least_cost_to, page_rank
 from milepost.operators.lookup import join_lookup, salted_join, work_per_key
-from milepost.operators.nearest import nearest_sites, summarise_sites_within
+from milepost.operators.nearest import PAGE_SITES, nearest_sites, summarise_sites_within
 from milepost.operators.proximity import join_within
 from milepost.plans.fleet.sql import TRIP_POINTS
 from milepost.plans.fleet.tracks import thinned_tracks, track_simplify
@@ -67,7 +68,8 @@ def test_nearest_sites_are_found_however_far(spark):
     assert_same_rows(nearest_sites(rows, "id", places, "site", "kind", 3).select("id", "rank_no", "site"), expected)
 
 
-def test_sites_within_a_radius_are_summed_up_exactly(spark):
+@pytest.mark.parametrize("page_sites", [1, PAGE_SITES])
+def test_sites_within_a_radius_are_summed_up_exactly(spark, page_sites):
     points, sites = scattered(5, 300), scattered(6, 200)
     places = rows_frame(spark, SITES, sites).withColumn("kind", F.col("site") % 17)
     expected = [
@@ -80,10 +82,23 @@ def test_sites_within_a_radius_are_summed_up_exactly(spark):
         for point in points
         if (near := [site for site in sites if km(point, site) <= 6])
     ]
-    summary = summarise_sites_within(rows_frame(spark, POINTS, points), places, "kind", 6)
+    summary = summarise_sites_within(rows_frame(spark, POINTS, points), places, "kind", 6, page_sites)
     assert_same_rows(summary.drop("latitude", "longitude"), expected)
 
 
+def test_a_crowd_of_sites_is_listed_in_short_pages_and_counted_whole(spark):
+    point = (1, 52.0, -1.0)
+    # Two hundred on one spot nearby, and as many in a line across the edge of the radius.
+    sites = [(n, 52.001 if n < 200 else 52.053 + (n - 200) / 100_000, -1.0) for n in range(400)]
+    rows, places = rows_frame(spark, POINTS, [point]), rows_frame(spark, SITES, sites).withColumn("kind", F.lit("any"))
+    pages = nearest._site_pages(rows.select(*cell_of(nearest._SUMMARY_GRID)), places, "kind", 6, 16)
+    assert pages.agg(F.max(F.greatest(F.size("_rim"), F.size("_closest")))).first()[0] == 16
+    in_reach = sum(km(point, site) <= 6 for site in sites)
+    expected = [{"sites": in_reach, "kinds": ["any"], "nearest_km": km(point, sites[0])}]
+    assert 200 < in_reach < 400
+    assert_same_rows(summarise_sites_within(rows, places, "kind", 6, 16).drop(*rows.columns), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_is_salted_and_a_small_one_broadcast(spark, request, how):
     pairs = [(n, None if n % 50 == 0 else 7 if n % 3 else n) for n in range(600)]
