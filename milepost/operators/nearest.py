@@ -130,16 +130,17 @@ def _site_pages(cells: DataFrame, sites: DataFrame, kind: str, radius_km: float,
     pairs = join_within(points, cells, cell_centre(_SUMMARY_GRID), radius_km + slack)
     km = F.col("distance_km")
     sure = km <= radius_km - slack
-    so_far = Window.partitionBy(_CELL).orderBy(km).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    listed = F.count_if(~sure | F.col("_close")).over(so_far)
+    cell = Window.partitionBy(_CELL)
+    # The window leaves a cell's rows side by side, so this numbers them without sorting them again.
+    number = F.monotonically_increasing_id() % F.col("_around")
     return (
-        pairs.withColumn("_close", km <= F.min(km).over(so_far) + 2 * slack)
-        .withColumn("_page", F.floor((listed - 1) / page_sites))
+        pairs.withColumns({"_least_km": F.min(km).over(cell), "_around": F.count("*").over(cell)})
+        .withColumn("_page", F.floor(number / page_sites))
         .groupBy(*_CELL, "_page")
         .agg(
             F.count_if(sure).alias("_sure"),
             F.collect_set(F.when(sure, F.col(kind))).alias("_sure_kinds"),
             F.collect_list(F.when(~sure, unit_vector().withField("kind", F.col(kind)))).alias("_rim"),
-            F.collect_set(F.when(F.col("_close"), F.struct(*HERE))).alias("_closest"),
+            F.collect_set(F.when(km <= F.col("_least_km") + 2 * slack, F.struct(*HERE))).alias("_closest"),
         )
     )
