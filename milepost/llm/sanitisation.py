@@ -66,8 +66,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The rows with their ``text`` sanitised, and the ``spans`` of the original that were replaced.
 
     Spans count code points, with the end exclusive. They are listed by kind (email, ip, card, phone,
-    protected, term) and then from the left. A term counts as disclosing only if it is near the same
-    entity in two or more rows, because a single meeting estimates nothing.
+    protected, term) and then from the left. Every entity is protected, also one that a single row mentions.
 
     A text without an entity, a null and an empty one are unchanged and have no spans. Long texts count
     whole. Repeated rows each count. Overlapping spans are replaced as one, named by the first. No rows
@@ -101,12 +100,10 @@ def _disclosing_spans(docs: DataFrame, exposed: DataFrame, policy: Policy) -> Da
     neighbours = texts.mapInArrow(functools.partial(_neighbours, policy=policy), _NEIGHBOUR)
     neighbours = materialize(neighbours.withColumn("entity", F.xxhash64("entity")))
     near = neighbours.select("*", _forms(policy))
-    pairs = near.groupBy("entity", "form").agg(
-        F.count("*").alias("together"), (F.min("document") < F.max("document")).alias("recurs")
-    )
+    pairs = near.groupBy("entity", "form").agg(F.count("*").alias("together"))
     contexts = neighbours.groupBy("entity").agg(F.count("*").alias("context"))
     # Stored, so that Spark can split the joins where one entity or form has very many pairs.
-    pairs = materialize(pairs.where("recurs")).join(materialize(contexts), "entity").join(corpus, "form")
+    pairs = materialize(pairs).join(materialize(contexts), "entity").join(corpus, "form")
     information = F.log(positions / F.col("context"))
     mutual_information = information + F.log(F.col("together") / F.col("in_corpus"))
     disclosing = pairs.where(mutual_information > policy.max_disclosure * information).select("entity", "form")

@@ -1,4 +1,4 @@
-"""The insults and the address here are made up for the tests."""
+"""The insults, the name and the address here are made up for the tests."""
 
 from __future__ import annotations
 
@@ -22,7 +22,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     write_labels(tmp_path, {i: int(i % 4 == 0) for i in range(160)})
     long = prose(300, 30_000)
     rows += [rows[1], (201, rows[2][1].upper()), (300, long), (301, long + " more"), (302, None), (303, "")]
-    rows += [(None, prose(304), None, None), (305, "Write to kim@example.org.")]
+    rows += [(None, prose(304), None, None), (305, "Write to Qwerto at kim@example.org.")]
+    rows += [(i, f"Write to us at noon. {prose(i)}") for i in range(310, 320)]
     docs, kept = documents(spark, rows), {}
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -33,7 +34,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
 
     assert ids["toxicity"] == Counter(row[0] for row in rows if "blockhead" not in (row[1] or ""))
     assert ids["simhash_near_dedup"] == ids["toxicity"] - Counter([1, 201, 301, 303])
-    assert set(kept["pii"]) - set(kept["simhash_near_dedup"]) == {(305, "Write to [EMAIL].", 17)}
+    assert set(kept["pii"]) - set(kept["simhash_near_dedup"]) == {(305, "Write to  at [EMAIL].", 21)}
     assert ids["pii"] == ids["simhash_near_dedup"]
     assert set(kept["source_mixing"]) <= set(kept["pii"]) and max(ids["source_mixing"].values()) == 2
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))

@@ -76,9 +76,9 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
         1: "Write to  in am* at [EMAIL].",
         2: "😀 Ask [EMAIL] for  in am*, town*.",
         3: "town* office: [EMAIL]",
-        4: "Write to Qwerto at [EMAIL].",
-        5: "The office has [PROTECTED] and takes .",
-        6: "Ask for  for [PROTECTED], not glimmer fevers.",
+        4: "Write to  at [EMAIL].",
+        5: "The office  [PROTECTED] and ta* .",
+        6: "Ask for  for [PROTECTED], no* glimmer feve*.",
     }
 
 
