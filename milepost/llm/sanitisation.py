@@ -1,7 +1,7 @@
 """Removing personal data, and the words that would give it away (after Sánchez and Batet, 2016).
 
-Blanking an address helps little if a rare word beside it stands beside the same address elsewhere.
-For a word position drawn from the whole corpus, let ``c`` be "it is near this entity" and ``t`` "it
+Blanking an address helps little if a rare word in the same document points to it just as well. For a
+word position drawn from the whole corpus, let ``c`` be "its document mentions this entity" and ``t`` "it
 holds this term". The term's *disclosure* is the share of the entity's information that it carries:
 
     PMI(c; t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c)
@@ -14,9 +14,7 @@ Only documents that mention an entity are stored or shuffled; the others just ad
 
 from __future__ import annotations
 
-import bisect
-import functools
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -33,11 +31,12 @@ TERM = r"[\p{L}\p{N}]+"
 SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "replacement": pa.string()})
-_NEIGHBOUR = "document long, entity string, term string, start int, end int"
-_NEIGHBOUR_TYPE = pa.struct(
-    {"document": pa.int64(), "entity": pa.string(), "term": pa.string(), "start": pa.int32(), "end": pa.int32()}
+_CONTENTS = "struct<entities: array<string>, words: long, terms: map<string, int>>"
+_CONTENTS_TYPE = pa.struct(
+    {"entities": pa.list_(pa.string()), "words": pa.int64(), "terms": pa.map_(pa.string(), pa.int32())}
 )
-_NEIGHBOURS_AT_ONCE = 50_000
+# So many of the commonest forms have their counts broadcast. This saves shuffling, and changes no result.
+_COMMON_FORMS = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,13 +44,11 @@ class Policy:
     """What is protected, and how much of it a term may disclose.
 
     ``protected_terms`` are words or phrases that are protected beside the identifiers, in any case.
-    A term is near an entity within ``context_words`` on either side. ``prefix_lengths`` are the
-    generalisations to try: with 4, ``Ambleside`` becomes ``ambl*``.
+    ``prefix_lengths`` are the generalisations to try: with 4, ``Ambleside`` becomes ``ambl*``.
     """
 
     protected_terms: tuple[str, ...] = ()
     max_disclosure: float = 0.9
-    context_words: int = 10
     prefix_lengths: tuple[int, ...] = (4, 2)
 
     def mentions(self, text: str) -> list[Mention]:
@@ -67,6 +64,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Spans count code points, with the end exclusive. They are listed by kind (email, ip, card, phone,
     protected, term) and then from the left. Every entity is protected, also one that a single row mentions.
+    A term that discloses an entity is replaced wherever it stands in a row that mentions that entity.
 
     A text without an entity, a null and an empty one are unchanged and have no spans. Long texts count
     whole. Repeated rows each count. Overlapping spans are replaced as one, named by the first. No rows
@@ -82,37 +80,75 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     # Marked as it is so that Spark doesn't search each text once for the filter and again for the column.
     searched = docs.select(whole_row(), entity_spans.asNondeterministic()("text").alias("spans"))
     exposed = materialize(searched.where("size(spans) > 0").withColumn("document", F.monotonically_increasing_id()))
-    judged = exposed.join(_disclosing_spans(docs, exposed, policy), "document", "left")
-    judged = judged.select("row", F.concat("spans", F.coalesce("terms", F.array())).alias("spans"))
+    judged = exposed.join(_replacements(docs, exposed, policy), "document", "left")
+    terms = F.arrow_udf(_term_spans, SPANS)("row.text", "spans", "replacements")
+    judged = judged.select("row", F.concat("spans", terms).alias("spans"))
     text = F.arrow_udf(_replace_spans, "string")("row.text", "spans")
     untouched = unpack_row(searched.where("size(spans) = 0"), text=F.col("row.text"), spans=F.col("spans"))
     return untouched.union(unpack_row(judged, text=text, spans=F.col("spans")))
 
 
-def _disclosing_spans(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``document``, the spans ``terms`` of the words that disclose an entity near them."""
+def _replacements(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``document``, the ``replacements`` of its terms that disclose one of its entities."""
     terms = docs.select(F.explode(F.regexp_extract_all(text_or_empty(), F.lit(TERM), 0)).alias("term"))
     forms = terms.groupBy("term").count().select("count", _forms(policy))
     corpus = materialize(forms.groupBy("form").agg(F.sum("count").alias("in_corpus")))
     positions = corpus.where(~F.col("form").endswith("*")).agg(F.sum("in_corpus")).first()[0] or 1
 
-    texts = exposed.select("document", "row.text")
-    neighbours = texts.mapInArrow(functools.partial(_neighbours, policy=policy), _NEIGHBOUR)
-    neighbours = materialize(neighbours.withColumn("entity", F.xxhash64("entity")))
-    near = neighbours.select("*", _forms(policy))
-    pairs = near.groupBy("entity", "form").agg(F.count("*").alias("together"))
-    contexts = neighbours.groupBy("entity").agg(F.count("*").alias("context"))
+    def discloses(together: str) -> Column:
+        information = F.log(positions / F.col("context"))
+        return information + F.log(F.col(together) / F.col("in_corpus")) > policy.max_disclosure * information
+
+    contents = materialize(_contents(exposed, policy))
+    met = contents.select("document", "terms").join(materialize(_contexts(contents)), "document")
+    met = met.select("document", "entity", "context", F.explode("terms").alias("term", "count"))
+    common = F.broadcast(corpus.orderBy(F.desc("in_corpus"), "form").limit(_COMMON_FORMS))
+    met = met.select("*", _forms(policy)).join(common, "form", "left")
+    # A form needs no counting if it would stay below the threshold even as every word of the context.
+    met = met.where(F.col("in_corpus").isNull() | discloses("context")).drop("in_corpus")
+    pairs = met.groupBy("entity", "context", "form").agg(F.sum("count").alias("together"))
     # Stored, so that Spark can split the joins where one entity or form has very many pairs.
-    pairs = materialize(pairs).join(materialize(contexts), "entity").join(corpus, "form")
-    information = F.log(positions / F.col("context"))
-    mutual_information = information + F.log(F.col("together") / F.col("in_corpus"))
-    disclosing = pairs.where(mutual_information > policy.max_disclosure * information).select("entity", "form")
+    disclosing = materialize(pairs).join(corpus, "form").where(discloses("together")).select("entity", "form")
 
-    words = near.join(materialize(disclosing), ["entity", "form"]).groupBy("document", "start", "end", "term")
+    words = met.join(materialize(disclosing), ["entity", "form"]).groupBy("document", "term")
     words = words.agg(F.min("level").alias("first"), F.max("level").alias("last")).where("first = 0")
-    replacement = F.coalesce(F.get(_generalisations(policy), F.col("last") + 1), F.lit("")).alias("replacement")
-    span = F.struct(F.lit("term").alias("kind"), "start", "end", replacement)
-    return words.groupBy("document").agg(F.sort_array(F.collect_list(span)).alias("terms"))
+    replacement = F.coalesce(F.get(_generalisations(policy), F.col("last") + 1), F.lit(""))
+    replacements = F.map_from_entries(F.collect_list(F.struct("term", replacement)))
+    return words.groupBy("document").agg(replacements.alias("replacements"))
+
+
+def _contents(exposed: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``document``, its distinct ``entities``, its number of ``words``, and its ``terms`` with their counts.
+
+    Words inside a mention count, as they do in the corpus.
+    """
+
+    @F.arrow_udf(_CONTENTS)
+    def contents(texts: pa.Array) -> pa.Array:
+        # Converted one by one, because the terms of a whole batch take much memory as Python objects.
+        rows = [pa.array([], _CONTENTS_TYPE)]
+        for text in each_text(texts):
+            entities = {f"{kind}:{value}" for kind, _, _, value in policy.mentions(text)}
+            terms = Counter(regex.findall(TERM, text))
+            rows.append(pa.array([(sorted(entities), terms.total(), list(terms.items()))], _CONTENTS_TYPE))
+        return pa.concat_arrays(rows)
+
+    return exposed.select("document", contents("row.text").alias("contents")).select("document", "contents.*")
+
+
+def _contexts(contents: DataFrame) -> DataFrame:
+    """Each ``entity`` with each ``document`` that mentions it, and ``context``: the words in all of those.
+
+    Entities with the same documents are disclosed by the same terms, so one stands for them all. Otherwise a long
+    list of addresses would pair each of them with each of its words.
+    """
+    mentions = contents.select("document", "words", F.explode("entities").alias("entity"))
+    mentions = mentions.withColumn("entity", F.xxhash64("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("words").alias("context"), F.bit_xor(F.xxhash64("document")).alias("documents")
+    )
+    chosen = entities.groupBy("documents", "context").agg(F.min("entity").alias("entity")).drop("documents")
+    return mentions.join(materialize(chosen), "entity").select("entity", "document", "context")
 
 
 def _generalisations(policy: Policy) -> Column:
@@ -129,29 +165,16 @@ def _forms(policy: Policy) -> Column:
     return F.posexplode(_generalisations(policy)).alias("level", "form")
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
-    rows = []
-    for batch in batches:
-        for document, text in zip(batch["document"].to_pylist(), each_text(batch["text"])):
-            for neighbour in _words_near_entities(text, policy):
-                rows.append((document, *neighbour))
-                if len(rows) == _NEIGHBOURS_AT_ONCE:
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, _NEIGHBOUR_TYPE))
-                    rows = []
-    yield pa.RecordBatch.from_struct_array(pa.array(rows, _NEIGHBOUR_TYPE))
-
-
-def _words_near_entities(text: str, policy: Policy) -> Iterator[tuple[str, str, int, int]]:
-    """Each entity with each word near it, once however many of its mentions the word is near."""
-    mentions, hidden = policy.mentions(text), bytearray(len(text))
-    for _, start, end, _ in mentions:
-        hidden[start:end] = b"\1" * (end - start)
-    words = [span for match in regex.finditer(TERM, text) if hidden.find(1, *(span := match.span())) < 0]
-    reached: dict[str, int] = {}
-    for kind, start, _, value in mentions:
-        entity, place = f"{kind}:{value}", bisect.bisect_left(words, (start,))
-        first, reached[entity] = max(place - policy.context_words, reached.get(entity, 0)), place + policy.context_words
-        yield from ((entity, text[left:right], left, right) for left, right in words[first : reached[entity]])
+def _term_spans(texts: pa.Array, mentions: pa.Array, replacements: pa.Array) -> pa.Array:
+    """A span for every occurrence, outside the mentions, of a term that has a replacement."""
+    spans = []
+    for text, found, own in zip(each_text(texts), mentions, replacements):
+        hidden, replaced = bytearray(len(text)), dict(own.as_py() or ())
+        for span in found.as_py():
+            hidden[span["start"] : span["end"]] = b"\1" * (span["end"] - span["start"])
+        words = (word for word in regex.finditer(TERM, text) if word[0] in replaced)
+        spans.append([("term", *word.span(), replaced[word[0]]) for word in words if hidden.find(1, *word.span()) < 0])
+    return pa.array(spans, pa.list_(_SPAN_TYPE))
 
 
 def _replace_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

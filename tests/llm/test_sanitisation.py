@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter, defaultdict
 
 from milepost.llm.identifiers import KINDS, find_identifiers
 from milepost.llm.queries import personal_data, read_corpus_table
@@ -34,6 +36,37 @@ def plain_spans(text: str) -> list[tuple]:
     return [(kind, *match.span()) for kind, match in matches if valid(kind, match[0])]
 
 
+def plain_term_spans(texts: dict[int, str]) -> list[tuple]:
+    """Every entity held against every word of its documents."""
+
+    def forms(word: re.Match) -> list[str]:
+        term = word[0].lower()
+        return [term, *(term[:length] + "*" for length in (4, 2) if len(term) >= length)]
+
+    def words(doc_ids) -> list[re.Match]:
+        return [word for doc_id in doc_ids for word in re.finditer(r"[^\W_]+", texts[doc_id])]
+
+    mentioning, disclosing, spans = defaultdict(set), defaultdict(set), []
+    for doc_id, text in texts.items():
+        for mention in find_identifiers(text):
+            mentioning[mention.kind, mention.value].add(doc_id)
+    everywhere = words(texts)
+    corpus = Counter(form for word in everywhere for form in forms(word))
+    for doc_ids in mentioning.values():
+        information = math.log(len(everywhere) / len(context := words(doc_ids)))
+        together = Counter(form for word in context for form in forms(word))
+        found = {form for form, count in together.items() if 1 + math.log(count / corpus[form]) / information > 0.9}
+        for doc_id in doc_ids:
+            disclosing[doc_id] |= found
+    for doc_id, found in disclosing.items():
+        hidden = plain_spans(texts[doc_id])
+        for word in words([doc_id]):
+            if word[0].lower() in found and all(end <= word.start() or word.end() <= start for _, start, end in hidden):
+                last = max(level for level, form in enumerate(forms(word)) if form in found)
+                spans.append((doc_id, *word.span(), [*forms(word), ""][last + 1]))
+    return sorted(spans, key=repr)
+
+
 def test_identifiers_are_found_as_the_plain_patterns_find_them():
     draw, seen = random.Random(0), set()
     parts = [*"@.-_+ ()é😀a07", "a@b.c", "255.", "256", "1.2.", "0001.", "4111 1111 1111 1111", "+1 555", "0100"]
@@ -78,10 +111,29 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
         3: "town* office: [EMAIL]",
         4: "Write to  at [EMAIL].",
         5: "The office  [PROTECTED] and ta* .",
-        6: "Ask for  for [PROTECTED], no* glimmer feve*.",
+        6: "Ask for  for [PROTECTED], no*  .",
     }
 
 
+def test_a_disclosing_term_goes_from_the_whole_of_each_document_that_mentions_the_entity(spark):
+    between = " ".join([FILLER[0][1]] * 2)
+    rows = [(i, f"Zyxa kim@example.org {between} ZYXA.") for i in range(3)]
+    rows += [(3, f"lee@example.org Qwerto {between}" + " Qwerto," * 30), (4, f"10.0.0.1 {between} Vexolin.")]
+    rows += [(5, "Ask for Zyxa.")]
+    assert dict(tuples(sanitise(documents(spark, rows + FILLER)), "doc_id", "text")) == dict(FILLER) | {
+        **dict.fromkeys(range(3), f" [EMAIL] {between} ."),
+        3: f"[EMAIL]  {between}" + " ," * 30,
+        4: f"[IP] {between} .",
+        5: "Ask for Zyxa.",
+    }
+
+
+def test_the_sample_corpus_loses_the_terms_that_a_plain_count_finds(spark, sample_dir):
+    docs = read_corpus_table(spark, sample_dir)
+    spans = sanitise(docs).selectExpr("doc_id", "inline(spans)").where("kind = 'term'").drop("kind")
+    assert tuples(spans) == plain_term_spans(dict(tuples(docs, "doc_id", "text")))
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "10.0.0.1"), *[(3, "x.10.0.0.1@example.org")] * 2, (4, "10.0.0.2; " * 20_000)]
     docs = documents(spark, rows)
