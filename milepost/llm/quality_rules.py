@@ -42,7 +42,7 @@ class Rules:
     """The fixed rules, and how outliers are judged.
 
     The bulk is the share ``support`` of a group. A normal distribution would lose the share
-    ``false_rejections``. A group needs ``min_group`` documents that pass the fixed rules.
+    ``false_rejections``. Any group short of the whole corpus needs ``min_group`` texts that pass the fixed rules.
     """
 
     min_words: int = 20
@@ -59,9 +59,9 @@ class Rules:
 def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """For each row of ``doc_id``, ``text``, ``lang`` and ``source``: its id, ``COUNTS`` and verdict.
 
-    The verdict is ``base_failed`` (a fixed rule), ``kept`` and ``distance`` (squared; null if not measured).
+    The verdict is ``base_failed`` (a fixed rule), ``kept`` and ``distance`` (squared; null if a fixed rule failed).
     Sources with too few documents are pooled within their language. If the pool is too small as well,
-    the fixed rules alone decide.
+    it is judged against its whole language, or else against the whole corpus, however small that is.
 
     A null text has no words, and fails. Long texts count whole. A null language or source is a group like
     any other. Repeated rows each get a verdict. Copies of a text count once towards the bulk, so that a mass
@@ -72,7 +72,8 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     axes = (f"{value} AS {axis}" for axis, value in _AXES.items())
     points = materialize(counted.where("NOT base_failed").selectExpr("origin", "text_hash", *axes).distinct())
     points = join_lookup(points, _groups(points, rules.min_group), ["origin"])
-    distances = with_robust_distance(points, list(_AXES), rules.support).select("origin", "text_hash", "distance")
+    distances = with_robust_distance(points, list(_AXES), rules.support)
+    distances = distances.where("judged").select("origin", "text_hash", "distance")
     limit = chi_square_quantile(1 - rules.false_rejections, len(_AXES))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
     judged = counted.join(materialize(distances), ["origin", "text_hash"], "left")
@@ -100,11 +101,21 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _groups(points: DataFrame, min_group: int) -> DataFrame:
-    """The ``group`` in which the documents of each ``origin`` are judged."""
-    sizes = points.groupBy("origin").count().withColumn("pooled", F.col("count") < min_group)
-    sizes = sizes.withColumn("group", F.expr("struct(origin.lang, pooled, if(pooled, NULL, origin.source) AS source)"))
-    sizes = sizes.withColumn("members", F.sum("count").over(Window.partitionBy("group")))
-    return sizes.where(F.col("members") >= min_group).select("origin", F.to_json("group").alias("group"))
+    """Each ``group`` to whose estimate the documents of an ``origin`` add. In just one of them they are ``judged``."""
+    sizes = materialize(points.groupBy("origin").count())
+    small, language = F.col("count") < min_group, Window.partitionBy("origin.lang")
+    own = (
+        F.when(~small, "source")
+        .when(F.sum(F.when(small, F.col("count"))).over(language) >= min_group, "pool")
+        .when(F.sum("count").over(language) >= min_group, "language")
+        .otherwise("corpus")
+    )
+    scopes = F.array(F.when(small, "pool").otherwise("source"), F.lit("language"), F.lit("corpus"))
+    groups = sizes.withColumn("own", own).withColumn("scope", F.explode(scopes))
+    lang, source = "if(scope = 'corpus', NULL, origin.lang)", "if(scope = 'source', origin.source, NULL)"
+    group = f"to_json(struct(scope, {lang} AS lang, {source} AS source)) AS group"
+    groups = groups.selectExpr("origin", group, "scope = own AS judged")
+    return groups.join(groups.where("judged").select("group").distinct(), "group", "semi")
 
 
 def _surplus(values: Column) -> Column:

@@ -47,13 +47,23 @@ def test_each_source_is_judged_by_its_own_bulk_which_copies_cannot_take_over(spa
     rows = [(i, prose(i, 50 + i), "en", None) for i in range(60)]
     rows += [(i, prose(i, i).upper(), "en", "telegrams") for i in range(60, 120)]
     rows += [(i, prose(i, 80), "en", f"small{i}") for i in range(120, 160)]
-    rows += [(160, prose(160).upper(), None, "too few to judge")]
-    junk = [(200, prose(200, 90), "en", "telegrams"), (201, prose(201, 80).replace(" ", " | "), "en", "small")]
+    junk = [(160, prose(160).upper(), None, "alone in its language")]
+    junk += [(200, prose(200, 90), "en", "telegrams"), (201, prose(201, 80).replace(" ", " | "), "en", "small")]
     junk += [(300 + i, prose(300, 70).upper(), "en", None) for i in range(200)]
     rejected = judge_quality(documents(spark, rows + junk)).where("NOT kept")
     assert tuples(rejected, "doc_id", "base_failed") == [(row[0], False) for row in junk]
 
 
+def test_a_small_pool_is_judged_against_its_language_or_else_the_corpus(spark):
+    rows = [(i, prose(i, 60 + i % 40), "en", "web") for i in range(150)]
+    rows += [(i, prose(i, 60 + i % 40).upper(), "de", "telegrams") for i in range(150, 190)]
+    rows += [(200, prose(200, 80).upper(), "de", "small"), (201, prose(201, 80), "fr", "small")]
+    junk = [(300, prose(300, 80), "de", "small"), (301, prose(301, 80).upper(), "fr", "small")]
+    verdicts = judge_quality(documents(spark, rows + junk)).collect()
+    assert len(verdicts) == len(rows + junk) and all(row.distance is not None for row in verdicts)
+    assert sorted(row.doc_id for row in verdicts if not row.kept) == [300, 301]
+
+
 def test_odd_rows(spark):
     eight, distinct = "a b c d e f g h", " ".join(f"w{i}" for i in range(100_000))
     rows = [(1, None), (2, ""), (3, "é😀 #<\n \n \né😀 #<\né😀 #<\r"), (4, f"{eight} x {eight}")]
