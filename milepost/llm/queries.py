@@ -14,13 +14,12 @@ from milepost.llm.embedding_dedup import embedding_groups
 from milepost.llm.identifiers import KINDS
 from milepost.llm.labelled import in_fold
 from milepost.llm.mixing import cycled_weights, mixing_plan
-from milepost.llm.packing import CAPACITY, pack_pieces
+from milepost.llm.packing import pack_documents
 from milepost.llm.quality_classifier import score_quality, train_quality_model
 from milepost.llm.quality_rules import judge_quality
 from milepost.llm.repeats import remove_repeats
 from milepost.llm.sanitisation import sanitise
 from milepost.llm.simhash import simhash_groups
-from milepost.llm.tokens import token_pieces
 from milepost.llm.toxicity import score_toxicity, train_toxicity_model
 from milepost.sources.tables import table_path
 
@@ -49,8 +48,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
-    pieces = token_pieces(read_corpus_table(spark, data_dir), CAPACITY)
-    return pack_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
+    pieces = pack_documents(read_corpus_table(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

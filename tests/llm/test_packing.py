@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from milepost.llm.differencing import balance, fill_windows
 from milepost.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from milepost.llm.queries import packed_pieces, read_corpus_table
 from milepost.llm.tokens import DEFAULT_TOKENIZER, WordEncoder, token_pieces
-from tests.llm.corpus import documents, prose, with_clashes
+from tests.llm.corpus import document_table, documents, prose, with_clashes
 
 FRAGMENTS = [*"aZ1.!' \n\t\r\x00\x1c\x85\xa0 é語😀", "  ", "'s", "'ll", "the", "\n\n", "<|endoftext|>"]
 
@@ -68,6 +69,14 @@ def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, sample_dir
     assert max(filled.values()) <= 1024 and sum(filled.values()) > 0.98 * 1024 * len(filled)
 
 
+def test_the_digests_come_from_ids_that_were_stored_with_their_pieces(spark, tmp_path):
+    pq.write_table(document_table([(1, prose(1)), (2, prose(2, 2000))]), tmp_path / "documents.parquet")
+    packed = packed_pieces(spark, str(tmp_path))
+    stored = spark.read.parquet(*packed.inputFiles()).select("row.*")
+    assert "ids" in stored.columns
+    assert sorted(zlib.crc32(row.ids) for row in stored.collect()) == sorted(row.ids_crc32 for row in packed.collect())
+
+
 def test_odd_documents_come_back_from_their_sequences(spark):
     rows = [(1, None), (2, ""), (None, "no id"), (3, prose(3, 20_000)), (4, "語" * 50), *[(5, "twice over")] * 2]
     rows += [(i, prose(i, i % 9)) for i in range(10, 200)]
