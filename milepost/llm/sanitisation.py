@@ -31,6 +31,8 @@ TERM = r"[\p{L}\p{N}]+"
 SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "replacement": pa.string()})
+_SANITISED = f"struct<text: string, spans: {SPANS}>"
+_SANITISED_TYPE = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN_TYPE)})
 _CONTENTS = "struct<entities: array<string>, words: long, terms: map<string, int>>"
 _CONTENTS_TYPE = pa.struct(
     {"entities": pa.list_(pa.string()), "words": pa.int64(), "terms": pa.map_(pa.string(), pa.int32())}
@@ -81,11 +83,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     searched = docs.select(whole_row(), entity_spans.asNondeterministic()("text").alias("spans"))
     exposed = materialize(searched.where("size(spans) > 0").withColumn("document", F.monotonically_increasing_id()))
     judged = exposed.join(_replacements(docs, exposed, policy), "document", "left")
-    terms = F.arrow_udf(_term_spans, SPANS)("row.text", "spans", "replacements")
-    judged = judged.select("row", F.concat("spans", terms).alias("spans"))
-    text = F.arrow_udf(_replace_spans, "string")("row.text", "spans")
+    # One function for both spans and text: each further one would keep another Python worker alive for every core.
+    clean = F.arrow_udf(_sanitised, _SANITISED)("row.text", "spans", "replacements")
+    judged = judged.select("row", clean.alias("clean"))
     untouched = unpack_row(searched.where("size(spans) = 0"), text=F.col("row.text"), spans=F.col("spans"))
-    return untouched.union(unpack_row(judged, text=text, spans=F.col("spans")))
+    return untouched.union(unpack_row(judged, text=F.col("clean.text"), spans=F.col("clean.spans")))
 
 
 def _replacements(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
@@ -165,25 +167,29 @@ def _forms(policy: Policy) -> Column:
     return F.posexplode(_generalisations(policy)).alias("level", "form")
 
 
-def _term_spans(texts: pa.Array, mentions: pa.Array, replacements: pa.Array) -> pa.Array:
-    """A span for every occurrence, outside the mentions, of a term that has a replacement."""
-    spans = []
+def _sanitised(texts: pa.Array, mentions: pa.Array, replacements: pa.Array) -> pa.Array:
+    """Each text without its mentions and the terms that disclose them, and the spans of both."""
+    rows = [pa.array([], _SANITISED_TYPE)]
     for text, found, own in zip(each_text(texts), mentions, replacements):
-        hidden, replaced = bytearray(len(text)), dict(own.as_py() or ())
-        for span in found.as_py():
-            hidden[span["start"] : span["end"]] = b"\1" * (span["end"] - span["start"])
-        words = (word for word in regex.finditer(TERM, text) if word[0] in replaced)
-        spans.append([("term", *word.span(), replaced[word[0]]) for word in words if hidden.find(1, *word.span()) < 0])
-    return pa.array(spans, pa.list_(_SPAN_TYPE))
-
-
-def _replace_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    sanitised = []
-    for text, found in zip(each_text(texts), spans):
-        parts, done = [], 0
-        for span in sorted(found.as_py(), key=lambda span: (span["start"], -span["end"])):
-            if span["start"] >= done:
-                parts += text[done : span["start"]], span["replacement"]
-            done = max(done, span["end"])
-        sanitised.append("".join(parts) + text[done:])
-    return pa.array(sanitised, pa.string())
+        spans = [(span["kind"], span["start"], span["end"], span["replacement"]) for span in found.as_py()]
+        spans += _term_spans(text, spans, dict(own.as_py() or ()))
+        rows.append(pa.array([(_replace_spans(text, spans), spans)], _SANITISED_TYPE))
+    return pa.concat_arrays(rows)
+
+
+def _term_spans(text: str, mentions: list[tuple], replaced: dict[str, str]) -> list[tuple]:
+    """A span for every occurrence, outside the mentions, of a term that has a replacement."""
+    hidden = bytearray(len(text))
+    for _, start, end, _ in mentions:
+        hidden[start:end] = b"\1" * (end - start)
+    words = (word for word in regex.finditer(TERM, text) if word[0] in replaced)
+    return [("term", *word.span(), replaced[word[0]]) for word in words if hidden.find(1, *word.span()) < 0]
+
+
+def _replace_spans(text: str, spans: list[tuple]) -> str:
+    parts, done = [], 0
+    for _, start, end, replacement in sorted(spans, key=lambda span: (span[1], -span[2])):
+        if start >= done:
+            parts += text[done:start], replacement
+        done = max(done, end)
+    return "".join(parts) + text[done:]

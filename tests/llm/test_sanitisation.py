@@ -148,5 +148,15 @@ def test_odd_rows(spark):
     ]
 
 
+def test_a_task_needs_only_one_python_worker(spark):
+    def workers(step) -> int:
+        inputs = [step.children().apply(i) for i in range(step.children().size())]
+        return bool(re.search("Python|Arrow|Pandas", step.nodeName())) + max(map(workers, inputs), default=0)
+
+    clean = sanitise(documents(spark, [(1, "Write to Qwerto at lee@example.org."), *FILLER]))
+    assert tuples(clean.where("doc_id = 1"), "text", "spans.kind") == [("Write to  at [EMAIL].", ["email", "term"])]
+    assert workers(clean._jdf.queryExecution().sparkPlan()) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert sanitise(documents(spark, [])).isEmpty()
