@@ -54,13 +54,15 @@ def corridors(passings: DataFrame) -> DataFrame:
         if growing.isEmpty():
             break
         onward = starts.select("device_id", "trip_no", F.col("step") - counted, "route").toDF(*_PASSING, "onward")
-        joined = join_lookup(starts, growing, ["route"], "left").join(onward, _PASSING, "left")
+        # Routes pack so tightly in Parquet that Spark would take all passings for a small table and broadcast them.
+        joined = join_lookup(starts, growing, ["route"], "left").join(onward.hint("merge"), _PASSING, "left")
         doubled = F.coalesce(F.when(F.col("grows"), F.concat("route", "onward")), "route")
         starts = materialize(joined.select(*_PASSING, doubled.alias("route")))
 
     frequent = union_all(found).where(cameras >= MIN_CAMERAS)
     ends = F.array(F.slice("route", 1, cameras - 1), F.slice("route", 2, cameras))
-    longest = frequent.join(frequent.select(F.explode(ends).alias("route"), "trips"), ["route", "trips"], "anti")
+    inside = frequent.select(F.explode(ends).alias("route"), "trips")
+    longest = frequent.join(inside.hint("merge"), ["route", "trips"], "anti")
     return longest.select(F.array_join("route", ">").alias("route"), cameras.alias("cameras"), "trips", "devices")
 
 

@@ -16,6 +16,7 @@ from milepost.plans.incidents.services import incident_dispatch_stream, nearby_s
 from milepost.plans.lake.summaries import traffic_summary_refresh
 from milepost.plans.publish.journeys import arrival_cut_stream
 from milepost.plans.publish.live import publish_journey_stream
+from milepost.plans.traffic.routes import corridors
 from milepost.plans.weather.alerts import air_quality_alert_stream
 from milepost.session import TASK_ROWS, borrowed_defaults
 from milepost.sources.tables import read_table
@@ -39,6 +40,18 @@ def rows_read(spark, after_stage: int = -1) -> tuple[int, int]:
     return total, last
 
 
+def most_bytes_collected(spark, after_stage: int) -> int:
+    """The most that the tasks of any stage after this one have sent back, to be collected or broadcast."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    newest_first = context.statusStore().stageList([], False, False, no_quantiles, []).iterator()
+    most = 0
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > after_stage:
+        most = max(most, stage.resultSize())
+    return most
+
+
 @pytest.fixture(scope="module")
 def hourly_dir(spark, tmp_path_factory) -> str:
     """A file for each hour. Each brings new devices that report an incident, arrive and fall silent."""
@@ -122,3 +135,12 @@ def test_positions_and_tracks_are_not_scanned_over_and_over(spark, tmp_path):
     with borrowed_defaults(spark, {TASK_ROWS.setting: "100"}):
         plan = plan_of(trip_points(read_table(spark, inbox, "gps_records")))
     assert plan.count("FileScan") == 2 and "gps_records" not in plan
+
+
+def test_routes_grow_without_gathering_the_passings_in_one_place(spark):
+    passings = spark.range(90_000, numPartitions=4).selectExpr(
+        "md5(string(id div 3)) AS device_id", "1L AS trip_no", "id % 3 AS step", "string(id % 3) AS camera_id"
+    )
+    _, before = rows_read(spark)
+    assert corridors(passings).collect() == [("0>1>2", 3, 30_000, 30_000)]
+    assert most_bytes_collected(spark, before) < 300_000
