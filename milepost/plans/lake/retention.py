@@ -64,11 +64,14 @@ class _Day(NamedTuple):
     thinned_to: float | None = None
     evidence_s: float | None = None
 
+    @property
+    def start(self) -> float:
+        return datetime.combine(date.fromisoformat(self.folder.rpartition("=")[2]), time(), timezone.utc).timestamp()
+
     def is_due(self, cutoff: float, evidence_s: float) -> bool:
-        start = datetime.combine(date.fromisoformat(self.folder.rpartition("=")[2]), time(), timezone.utc).timestamp()
         if self.thinned_to is None or evidence_s < self.evidence_s:
-            return start < cutoff
-        return self.thinned_to < min(cutoff, start + DAY)
+            return self.start < cutoff
+        return self.thinned_to < min(cutoff, self.start + DAY)
 
 
 class RecordLake:
@@ -107,10 +110,12 @@ class RecordLake:
             return
         spans = EvidenceSpans(self._scan(EMERGENCY.table, days), evidence_s)
         is_recent, thinned = F.col("sent_ts") >= instant(cutoff), []
+        # Of the days that are due, only one that the cutoff divides can hold recent records.
+        divided = {day for day in due if limit < day.start + DAY}
         for table in sorted({day.table for day in due}):
-            records = self._scan(table, due)
-            kept = records.where(is_recent).union(spans.covered(records.where(~is_recent)))
-            thinned += self._write(table, kept, regroup=True)
+            recent = self._scan(table, divided).where(is_recent)
+            evidence = spans.covered(self._scan(table, due).where(~is_recent))
+            thinned += self._write(table, recent.union(evidence), regroup=True)
         thinned = [day._replace(thinned_to=limit, evidence_s=evidence_s) for day in thinned]
         self._publish([day for day in days if day not in due] + thinned)
         self._own.remove(map(self._path, due))

@@ -7,12 +7,14 @@ from pathlib import Path
 
 import pytest
 
+from milepost.functions.clock import DAY
 from milepost.functions.geo import Point
 from milepost.operators.proximity import join_within
 from milepost.plans.fleet.silence import device_silence_stream
 from milepost.plans.fleet.tracks import trip_points
 from milepost.plans.incidents.monitors import incident_followup_stream
 from milepost.plans.incidents.services import incident_dispatch_stream, nearby_services
+from milepost.plans.lake.retention import RecordLake
 from milepost.plans.lake.summaries import traffic_summary_refresh
 from milepost.plans.publish.journeys import arrival_cut_stream
 from milepost.plans.publish.live import publish_journey_stream
@@ -23,7 +25,7 @@ from milepost.sources.tables import read_table
 from milepost.sources.versioned import VersionedTable
 from milepost.streaming.run import StreamRun
 from tests.compare import plan_of, rows_of
-from tests.tables import at, record, rows_frame, write_tables
+from tests.tables import at, frame, record, rows_frame, write_tables
 
 BATCHES = 20
 
@@ -107,6 +109,20 @@ def test_the_traffic_summary_takes_the_rest_of_a_day_that_it_has_begun(spark, tm
     assert [(row["readings"], row["loads"]) for row in rows_of(summary.orderBy("event_date"))] == [(4, 1), (1, 1)]
 
 
+def test_an_expiry_reads_the_days_before_the_cutoff_once(spark, tmp_path):
+    session = spark.newSession()
+    # Spark's default type for times has no statistics, by which a needless scan could skip the files.
+    session.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    rows = [record(f"{day}/{n}", day * DAY + n) for day in range(4) for n in range(100)]
+    tables = {"gps_records": rows, "emergency_records": [record("report", 0, has_incident=True)]}
+    lake = RecordLake(session, str(tmp_path))
+    lake.add({name: frame(session, name, records) for name, records in tables.items()})
+    _, stage = rows_read(spark)
+    lake.expire(at(2.5 * DAY))
+    assert rows_read(spark, stage)[0] // 100 == 3
+    assert lake.read("gps_records").count() == 200
+
+
 def test_dispatch_searches_a_cell_once_per_version_of_the_map(spark, tmp_path):
     run, call = StreamRun(str(tmp_path / "lake")), {"has_incident": True, "incident_status": "Active"}
     for name, latitudes in (("a", [51.3, 51.2, 51.1]), ("b", []), ("c", [51.0])):

@@ -78,6 +78,16 @@ def test_an_earlier_cutoff_first_gives_the_same_and_a_repeat_writes_nothing(lake
     assert files(lake) == before and ids_in(before) == KEPT
 
 
+@pytest.mark.parametrize("past_midnight", [-0.000001, 0, 0.000001])
+def test_a_cutoff_around_midnight_keeps_recent_records_without_device_or_time_once(spark, tmp_path, past_midnight):
+    sent = {"a": -DAY, "b": -0.000001, "c": 0, "d": 0.000001}
+    rows = [record(name, DAY / 2 + seconds, None, event_ts=None) for name, seconds in sent.items()]
+    lake = RecordLake(spark, str(tmp_path))
+    lake.add({"gps_records": frame(spark, "gps_records", rows * 2)})
+    lake.expire(at(DAY / 2 + past_midnight))
+    assert ids(lake) == ids_in(files(lake)) == [name for name, seconds in sent.items() if seconds >= past_midnight]
+
+
 def test_a_shorter_span_thins_the_evidence_again(lake):
     lake.expire(CUTOFF)
     lake.expire(CUTOFF, evidence_s=0)
