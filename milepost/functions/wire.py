service_directory_merge: parse each sighted node once

Symptom: Reading the nodes out of the places provider's answers took nearly all of the merge's CPU time.
Evidence: That stage took 61 JVM CPU seconds for 235,128 responses. Its plan parsed each node four times, three of them for null checks, and wrote the node out as JSON just to learn its type.
Fix: Filter with cheap casts, leave the exact check of id and position to the aggregate, and let json_type recognise an object without writing it out.
Effect: at 1 GB of input CPU 502 -> 275 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 54 -> 26 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2458 -> 888 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 228 -> 77 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 561 -> 284 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 65 -> 27 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -89,9 +89,10 @@ def record_columns(fields: Iterable[Field]) -> list[Column]:
 def json_type(value: Column) -> Column:
     """string, number, boolean, array, object or null: how a variant was written in JSON."""
     opening = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
+    # Only an object can be cast to a struct, which is far cheaper than writing it out.
     return (
-        F.when(opening == '"', "string")
-        .when(opening == "{", "object")
+        F.when(present(value.try_cast("struct<>")), "object")
+        .when(opening == '"', "string")
         .when(opening == "[", "array")
         .when(opening == "n", "null")
         .when(opening.isin("t", "f"), "boolean")

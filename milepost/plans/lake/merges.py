@@ -17,6 +17,7 @@ from milepost.topics import Topic
 
 _MAP_VALUES = ("latitude", "longitude", "amenity", "emergency")
 _NODE = "id bigint, lat double, lon double, tags struct<amenity string, emergency string>"
+_SIGHTING_ORDER = ("requested_ts", "tick_id", "place")
 
 
 def merge_messages(table: VersionedTable, messages: DataFrame, topic: Topic) -> None:
@@ -53,14 +54,20 @@ def latest_sightings(responses: DataFrame) -> DataFrame:
     """Each map node's ``sighting``: its values as the places provider last showed them."""
     node = F.col("node")
     values = (node["lat"], node["lon"], node["tags"]["amenity"], node["tags"]["emergency"])
-    sighting = F.struct(*(value.alias(name) for value, name in zip(values, _MAP_VALUES)))
+    map_values = [value.alias(name) for value, name in zip(values, _MAP_VALUES)]
+    # A filter on parsed fields would parse the node again for each field, so the filter only casts.
+    # What passes a cast but not the parser, such as a quoted number, has no recency and is never picked.
+    may_be_sighting = present(*(F.try_variant_get(node, f"$.{name}", "double") for name in ("id", "lat", "lon")))
+    recency = F.when(present("node_id", "latitude", "longitude"), F.struct(*_SIGHTING_ORDER))
     return (
         with_answer(responses, [PLACES_PROVIDER])
         .select("requested_ts", "tick_id", F.posexplode("answer.elements").alias("place", "node"))
-        .withColumn("node", F.when(json_type(node) == "object", F.from_json(F.to_json(node), _NODE)))
-        .where(present(node["id"], node["lat"], node["lon"]))
-        .groupBy(node["id"].alias("node_id"))
-        .agg(F.max_by(sighting, F.struct("requested_ts", "tick_id", "place")).alias("sighting"))
+        .where((json_type(node) == "object") & may_be_sighting)
+        .withColumn("node", F.from_json(F.to_json(node), _NODE))
+        .select(*_SIGHTING_ORDER, node["id"].alias("node_id"), *map_values)
+        .groupBy("node_id")
+        .agg(F.max_by(F.struct(*_MAP_VALUES), recency).alias("sighting"))
+        .where(present("sighting"))
     )
 
 

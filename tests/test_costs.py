@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from milepost.plans.fleet.silence import device_silence_stream
 from milepost.plans.fleet.tracks import trip_points
 from milepost.plans.incidents.monitors import incident_followup_stream
 from milepost.plans.incidents.services import incident_dispatch_stream, nearby_services
+from milepost.plans.lake.merges import latest_sightings
 from milepost.plans.lake.retention import RecordLake
 from milepost.plans.lake.summaries import traffic_summary_refresh
 from milepost.plans.publish.journeys import arrival_cut_stream
@@ -123,6 +125,13 @@ def test_an_expiry_reads_the_days_before_the_cutoff_once(spark, tmp_path):
     assert lake.read("gps_records").count() == 200
 
 
+def test_a_sighted_node_is_parsed_once_and_sorted_as_flat_columns(spark, empty_dir):
+    plan = plan_of(latest_sightings(read_table(spark, empty_dir, "provider_responses")))
+    assert plan.count("from_json(StructField(id,") == 1
+    sorted_columns = plan.rpartition("Sort [")[2].splitlines()[1]
+    assert "Project" in sorted_columns and not re.search(r"node#\d+[,\]]", sorted_columns)
+
+
 def test_dispatch_searches_a_cell_once_per_version_of_the_map(spark, tmp_path):
     run, call = StreamRun(str(tmp_path / "lake")), {"has_incident": True, "incident_status": "Active"}
     for name, latitudes in (("a", [51.3, 51.2, 51.1]), ("b", []), ("c", [51.0])):

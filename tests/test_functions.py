@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions import clock, geo, road
 from milepost.functions.numbers import round_half_even
-from milepost.functions.wire import RECORD_NAMESPACE, name_based_uuid, with_record
+from milepost.functions.wire import RECORD_NAMESPACE, json_type, name_based_uuid, with_record
 from milepost.topics import WEATHER
 from tests.compare import rows_of
 from tests.tables import NOON, frame, message, rows_frame
@@ -85,6 +85,20 @@ def test_record_ids_are_version_5_uuids(spark):
     assert ids == [str(uuid.uuid5(RECORD_NAMESPACE, name)) for name in names]
 
 
+def test_a_variant_has_the_type_that_it_was_written_in(spark):
+    texts = {
+        "object": ["{}", '{"a": null}', '{"": {"b": [1]}}'],
+        "array": ["[]", "[{}]"],
+        "string": ['""', '"{}"'],
+        "number": ["0", "-1.5e3"],
+        "boolean": ["true", "false"],
+        "null": ["null", None],
+    }
+    rows = [(text, kind) for kind, own in texts.items() for text in own]
+    found = values_of(spark, "text string, kind string", rows, json_type(F.parse_json("text")))
+    assert found == [kind for _, kind in rows]
+
+
 # Damaged and unusual message values, made up for the test, with the fields that can be read from each.
 WIRE_CASES = [
     ('{"id": "a", "temperature": 12, "pressure": 990}', {"id": "a", "temperature": 12.0}),

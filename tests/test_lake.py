@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 from datetime import date
 from pathlib import Path
@@ -130,6 +131,26 @@ def test_merging_again_changes_nothing(spark, awkward_dir, tmp_path, job, statem
     assert_same_rows(job(spark, awkward_dir, str(tmp_path / "table")), run_sql(statement, awkward_dir))
 
 
+def test_a_flawed_sighting_hides_no_earlier_one_and_adds_no_node(spark, tmp_path):
+    # Damaged answers of the places provider, made up for the test.
+    flaws = [{"lat": None}, {"lat": "52.5"}, {"lon": True}, {"lon": [1]}, {"id": "1"}, {"id": 1.5}, {"id": None}]
+    flawed = [{"id": node_id, "lat": 9, "lon": 9, **flaw} for node_id in (1, 2, 3) for flaw in flaws]
+    answers = [
+        (None, [{"id": 1, "lat": 51.5, "lon": 0, "tags": {"amenity": 7}}]),
+        (at(0), [*flawed, None, 7, {}, [{"id": 4, "lat": 9, "lon": 9}]]),
+        (at(1), []),
+    ]
+    call = {"provider": "places", "http_status": 200}
+    responses = [
+        {**call, "tick_id": tick_id, "requested_ts": time, "body": json.dumps({"elements": elements})}
+        for tick_id, (time, elements) in enumerate(answers)
+    ]
+    tables = {"provider_responses": [*responses * 2, call], "service_points": [{"node_id": 2, "latitude": 50.0}]}
+    merged = service_directory_merge(spark, write_tables(tmp_path, tables))
+    found = merged.select("node_id", "latitude", "amenity", "outcome").orderBy("node_id").collect()
+    assert found == [(1, 51.5, "7", "inserted"), (2, 50.0, None, "kept")]
+
+
 def test_the_summary_goes_on_after_its_last_load_and_takes_none_twice(spark, awkward_dir, tmp_path):
     target, whole = str(tmp_path / "summary"), run_sql(sql.DAILY_TRAFFIC_SUMMARY, awkward_dir)
     early = rows_of(traffic_summary_refresh(spark, awkward_dir, target, through=date(2024, 3, 3)))
